@@ -1,0 +1,60 @@
+"""The fields of JSON objects at any depth. The text is known to be valid."""
+
+import json
+import re
+from collections import Counter
+from collections.abc import Collection
+
+_TYPES = {bool: "boolean", float: "double", str: "string", dict: "struct", list: "array"}
+_BIGINT = range(-(2**63), 2**63)
+_SEPARATOR = re.compile(r"\s*[,:]?\s*")
+
+
+def typed_paths(lines: list[str]) -> list[tuple[str, str | None, int]]:
+    """How often each path has each type, None for null. Array elements add ``[]`` to a path."""
+    counts = Counter()
+    for line in lines:
+        pending = list(json.loads(line).items())
+        while pending:
+            path, value = pending.pop()
+            kind = type(value)
+            if kind is dict:
+                pending += [(f"{path}.{name}", inner) for name, inner in value.items()]
+            elif kind is list:
+                pending += [(f"{path}[]", inner) for inner in value]
+            if kind is int:
+                counts[path, "bigint" if value in _BIGINT else "double"] += 1
+            else:
+                counts[path, _TYPES.get(kind)] += 1
+    return [(path, data_type, count) for (path, data_type), count in counts.items()]
+
+
+def member_paths(line: str) -> tuple[list[str], list[str]]:
+    """The paths that have a value, and those that are only null. Arrays aren't entered."""
+    filled, null = set(), set()
+    pending = list(json.loads(line).items())
+    while pending:
+        path, value = pending.pop()
+        (null if value is None else filled).add(path)
+        if type(value) is dict:
+            pending += [(f"{path}.{name}", inner) for name, inner in value.items()]
+    return sorted(filled), sorted(null - filled)
+
+
+def without_members(text: str, paths: Collection[str], prefix: str = "") -> str:
+    """The object without the members at these paths. All others stay exactly as written."""
+    if not any(path.startswith(prefix) for path in paths):
+        return text
+    decode, skip = json.JSONDecoder().raw_decode, _SEPARATOR.match
+    kept, at = [], skip(text, text.index("{") + 1).end()
+    while text[at] != "}":
+        name, name_end = decode(text, at)
+        start = skip(text, name_end).end()
+        value, end = decode(text, start)
+        if prefix + name not in paths:
+            written = text[start:end]
+            if type(value) is dict:
+                written = without_members(written, paths, f"{prefix}{name}.")
+            kept.append(f"{text[at:name_end]}:{written}")
+        at = skip(text, end).end()
+    return "{" + ",".join(kept) + "}"
