@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, settings
 
+from tests.handmade import fill
 from tests.support import TinyLake
 from zonekit import build_session
 
@@ -23,15 +24,30 @@ def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         action="append",
-        help="a folder of tables under TEST_DATA_DIR to compare the jobs on (default: sf0.01)",
+        help="what to compare the jobs on: 'handmade', 'empty' or a folder under TEST_DATA_DIR",
     )
 
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
-        names = metafunc.config.getoption("tables", None) or ["sf0.01"]
-        folders = [str(Path(os.environ["TEST_DATA_DIR"]) / name) for name in names]
-        metafunc.parametrize("data_dir", folders, ids=names, scope="session")
+        names = metafunc.config.getoption("tables", None) or ["handmade", "sf0.001"]
+        metafunc.parametrize("data_dir", names, indirect=True, scope="session")
+
+
+@pytest.fixture(scope="session")
+def shared_tables():
+    """The folder that holds the generated tables in several sizes."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def data_dir(request, spark, tmp_path_factory):
+    if request.param not in ("handmade", "empty"):
+        return str(request.getfixturevalue("shared_tables") / request.param)
+    lake = TinyLake(spark, tmp_path_factory.mktemp(request.param))
+    if request.param == "handmade":
+        fill(lake)
+    return lake.data_dir
 
 
 @pytest.fixture(scope="session")

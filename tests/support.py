@@ -1,20 +1,29 @@
 """Helpers to build small input tables and to compare results."""
 
+import io
+import json
 import math
-from collections.abc import Callable, Iterable, Mapping
+import zipfile
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 from itertools import count
 from pathlib import Path
+from unittest import mock
+from urllib.parse import quote_plus
+from xml.sax.saxutils import escape
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from zonekit import Lake
 from zonekit.sources.schemas import SCHEMAS
+from zonekit.storage import StoragePath
 
 BUCKET = "wealth-s3-raw"
 START = datetime(2024, 1, 1)
@@ -79,6 +88,74 @@ def day(month: int, number: int = 1) -> datetime:
     return datetime(2024, month, number)
 
 
+def message(message_id: str, *keys: str, bucket: str = BUCKET, **columns: object) -> dict:
+    """A queue message that announces objects."""
+    records = [{"s3": {"bucket": {"name": bucket}, "object": {"key": quote_plus(k)}}} for k in keys]
+    return dict(message_id=message_id, body=json.dumps({"Records": records}), **columns)
+
+
+def workbook(*rows: str, strings: Iterable[str] = (), settings: str = "") -> bytes:
+    """A workbook whose first sheet has these rows of cells. Style 1 is a date and 2 a custom one."""
+    links = {
+        "worksheets/sheet1.xml": "worksheet",
+        "/xl/worksheets/sheet2.xml": "worksheet",
+        "styles.xml": "styles",
+        "sharedStrings.xml": "sharedStrings",
+    }
+    parts = {
+        "workbook.xml": f"""<workbook xmlns="urn:main" xmlns:r="urn:links">{settings}<sheets>
+            <sheet name="Data" r:id="id1"/><sheet name="Cover" r:id="id0"/></sheets></workbook>""",
+        "_rels/workbook.xml.rels": "<Relationships>{}</Relationships>".format(
+            "".join(
+                f'<Relationship Id="id{at}" Type="urn:links/{kind}" Target="{target}"/>'
+                for at, (target, kind) in enumerate(links.items())
+            )
+        ),
+        "styles.xml": """<styleSheet xmlns="urn:main"><numFmts>
+            <numFmt numFmtId="164" formatCode="yyyy\\-mm"/>
+            <numFmt numFmtId="165" formatCode="[Red]0.0&quot; days&quot;"/></numFmts><cellXfs>
+            <xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/>
+            </cellXfs></styleSheet>""",
+        "sharedStrings.xml": f'<sst xmlns="urn:main">{"".join(strings)}</sst>',
+        "worksheets/sheet1.xml": '<worksheet><row><c r="A1"><v>0</v></c></row></worksheet>',
+        "worksheets/sheet2.xml": f'<worksheet xmlns="urn:main">{"".join(rows)}</worksheet>',
+    }
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as package:
+        for name, text in parts.items():
+            package.writestr(f"xl/{name}", text)
+    return content.getvalue()
+
+
+def sheet_row(number: int, *values: object) -> str:
+    """A row of a sheet. None is a gap, and a tuple gives a cell's attributes and content."""
+
+    def cell(letter: str, value: object) -> str:
+        if isinstance(value, str):
+            value = 't="inlineStr"', f"<is><t>{escape(value)}</t></is>"
+        elif not isinstance(value, tuple):
+            value = 't="b"' * isinstance(value, bool), f"<v>{value + 0}</v>"
+        return f'<c r="{letter}{number}" {value[0]}>{value[1]}</c>'
+
+    cells = [cell(chr(65 + at), value) for at, value in enumerate(values) if value is not None]
+    return f'<row r="{number}">{"".join(cells)}</row>'
+
+
+@contextmanager
+def stopping_before_commit(table: str) -> Iterator[None]:
+    """Expect a job to be stopped when it has written, but not yet committed, rows of a table."""
+    write_text = StoragePath.write_text
+
+    def fail_or_write(path: StoragePath, text: str) -> None:
+        if f"/{table}/" in path.path:
+            raise InterruptedError("stopped by the test")
+        write_text(path, text)
+
+    with mock.patch.object(StoragePath, "write_text", fail_or_write):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):

@@ -20,6 +20,12 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Into how many tasks the cluster is set up to divide a large piece of work."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table with these columns, all of them nullable."""
     columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import cached_property
 from hashlib import sha256
 from uuid import uuid4
@@ -10,7 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from zonekit.sinks.spark_catalog import SparkDatabase
-from zonekit.sinks.tables import Merge, ScreenedTable, Table
+from zonekit.sinks.tables import ScreenedTable, Table
 from zonekit.sources.schemas import SCHEMAS
 from zonekit.storage import StoragePath, shared_folder
 
@@ -50,15 +49,11 @@ class Lake:
         rows = reader.option("maxBytesPerTrigger", batch_bytes).parquet(str(pattern))
         return self._spread(name, rows) if spread else rows
 
-    def table(
-        self, name: str, *, partition_by: Sequence[str] = (), merge: Merge | None = None
-    ) -> Table:
-        return Table(self.work / name, partition_by=partition_by, merge=merge)
+    def table(self, name: str, **layout) -> Table:
+        return Table(self.work / name, **layout)
 
-    def screened_table(
-        self, name: str, *, partition_by: Sequence[str] = (), evidence: Sequence[str] = ()
-    ) -> ScreenedTable:
-        return ScreenedTable(self.work / name, partition_by=partition_by, evidence=evidence)
+    def screened_table(self, name: str, **layout) -> ScreenedTable:
+        return ScreenedTable(self.work / name, **layout)
 
     def database(self, layer: str) -> SparkDatabase:
         """The Spark database of a layer, named so that two lakes in one session stay apart."""

@@ -14,10 +14,10 @@ from zonekit.sources.records import file_cells, read_files
 _DIALECT = ["file_format", "delimiter", "has_header"]
 
 
-def dataset_folders(files: DataFrame) -> DataFrame:
+def dataset_folders(files: DataFrame, *dataset_columns: str) -> DataFrame:
     """One row per folder that holds any of the files, with its partition names and values."""
     return (
-        files.groupBy("bucket", "tenant", "source_name", "dataset", "location", "partition_folders")
+        files.groupBy("location", "partition_folders", *dataset_columns)
         .agg(F.count("*").alias("files"), F.min("modified_at").alias("first_modified_at"))
         .withColumns(
             {
@@ -36,24 +36,35 @@ def partition_columns(folders: DataFrame) -> DataFrame:
     return named.groupBy("location", "column_name").agg(F.sum("files").alias("files"))
 
 
-def data_columns(files: DataFrame) -> DataFrame:
+def partition_keys(folders: DataFrame) -> DataFrame:
+    """One row per dataset, with the partition names that most of its files have."""
+    layouts = folders.groupBy("location", "partition_names").agg(F.sum("files").alias("files"))
+    commonest = F.max(F.struct("files", "partition_names"))["partition_names"]
+    return layouts.groupBy("location").agg(commonest.alias("partition_keys"))
+
+
+def data_columns(files: DataFrame, *, count_files: bool = False) -> DataFrame:
     """One row per dataset and column of a sound record. Columns match by name across files.
 
     ``types`` lists the types of the column's values and ``data_type`` is the one that holds them
-    all. ``dialect`` is how most files with the column are written.
+    all. ``seen_in`` counts the records that have the column, or the files, which costs a shuffle
+    more. ``dialect`` is how most of them are written.
     """
-    in_file = file_cells(files).groupBy("location", "column_name", "object_key", *_DIALECT)
+    seen_in = F.count_distinct("object_key") if count_files else F.count("*")
     return (
-        in_file.agg(
+        file_cells(files)
+        .groupBy("location", "column_name", *_DIALECT)
+        .agg(
             F.bit_or(type_bit(F.col("value_type"))).alias("bits"),
             F.min("column_no").alias("column_no"),
+            seen_in.alias("seen_in"),
         )
         .groupBy("location", "column_name")
         .agg(
             type_names(F.bit_or("bits")).alias("types"),
             F.min("column_no").alias("column_no"),
-            F.count("*").alias("files"),
-            F.mode(F.struct(*_DIALECT), deterministic=True).alias("dialect"),
+            F.max(F.struct("seen_in", F.struct(*_DIALECT).alias("it")))["it"].alias("dialect"),
+            F.sum("seen_in").alias("seen_in"),
         )
         .withColumn("data_type", widest_type(F.col("types")))
     )
@@ -65,23 +76,18 @@ def column_list(position: Column | str, name: str, data_type: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(position, column.alias("column"))))["column"]
 
 
-def table_definitions(columns: DataFrame, folders: DataFrame) -> DataFrame:
-    """One row per dataset: its format, its columns, and the partition keys of most of its files."""
+def with_schemas(datasets: DataFrame, columns: DataFrame) -> DataFrame:
+    """Add to each dataset its ``data_columns`` and how its files are written."""
     schemas = columns.groupBy("location").agg(
         column_list("column_no", "column_name", "data_type").alias("data_columns"),
-        F.max(F.struct("files", "dialect"))["dialect"].alias("dialect"),
-    )
-    by_layout = folders.groupBy("location", "partition_names").agg(F.sum("files").alias("files"))
-    layouts = by_layout.groupBy("location").agg(
-        F.max(F.struct("files", "partition_names"))["partition_names"].alias("partition_keys")
+        F.max(F.struct("seen_in", "dialect"))["dialect"].alias("dialect"),
     )
-    return layouts.join(schemas, "location", "left").select(
-        "location",
+    return datasets.join(schemas, "location", "left").select(
+        *datasets.columns,
         F.coalesce("dialect.file_format", F.lit("unknown")).alias("file_format"),
         "dialect.delimiter",
         "dialect.has_header",
         F.coalesce("data_columns", F.array()).alias("data_columns"),
-        "partition_keys",
     )
 
 

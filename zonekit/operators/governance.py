@@ -7,7 +7,7 @@ session itself from reading the files.
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from zonekit.frames import join_on, latest
 from zonekit.functions.columns import any_of, named
 from zonekit.operators.grants import GRANT, allows_reading, grant_events, grant_states
-from zonekit.sources.control_files import COMMAND_ORDER
+from zonekit.sources.control_files import COMMAND_ORDER, policy_lines
 from zonekit.storage import materialize
 
 _ANSI = "spark.sql.ansi.enabled"
@@ -58,9 +58,9 @@ class Access:
 
 @dataclass(frozen=True)
 class Policy:
-    """The command log as it concerns the tables of one tenant."""
+    """The policy files as they concern the tables of one tenant."""
 
-    commands: DataFrame
+    control_files: DataFrame
     tenant: str
 
     def access(self, user: str, tables: Mapping[str, DataFrame]) -> dict[str, Access]:
@@ -139,9 +139,11 @@ class Policy:
             )
         )
 
-    def _on(self, names: Iterable[str]) -> DataFrame:
+    def _on(self, names: Collection[str]) -> DataFrame:
+        """The commands on these tables. A file that doesn't mention any isn't parsed."""
+        files = self.control_files.where(any_of([F.col("body").contains(name) for name in names]))
         is_named = F.col("table_name").isin(*names)
-        return self.commands.where((F.col("tenant") == self.tenant) & is_named)
+        return policy_lines(files).where((F.col("tenant") == self.tenant) & is_named)
 
 
 def row_conditions(table: DataFrame, predicates: Iterable[str]) -> dict[str, Column]:

@@ -75,9 +75,9 @@ def as_uploads(objects: DataFrame) -> DataFrame:
     )
 
 
-def control_files(lake: Lake) -> DataFrame:
+def control_files(lake: Lake, *, spread: bool = False) -> DataFrame:
     """The uploads on record, and those that only ingestion has seen and handed on."""
-    recorded, forwarded = lake.read("control_files"), lake.table(_FORWARDED)
+    recorded, forwarded = lake.read("control_files", spread=spread), lake.table(_FORWARDED)
     if not forwarded.exists:
         return recorded
     return recorded.unionByName(forwarded.read().join(recorded, _UPLOAD, "left_anti"))
@@ -86,7 +86,7 @@ def control_files(lake: Lake) -> DataFrame:
 def _routed(announced: DataFrame, objects: DataFrame, tenants: Tenants) -> DataFrame:
     found = announced.join(objects.select(*OBJECT_ID, "modified_at"), OBJECT_ID, "left")
     is_gone = is_data_route(F.col("route")) & F.col("modified_at").isNull()
-    described = tenants.with_settings(tenants.with_account(with_key_parts(found)))
+    described = tenants.with_owner(with_key_parts(found))
     return described.withColumn("route", F.when(is_gone, keys.IGNORE).otherwise(F.col("route")))
 
 

@@ -4,6 +4,7 @@ The files stay where they are and Spark's own readers scan them, so they may be
 table definitions and partition folders are fetched from the cluster, to be written to the catalog.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -13,13 +14,12 @@ from pyspark.sql.types import DataType, StructField, StructType
 from zonekit.functions import delimited_text, keys
 from zonekit.functions.columns import named
 from zonekit.functions.values import Value, type_bit, type_names, widest_type
-from zonekit.operators.catalog import dataset_lifetimes
 from zonekit.operators.crawling import dataset_folders
 from zonekit.operators.governance import Policy
 from zonekit.operators.governed_sql import run_sql
 from zonekit.operators.ingestion import as_uploads
 from zonekit.sinks.spark_catalog import SparkDatabase, plain_name
-from zonekit.sources.control_files import cleanup_lines, policy_lines
+from zonekit.sources.control_files import cleanup_lines
 from zonekit.sources.folders import read_folder
 from zonekit.sources.objects import data_files, partition_names
 from zonekit.storage import StoragePath
@@ -51,8 +51,9 @@ class LandingZone:
         """
         objects = read_folder(self.root, self.bucket)
         files = data_files(objects.drop("content"), *FORMATS)
-        lifetimes = dataset_lifetimes(files, cleanup_lines(as_uploads(objects)))
-        live = files.join(lifetimes.where(F.col("dropped_at").isNull()), "location", "left_semi")
+        cleanups = cleanup_lines(as_uploads(objects)).groupBy("location")
+        purges = cleanups.agg(F.max("uploaded_at").alias("purged_at"))
+        live = files.join(purges, "location", "left").where("purged_at IS NULL OR purged_at < modified_at")
         # The oldest file decides which dataset gets a name, and shows how that one is written.
         example = F.struct(
             "modified_at", "location", "object_key", "extension", partition_names().alias("keys")
@@ -70,8 +71,8 @@ class LandingZone:
 
     def query_as(self, user: str, sql: str) -> DataFrame:
         """Run a query under the grants that the folder's policy files give a user."""
-        commands = policy_lines(as_uploads(read_folder(self.root, self.bucket)))
-        policy = Policy(commands, self.bucket.partition(keys.TENANT_SEPARATOR)[0])
+        uploads = as_uploads(read_folder(self.root, self.bucket))
+        policy = Policy(uploads, self.bucket.partition(keys.TENANT_SEPARATOR)[0])
         mentioned = [name for name in self.database.table_names() if name in sql.lower()]
         views = policy.views(user, {name: self.database.read(name) for name in mentioned})
         return run_sql(self.root.spark, sql, views)
@@ -107,7 +108,7 @@ class LandingZone:
         strict = {"escape": '"', "multiLine": "true", "enforceSchema": "false"}
         return {"sep": separator, "header": str(header), **strict}, names
 
-    def _partitions(self, files: DataFrame, example: Row):
+    def _partitions(self, files: DataFrame, example: Row) -> Iterator[tuple[dict[str, str], str]]:
         if not example.keys:
             return
         folders = dataset_folders(files.where(F.col("location") == example.location))
@@ -118,7 +119,8 @@ class LandingZone:
 
 def _value_types(text: DataFrame) -> StructType:
     """The narrowest type of each text column that loses nothing, so ``007`` stays a string."""
-    bits = [F.bit_or(type_bit(Value.of_field(named(name)).type)) for name in text.columns]
-    types = text.agg(F.transform(F.array(*bits), lambda found: widest_type(type_names(found))))
-    pairs = zip(text.columns, types.first()[0])
-    return StructType([StructField(name, DataType.fromDDL(kind)) for name, kind in pairs])
+    cells = text.select(F.posexplode(F.array(*map(named, text.columns))).alias("at", "field"))
+    types = type_names(F.bit_or(type_bit(Value.of_field(F.col("field")).type))).alias("types")
+    found = dict(cells.groupBy("at").agg(types).select("at", widest_type(F.col("types"))).collect())
+    kinds = [DataType.fromDDL(found.get(at, "string")) for at in range(len(text.columns))]
+    return StructType(list(map(StructField, text.columns, kinds)))

@@ -38,14 +38,14 @@ class FieldMapping(NamedTuple):
 
 def coerced(value: Value, data_type: str) -> Column:
     """The value in a target type where that is beyond doubt, else null."""
-    is_string = value.type == "string"
-    convertible = {
-        "string": value.type == "bigint",
-        "double": (value.type == "bigint") | (is_string & value.text.rlike(_DECIMAL_TEXT)),
-        "boolean": is_string & F.lower(value.text).isin("true", "false"),
+    text = value.only("string")
+    conversions = {
+        "string": value.only("bigint"),
+        "double": F.when((value.type == "bigint") | text.rlike(_DECIMAL_TEXT), value.text),
+        "boolean": F.when(F.lower(text).isin("true", "false"), text),
     }
-    is_taken = (value.type == data_type) | convertible.get(data_type, False)
-    return F.when(is_taken, value.text).cast(storage_type(data_type))
+    converted = conversions.get(data_type, F.lit(None)).cast(storage_type(data_type))
+    return F.coalesce(value.only(data_type), converted)
 
 
 def map_fields(records: DataFrame, mappings: Sequence[FieldMapping]) -> DataFrame:
@@ -113,10 +113,7 @@ class Layout:
         """
         picked, values = pick_values(records, self.types, Value.of_json)
         unplaced = [
-            F.when(
-                ~value.type.isin("", *self.types[member]),
-                F.concat(F.lit(f"no_column:{member}:"), value.type),
-            )
+            F.when(~value.type.isin("", *self.types[member]), f"no_column:{member}")
             for member, value in values.items()
         ]
         reasons = F.concat_ws(",", F.when(F.col("record").isNull(), "malformed"), *unplaced)

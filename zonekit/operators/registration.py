@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonekit.concurrency import together
-from zonekit.frames import join_on, with_flag
+from zonekit.frames import join_on, union_all, with_flag
 from zonekit.functions import keys
 from zonekit.functions.columns import first_match
 from zonekit.lake import Lake
@@ -15,23 +15,18 @@ from zonekit.operators.tenants import Tenants
 from zonekit.storage import materialize
 
 ENVIRONMENT = "prd"
+DATASET = ["location", "tenant", "source_name", "dataset"]
 REJECTIONS = ("unknown_tenant", "name_taken")
 
+_OWNER = ["is_known", "database_name"]
 _NAMES = ["database_name", "table_name"]
 
 
-def named_datasets(folders: DataFrame, tenants: Tenants, environment: str = ENVIRONMENT) -> DataFrame:
-    """One row per dataset, with its owner's settings and the names that it goes by."""
+def with_names(datasets: DataFrame, environment: str = ENVIRONMENT) -> DataFrame:
+    """Add the names of each dataset's table and of its crawl."""
     tenant, source, dataset = F.col("tenant"), F.col("source_name"), F.col("dataset")
-    datasets = folders.groupBy("bucket", tenant, source, dataset, "location").agg(
-        F.sum("files").alias("files"), F.min("first_modified_at").alias("created_at")
-    )
-    return tenants.with_settings(tenants.with_account(datasets)).withColumns(
-        {
-            "table_name": keys.table_name(dataset),
-            "crawler_name": keys.crawler_name(tenant, source, dataset, environment),
-        }
-    )
+    crawler = keys.crawler_name(tenant, source, dataset, environment)
+    return datasets.withColumns({"table_name": keys.table_name(dataset), "crawler_name": crawler})
 
 
 def with_actions(datasets: DataFrame, tables: DataFrame) -> DataFrame:
@@ -40,7 +35,7 @@ def with_actions(datasets: DataFrame, tables: DataFrame) -> DataFrame:
     A table's name leaves out the source, so several datasets can claim it. The oldest gets it.
     """
     flagged = with_flag(datasets, "is_registered", tables, ["location"])
-    flagged = materialize(with_flag(flagged, "is_taken", tables, _NAMES))
+    flagged = with_flag(flagged, "is_taken", tables, _NAMES)
     claims = flagged.where(F.col("is_known") & ~F.col("is_registered") & ~F.col("is_taken"))
     oldest = F.min(F.struct("created_at", "location"))["location"].alias("_winner")
     actions = [
@@ -72,29 +67,36 @@ def with_unlisted_partitions(
 
 
 def register(lake: Lake, listing: DataFrame, contents: DataFrame) -> DataFrame:
-    """Register the datasets and partitions of the listed files, and say what became of each.
+    """Register the datasets and partitions of files, and say what became of each dataset.
 
-    ``contents`` holds the same files with their content. Only those of new tables are parsed.
+    ``listing`` has the files with their owner, and ``contents`` has them with their content, which
+    is read for new tables only. Ids are derived, so the registries can be written in any order.
     """
     catalog = Catalog(lake)
     tables, partitions = catalog.tables(), catalog.partitions()
-    folders = materialize(crawling.dataset_folders(listing))
-    datasets = with_actions(named_datasets(folders, Tenants.of(lake)), tables)
-
-    def update_catalog() -> None:
-        new = materialize(
-            datasets.where(F.col("action") == "create_table").select(
-                entry_id("location").alias("table_id"), "location", "created_at", *_NAMES
-            )
-        )
-        columns = crawling.data_columns(contents.join(new, "location", "left_semi"))
-        catalog.table_registry.add(crawling.table_definitions(columns, folders).join(new, "location"))
-        catalog.partition_registry.add(missing_partitions(folders, catalog.tables(), partitions))
+    folders = materialize(crawling.dataset_folders(listing, *DATASET[1:], *_OWNER))
+    totals = folders.groupBy(*DATASET, *_OWNER).agg(
+        F.sum("files").alias("files"), F.min("first_modified_at").alias("created_at")
+    )
+    datasets = materialize(with_actions(with_names(totals), tables))
+    created = datasets.where(F.col("action") == "create_table").select(
+        entry_id("location").alias("table_id"), "location", "created_at", *_NAMES
+    )
+    new_tables = created.join(crawling.partition_keys(folders), "location")
+
+    def add_tables() -> None:
+        if not created.isEmpty():
+            columns = crawling.data_columns(contents.join(created, "location", "left_semi"))
+            catalog.table_registry.add(crawling.with_schemas(new_tables, columns))
+
+    def add_partitions() -> None:
+        missing = missing_partitions(folders, union_all([tables, new_tables]), partitions)
+        catalog.partition_registry.add(missing)
 
     def report_rejections() -> None:
         rejected = datasets.where(F.col("action").isin(*REJECTIONS))
         report = rejected.select("location", *_NAMES, F.col("action").alias("reason"))
         insert_new(lake.table("rejected_datasets"), report, ["location", "reason"])
 
-    together(lake.spark, update_catalog, report_rejections)
+    together(lake.spark, add_tables, add_partitions, report_rejections)
     return with_unlisted_partitions(datasets, folders, tables, partitions)

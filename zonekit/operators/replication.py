@@ -39,13 +39,16 @@ def copy_new_rows(source: DataFrame, target: Table | JdbcTable, arrived_at: str)
 class TenantReplicas:
     """The replicas of all raw tables whose bucket asks for one.
 
-    The new files of all tables are parsed and mapped in one job, into a folder per table. A table's
-    bookmark is the list of its files that have been copied.
+    The new files of all tables are parsed and mapped in one job. Rows are stored in a folder per
+    target database and sorted by table, so that many small tables don't make many small files. A
+    table's bookmark is the list of its files that have been copied.
     """
 
     def __init__(self, lake: Lake):
         self._lake = lake
-        self._rows = lake.screened_table("replicas", partition_by=["table_id"], evidence=["line"])
+        self._rows = lake.screened_table(
+            "replicas", partition_by=["db_name"], sort_by=["table_id"], evidence=["line"]
+        )
         self._bookmarks = lake.table("replica_bookmarks")
         targets = read_configs(lake.read("bucket_configs")).where("replicate")
         self._tables = Catalog(lake).raw_tables().join(targets, "bucket")
@@ -54,11 +57,12 @@ class TenantReplicas:
         """Map the files that no bookmark covers. Bad records and files go to the quarantine."""
         stored = self._lake.read("lake_objects", spread=True)
         listing = objects.data_files(self._lake.read("lake_objects"), *RECORD_EXTENSIONS)
-        files = listing.join(self._tables.select("table_id", "location", "data_columns"), "location")
-        new_files = objects.with_content(not_stored(files, self._bookmarks, _FILE), stored)
+        tables = self._tables.select("db_name", "table_id", "location", "data_columns")
+        files = not_stored(listing.join(tables, "location"), self._bookmarks, _FILE)
+        new_files = objects.with_content(files, stored)
         # After a stop, the run keeps its tag, finds its rows, and only has to note the bookmarks.
         tag = f"run_{self._bookmarks.version + 1}"
-        self._rows.append(_mapped_rows(new_files).hint("rebalance", "table_id"), tag=tag)
+        self._rows.append(_mapped_rows(new_files).hint("rebalance", "db_name"), tag=tag)
         self._bookmarks.append(_file_figures(self._rows.screened(tag)))
 
     def summary(self) -> DataFrame:
@@ -87,10 +91,9 @@ class TenantReplicas:
             )
         )
 
-    def typed_rows(self, table: Row, tag: str | None = None) -> DataFrame:
-        """The replica of one row of :meth:`summary` as an ordinary table, or one run's part of it."""
-        rows = self._rows.appended(tag) if tag else self._rows.read()
-        return _typed(rows, table)
+    def read(self, table_id: int) -> DataFrame:
+        """The replica of one table, with typed columns and its partition columns last."""
+        return _typed(self._rows.read(), self.summary().where(F.col("table_id") == table_id).first())
 
     def deliver(self, connect: Callable[[str], Database]) -> dict[int, str]:
         """Send each table the runs that it lacks, and return the errors of those that failed.
@@ -134,6 +137,7 @@ def _mapped_rows(files: DataFrame) -> DataFrame:
     fitted = F.when(record.isNotNull(), fitted_values(record))
     values = F.map_from_arrays("data_columns.name", "_fitted.text")
     return computed_once(read_records(files), _fitted=fitted).select(
+        "db_name",
         *_FILE,
         "record_no",
         F.map_filter(values, lambda _, text: text.isNotNull()).alias("column_values"),
@@ -155,7 +159,8 @@ def _file_figures(rows: DataFrame) -> DataFrame:
 
 def _typed(rows: DataFrame, table: Row) -> DataFrame:
     values = F.col("column_values")
-    return rows.where(F.col("table_id") == table.table_id).select(
+    in_database = F.coalesce("db_name", F.lit("")) == table.db_name
+    return rows.where(in_database & (F.col("table_id") == table.table_id)).select(
         *(values[name].cast(storage_type(kind)).alias(name) for name, kind in table.columns),
         *(F.get("partition_values", at).alias(key) for at, key in enumerate(table.partition_keys)),
     )

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from zonekit.frames import join_on
+from zonekit.frames import join_on, shuffle_tasks
 
 MIN_BLOCK_ROWS = 10_000
 
@@ -119,10 +119,7 @@ class Sequences:
 
     def _choose_cuts(self, rows: DataFrame) -> tuple[Column | None, int]:
         """Evenly spaced points inside the keys that fill a whole block, as a sorted constant."""
-        spark = rows.sparkSession
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        blocks = _BLOCKS_PER_TASK * max(partitions, spark.sparkContext.defaultParallelism)
-        total = rows.count()
+        total, blocks = rows.count(), _BLOCKS_PER_TASK * shuffle_tasks(rows.sparkSession)
         block_rows = max(MIN_BLOCK_ROWS, total // blocks)
         if total <= 2 * block_rows:
             return None, 0

@@ -56,6 +56,9 @@ class Tenants:
     def of(cls, lake: Lake) -> Tenants:
         return cls(*map(lake.read, ("tenant_registry", "lake_settings", "bucket_configs")))
 
+    def with_owner(self, rows: DataFrame) -> DataFrame:
+        return self.with_settings(self.with_account(rows))
+
     def with_account(self, rows: DataFrame) -> DataFrame:
         """Add ``is_known`` and ``account_id``, empty if there is none, to rows with a tenant."""
         accounts = self.registry.groupBy(F.col("acronym").alias("tenant")).agg(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from zonekit.frames import latest, union_all
 from zonekit.functions.columns import before, first_match, hash_key
-from zonekit.operators.loading import insert_new
+from zonekit.operators.loading import not_stored
 from zonekit.operators.sequences import Sequences, following, previous
 from zonekit.sinks.tables import Table
 
@@ -43,16 +43,11 @@ def load_hub(table: Table, hub: str, sources: Sequence[KeySource]) -> None:
     firsts = [F.min(f"_seen{at}") for at in range(len(sources))]
     first = F.least(*firsts, F.lit(None))
     origin = first_match((seen == first, source.name) for seen, source in zip(firsts, sources))
-    keys = (
-        sightings.dropna(subset="business_key")
-        .groupBy("business_key")
-        .agg(
-            hub_key(hub, "business_key").alias("hub_key"),
-            first.alias("loaded_at"),
-            origin.alias("record_source"),
-        )
-    )
-    insert_new(table, keys, ["business_key"])
+    by_key = sightings.dropna(subset="business_key").groupBy("business_key")
+    keys = by_key.agg(first.alias("loaded_at"), origin.alias("record_source"))
+    new = not_stored(keys, table, ["business_key"])
+    key = hub_key(hub, "business_key").alias("hub_key")
+    table.append(new.select("business_key", key, "loaded_at", "record_source"))
 
 
 class LinkEnd(NamedTuple):
@@ -66,12 +61,10 @@ class LinkEnd(NamedTuple):
 def load_link(table: Table, rows: DataFrame, ends: Sequence[LinkEnd]) -> None:
     """Add each new combination of business keys, with when it was first seen."""
     columns = [end.column for end in ends]
-    combinations = rows.groupBy(*columns).agg(
-        F.min("loaded_at").alias("loaded_at"),
-        hash_key(*columns).alias("link_key"),
-        *(hub_key(end.hub, end.column).alias(end.key_column) for end in ends),
-    )
-    insert_new(table, combinations, columns)
+    combinations = rows.groupBy(*columns).agg(F.min("loaded_at").alias("loaded_at"))
+    keys = {end.key_column: hub_key(end.hub, end.column) for end in ends}
+    new = not_stored(combinations, table, columns)
+    table.append(new.withColumns({"link_key": hash_key(*columns), **keys}))
 
 
 @dataclass(frozen=True)

@@ -45,14 +45,12 @@ def apply_access_commands(
 
 def list_grants(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Answer every LIST command with the grants that held at that point."""
-    commands = _commands(Lake(spark, data_dir, work_dir)).where(F.col("status") == "ok")
-    log = materialize(commands.select(*COMMAND_ORDER, "tenant", *_COMMAND, "targets"))
-    return grants.list_answers(log)
+    return grants.list_answers(_stored_commands(Lake(spark, data_dir, work_dir)))
 
 
 def grant_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """List the periods during which each grant was in force."""
-    return grants.grant_periods(_commands(Lake(spark, data_dir, work_dir)))
+    return grants.grant_periods(_stored_commands(Lake(spark, data_dir, work_dir)))
 
 
 def table_governance_status(
@@ -89,7 +87,12 @@ def sensitive_access_audit(
 
 
 def _commands(lake: Lake) -> DataFrame:
-    return policy_lines(control_files(lake))
+    return policy_lines(control_files(lake, spread=True))
+
+
+def _stored_commands(lake: Lake) -> DataFrame:
+    commands = _commands(lake).where(F.col("status") == "ok")
+    return materialize(commands.select(*COMMAND_ORDER, "tenant", *_COMMAND, "targets"))
 
 
 def _states(lake: Lake) -> DataFrame:

@@ -12,6 +12,7 @@ from zonekit.operators import crawling
 from zonekit.operators.catalog import Catalog
 from zonekit.operators.ingestion import control_files
 from zonekit.operators.registration import register
+from zonekit.operators.tenants import Tenants
 from zonekit.sources.control_files import cleanup_lines
 from zonekit.sources.objects import OBJECT_ID, data_files, registrable_files
 from zonekit.sources.records import RECORD_EXTENSIONS, read_files
@@ -37,21 +38,22 @@ def crawl_datasets(spark: SparkSession, data_dir: str, work_dir: str | None = No
     files = data_files(lake.read("lake_objects", spread=True), *RECORD_EXTENSIONS)
     columns, folders = together(
         spark,
-        lambda: materialize(crawling.data_columns(files)),
+        lambda: materialize(crawling.data_columns(files, count_files=True)),
         lambda: materialize(crawling.dataset_folders(listing)),
     )
     partitions = folders.where(F.size("partition_values") > 0).select(
         "location", "partition_names", "partition_values", "folder_location", "files"
     )
+    tables = crawling.with_schemas(crawling.partition_keys(folders), columns)
     together(
         spark,
-        lambda: lake.table("crawled_tables").replace(crawling.table_definitions(columns, folders)),
+        lambda: lake.table("crawled_tables").replace(tables),
         lambda: lake.table("crawled_partitions").replace(partitions),
     )
     as_partition = {"is_partition": F.lit(True), "data_type": F.lit("string")}
     return union_all(
         [
-            columns.withColumn("is_partition", F.lit(False)),
+            columns.withColumns({"is_partition": F.lit(False), "files": F.col("seen_in")}),
             crawling.partition_columns(folders).withColumns(as_partition),
         ]
     ).select("location", "is_partition", "column_name", "data_type", "files")
@@ -67,7 +69,8 @@ def register_datasets(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Create a table for each new dataset in the store, and add partitions to the known ones."""
     lake = Lake(spark, data_dir, work_dir)
     contents = data_files(lake.read("lake_objects", spread=True), *RECORD_EXTENSIONS)
-    datasets = register(lake, registrable_files(lake.read("lake_objects")), contents)
+    listing = Tenants.of(lake).with_owner(registrable_files(lake.read("lake_objects")))
+    datasets = register(lake, listing, contents)
     names = ["database_name", "table_name", "crawler_name"]
     return datasets.select("location", *names, "action", "files", "unlisted_partitions")
 

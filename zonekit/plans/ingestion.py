@@ -7,10 +7,9 @@ from zonekit.concurrency import together
 from zonekit.functions import keys
 from zonekit.functions.columns import first_match
 from zonekit.lake import Lake
-from zonekit.operators.crawling import dataset_folders
 from zonekit.operators.ingestion import ingest
 from zonekit.operators.loading import insert_new
-from zonekit.operators.registration import named_datasets
+from zonekit.operators.registration import DATASET, with_names
 from zonekit.operators.tenants import Tenants
 from zonekit.sources import notifications, objects
 from zonekit.sources.objects import OBJECT_ID
@@ -118,5 +117,6 @@ def derive_table_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _datasets(lake: Lake) -> DataFrame:
-    folders = dataset_folders(objects.data_files(lake.read("lake_objects")))
-    return named_datasets(folders, Tenants.of(lake))
+    files = objects.data_files(lake.read("lake_objects"))
+    datasets = files.groupBy("bucket", *DATASET).agg(F.count("*").alias("files"))
+    return with_names(Tenants.of(lake).with_owner(datasets))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonekit.frames import computed_once
+from zonekit.frames import computed_once, shuffle_tasks
 from zonekit.lake import Lake
 from zonekit.operators import scanning
 from zonekit.operators.catalog import Catalog
@@ -60,10 +60,14 @@ def rewrite_evolving_dataset(
 ) -> DataFrame:
     """Rewrite the many small fund price files, whose columns have changed, as one typed table."""
     lake = Lake(spark, data_dir, work_dir)
-    records = scanning.typed_records(_price_files(lake.read("lake_objects", spread=True)), FUND_PRICES)
-    rows = records.select(*OBJECT_ID, "record_no", "dt", *FUND_PRICES, "reason", "line")
+    # Ranges keep a small day in one output file, and spread a large one over many tasks.
+    files = _price_files(lake.read("lake_objects"))
+    by_day = files.repartitionByRange(shuffle_tasks(spark), "dt", *OBJECT_ID)
+    day = F.when(F.col("reason").isNull(), F.col("dt")).alias("dt")
+    records = scanning.typed_records(by_day, FUND_PRICES)
+    rows = records.select(*OBJECT_ID, "record_no", day, *FUND_PRICES, "reason", "line")
     table = lake.screened_table("curated/fund_prices", partition_by=["dt"], evidence=["line"])
-    return table.replace(rows.hint("rebalance", "dt")).read()
+    return table.replace(rows).read()
 
 
 def _price_files(objects: DataFrame) -> DataFrame:

@@ -104,7 +104,7 @@ def replicate_tenant_tables(
 ) -> DataFrame:
     """Replicate every raw table of the tenants that ask for it, and report on each.
 
-    Rows go to a folder per table. With ``connect``, which gives the database for a configured name,
+    Rows go to a table folder. With ``connect``, which gives the database for a configured name,
     they are also sent there; a table that fails is noted and catches up in the next run.
     """
     lake = Lake(spark, data_dir, work_dir)

@@ -7,7 +7,6 @@ from zonekit.functions.columns import clean_code
 from zonekit.lake import Lake
 from zonekit.operators.governance import Access, Policy
 from zonekit.operators.ingestion import control_files
-from zonekit.sources.control_files import policy_lines
 
 TENANT = "wealth"
 
@@ -40,7 +39,7 @@ def current_accounts(changes: DataFrame, *columns: str) -> DataFrame:
 
 
 def policy(lake: Lake) -> Policy:
-    return Policy(policy_lines(control_files(lake)), TENANT)
+    return Policy(control_files(lake), TENANT)
 
 
 def access(lake: Lake, user: str, table: str) -> Access:

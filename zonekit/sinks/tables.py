@@ -155,10 +155,15 @@ class ScreenedTable(Table):
     """
 
     def __init__(
-        self, folder: StoragePath, *, partition_by: Sequence[str] = (), evidence: Sequence[str] = ()
+        self,
+        folder: StoragePath,
+        *,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        evidence: Sequence[str] = (),
     ):
         super().__init__(folder, partition_by=partition_by)
-        self._evidence = list(evidence)
+        self._sort_by, self._evidence = list(sort_by), list(evidence)
 
     @property
     def location(self) -> str:
@@ -179,6 +184,8 @@ class ScreenedTable(Table):
                 **{name: F.when(rejected, F.col(name)) for name in self._evidence},
             }
         )
+        if self._sort_by:
+            sided = sided.sortWithinPartitions("_side", *self.partition_by, *self._sort_by)
         sided.write.partitionBy("_side", *self.partition_by).parquet(folder)
         for side in ("accepted", "quarantine"):
             (StoragePath(self.folder.spark, folder) / f"_side={side}").make_folder()

@@ -144,9 +144,9 @@ def pick_values(
         token, name = token_named(parents[parent[:-1]], parent[-1]), f"_parent{len(parents)}"
         nested = F.when(token.startswith("{"), json_text.members(token))
         records, parents[parent] = computed_once(records, **{name: nested}), F.col(name)
-    tokens, parts, values = {}, {}, {}
-    for at, (path, names) in enumerate(paths.items()):
-        tokens[f"_token{at}"] = token_named(parents[names[:-1]], names[-1])
-        parts[f"_type{at}"], parts[f"_text{at}"] = value_of(F.col(f"_token{at}"))
-        values[path] = Value(F.col(f"_type{at}"), F.col(f"_text{at}"))
-    return records.withColumns(tokens).withColumns(parts), values
+    tokens = F.array(*(token_named(parents[names[:-1]], names[-1]) for names in paths.values()))
+    # One loop for all columns keeps the generated code small enough for the JVM to compile it.
+    typed = F.transform(tokens.cast("array<string>"), lambda token: F.array(*value_of(token)))
+    picked = F.col("_picked")
+    values = {path: Value(picked[at][0], picked[at][1]) for at, path in enumerate(paths)}
+    return computed_once(records, _picked=typed), values
