@@ -52,6 +52,8 @@ def data_dir(request, spark, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # On tables this small, the JVM's optimizing compiler costs more time than it saves.
+    java_options = f"-XX:TieredStopAtLevel=1 -Dderby.system.home={tmp_path_factory.mktemp('derby')}"
     session = build_session(
         "local[*]",
         {
@@ -59,6 +61,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.driver.extraJavaOptions": f"{java_options} -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -70,3 +73,17 @@ def spark(tmp_path_factory):
 def tiny(spark, tmp_path):
     """A lake whose input tables are empty until the test adds rows to them."""
     return TinyLake(spark, tmp_path)
+
+
+@pytest.fixture
+def session_settings(spark):
+    """A function that changes settings of the session until the test ends."""
+    before = {}
+
+    def change(values):
+        for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    change(dict(before))

@@ -5,7 +5,7 @@ import json
 import math
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from itertools import count
 from pathlib import Path
@@ -17,7 +17,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -80,6 +80,9 @@ class TinyLake:
         """Run a job that keeps state, in this lake's work folder."""
         return job(self.spark, self.data_dir, self.work_dir, **settings)
 
+    def stored(self, table: str) -> DataFrame:
+        return self.lake.table(table).read()
+
     def query(self, job: Callable, **settings: object) -> DataFrame:
         return job(self.spark, self.data_dir, **settings)
 
@@ -179,6 +182,18 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in dicts(selected)), key=_order)
 
 
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: Iterable[str]) -> list:
+    """A column function's result for each of the texts."""
+    rows = spark.createDataFrame(pa.table({"text": pa.array(list(texts), pa.string())}))
+    return [result for (result,) in rows.select(function(rows["text"])).collect()]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _order(row: Iterable) -> list:
     return [(value is not None, _sortable(value)) for value in row]
 

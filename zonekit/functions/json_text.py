@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from zonekit.functions.columns import let
 
 _SPACE = r"[ \t\r\n]*+"
-_STRING = r'"[^"\\\x00-\x1f]*+(?:\\.[^"\\\x00-\x1f]*+)*+"'
+_STRING = r'"[^"\\\x00-\x1f]*+(?:\\["\\/bfnrtu][^"\\\x00-\x1f]*+)*+"'
 _VERBATIM_DEPTH = 32
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from zonekit.frames import union_all
 from zonekit.functions import keys
-from zonekit.functions.columns import first_match
+from zonekit.functions.columns import entry_id, first_match
 from zonekit.functions.values import widest_type
 from zonekit.lake import Lake
 from zonekit.operators.crawling import column_list
@@ -90,11 +90,6 @@ def table_columns(tables: DataFrame) -> DataFrame:
     )
 
 
-def entry_id(*identity: Column | str) -> Column:
-    """An id derived from what an entry stands for, so a repeated run gives the same one."""
-    return F.shiftrightunsigned(F.xxhash64(*identity), 1)
-
-
 def folders_of_tables(folders: DataFrame, tables: DataFrame) -> DataFrame:
     """Each folder with each table at its location. ``is_partition`` says if the depth is right."""
     described = tables.select("table_id", "location", "file_format", "partition_keys")

@@ -214,8 +214,9 @@ class Model:
         ]
         if checks:
             integrity.require(*checks)
+        database = lake.database(self.name)
         for name, table in stored.items():
-            lake.database(self.name).register(name, table)
+            database.register(name, table)
         return union_all(report)
 
     def _settings(self, name: str) -> dict:

@@ -8,29 +8,24 @@ from zonekit.frames import union_all
 from zonekit.functions import keys
 from zonekit.functions.columns import first_match
 from zonekit.lake import Lake
-from zonekit.operators.catalog import entry_id
 from zonekit.operators.conversion import STANDARD_CONVERTERS, ObjectStore, with_output_keys
 from zonekit.operators.loading import insert_new
 from zonekit.operators.registration import register
 from zonekit.operators.tenants import Tenants
+from zonekit.sources.control_files import CONTROL_ROUTES, FORWARDED_TABLE, UPLOAD, as_uploads
 from zonekit.sources.notifications import status_code
 from zonekit.sources.objects import (
     OBJECT_ID,
     data_files,
     is_data_route,
     registrable_files,
-    route,
     with_key_parts,
 )
 from zonekit.sources.records import RECORD_EXTENSIONS
 from zonekit.storage import materialize
 
-CONTROL_ROUTES = (keys.ACCESS_CONTROL, keys.PURGE)
 SUCCESSES = ("ignored", "forwarded", "accepted")
 
-_FORWARDED = "forwarded_control_files"
-_UPLOAD = [*OBJECT_ID, "uploaded_at"]
-
 
 def ingest(lake: Lake, announced: DataFrame) -> DataFrame:
     """Ingest distinct announced objects, and return them with one ``outcome`` each.
@@ -48,7 +43,7 @@ def ingest(lake: Lake, announced: DataFrame) -> DataFrame:
     def forward() -> None:
         wanted = arrivals.where(F.col("route").isin(*CONTROL_ROUTES) & F.col("is_known"))
         uploads = as_uploads(lake.read("lake_objects")).join(wanted, OBJECT_ID, "left_semi")
-        insert_new(lake.table(_FORWARDED), uploads, _UPLOAD)
+        insert_new(lake.table(FORWARDED_TABLE), uploads, UPLOAD)
 
     together(lake.spark, convert, forward)
     outcomes = _with_outcomes(arrivals, store.failures())
@@ -65,24 +60,6 @@ def ingest(lake: Lake, announced: DataFrame) -> DataFrame:
     return outcomes
 
 
-def as_uploads(objects: DataFrame) -> DataFrame:
-    """The policy and cleanup files among stored objects, in the form of ``control_files``."""
-    return objects.where(route(F.col("object_key")).isin(*CONTROL_ROUTES)).select(
-        entry_id(*OBJECT_ID, "modified_at").alias("upload_id"),
-        *OBJECT_ID,
-        F.col("modified_at").alias("uploaded_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-    )
-
-
-def control_files(lake: Lake, *, spread: bool = False) -> DataFrame:
-    """The uploads on record, and those that only ingestion has seen and handed on."""
-    recorded, forwarded = lake.read("control_files", spread=spread), lake.table(_FORWARDED)
-    if not forwarded.exists:
-        return recorded
-    return recorded.unionByName(forwarded.read().join(recorded, _UPLOAD, "left_anti"))
-
-
 def _routed(announced: DataFrame, objects: DataFrame, tenants: Tenants) -> DataFrame:
     found = announced.join(objects.select(*OBJECT_ID, "modified_at"), OBJECT_ID, "left")
     is_gone = is_data_route(F.col("route")) & F.col("modified_at").isNull()

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from zonekit.functions import delimited_text, keys
 from zonekit.functions.columns import named
@@ -17,9 +17,9 @@ from zonekit.functions.values import Value, type_bit, type_names, widest_type
 from zonekit.operators.crawling import dataset_folders
 from zonekit.operators.governance import Policy
 from zonekit.operators.governed_sql import run_sql
-from zonekit.operators.ingestion import as_uploads
-from zonekit.sinks.spark_catalog import SparkDatabase, plain_name
-from zonekit.sources.control_files import cleanup_lines
+from zonekit.sinks.delimited import RFC_4180_QUOTING
+from zonekit.sinks.spark_catalog import SparkDatabase
+from zonekit.sources.control_files import as_uploads, cleanup_lines
 from zonekit.sources.folders import read_folder
 from zonekit.sources.objects import data_files, partition_names
 from zonekit.storage import StoragePath
@@ -47,21 +47,24 @@ class LandingZone:
         """Bring the database in line with the folder, and return the names of its tables.
 
         A new dataset is crawled, a known one only gains partitions, and one that a cleanup file has
-        named since its last file is dropped. ``crawl_again`` infers all schemas and partitions anew.
+        named since its last file is dropped. ``crawl_again`` defines all tables anew.
         """
         objects = read_folder(self.root, self.bucket)
         files = data_files(objects.drop("content"), *FORMATS)
         cleanups = cleanup_lines(as_uploads(objects)).groupBy("location")
         purges = cleanups.agg(F.max("uploaded_at").alias("purged_at"))
-        live = files.join(purges, "location", "left").where("purged_at IS NULL OR purged_at < modified_at")
         # The oldest file decides which dataset gets a name, and shows how that one is written.
         example = F.struct(
             "modified_at", "location", "object_key", "extension", partition_names().alias("keys")
         )
-        examples = live.groupBy(keys.table_name(F.col("dataset"))).agg(F.min(example))
-        datasets = {plain_name(name): oldest for name, oldest in examples.toLocalIterator()}
-        registered = self.database.table_names()
-        for name in set(registered) - set(datasets):
+        examples = (
+            files.join(purges, "location", "left")
+            .where("purged_at IS NULL OR purged_at < modified_at")
+            .groupBy(keys.table_name(F.col("dataset")))
+            .agg(F.min(example))
+        )
+        datasets, registered = dict(examples.toLocalIterator()), set(self.database.table_names())
+        for name in registered - set(datasets):
             self.database.drop(name)
         for name, oldest in datasets.items():
             if crawl_again or name not in registered:
@@ -73,7 +76,7 @@ class LandingZone:
         """Run a query under the grants that the folder's policy files give a user."""
         uploads = as_uploads(read_folder(self.root, self.bucket))
         policy = Policy(uploads, self.bucket.partition(keys.TENANT_SEPARATOR)[0])
-        mentioned = [name for name in self.database.table_names() if name in sql.lower()]
+        mentioned = [name for name in self.database.table_names() if name.lower() in sql.lower()]
         views = policy.views(user, {name: self.database.read(name) for name in mentioned})
         return run_sql(self.root.spark, sql, views)
 
@@ -85,35 +88,37 @@ class LandingZone:
         reader = self.root.spark.read.format(file_format).option("recursiveFileLookup", True)
         if file_format == "csv":
             options, names = self._dialect(example.object_key)
-            text_only = StructType([StructField(name, DataType.fromDDL("string")) for name in names])
+            text_only = StructType([StructField(column, StringType()) for column in names])
             schema = _value_types(reader.options(**options).schema(text_only).load(folder))
         else:
             options, schema = {}, reader.option("mergeSchema", True).load(folder).schema
-        schema = StructType([column for column in schema if column.name not in example.keys])
-        for key in example.keys:
-            schema.add(key, "string")
-        self.database.create(name, schema, file_format, options, folder, example.keys)
+        columns = [column for column in schema if column.name not in example.keys]
+        columns += [StructField(key, StringType()) for key in example.keys]
+        self.database.create(name, StructType(columns), file_format, options, folder, example.keys)
 
     def _dialect(self, key: str) -> tuple[dict[str, str], list[str]]:
         lines = self.root.spark.read.text(str(self.root / key)).where(F.col("value") != "")
         line, delimiter, fields = F.col("value"), F.col("delimiter"), F.col("fields")
         has_header = delimited_text.is_header(fields)
-        separator, header, names = (
+        found = (
             lines.withColumn("delimiter", delimited_text.commonest_delimiter(line))
             .withColumn("fields", delimited_text.fields(line, delimiter))
             .select(delimiter, has_header, delimited_text.column_names(fields, has_header))
-            .first()
         )
+        separator, header, names = found.first() or (",", False, ["col0"])
+        options = {**RFC_4180_QUOTING, "sep": separator, "header": str(header)}
         # Spark binds these files by position, so a header in another order must fail, not misread.
-        strict = {"escape": '"', "multiLine": "true", "enforceSchema": "false"}
-        return {"sep": separator, "header": str(header), **strict}, names
+        return options | {"enforceSchema": "false"}, names
 
     def _partitions(self, files: DataFrame, example: Row) -> Iterator[tuple[dict[str, str], str]]:
         if not example.keys:
             return
-        folders = dataset_folders(files.where(F.col("location") == example.location))
-        matching = folders.where(F.size("partition_values") == len(example.keys))
-        for values, address in matching.select("partition_values", "folder_location").toLocalIterator():
+        folders = (
+            dataset_folders(files.where(F.col("location") == example.location))
+            .where(F.size("partition_values") == len(example.keys))
+            .select("partition_values", "folder_location")
+        )
+        for values, address in folders.toLocalIterator():
             yield dict(zip(example.keys, values)), self._path(address)
 
 

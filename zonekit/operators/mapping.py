@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonekit.formats import decoded, nested_json
-from zonekit.frames import computed_once, join_on, one_row
+from zonekit.frames import computed_once, one_row
 from zonekit.functions.columns import first_match, named
 from zonekit.functions.values import Value, storage_type, type_bit, type_names
 from zonekit.sources.records import cells, pick_values

@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from zonekit.concurrency import together
 from zonekit.frames import join_on, union_all, with_flag
 from zonekit.functions import keys
-from zonekit.functions.columns import first_match
+from zonekit.functions.columns import entry_id, first_match
 from zonekit.lake import Lake
 from zonekit.operators import crawling
-from zonekit.operators.catalog import Catalog, entry_id, missing_partitions
+from zonekit.operators.catalog import Catalog, missing_partitions
 from zonekit.operators.loading import insert_new
-from zonekit.operators.tenants import Tenants
 from zonekit.storage import materialize
 
 ENVIRONMENT = "prd"

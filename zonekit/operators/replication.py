@@ -55,15 +55,23 @@ class TenantReplicas:
 
     def copy_new_files(self) -> None:
         """Map the files that no bookmark covers. Bad records and files go to the quarantine."""
+        if self._rows.has(self._next_run):
+            self._move_bookmarks()
         stored = self._lake.read("lake_objects", spread=True)
         listing = objects.data_files(self._lake.read("lake_objects"), *RECORD_EXTENSIONS)
         tables = self._tables.select("db_name", "table_id", "location", "data_columns")
         files = not_stored(listing.join(tables, "location"), self._bookmarks, _FILE)
         new_files = objects.with_content(files, stored)
-        # After a stop, the run keeps its tag, finds its rows, and only has to note the bookmarks.
-        tag = f"run_{self._bookmarks.version + 1}"
-        self._rows.append(_mapped_rows(new_files).hint("rebalance", "db_name"), tag=tag)
-        self._bookmarks.append(_file_figures(self._rows.screened(tag)))
+        self._rows.append(_mapped_rows(new_files).hint("rebalance", "db_name"), tag=self._next_run)
+        self._move_bookmarks()
+
+    @property
+    def _next_run(self) -> str:
+        return _run_tag(self._bookmarks.version)
+
+    def _move_bookmarks(self) -> None:
+        """Note the files of a run from its stored rows, so that one that stopped can be finished."""
+        self._bookmarks.append(_file_figures(self._rows.screened(self._next_run)))
 
     def summary(self) -> DataFrame:
         """One row per table: its target, what has been copied so far, and its ``columns``."""
@@ -100,7 +108,7 @@ class TenantReplicas:
 
         ``connect`` gives the database for a name in a bucket's config.
         """
-        tags = [f"run_{number + 1}" for number in range(self._bookmarks.version)]
+        tags = map(_run_tag, range(self._bookmarks.version))
         runs = {tag: self._rows.appended(tag) for tag in tags}
 
         def deliver_table(table: Row) -> str | None:
@@ -131,6 +139,10 @@ def described_columns() -> Column:
     return F.concat(F.transform("columns", describe), partitions)
 
 
+def _run_tag(earlier_runs: int) -> str:
+    return f"run_{earlier_runs + 1}"
+
+
 def _mapped_rows(files: DataFrame) -> DataFrame:
     files = computed_once(files, partition_values=objects.partition_values())
     record = F.col("record")

@@ -8,10 +8,9 @@ from zonekit.functions.columns import comma_list
 from zonekit.lake import Lake
 from zonekit.operators import grants
 from zonekit.operators.catalog import Catalog, table_columns
-from zonekit.operators.ingestion import control_files
 from zonekit.operators.learning import COLUMN, PERSONAL_LABELS, current_labels
 from zonekit.sinks.tables import ScreenedTable
-from zonekit.sources.control_files import COMMAND_ORDER, cleanup_lines, policy_lines
+from zonekit.sources.control_files import COMMAND_ORDER, cleanup_lines, control_files, policy_lines
 from zonekit.storage import materialize
 
 _COMMAND = ["verb", "permission", "table_name", "user_name", "scope"]

@@ -7,13 +7,12 @@ from zonekit.concurrency import together
 from zonekit.frames import union_all
 from zonekit.functions.delimited_text import delimiter_name
 from zonekit.lake import Lake
-from zonekit.operators import catalog as registries
 from zonekit.operators import crawling
+from zonekit.operators import catalog as registries
 from zonekit.operators.catalog import Catalog
-from zonekit.operators.ingestion import control_files
 from zonekit.operators.registration import register
 from zonekit.operators.tenants import Tenants
-from zonekit.sources.control_files import cleanup_lines
+from zonekit.sources.control_files import cleanup_lines, control_files
 from zonekit.sources.objects import OBJECT_ID, data_files, registrable_files
 from zonekit.sources.records import RECORD_EXTENSIONS, read_files
 from zonekit.storage import materialize

@@ -6,7 +6,7 @@ from zonekit.frames import latest
 from zonekit.functions.columns import clean_code
 from zonekit.lake import Lake
 from zonekit.operators.governance import Access, Policy
-from zonekit.operators.ingestion import control_files
+from zonekit.sources.control_files import control_files
 
 TENANT = "wealth"
 

@@ -10,6 +10,10 @@ SETTINGS = {
     # One dataset, fund or account may hold most of the rows, so a skewed join is always split.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job has dozens of stages, and a stream repeats them in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM interprets longer methods instead of compiling them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column operation makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

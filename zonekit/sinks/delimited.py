@@ -2,13 +2,14 @@
 
 from zonekit.sinks.tables import Table
 
-# RFC 4180 quoting, with outer spaces and line breaks kept. Empty text and null both give nothing.
+RFC_4180_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": "true"}
+
+# Outer spaces and line breaks are kept. Empty text and null are both written as nothing.
 PIPE_DELIMITED = {
+    **RFC_4180_QUOTING,
     "sep": "|",
     "header": "true",
-    "escape": '"',
     "lineSep": "\n",
-    "multiLine": "true",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

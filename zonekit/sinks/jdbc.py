@@ -162,11 +162,12 @@ def _run(connection, sql: str, *parameters: object):
 
 def _columns(connection, table: str) -> dict[str, str]:
     """The quoted names of a table's columns, and their types in the database's own words."""
-    described = _run(connection, f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
-    columns = {}
+    result = _run(connection, f"SELECT * FROM {table} WHERE 1 = 0")
+    described, columns = result.getMetaData(), {}
     for at in range(1, described.getColumnCount() + 1):
         data_type = described.getColumnTypeName(at)
         if data_type.upper() in ("DECIMAL", "NUMERIC"):
             data_type += f"({described.getPrecision(at)}, {described.getScale(at)})"
         columns[_identifier(described.getColumnName(at))] = data_type
+    result.close()
     return columns

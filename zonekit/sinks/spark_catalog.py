@@ -3,7 +3,7 @@
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from hashlib import sha256
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -14,16 +14,20 @@ from zonekit.sinks.tables import Table
 from zonekit.storage import StoragePath
 
 _PARTITIONS_PER_STATEMENT = 500
+_LOAD = "load_no"
 
 
 def plain_name(text: str) -> str:
-    """A name that is fit for a table or a folder, and differs for different texts."""
-    plain = re.sub(r"[^a-z0-9_]", "_", text.lower())
-    return plain if plain == text else f"{plain}_{sha256(text.encode()).hexdigest()[:8]}"
+    """A name fit for a table or a folder: other characters, capitals too, become ``_0x<code>_``."""
+    return re.sub(r"[^a-z0-9_]|_(?=0x)", lambda found: f"_0x{ord(found[0]):x}_", text)
+
+
+def _original_name(name: str) -> str:
+    return re.sub(r"_0x([0-9a-f]+)_", lambda found: chr(int(found[1], 16)), name)
 
 
 def _literal(text: object) -> str:
-    return "'" + str(text).replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", str(text)) + "'"
 
 
 @dataclass(frozen=True)
@@ -34,11 +38,21 @@ class SparkDatabase:
     home: StoragePath
 
     def register(self, name: str, table: Table) -> DataFrame:
-        """Point a name at the last write of a stored table, and return the registered table."""
-        schema, location = table.read().schema, table.location
-        self.create(name, schema, table.file_format, table.options, location, table.partition_by)
-        if table.partition_by:
-            self._sql(f"ALTER TABLE {self._full(name)} RECOVER PARTITIONS")
+        """Point a name at a stored table as it now stands, and return the registered table.
+
+        A table that is made of several appends gets a partition ``load_no`` for each.
+        """
+        schema, folders = table.schema, table.locations()
+        create = partial(self.create, name, file_format=table.file_format, options=table.options)
+        if len(folders) == 1:
+            create(schema, location=folders[0], partition_by=table.partition_by)
+            if table.partition_by:
+                self._sql(f"ALTER TABLE {self._full(name)} RECOVER PARTITIONS")
+        elif table.partition_by or table.merge:
+            raise ValueError(f"write {table.folder} in full before registering it")
+        else:
+            create(schema.add(_LOAD, "integer"), location=str(table.folder), partition_by=[_LOAD])
+            self.add_partitions(name, (({_LOAD: n}, path) for n, path in enumerate(folders, 1)))
         return self.read(name)
 
     def create(
@@ -51,9 +65,10 @@ class SparkDatabase:
         partition_by: Sequence[str] = (),
     ) -> None:
         """Define a table, in place of any earlier one with the name."""
-        self._sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION {_literal(self.home)}")
+        home = _literal(self.home)
+        self._sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION {home}")
         self.drop(name)
-        clauses = [f"CREATE TABLE {self._full(name)} ({schema.toDDL()}) USING {quoted(file_format)}"]
+        clauses = [f"CREATE TABLE {self._full(name)} ({schema.toDDL()}) USING {file_format}"]
         if options:
             pairs = (f"{_literal(key)} {_literal(value)}" for key, value in options.items())
             clauses.append(f"OPTIONS ({', '.join(pairs)})")
@@ -61,35 +76,36 @@ class SparkDatabase:
             clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
         self._sql(" ".join([*clauses, f"LOCATION {_literal(location)}"]))
 
-    def add_partitions(self, name: str, partitions: Iterable[tuple[Mapping[str, str], str]]) -> None:
+    def add_partitions(self, name: str, partitions: Iterable[tuple[Mapping, str]]) -> None:
         """Add partitions, each given as its values by key and its folder. Repeats do nothing."""
         for batch in batched(partitions, _PARTITIONS_PER_STATEMENT):
             clauses = []
             for values, folder in batch:
-                spec = ", ".join(f"{quoted(key)} = {_literal(text)}" for key, text in values.items())
-                clauses.append(f"PARTITION ({spec}) LOCATION {_literal(folder)}")
+                pairs = (f"{quoted(key)} = {_literal(value)}" for key, value in values.items())
+                clauses.append(f"PARTITION ({', '.join(pairs)}) LOCATION {_literal(folder)}")
             self._sql(f"ALTER TABLE {self._full(name)} ADD IF NOT EXISTS {' '.join(clauses)}")
         self.home.spark.catalog.refreshTable(self._full(name))
 
     def table_names(self) -> list[str]:
         if not self.home.spark.catalog.databaseExists(self.name):
             return []
-        listed = self.home.spark.sql(f"SHOW TABLES IN {quoted(self.name)}").collect()
-        return [table.tableName for table in listed if not table.isTemporary]
+        listed = self._sql(f"SHOW TABLES IN {quoted(self.name)}").collect()
+        return [_original_name(table.tableName) for table in listed if not table.isTemporary]
 
     def drop(self, name: str) -> None:
         """Unregister a table, if there is one. Its files stay."""
-        if not self.home.spark.catalog.tableExists(self._full(name)):
+        catalog, table = self.home.spark.catalog, self._full(name)
+        if not catalog.tableExists(table):
             return
-        if self.home.spark.catalog.getTable(self._full(name)).tableType != "EXTERNAL":
-            raise ValueError(f"{self._full(name)} isn't external: dropping it would delete data")
-        self._sql(f"DROP TABLE {self._full(name)}")
+        if catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} isn't external: dropping it would delete data")
+        self._sql(f"DROP TABLE {table}")
 
     def read(self, name: str) -> DataFrame:
         return self.home.spark.table(self._full(name))
 
     def _full(self, name: str) -> str:
-        return f"{quoted(self.name)}.{quoted(name)}"
+        return f"{quoted(self.name)}.{quoted(plain_name(name))}"
 
-    def _sql(self, statement: str) -> None:
-        self.home.spark.sql(statement)
+    def _sql(self, statement: str) -> DataFrame:
+        return self.home.spark.sql(statement)

@@ -52,7 +52,7 @@ class Table:
     ):
         self.folder = folder
         self.partition_by = list(partition_by)
-        self._merge = merge
+        self.merge = merge
 
     @property
     def exists(self) -> bool:
@@ -69,9 +69,12 @@ class Table:
         return self._marker(self._commits[-1])["bookmark"] if self._commits else None
 
     @property
-    def location(self) -> str:
-        """The folder with the rows of the last write, for an external table to point at."""
-        return str(self.folder / self._commits[-1].folder)
+    def schema(self) -> StructType:
+        return self.unmerged().schema
+
+    def locations(self) -> list[str]:
+        """The folders that hold the table's rows, for an external table to point at."""
+        return [str(self.folder / commit.folder) for commit in self._live]
 
     def has(self, tag: str) -> bool:
         return bool(self._tagged(tag))
@@ -87,13 +90,13 @@ class Table:
         if tag and self.has(tag):
             return self
         self._commit(rows, "append", tag, bookmark)
-        if self._merge and len(self._live) > MAX_UNMERGED_COMMITS:
+        if self.merge and len(self._live) > MAX_UNMERGED_COMMITS:
             self._commit(self.read(), "replace", "", bookmark)
         return self
 
     def read(self) -> DataFrame:
         rows = self.unmerged()
-        return self._merge(rows) if self._merge and len(self._live) > 1 else rows
+        return self.merge(rows) if self.merge and len(self._live) > 1 else rows
 
     def unmerged(self) -> DataFrame:
         """The stored rows, for callers that narrow them down before they merge them."""
@@ -165,9 +168,8 @@ class ScreenedTable(Table):
         super().__init__(folder, partition_by=partition_by)
         self._sort_by, self._evidence = list(sort_by), list(evidence)
 
-    @property
-    def location(self) -> str:
-        return f"{super().location}/_side=accepted"
+    def locations(self) -> list[str]:
+        return [f"{folder}/_side=accepted" for folder in super().locations()]
 
     def quarantine(self) -> DataFrame:
         return self._side(self._live, "quarantine")

@@ -11,12 +11,16 @@ A cleanup line is ``source/dataset``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonekit.functions import keys
-from zonekit.functions.columns import first_match
 from zonekit.frames import computed_once
-from zonekit.sources.objects import route
+from zonekit.functions import keys
+from zonekit.functions.columns import entry_id, first_match
+from zonekit.lake import Lake
+from zonekit.sources.objects import OBJECT_ID, route
 
 COMMAND_ORDER = ["uploaded_at", "upload_id", "line_no"]
+CONTROL_ROUTES = (keys.ACCESS_CONTROL, keys.PURGE)
+FORWARDED_TABLE = "forwarded_control_files"
+UPLOAD = [*OBJECT_ID, "uploaded_at"]
 
 _COMMAND = (
     r"(?is)\A(?:(?:GRANT|REVOKE) [^ ]+ ON [^ ]+(?: COLUMNS [, ]*+.+| ROWS .+)? TO [^ ]+"
@@ -25,9 +29,27 @@ _COMMAND = (
 _VERB = r"(?i)\A(?:GRANT|REVOKE|LIST)(?: |\z)"
 
 
-def _lines(control_files: DataFrame, file_route: str) -> DataFrame:
+def control_files(lake: Lake, *, spread: bool = False) -> DataFrame:
+    """The uploads on record, and those that only ingestion has seen and handed on."""
+    recorded, forwarded = lake.read("control_files", spread=spread), lake.table(FORWARDED_TABLE)
+    if not forwarded.exists:
+        return recorded
+    return recorded.unionByName(forwarded.read().join(recorded, UPLOAD, "left_anti"))
+
+
+def as_uploads(objects: DataFrame) -> DataFrame:
+    """The policy and cleanup files among stored objects, in the form of ``control_files``."""
+    return objects.where(route(F.col("object_key")).isin(*CONTROL_ROUTES)).select(
+        entry_id(*OBJECT_ID, "modified_at").alias("upload_id"),
+        *OBJECT_ID,
+        F.col("modified_at").alias("uploaded_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+    )
+
+
+def _lines(uploads: DataFrame, file_route: str) -> DataFrame:
     return (
-        control_files.where(route(F.col("object_key")) == file_route)
+        uploads.where(route(F.col("object_key")) == file_route)
         .select("*", F.posexplode(F.split("body", r"\r?\n")).alias("_at", "line"))
         .withColumns({"line_no": F.col("_at") + 1, "tenant": keys.tenant(F.col("bucket"))})
         .where(_trimmed(F.col("line")) != "")
@@ -39,7 +61,7 @@ def _trimmed(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t"))
 
 
-def policy_lines(control_files: DataFrame) -> DataFrame:
+def policy_lines(uploads: DataFrame) -> DataFrame:
     """One row per non-blank line of a policy file, with its ``status`` and the command's parts.
 
     ``targets`` holds the distinct columns, or the predicate, or one empty text for a whole table.
@@ -58,7 +80,7 @@ def policy_lines(control_files: DataFrame) -> DataFrame:
     columns = F.array_distinct(F.array_remove(F.split(clause, "[, ]"), ""))
     targets = F.when(scope == "column", columns).otherwise(F.array(clause))
     return (
-        _lines(control_files, keys.ACCESS_CONTROL)
+        _lines(uploads, keys.ACCESS_CONTROL)
         .withColumn("_text", F.regexp_replace(_trimmed(F.col("line")), r"[ \t]+", " "))
         .transform(computed_once, status=status)
         .transform(computed_once, _words=F.when(F.col("status") == "ok", F.split(text, " ")))
@@ -76,11 +98,11 @@ def policy_lines(control_files: DataFrame) -> DataFrame:
     )
 
 
-def cleanup_lines(control_files: DataFrame) -> DataFrame:
+def cleanup_lines(uploads: DataFrame) -> DataFrame:
     """One row per non-blank line of a cleanup file, with the ``location`` that it names, if any.
 
     A file can name datasets of its own bucket only.
     """
     path = _trimmed(F.col("line"))
     location = F.when(path.rlike(r"\A[^/]+/[^/]"), keys.location(F.col("bucket"), path))
-    return _lines(control_files, keys.PURGE).withColumn("location", location)
+    return _lines(uploads, keys.PURGE).withColumn("location", location)
