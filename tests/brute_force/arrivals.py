@@ -17,7 +17,8 @@ def _outcomes(data_dir):
         folder, _, name = key.rpartition("/")
         file, route = stored.get((bucket, key)), "none"
         if file:
-            route = "convert" if file.extension in ("xml", "xls", "xlsx", "md") else "metadata-generate"
+            is_convertible = file.extension in ("xml", "xls", "xlsx", "md")
+            route = "convert" if is_convertible else "metadata-generate"
         elif "." in folder and "-gen-raw" not in folder:
             route = "metadata-purger" if "cleanup.txt" in name else route
             route = "access-control" if "access-config.txt" in name else route

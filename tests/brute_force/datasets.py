@@ -54,7 +54,8 @@ def detect_file_formats(data_dir):
     names = {",": "comma", "|": "pipe", "\t": "tab", ";": "semicolon"}
     for file in lake.data_files(data_dir):
         found = file.parsed
-        dialect = names.get(found.delimiter), found.has_header, found.names and ",".join(found.names)
+        columns = found.names and ",".join(found.names)
+        dialect = names.get(found.delimiter), found.has_header, columns
         yield *file.id, found.file_format, *dialect, len(found.records)
 
 
@@ -207,7 +208,8 @@ def rewrite_evolving_dataset(data_dir):
                 record.get(name, NULL) for name in ("price_id", "ticker", "nav", "volume", "remark")
             )
             price_id = int(price_id[1]) if price_id[0] == "bigint" else None
-            yield *file.id, number, day, price_id, ticker[1], _number(nav), _number(volume), remark[1]
+            values = price_id, ticker[1], _number(nav), _number(volume), remark[1]
+            yield *file.id, number, day, *values
 
 
 def query_partition_range(data_dir):

@@ -43,7 +43,8 @@ def _value(element) -> object:
     members = {name: values if len(values) > 1 else values[0] for name, values in children.items()}
     members |= {"text": text} if text else {}
     attributes = {_clean(name): value for name, value in element.attributes.items()}
-    return {name + "_attr" * (name in members): value for name, value in attributes.items()} | members
+    renamed = {name + "_attr" * (name in members): value for name, value in attributes.items()}
+    return renamed | members
 
 
 def _documents(data_dir):
@@ -162,7 +163,8 @@ def read_xml_observations(data_dir):
         for number, row in enumerate(rows, start=1):
             value, taken = (next(iter(_children(row, name)), None) for name in ("value", "takenOn"))
             measured = text(value), attribute(value, "xsi:type"), attribute(value, "unit")
-            yield *file.id, number, attribute(root, "id"), attribute(row, "code"), *measured, text(taken)
+            codes = attribute(root, "id"), attribute(row, "code")
+            yield *file.id, number, *codes, *measured, text(taken)
 
 
 def crawl_converted_xml(data_dir):
@@ -187,7 +189,9 @@ def read_workbook_cells(data_dir):
         cells = _cells(file.content) or {}
         for (row, column), (kind, value, _) in cells.items():
             top = cells.get((1, column), [None])
-            slots = [value if kind == slot else None for slot in ("text", "boolean", "date", "number")]
+            slots = [
+                value if kind == slot else None for slot in ("text", "boolean", "date", "number")
+            ]
             if row > 1:
                 yield *file.id, row, column, top[1] if top[0] == "text" else None, kind, *slots
 

@@ -79,7 +79,8 @@ def without_null_fields(data_dir):
     filled = {path for row in records.values() for path, value in fields(row) if value is not None}
     for line_id, record in records.items():
         paths = set(dict(fields(record)))
-        yield line_id, ",".join(sorted(paths & filled)), ",".join(sorted(paths - filled)), pruned(record)
+        kept, dropped = sorted(paths & filled), sorted(paths - filled)
+        yield line_id, ",".join(kept), ",".join(dropped), pruned(record)
 
 
 def replica_schema_drift(data_dir):
@@ -89,7 +90,9 @@ def replica_schema_drift(data_dir):
         for name, (kind, _) in record.items()
         if kind
     )
-    frozen = {pair: sum(at < datetime(2024, 3, 1) for at in times) for pair, times in arrivals.items()}
+    frozen = {
+        pair: sum(at < datetime(2024, 3, 1) for at in times) for pair, times in arrivals.items()
+    }
     known = {name for (name, _), lines in frozen.items() if lines}
     for pair, times in arrivals.items():
         drift = "none" if frozen[pair] else "new_type" if pair[0] in known else "new_field"
@@ -138,7 +141,8 @@ def validate_records(data_dir):
 
 
 def stream_profile_partitions(data_dir):
-    for day, records in lake.grouped((row["dt"], record) for row, record in _sound(data_dir)).items():
+    by_day = lake.grouped((row["dt"], record) for row, record in _sound(data_dir))
+    for day, records in by_day.items():
         for name in {name for record in records for name in record}:
             values = [record.get(name, NULL) for record in records]
             numbers = [float(text) for kind, text in values if kind in NUMBERS]

@@ -49,7 +49,8 @@ class _Grants:
             name if name in shown else f"CASE WHEN {covered} THEN {name} END AS {name}"
             for name in self.columns(table)
         ]
-        return f"(SELECT {', '.join(cells)} FROM {source or table} WHERE {bool(shown)} OR {covered})"
+        is_visible = f"{bool(shown)} OR {covered}"
+        return f"(SELECT {', '.join(cells)} FROM {source or table} WHERE {is_visible})"
 
 
 def _current_accounts(changes: str) -> str:
@@ -75,7 +76,9 @@ def governed_columns(data_dir):
 def governed_rows(data_dir):
     grants = _Grants(data_dir)
     view = grants.view("fund_trades", "desk_analyst", ["rows"])
-    return grants.rows(f"SELECT record_id, trade_id, ticker, asset_class, desk, net, note FROM {view}")
+    return grants.rows(
+        f"SELECT record_id, trade_id, ticker, asset_class, desk, net, note FROM {view}"
+    )
 
 
 def governed_cells(data_dir):
@@ -90,9 +93,11 @@ def visible_rows_per_user(data_dir):
     grants, table = _Grants(data_dir), "fund_trades"
     columns = set(grants.columns(table))
     for user in {state["user_name"] for state in grants.states if state["table_name"] == table}:
-        whole, shown = grants.whole_row(table, user), columns & grants.targets(table, user, "column")
+        whole = grants.whole_row(table, user)
+        shown = columns & grants.targets(table, user, "column")
         [counts] = grants.rows(
-            f"""SELECT count(*) FILTER (cells > 0), count(*) FILTER ({whole}), coalesce(sum(cells), 0)
+            f"""SELECT count(*) FILTER (cells > 0), count(*) FILTER ({whole}),
+                    coalesce(sum(cells), 0)
                 FROM (SELECT *, if({whole}, {len(columns)}, {len(shown)}) AS cells FROM {table})"""
         )
         predicates = grants.targets(table, user, "rows")
@@ -128,7 +133,8 @@ def governed_sql_ranking(data_dir):
     return grants.rows(
         f"""SELECT month, rank() OVER (PARTITION BY month ORDER BY sum(gross) DESC, fund) AS place,
                 fund, sum(gross), count(*), sum(sum(gross)) OVER (PARTITION BY month)
-            FROM (SELECT strftime(traded_at, '%Y-%m') AS month, upper(trim(ticker, ' ')) AS fund, gross
+            FROM (SELECT strftime(traded_at, '%Y-%m') AS month,
+                      upper(trim(ticker, ' ')) AS fund, gross
                   FROM {grants.view("fund_trades", "risk_auditor")})
             WHERE month IS NOT NULL AND gross IS NOT NULL AND fund <> ''
             GROUP BY month, fund
@@ -163,5 +169,7 @@ def publish_changes(data_dir):
 
 def subscriber_view(data_dir) -> list[dict]:
     grants = _Grants(data_dir)
-    view = grants.view("crm_accounts", "partner_feed", source="(SELECT DISTINCT * FROM crm_accounts)")
+    view = grants.view(
+        "crm_accounts", "partner_feed", source="(SELECT DISTINCT * FROM crm_accounts)"
+    )
     return fetch(grants.connection, f"FROM {view}")

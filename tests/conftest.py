@@ -52,8 +52,7 @@ def data_dir(request, spark, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # On tables this small, the JVM's optimizing compiler costs more time than it saves.
-    java_options = f"-XX:TieredStopAtLevel=1 -Dderby.system.home={tmp_path_factory.mktemp('derby')}"
+    derby_home = tmp_path_factory.mktemp("derby")
     session = build_session(
         "local[*]",
         {
@@ -61,7 +60,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.driver.extraJavaOptions": f"{java_options} -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={derby_home}",
         },
     )
     session.sparkContext.setLogLevel("OFF")

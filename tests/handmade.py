@@ -16,7 +16,7 @@ JSON_LINES = [
     '{"id":9223372036854775807,"visitor":"a\\"b\\u00e9\\n","action":"","amount":1E2,"tags":[]}',
     '{"id":9223372036854775808,"visitor":1.5,"amount":"1e2","ok":1,"ID":2,"a.b":null}',
     '{"id":-9223372036854775808,"device":{"os":7,"build":"1","serial":null},"amount_long":"x"}',
-    '{"device":{"os":"}]","build":3,"deep":{"gone":null}},"tags":[{"kept": null}, "]"],"a":{"b":0}}',
+    '{"device":{"os":"}]","build":3,"deep":{"gone":null}},"tags":[{"k": null}, "]"],"a":{"b":0}}',
     '{"device":"os","tags":"t","coupon":"late","line_id":4,"":false,"reason":"a@b.example"}',
     '{"device":{},"amount":null,"\\u0069d":3}',
     "{}",
@@ -128,7 +128,14 @@ def fill(lake: TinyLake) -> None:
     lake.add_policy("REVOKE SELECT ON fund_trades TO partner_feed", "GRANT ALL ON gone TO ann")
     lake.add_policy("GRANT SELECT ON fund_trades TO desk_analyst", bucket=CLINIC)
     lake.add_policy("GRANT SELECT ON fund_trades TO desk_analyst", name="Access-Config.txt")
-    cleanups = [" custody/fund-prices/dt=1 ", "custody/fund-prices", "/a", "a/", " ", "WEB/log-lines"]
+    cleanups = [
+        " custody/fund-prices/dt=1 ",
+        "custody/fund-prices",
+        "/a",
+        "a/",
+        " ",
+        "WEB/log-lines",
+    ]
     lake.add_policy(*cleanups, name="cleanup.txt")
 
 
@@ -150,12 +157,20 @@ def _fill_store(lake: TinyLake) -> None:
         *[dict(message_id="half", body=json.dumps(half_bad))] * 10,
         *(dict(message_id=f"bad{at}", body=body) for at, body in enumerate(bad_bodies)),
     )
-    tenants = [("wealth", "001"), ("wealth", "002"), ("my-clinic_2", None), ("Nobody", "3"), (None, "4")]
+    tenants = [
+        ("wealth", "001"),
+        ("wealth", "002"),
+        ("my-clinic_2", None),
+        ("Nobody", "3"),
+        (None, "4"),
+    ]
     lake.add("tenant_registry", *(dict(acronym=name, id=account) for name, account in tenants))
     settings = [("gluedb", "old"), ("gluedb", "hub"), ("GlueDB", "typo"), (None, None)]
     lake.add("lake_settings", *(dict(code=code, acronym=value) for code, value in settings))
     configs = {
-        BUCKET: dict(replicate=True, glue_database="", repl_db_info=dict(db_name="d", db_schema="s")),
+        BUCKET: dict(
+            replicate=True, glue_database="", repl_db_info=dict(db_name="d", db_schema="s")
+        ),
         CLINIC: dict(replicate=False, glue_database="dept"),
         STRANGER: dict(replicate="true", glue_database="ignored"),
     }
@@ -172,7 +187,9 @@ def _fill_catalog(lake: TinyLake) -> None:
     logs = [("id", "bigint"), ("amount", "double"), ("device", "string"), ("tags", "array")]
     lake.add(
         "catalog_tables",
-        table(1, "fund_prices", "custody/fund-prices/", [*prices, ("nav", "x")], ["dt", None, "dt"]),
+        table(
+            1, "fund_prices", "custody/fund-prices/", [*prices, ("nav", "x")], ["dt", None, "dt"]
+        ),
         table(2, "prices_again", "custody/fund-prices/", [("unused", "bigint")], []),
         table(3, "log_lines", "web/log-lines/", [*logs, ("ok", "boolean")], []),
         table(4, "gone", "web/log_lines/", [("a", "string")], ["dt"]),
@@ -192,7 +209,9 @@ def _fill_catalog(lake: TinyLake) -> None:
         (2, "unused", "phone"),
         (4, "a", "person_name"),
     ]
-    lake.add("column_labels", *(dict(table_id=t, column_name=c, label=text) for t, c, text in labels))
+    lake.add(
+        "column_labels", *(dict(table_id=t, column_name=c, label=text) for t, c, text in labels)
+    )
 
 
 def _fill_wealth_tables(lake: TinyLake) -> None:
@@ -203,7 +222,9 @@ def _fill_wealth_tables(lake: TinyLake) -> None:
     texts = [None, "", "a", "A", " a", "\uffff", "\U0001f600"]
 
     def draw(count, identity, choices):
-        rows = [{name: random.choice(among) for name, among in choices.items()} for _ in range(count)]
+        rows = [
+            {name: random.choice(among) for name, among in choices.items()} for _ in range(count)
+        ]
         numbered = [row | {identity: number} for number, row in enumerate(rows)]
         return numbered + numbered[::7]
 

@@ -63,7 +63,9 @@ class TinyLake:
         filled = [_REQUIRED | {name: next(self._numbers) for name in ids} | row for row in rows]
         folder = Path(self.data_dir) / f"{table}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.Table.from_pylist(filled, schema), folder / f"{next(self._numbers)}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(filled, schema), folder / f"{next(self._numbers)}.parquet"
+        )
 
     def add_objects(self, files: Mapping[str, str | bytes], **columns: object) -> None:
         contents = {key: c.encode() if isinstance(c, str) else c for key, c in files.items()}
@@ -71,10 +73,14 @@ class TinyLake:
         self.add("lake_objects", *(row | columns for row in rows))
 
     def add_policy(self, *lines: str, name: str = "access-config.txt", **columns: object) -> None:
-        self.add("control_files", dict(object_key=f".config/{name}", body="\n".join(lines), **columns))
+        self.add(
+            "control_files", dict(object_key=f".config/{name}", body="\n".join(lines), **columns)
+        )
 
     def add_lines(self, *lines: str, **columns: object) -> None:
-        self.add("portal_logs", *(dict(line=line, object_key="log.json", **columns) for line in lines))
+        self.add(
+            "portal_logs", *(dict(line=line, object_key="log.json", **columns) for line in lines)
+        )
 
     def run(self, job: Callable, **settings: object) -> DataFrame:
         """Run a job that keeps state, in this lake's work folder."""
@@ -98,7 +104,7 @@ def message(message_id: str, *keys: str, bucket: str = BUCKET, **columns: object
 
 
 def workbook(*rows: str, strings: Iterable[str] = (), settings: str = "") -> bytes:
-    """A workbook whose first sheet has these rows of cells. Style 1 is a date and 2 a custom one."""
+    """A workbook whose first sheet has these rows of cells. Styles 1 and 2 show dates."""
     links = {
         "worksheets/sheet1.xml": "worksheet",
         "/xl/worksheets/sheet2.xml": "worksheet",
@@ -182,7 +188,9 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in dicts(selected)), key=_order)
 
 
-def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: Iterable[str]) -> list:
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], texts: Iterable[str]
+) -> list:
     """A column function's result for each of the texts."""
     rows = spark.createDataFrame(pa.table({"text": pa.array(list(texts), pa.string())}))
     return [result for (result,) in rows.select(function(rows["text"])).collect()]

@@ -51,7 +51,9 @@ def test_ill_formed_xml_is_unreadable(text):
 def test_a_sheet_keeps_its_gaps_and_spelling():
     content = workbook(
         sheet_row(2, None, ' a|"b" ', ("", "<v>1.50E-3</v>"), True, ('t="e"', "<v>#REF!</v>")),
-        sheet_row(3, ('s="1"', "<v>45292</v>"), ('s="2"', "<v>45292.75</v>"), ('s="3"', "<v>2</v>")),
+        sheet_row(
+            3, ('s="1"', "<v>45292</v>"), ('s="2"', "<v>45292.75</v>"), ('s="3"', "<v>2</v>")
+        ),
         '<row><c t="s"><v>0</v></c><c t="str"><f>A1</f><v> x </v></c></row>',
         strings=["<si><r><t>ru</t></r><r><t>ns</t></r><rPh><t>guide</t></rPh></si>"],
     )

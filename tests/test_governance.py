@@ -39,7 +39,9 @@ def test_lists_show_what_applying_commands_one_by_one_leaves(spark, commands):
             found = [grant for grant in held if verb != "LIST" or grant[0] == user]
             answers += [(line_no, *grant) for grant in found or [(None, None)]]
         else:
-            lines.append(f"{verb} ALL ON t {'COLUMNS ' * bool(columns)}{','.join(columns)} TO {user}")
+            lines.append(
+                f"{verb} ALL ON t {'COLUMNS ' * bool(columns)}{','.join(columns)} TO {user}"
+            )
             named = {(user, target) for target in columns or [""]}
             held = held | named if verb == "GRANT" else held - named
     upload = 1, BUCKET, ".acl/access-config.txt", START, "\n".join(lines)

@@ -1,4 +1,4 @@
-"""What ingestion, conversion and catalog maintenance leave behind, and that reruns change nothing."""
+"""What ingestion, conversion and catalog maintenance leave behind. The files are made up."""
 
 import pytest
 
@@ -6,6 +6,8 @@ from tests.support import BUCKET, day, message, stopping_before_commit, tuples
 from zonekit.operators.catalog import Catalog
 from zonekit.operators.conversion import Converter, ObjectStore
 from zonekit.plans import access, catalog, conversion, ingestion
+from zonekit.sources.folders import read_folder
+from zonekit.storage import StoragePath
 
 FILES = {
     "erp/sales-orders/y=2024/a.csv": "id|total\n1|2\n",
@@ -30,7 +32,8 @@ def registered(tiny):
     entries = Catalog(tiny.lake)
     columns = "array_join(transform(data_columns, c -> c.name || ':' || c.type), ' ')"
     tables = entries.tables().selectExpr("table_name", "file_format", columns, "partition_keys")
-    return tuples(tables), [values for (values,) in tuples(entries.partitions(), "partition_values")]
+    partitions = tuples(entries.partitions(), "partition_values")
+    return tuples(tables), [values for (values,) in partitions]
 
 
 ORDERS = ("sales_orders", "csv", "id:bigint total:double note:string", ["y"])
@@ -73,6 +76,20 @@ def test_converters_can_be_added(tiny):
     assert tuples(store.failures(), "object_key", "reason") == [("a/b/d.xls", "unsupported_format")]
 
 
+def test_new_objects_can_be_exported_as_real_files(tiny, tmp_path):
+    tiny.add_objects({"a/b/k=1/c d%.xml": "<c/>", "a//e.xml": "<e/>"})
+    tiny.add_objects({"a/b/escaping.xml": "<f/>"}, bucket="..")
+    root = tmp_path / "my files"
+    for _ in range(2):
+        tiny.run(conversion.convert_and_archive, export_dir=str(root))
+    exported = read_folder(StoragePath(tiny.spark, str(root / BUCKET)), BUCKET)
+    assert tuples(exported, "object_key", "content") == [
+        ("a/b-gen-raw/k=1/c d%.xml", b"<c/>"),
+        ("a/b/k=1/c d%.json", b'{"c": null}'),
+    ]
+    assert tiny.stored("export_failures").count() == 4 and not (tmp_path / "a").exists()
+
+
 def test_markdown_becomes_json_lines(tiny):
     tiny.add_objects({"a/b/c.MD": "# One\ntext\n## Two", "a/b/d.md": b"\xff"})
     assert tuples(tiny.run(conversion.convert_markdown), "status", "json_key", "sections") == [
@@ -103,13 +120,16 @@ def test_the_catalog_follows_a_dataset_through_its_life(landed):
     misplaced = tuples(landed.stored("misplaced_files"), "object_key")
     assert misplaced == [("erp/sales-orders/y=2025/deep/c.csv",)]
 
-    changes = [landed.run(catalog.sync_table_schemas).where("change_kind <> 'kept'") for _ in range(2)]
+    changes = [
+        landed.run(catalog.sync_table_schemas).where("change_kind <> 'kept'") for _ in range(2)
+    ]
     assert [rows.count() for rows in changes] == [2, 0]
     assert registered(landed)[0][0][2] == "id:string total:double note:string paid:boolean"
 
     landed.add_policy("no slash", "erp/sales-orders", name="cleanup.txt")
-    purges = [tuples(landed.run(catalog.purge_datasets), "outcome", "partitions_dropped") for _ in "12"]
-    assert purges == [[("dropped", 3), ("malformed", 0)], [("malformed", 0), ("not_found", 0)]]
+    first, second = (landed.run(catalog.purge_datasets) for _ in range(2))
+    assert tuples(first, "outcome", "partitions_dropped") == [("dropped", 3), ("malformed", 0)]
+    assert tuples(second, "outcome", "partitions_dropped") == [("malformed", 0), ("not_found", 0)]
     assert registered(landed) == ([], [])
 
 
@@ -121,7 +141,9 @@ def test_entries_without_data_leave_both_registries(landed):
         dict(table_id=2, table_name="gone", location=f"{folder}sales_orders/"),
         dict(table_id=3, table_name="typed", location=f"{folder}typed/", file_format="parquet"),
     )
-    years = [dict(partition_values=[y], location=f"{folder}sales-orders/y={y}") for y in ("2024", "202")]
+    years = [
+        dict(partition_values=[y], location=f"{folder}sales-orders/y={y}") for y in ("2024", "202")
+    ]
     landed.add("catalog_partitions", *(year | {"table_id": n} for year in years for n in (1, 2)))
     assert [landed.run(catalog.sync_remove_missing).count() for _ in range(2)] == [4, 0]
     tables, partitions = registered(landed)

@@ -73,6 +73,14 @@ def test_stray_percent_signs_and_bad_bytes_stop_no_decoding(spark, texts):
 
 
 def test_hash_keys_tell_boundaries_and_nulls_apart(spark):
-    pairs = [("ab", "c"), ("a", "bc"), (None, "a"), ("a", None), ("", "a"), ("1:a|", ""), (None, None)]
+    pairs = [
+        ("ab", "c"),
+        ("a", "bc"),
+        (None, "a"),
+        ("a", None),
+        ("", "a"),
+        ("1:a|", ""),
+        (None, None),
+    ]
     hashes = spark.createDataFrame(pairs, "a string, b string").select(hash_key("a", "b"))
     assert len(set(tuples(hashes.dropna()))) == len(pairs)

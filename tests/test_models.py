@@ -27,7 +27,9 @@ def assert_determines(rows, key, *columns, both_ways=True):
 
 
 def test_curation_registers_good_trades_and_quarantines_the_rest(tiny):
-    good = dict(account_id=1, ticker="a", side="buy", units=1, traded_at=day(2), settle_on="2024-02-01")
+    good = dict(
+        account_id=1, ticker="a", side="buy", units=1, traded_at=day(2), settle_on="2024-02-01"
+    )
     good |= dict(gross=Decimal(1), net=Decimal(1))
     spoilt = dict(trade_id=2, revision=2, units=0)
     tiny.add("fund_trades", good, good | dict(trade_id=1), good | dict(trade_id=2), good | spoilt)
@@ -36,7 +38,10 @@ def test_curation_registers_good_trades_and_quarantines_the_rest(tiny):
     curated = tiny.lake.database("curated").read("trades")
     assert tuples(curated, "trade_id", "ticker", "trade_month") == [(1, "A", "2024-02")]
     quarantine = tiny.lake.screened_table("curated/trades").quarantine()
-    assert tuples(quarantine, "trade_id", "reason") == [(None, "missing_trade_id"), (2, "bad_units")]
+    assert tuples(quarantine, "trade_id", "reason") == [
+        (None, "missing_trade_id"),
+        (2, "bad_units"),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -68,7 +73,9 @@ def test_vault_keys_are_equal_exactly_for_equal_business_keys(filled):
     filled.run(vault.build_data_vault, cutoffs=())
     for name, satellite in vault.SATELLITES.items():
         assert_determines(filled.stored(f"crm_vault/sat_{name}"), "hub_key", "account_id")
-        assert_determines(filled.stored(f"crm_vault/sat_{name}"), "hash_diff", *satellite.attributes)
+        assert_determines(
+            filled.stored(f"crm_vault/sat_{name}"), "hash_diff", *satellite.attributes
+        )
 
 
 def test_star_keys_are_stable_and_stand_for_one_member(filled):

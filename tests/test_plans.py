@@ -45,7 +45,9 @@ def test_row_grants_and_dataset_folders_reach_the_scan(tiny):
 
 
 def test_top_values_are_narrowed_down_before_they_are_ranked(tiny):
-    assert re.search("row_number.*10, Partial", physical_plan(tiny.query(quality.profile_top_values)))
+    assert re.search(
+        "row_number.*10, Partial", physical_plan(tiny.query(quality.profile_top_values))
+    )
 
 
 def test_a_hot_key_is_split_when_it_meets_an_aggregate(spark, session_settings):

@@ -21,12 +21,18 @@ def test_nothing_hidden_reaches_a_file_or_folder_and_publishing_again_replaces(t
 
 def test_each_change_is_delivered_once_even_after_a_stop(tiny):
     tiny.add_policy("GRANT SELECT ON crm_accounts ROWS segment = 'retail' TO partner_feed")
-    tiny.add("crm_accounts", dict(account_id=1, segment="retail"), dict(account_id=2, segment="private"))
+    tiny.add(
+        "crm_accounts", dict(account_id=1, segment="retail"), dict(account_id=2, segment="private")
+    )
     assert tiny.run(publish_changes).isEmpty()
-    tiny.add("crm_accounts", dict(account_id=1, segment="private"), dict(account_id=2, segment="retail"))
+    tiny.add(
+        "crm_accounts", dict(account_id=1, segment="private"), dict(account_id=2, segment="retail")
+    )
     with stopping_before_commit("outbox"):
         tiny.run(publish_changes)
-    sent = [tuples(tiny.run(publish_changes), "account_id", "operation", "segment") for _ in range(2)]
+    sent = [
+        tuples(tiny.run(publish_changes), "account_id", "operation", "segment") for _ in range(2)
+    ]
     assert sent == [[(1, "delete", None), (2, "insert", "retail")], []]
     outbox = tuples(tiny.stored("distribution/account_changes_for_partner_feed/outbox"))
     operations = [(key, json.loads(payload)["operation"]) for key, payload in outbox]

@@ -14,7 +14,9 @@ from zonekit.plans import quality
 
 def test_bad_records_are_quarantined_with_file_number_and_reason(tiny):
     columns = [dict(name="id", type="bigint")]
-    tiny.add("catalog_tables", dict(table_name="t", location=f"s3://{BUCKET}/a/t/", data_columns=columns))
+    tiny.add(
+        "catalog_tables", dict(table_name="t", location=f"s3://{BUCKET}/a/t/", data_columns=columns)
+    )
     tiny.add_objects({"a/t/f.csv": "id\n1\n2,3\nfour\n"})
     tiny.run(quality.validate_files)
     quarantine = tiny.lake.screened_table("file_verdicts").quarantine()
@@ -51,10 +53,16 @@ def test_distinct_estimates_are_within_five_percent(spark, data_dir):
 
 def test_sketches_are_extended_by_later_loads_only(tiny):
     for month in (1, 2):
-        tiny.add("fund_trades", *(dict(desk=desk, loaded_at=day(month)) for desk in ("", str(month))))
+        tiny.add(
+            "fund_trades", *(dict(desk=desk, loaded_at=day(month)) for desk in ("", str(month)))
+        )
         tiny.run(quality.profile_distinct_approx)
     desks = tiny.run(quality.profile_distinct_approx).where("column_name = 'desk'")
-    assert tuples(desks.drop("column_name")) == [("2024-01", 2, 2), ("2024-02", 2, 2), ("all", 4, 3)]
+    assert tuples(desks.drop("column_name")) == [
+        ("2024-01", 2, 2),
+        ("2024-02", 2, 2),
+        ("all", 4, 3),
+    ]
 
 
 def test_quantiles_are_values_near_their_rank(spark, data_dir):

@@ -1,4 +1,4 @@
-"""The record readers agree with a character-by-character reader on made-up, mostly damaged files."""
+"""The record readers agree with a brute-force reader on made-up, mostly damaged files."""
 
 import json
 from random import Random
@@ -32,7 +32,15 @@ def assert_read_like_brute_force(spark, extension, texts):
 
 
 def test_random_delimited_text(spark):
-    pieces = [*',,,|;\t"""\n\n\r aB-0.e', "\r\n", "1", "True", "\xe9", "\N{BYTE ORDER MARK}", "9" * 19]
+    pieces = [
+        *',,,|;\t"""\n\n\r aB-0.e',
+        "\r\n",
+        "1",
+        "True",
+        "\xe9",
+        "\N{BYTE ORDER MARK}",
+        "9" * 19,
+    ]
     random = Random(0)
     texts = ["".join(random.choices(pieces, k=random.randrange(25))) for _ in range(20_000)]
     assert_read_like_brute_force(spark, "csv", texts)

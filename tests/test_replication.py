@@ -25,12 +25,17 @@ def target(spark, database):
 
 
 @pytest.mark.parametrize("to_database", [False, True])
-def test_a_snapshot_is_copied_once_and_gains_a_column_with_its_first_value(tiny, target, to_database):
+def test_a_snapshot_is_copied_once_and_gains_a_column_with_its_first_value(
+    tiny, target, to_database
+):
     first = dict(record_id=1, net=Decimal("1.10"))
     tiny.add("fund_trades", first, first, dict(record_id=2, note="late", loaded_at=day(4)))
     for _ in range(2):
         totals = tiny.run(replicate_snapshot, target=target if to_database else None)
-        assert tuples(totals.drop("load_day")) == [(1, 1, None, 1, 4), (2, 1, Decimal("2.20"), 0, 0)]
+        assert tuples(totals.drop("load_day")) == [
+            (1, 1, None, 1, 4),
+            (2, 1, Decimal("2.20"), 0, 0),
+        ]
     copy = target.read() if to_database else tiny.stored("replica/fund_trades")
     assert set(copy.columns) == {"record_id", "revision", "net", "note", "loaded_at"}
 
@@ -50,7 +55,8 @@ def test_a_stop_between_write_and_bookmark_doubles_no_row(tiny, target, monkeypa
     replica = tiny.run(replicate_incremental, target=target)
     copied = tuples(replica, "id", "amount_long", "amount_string", "tags_array")
     assert copied == [(1, None, "5", None), (3, 5, None, "[1]")]
-    assert tuples(tiny.lake.screened_table("replica/portal_logs").quarantine(), "reason", "line") == [
+    quarantine = tiny.lake.screened_table("replica/portal_logs").quarantine()
+    assert tuples(quarantine, "reason", "line") == [
         ("malformed", "{"),
         ("no_column:coupon", '{"id":2,"coupon":"x"}'),
     ]
@@ -75,8 +81,13 @@ def asking(tiny):
     columns = [dict(name="id", type="bigint"), dict(name="unused", type="string")]
     for table_id, (name, keys) in enumerate({"good": ["dt"], "clashing": ["id"]}.items()):
         where = dict(location=f"s3://{BUCKET}/erp/{name}/", partition_keys=keys)
-        tiny.add("catalog_tables", dict(table_id=table_id, table_name=name, data_columns=columns, **where))
-    tiny.add_objects({"erp/good/dt=1/a.csv": "x,id\na,1\nb,two\nc\n", "erp/clashing/id=1/a.csv": "id\n1"})
+        tiny.add(
+            "catalog_tables",
+            dict(table_id=table_id, table_name=name, data_columns=columns, **where),
+        )
+    tiny.add_objects(
+        {"erp/good/dt=1/a.csv": "x,id\na,1\nb,two\nc\n", "erp/clashing/id=1/a.csv": "id\n1"}
+    )
     return tiny
 
 

@@ -16,10 +16,10 @@ def test_an_uncommitted_write_is_invisible_and_a_tagged_one_happens_once(spark,
     tiny.lake.table("t").append(spark.range(1), tag="first", bookmark="a")
     with stopping_before_commit("t"):
         tiny.lake.table("t").append(spark.range(1, 2), tag="second", bookmark="b")
-    assert (tuples(tiny.lake.table("t").read()), tiny.lake.table("t").bookmark) == ([(0,)], "a")
+    assert (tuples(tiny.stored("t")), tiny.lake.table("t").bookmark) == ([(0,)], "a")
     for _ in range(2):
         tiny.lake.table("t").append(spark.range(1, 2), tag="second", bookmark="b")
-    assert (tuples(tiny.lake.table("t").read()), tiny.lake.table("t").bookmark) == ([(0,), (1,)], "b")
+    assert (tuples(tiny.stored("t")), tiny.lake.table("t").bookmark) == ([(0,), (1,)], "b")
 
 
 def test_a_table_is_replaced_by_its_own_rows_without_disturbing_readers(spark, tiny):
@@ -38,7 +38,9 @@ def test_empty_partitioned_tables_keep_their_columns_and_values_stay_text(spark,
 
 
 def test_evidence_is_stored_with_rejected_rows_only(spark, tiny):
-    rows = spark.createDataFrame([(1, None, "a"), (2, "bad", "b")], "id int, reason string, line string")
+    rows = spark.createDataFrame(
+        [(1, None, "a"), (2, "bad", "b")], "id int, reason string, line string"
+    )
     table = tiny.lake.screened_table("t", evidence=["line"]).replace(rows)
     assert (tuples(table.read()), tuples(table.quarantine())) == ([(1,)], [(2, "bad", "b")])
     assert tuples(table.screened(), "line") == [(None,), ("b",)]

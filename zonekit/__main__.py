@@ -28,13 +28,14 @@ def parser() -> argparse.ArgumentParser:
     commands = root.add_subparsers(metavar="JOB", required=True)
     for name, job in jobs().items():
         description, parameters = inspect.getdoc(job), inspect.signature(job).parameters
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("--data", dest="data_dir", required=True, help="the input tables")
         command.add_argument("--show", type=int, default=20, help="how many result rows to print")
         if "work_dir" in parameters:
             needed = parameters["work_dir"].default is not None
-            command.add_argument("--work", dest="work_dir", required=needed, help="state and output")
+            command.add_argument("--work", dest="work_dir", required=needed, help="the work folder")
         if "user" in parameters:
             command.add_argument("--user", help="whose grants apply")
         if "model_dir" in parameters:

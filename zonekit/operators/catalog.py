@@ -21,7 +21,7 @@ RAW_FORMATS = ("csv", "json")
 
 
 class Registry:
-    """An input table that jobs maintain. It is read from the work folder once one has written it."""
+    """An input table that jobs maintain. Once written, it is read from the work folder."""
 
     def __init__(self, lake: Lake, name: str):
         self._given = lake.read(name)
@@ -158,9 +158,10 @@ def entries_without_data(tables: DataFrame, partitions: DataFrame, files: DataFr
     address = F.col("address")
     addresses = files.select(keys.address(F.col("bucket"), F.col("object_key")).alias("address"))
     folders = addresses.select(keys.folder(address).alias("address")).distinct()
-    segments = F.split(address, "/")
+    slash = F.lit("/")
     ancestors = F.transform(
-        segments, lambda _, at: F.concat(F.array_join(F.slice(segments, 1, at + 1), "/"), F.lit("/"))
+        F.split(address, "/"),
+        lambda _, at: F.concat(F.call_function("substring_index", address, slash, at + 1), slash),
     )
     unterminated = tables.where(~F.col("location").endswith("/"))
     lengths = unterminated.agg(F.collect_set(F.length("location"))).first()[0]

@@ -11,7 +11,9 @@ from zonekit.frames import computed_once, latest, union_all
 from zonekit.functions import keys
 from zonekit.functions.columns import first_match
 from zonekit.lake import Lake
+from zonekit.sinks.folders import write_folder
 from zonekit.sources.objects import OBJECT_ID
+from zonekit.storage import StoragePath
 
 
 class Converter(NamedTuple):
@@ -27,6 +29,7 @@ MARKDOWN = {"md": Converter("json", markdown.to_json_lines)}
 STANDARD_CONVERTERS = XML | WORKBOOKS
 
 _ORIGINAL = ["bucket", "origin_key", "modified_at"]
+_PRECEDENCE = ["modified_at", "origin_key"]
 
 
 def with_output_keys(files: DataFrame, converters: Mapping[str, Converter]) -> DataFrame:
@@ -145,5 +148,10 @@ class ObjectStore:
         taken = written.select(
             "bucket", F.explode(F.array("object_key", "origin_key")).alias("object_key")
         )
-        newest = latest(written.select(*columns), OBJECT_ID, ["modified_at", "origin_key"])
+        newest = latest(written.select(*columns), OBJECT_ID, _PRECEDENCE)
         return union_all([landed.join(taken, OBJECT_ID, "left_anti"), newest])
+
+    def export(self, root: StoragePath) -> None:
+        """Copy the converted and archived objects to real files, and note those that fail."""
+        outcomes = write_folder(latest(self._output.read(), OBJECT_ID, _PRECEDENCE), root)
+        self._lake.table("export_failures").replace(outcomes.dropna(subset="error"))

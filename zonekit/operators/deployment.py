@@ -177,7 +177,9 @@ class Model:
 
     def stages(self) -> list[list[str]]:
         """The tables in groups, each of which depends on earlier groups only."""
-        needs = {name: set(_sources(table)) & set(self.tables) for name, table in self.tables.items()}
+        needs = {
+            name: set(_sources(table)) & set(self.tables) for name, table in self.tables.items()
+        }
         order, stages = TopologicalSorter(needs), []
         order.prepare()
         while ready := order.get_ready():
@@ -208,7 +210,10 @@ class Model:
         for stage_no, names in enumerate(self.stages(), start=1):
             report += together(lake.spark, *(partial(build, stage_no, name) for name in names))
         checks = [
-            (read(name), {f"{name} {json.dumps(test)}": _test(read, test) for test in table["tests"]})
+            (
+                read(name),
+                {f"{name} {json.dumps(test)}": _test(read, test) for test in table["tests"]},
+            )
             for name, table in self.tables.items()
             if table.get("tests")
         ]
@@ -220,4 +225,6 @@ class Model:
         return union_all(report)
 
     def _settings(self, name: str) -> dict:
-        return {key: value for key, value in self.tables[name].items() if key not in ("kind", "tests")}
+        return {
+            key: value for key, value in self.tables[name].items() if key not in ("kind", "tests")
+        }

@@ -25,7 +25,9 @@ def member_key(key: str) -> Column:
     return F.when(F.col(key).isNull(), UNKNOWN_KEY).otherwise(hash_key(key))
 
 
-def with_unknown_member(dimension: DataFrame, surrogate: str, key: object = UNKNOWN_KEY) -> DataFrame:
+def with_unknown_member(
+    dimension: DataFrame, surrogate: str, key: object = UNKNOWN_KEY
+) -> DataFrame:
     """Add the row that facts point at when they have no member; its attributes are null."""
     unknown = one_row(dimension.sparkSession).select(F.lit(key).alias(surrogate))
     return union_all([dimension, unknown])
@@ -36,9 +38,8 @@ def date_dimension(facts: DataFrame, time: str) -> DataFrame:
     days = facts.select(F.to_date(time).alias("calendar_date")).dropna().distinct()
     day = F.col("calendar_date")
     parts = {"year": F.year, "quarter": F.quarter, "month": F.month, "weekday": F.dayname}
-    described = days.select(
-        date_key(day).alias("date_key"), day, *(part(day).alias(name) for name, part in parts.items())
-    )
+    attributes = [part(day).alias(name) for name, part in parts.items()]
+    described = days.select(date_key(day).alias("date_key"), day, *attributes)
     return with_unknown_member(described, "date_key", UNKNOWN_DATE_KEY)
 
 

@@ -119,10 +119,11 @@ class Policy:
         def targets(condition: Column) -> Column:
             return F.count_distinct(F.when(allows_reading() & condition, target))
 
+        is_invalid = (scope == "rows") & ~F.array_contains(valid, target)
         users = states.groupBy("user_name").agg(
             F.bool_or(allows_reading() & (scope == "table")).alias("whole_table"),
             targets((scope == "column") & target.isin(table.columns)).alias("shown"),
-            targets((scope == "rows") & ~F.array_contains(valid, target)).alias("invalid_predicates"),
+            targets(is_invalid).alias("invalid_predicates"),
         )
         total, whole, shown = F.col("total"), F.col("whole_rows"), F.col("shown")
         whole_rows = F.when(F.col("whole_table"), total).otherwise(F.zeroifnull("covered_rows"))

@@ -43,7 +43,9 @@ def relationship(column: str, parent: DataFrame, parent_column: str | None = Non
 
 def failing_rows(rows: DataFrame, tests: Mapping[str, Test]) -> DataFrame:
     """Each row once per test that it fails, with the ``test_name``."""
-    return union_all(test(rows).withColumn("test_name", F.lit(name)) for name, test in tests.items())
+    return union_all(
+        test(rows).withColumn("test_name", F.lit(name)) for name, test in tests.items()
+    )
 
 
 def require(*checks: tuple[DataFrame, Mapping[str, Test]]) -> None:

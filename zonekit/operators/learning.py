@@ -1,9 +1,9 @@
 """Learn from stewards' labels what columns hold, including what no pattern finds.
 
-A column is described by the shapes of its values (``12 Elm Road`` has the shape ``99 Aa Aa``) and by
-the words of its name. The model is how much of each feature was seen under each label, and features
-vote for labels in that proportion. Training is one aggregate. Its sums are whole numbers, so a
-table's own share can be taken out exactly, and every prediction is made as if on a new table.
+A column is described by the shapes of its values (``12 Elm Road`` has the shape ``99 Aa Aa``) and
+by the words of its name. The model is how much of each feature was seen under each label, and
+features vote for labels in that proportion. Training is one aggregate. Its sums are whole numbers,
+so a table's own share can be taken out exactly, and every prediction is made as on a new table.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -72,7 +72,9 @@ def train(described: DataFrame, labels: DataFrame, *within: str) -> DataFrame:
     return join_on(described, labels, COLUMN, "inner").groupBy(*within, "feature").agg(*seen)
 
 
-def predict(described: DataFrame, model: DataFrame, trained_on: DataFrame | None = None) -> DataFrame:
+def predict(
+    described: DataFrame, model: DataFrame, trained_on: DataFrame | None = None
+) -> DataFrame:
     """One row per column, with its ``predicted_label`` and ``confidence``.
 
     If the model was ``trained_on`` labels of these columns, each table's own are left out.

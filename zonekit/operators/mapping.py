@@ -57,7 +57,7 @@ def map_fields(records: DataFrame, mappings: Sequence[FieldMapping]) -> DataFram
 
 
 class SplitColumn(NamedTuple):
-    """The column for one type of one member. It is stored under another name if its own is taken."""
+    """The column for one type of one member, stored under another name if its own is taken."""
 
     member: str
     data_type: str
@@ -143,8 +143,9 @@ class Layout:
                 .alias(slot)
                 for slot, types in slots.items()
             ]
-            labels = F.lit(column.member).alias("field_name"), F.lit(column.name).alias("column_name")
-            return F.when(value.isNotNull(), F.struct(*labels, *filled))
+            member = F.lit(column.member).alias("field_name")
+            name = F.lit(column.name).alias("column_name")
+            return F.when(value.isNotNull(), F.struct(member, name, *filled))
 
         columns = self.columns(keep)
         found = [cell(column, named(column.stored_name)) for column in columns]

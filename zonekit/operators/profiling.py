@@ -105,7 +105,7 @@ def profile_cells(cells: DataFrame, dataset: str) -> DataFrame:
 
 
 def number_summaries(cells: DataFrame, partition: str) -> DataFrame:
-    """Figures per partition and column that can be added up, from cells with a marker per record."""
+    """Additive figures per partition and column, from cells with a marker per record."""
     number = cell_value().number()
     is_counted = F.col("value_type").isNotNull() | F.col("column_name").isNull()
     return cells.groupBy(partition, "column_name").agg(

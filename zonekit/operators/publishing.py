@@ -9,7 +9,10 @@ from zonekit.functions.columns import first_match
 from zonekit.lake import Lake
 from zonekit.operators.loading import KeyedTable
 
-_PAYLOAD_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "true"}
+_PAYLOAD_OPTIONS = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "ignoreNullFields": "true",
+}
 
 
 def as_messages(view: DataFrame, key: str) -> DataFrame:

@@ -11,6 +11,7 @@ from zonekit.lake import Lake
 from zonekit.operators import crawling
 from zonekit.operators.catalog import Catalog, missing_partitions
 from zonekit.operators.loading import insert_new
+from zonekit.sources.objects import of_datasets
 from zonekit.storage import materialize
 
 ENVIRONMENT = "prd"
@@ -85,7 +86,7 @@ def register(lake: Lake, listing: DataFrame, contents: DataFrame) -> DataFrame:
 
     def add_tables() -> None:
         if not created.isEmpty():
-            columns = crawling.data_columns(contents.join(created, "location", "left_semi"))
+            columns = crawling.data_columns(of_datasets(contents, created))
             catalog.table_registry.add(crawling.with_schemas(new_tables, columns))
 
     def add_partitions() -> None:

@@ -20,6 +20,7 @@ from zonekit.sinks.jdbc import Database, JdbcTable
 from zonekit.sinks.tables import Table
 from zonekit.sources import objects
 from zonekit.sources.records import RECORD_EXTENSIONS, read_records
+from zonekit.storage import materialize
 
 _FILE = ["table_id", "object_key"]
 
@@ -51,26 +52,31 @@ class TenantReplicas:
         )
         self._bookmarks = lake.table("replica_bookmarks")
         targets = read_configs(lake.read("bucket_configs")).where("replicate")
-        self._tables = Catalog(lake).raw_tables().join(targets, "bucket")
+        self._tables = materialize(Catalog(lake).raw_tables().join(targets, "bucket"))
 
     def copy_new_files(self) -> None:
         """Map the files that no bookmark covers. Bad records and files go to the quarantine."""
         if self._rows.has(self._next_run):
             self._move_bookmarks()
+        rows = _mapped_rows(self._new_files())
+        self._rows.append(rows.hint("rebalance", "db_name"), tag=self._next_run)
+        self._move_bookmarks()
+
+    def _new_files(self) -> DataFrame:
         stored = self._lake.read("lake_objects", spread=True)
-        listing = objects.data_files(self._lake.read("lake_objects"), *RECORD_EXTENSIONS)
         tables = self._tables.select("db_name", "table_id", "location", "data_columns")
-        files = not_stored(listing.join(tables, "location"), self._bookmarks, _FILE)
-        new_files = objects.with_content(files, stored)
-        self._rows.append(_mapped_rows(new_files).hint("rebalance", "db_name"), tag=self._next_run)
-        self._move_bookmarks()
+        files = objects.data_files(stored, *RECORD_EXTENSIONS).join(tables, "location")
+        if not self._bookmarks.exists:
+            return files
+        listed = materialize(not_stored(files.drop("content"), self._bookmarks, _FILE))
+        return objects.with_content(listed, stored)
 
     @property
     def _next_run(self) -> str:
         return _run_tag(self._bookmarks.version)
 
     def _move_bookmarks(self) -> None:
-        """Note the files of a run from its stored rows, so that one that stopped can be finished."""
+        """Note a run's files from its stored rows, so that a stopped run can be finished."""
         self._bookmarks.append(_file_figures(self._rows.screened(self._next_run)))
 
     def summary(self) -> DataFrame:
@@ -101,7 +107,10 @@ class TenantReplicas:
 
     def read(self, table_id: int) -> DataFrame:
         """The replica of one table, with typed columns and its partition columns last."""
-        return _typed(self._rows.read(), self.summary().where(F.col("table_id") == table_id).first())
+        table = self.summary().where(F.col("table_id") == table_id).first()
+        if table is None:
+            raise LookupError(f"table {table_id} isn't replicated")
+        return _typed(self._rows.read(), table)
 
     def deliver(self, connect: Callable[[str], Database]) -> dict[int, str]:
         """Send each table the runs that it lacks, and return the errors of those that failed.

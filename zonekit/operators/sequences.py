@@ -1,6 +1,6 @@
 """Ordered scans within keys that stay parallel when one key holds most of the rows.
 
-A window sends all rows of a key to one task. Here a hot key is cut into blocks of neighbouring rows.
+A window sends all rows of a key to one task. Here a hot key is cut into blocks of adjacent rows.
 Each block gets its own window, and takes what it needs to know about the other blocks from a
 summary with one row per block. Where the cuts fall affects the balance only, never the result.
 """

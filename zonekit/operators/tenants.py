@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonekit.frames import computed_once
+from zonekit.frames import computed_once, join_on
 from zonekit.functions import json_text, keys
 from zonekit.lake import Lake
 
@@ -64,7 +64,8 @@ class Tenants:
         accounts = self.registry.groupBy(F.col("acronym").alias("tenant")).agg(
             F.max_by("id", "line_no").alias("account_id"), F.lit(True).alias("is_known")
         )
-        return rows.join(accounts, "tenant", "left").fillna({"account_id": "", "is_known": False})
+        matched = join_on(rows, accounts, ["tenant"], "left")
+        return matched.fillna({"account_id": "", "is_known": False})
 
     def with_settings(self, rows: DataFrame) -> DataFrame:
         """Add the database and the replication target to rows with a bucket and a tenant."""
@@ -72,7 +73,7 @@ class Tenants:
         default_prefix = prefix_lines.agg(F.max_by("acronym", "line_no")).scalar()
         database = keys.database_name(F.coalesce("prefix", default_prefix), F.col("tenant"))
         return (
-            rows.join(read_configs(self.configs), "bucket", "left")
+            join_on(rows, read_configs(self.configs), ["bucket"], "left")
             .fillna({"config_status": "absent", "replicate": False, "db_name": "", "db_schema": ""})
             .withColumn("database_name", database)
             .drop("prefix")

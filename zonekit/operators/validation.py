@@ -63,8 +63,8 @@ def check_files(files: DataFrame) -> DataFrame:
         return F.struct(first_match(reasons).alias("reason"), unknown.alias("unknown"))
 
     def fault(reason: Column, at: Column) -> Column:
-        details = (at + 1).alias("record_no"), reason.alias("reason"), F.get("lines", at).alias("line")
-        return F.when(reason.isNotNull(), F.struct(*details))
+        number, line = (at + 1).alias("record_no"), F.get("lines", at).alias("line")
+        return F.when(reason.isNotNull(), F.struct(number, reason.alias("reason"), line))
 
     def faults_of(kind: str) -> Column:
         return F.size(F.filter("faults.reason", lambda reason: reason == kind)).cast("bigint")

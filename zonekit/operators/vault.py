@@ -89,11 +89,8 @@ class Satellite:
         state = F.struct(*self.attributes)
         is_new, measures = ~state.eqNullSafe(F.col("_before")), {"_before": previous(state)}
         if stored is not None:
-            touched = stored.select(*feed.columns).join(
-                feed.select(self.key).distinct(), self.key, "left_semi"
-            )
-            newest = latest(touched, [self.key], self.order).withColumn("_is_stored", F.lit(True))
-            changes = changes.unionByName(newest)
+            newest = latest(stored.select(*feed.columns), [self.key], self.order)
+            changes = changes.unionByName(newest.withColumn("_is_stored", F.lit(True)))
             measures["_is_loaded"] = following(F.col("_is_stored"))
             is_new &= F.coalesce("_is_stored", "_is_loaded").isNull()
         return (
@@ -123,14 +120,12 @@ def point_in_time(
         for name, satellite in satellites.items()
     )
 
+    def newest(name: str, day: str) -> Column:
+        counts = before("loaded_at", day) & (F.col("_satellite") == name)
+        return F.max_by(row_id, F.when(counts, F.struct(*order))).alias(f"{name}_{row_id}")
+
     def snapshot(day: str) -> Column:
-        is_loaded = before("loaded_at", day)
-        pointers = [
-            F.max(F.when(is_loaded & (F.col("_satellite") == name), F.struct(*order)))[row_id].alias(
-                f"{name}_{row_id}"
-            )
-            for name in satellites
-        ]
+        pointers = [newest(name, day) for name in satellites]
         return F.struct(F.lit(day).cast("date").alias("snapshot_date"), *pointers)
 
     return (

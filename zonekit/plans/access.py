@@ -16,7 +16,9 @@ from zonekit.storage import materialize
 _COMMAND = ["verb", "permission", "table_name", "user_name", "scope"]
 
 
-def access_command_log(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def access_command_log(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Parse every line of every policy file into an ordered log, with the rejects set aside."""
     lines = _write_log(Lake(spark, data_dir, work_dir)).screened()
     target = comma_list("targets").alias("target")

@@ -13,7 +13,7 @@ from zonekit.operators.catalog import Catalog
 from zonekit.operators.registration import register
 from zonekit.operators.tenants import Tenants
 from zonekit.sources.control_files import cleanup_lines, control_files
-from zonekit.sources.objects import OBJECT_ID, data_files, registrable_files
+from zonekit.sources.objects import OBJECT_ID, data_files, of_datasets, registrable_files
 from zonekit.sources.records import RECORD_EXTENSIONS, read_files
 from zonekit.storage import materialize
 
@@ -81,7 +81,8 @@ def register_partitions(
     lake = Lake(spark, data_dir, work_dir)
     catalog, files = Catalog(lake), registrable_files(lake.read("lake_objects"))
     tables = catalog.tables().where(F.size("partition_keys") > 0)
-    misplaced = files.join(tables.select("table_id", "location", "partition_keys"), "location").where(
+    layouts = tables.select("table_id", "location", "partition_keys")
+    misplaced = files.join(layouts, "location").where(
         F.size("partition_folders") != F.size("partition_keys")
     )
     folders = crawling.dataset_folders(files)
@@ -95,13 +96,15 @@ def register_partitions(
     return added.select("table_id", values, "location", "file_format", "files")
 
 
-def sync_table_schemas(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def sync_table_schemas(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Crawl the catalog's tables again, add their new columns and widen their types."""
     lake = Lake(spark, data_dir, work_dir)
     catalog = Catalog(lake)
     tables = catalog.raw_tables()
     files = data_files(lake.read("lake_objects", spread=True), *RECORD_EXTENSIONS)
-    crawled = crawling.data_columns(files.join(tables, "location", "left_semi"))
+    crawled = crawling.data_columns(of_datasets(files, tables))
     changes = materialize(registries.schema_changes(tables, crawled))
     registry = catalog.table_registry
     registry.replace(registries.with_new_schemas(registry.read(), changes))

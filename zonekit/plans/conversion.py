@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonekit.frames import with_flag
 from zonekit.functions.keys import CONVERTIBLE_EXTENSIONS
 from zonekit.lake import Lake
 from zonekit.operators import conversion, crawling
@@ -12,6 +13,7 @@ from zonekit.operators.conversion import Converter, ObjectStore
 from zonekit.sinks.delimited import DelimitedTable
 from zonekit.sources import documents
 from zonekit.sources.objects import OBJECT_ID, data_files, of_dataset, partition_path
+from zonekit.storage import StoragePath
 
 # The headings of the budget workbooks and the type of cell that each takes; None takes any as text.
 BUDGET_COLUMNS = {
@@ -36,7 +38,7 @@ def convert_xml_to_json(
 def convert_workbooks_to_csv(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Convert the first sheet of every workbook to pipe-delimited text, and archive the workbook."""
+    """Convert the first sheet of every workbook to pipe-delimited text, and archive it."""
     report = _convert(Lake(spark, data_dir, work_dir), conversion.WORKBOOKS, "xlsx", "xls")
     names = {"converted_key": "csv_key", "record_count": "row_count", "text": "csv_text"}
     return report.withColumnsRenamed(names)
@@ -64,11 +66,17 @@ def convert_and_archive(
     data_dir: str,
     work_dir: str | None = None,
     converters: Mapping[str, Converter] = conversion.STANDARD_CONVERTERS,
+    export_dir: str | None = None,
 ) -> DataFrame:
-    """Convert all waiting files, archive their originals, and list the store afterwards."""
+    """Convert all waiting files, archive their originals, and list the store afterwards.
+
+    With ``export_dir``, the new objects are also written there as real files.
+    """
     lake = Lake(spark, data_dir, work_dir)
     store = ObjectStore(lake)
     store.convert(_files(lake, *CONVERTIBLE_EXTENSIONS, *converters), converters)
+    if export_dir:
+        store.export(StoragePath(spark, export_dir))
     checksum = F.when(F.col("state") != "converted", F.md5("content")).alias("content_md5")
     return store.listing(checksum).drop("modified_at")
 
@@ -80,11 +88,9 @@ def derive_output_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     planned = conversion.with_output_keys(data_files(listing, *converters), converters)
     planned = planned.select(*OBJECT_ID, "converted_key", "archive_key")
     for key in ("converted_key", "archive_key"):
-        taken = listing.select(
-            "bucket", F.col("object_key").alias(key), F.lit(True).alias(f"{key}_taken")
-        )
-        planned = planned.join(taken, ["bucket", key], "left").select(*planned.columns, f"{key}_taken")
-    return planned.fillna(False)
+        stored = listing.withColumnRenamed("object_key", key)
+        planned = with_flag(planned, f"{key}_taken", stored, ["bucket", key])
+    return planned
 
 
 def read_xml_observations(

@@ -79,7 +79,9 @@ def route_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the ordered partition names and values out of every data file's path."""
     files = objects.data_files(Lake(spark, data_dir).read("lake_objects"))
-    folders = files.select(*OBJECT_ID, F.posexplode("partition_folders").alias("folder_no", "folder"))
+    folders = files.select(
+        *OBJECT_ID, F.posexplode("partition_folders").alias("folder_no", "folder")
+    )
     return folders.select(
         *OBJECT_ID,
         "folder_no",

@@ -70,18 +70,17 @@ def build_star_schema(spark: SparkSession, data_dir: str, work_dir: str | None =
 
     def trade_fact() -> DataFrame:
         facts = trades.select("trade_id", "ticker", "traded_at", *measures)
-        keyed = dimensional.with_version_key(facts, accounts, "account_id", "traded_at", "account_key")
+        keyed = dimensional.with_version_key(
+            facts, accounts, "account_id", "traded_at", "account_key"
+        )
         date_key = dimensional.date_key("traded_at").alias("date_key")
         fund_key = dimensional.member_key("ticker").alias("fund_key")
         return store(
             "fact_trade", keyed.select("trade_id", date_key, fund_key, "account_key", *measures)
         )
 
-    trades, accounts = together(
-        spark,
-        lambda: materialize(wealth.trades(lake, "ticker", *FUND.attributes, "traded_at", *measures)),
-        account_dimension,
-    )
+    newest = wealth.trades(lake, "ticker", *FUND.attributes, "traded_at", *measures)
+    trades, accounts = together(spark, lambda: materialize(newest), account_dimension)
     dates, funds, fact = together(
         spark,
         lambda: store("dim_date", dimensional.date_dimension(trades, "traded_at")),
@@ -189,9 +188,13 @@ def build_normalized_model(
         "family": FAMILY.table(votes[FAMILY]),
         "conflicts": _conflicts(votes),
     }
-    writes = [partial(lake.table(f"normalized/{name}").replace, rows) for name, rows in tables.items()]
+    writes = [
+        partial(lake.table(f"normalized/{name}").replace, rows) for name, rows in tables.items()
+    ]
     trade, fund, family, _ = (table.read() for table in together(spark, *writes))
-    integrity.require(*_key_checks(trade, {FUND.key: fund}), *_key_checks(fund, {FAMILY.key: family}))
+    integrity.require(
+        *_key_checks(trade, {FUND.key: fund}), *_key_checks(fund, {FAMILY.key: family})
+    )
     as_delivered = trades.select("trade_id", "ticker", F.struct(*attributes).alias("own"))
     return (
         as_delivered.join(fund, FUND.key, "left")
@@ -224,7 +227,7 @@ def deploy_described_model(
 ) -> DataFrame:
     """Deploy each model that is described in a folder of JSON files, and list its tables.
 
-    Without ``model_dir``, the dimensional, normalized and vault models of this package are deployed.
+    Without ``model_dir``, it deploys this package's dimensional, normalized and vault models.
     """
     lake = Lake(spark, data_dir, work_dir)
     if model_dir:

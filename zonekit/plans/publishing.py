@@ -40,8 +40,8 @@ def publish_changes(
 ) -> DataFrame:
     """Send a subscriber what has changed in their view of the accounts since the last delivery.
 
-    A new subscriber first gets a delivery as of each cutoff. An account that has left the view looks
-    like a deleted one.
+    A new subscriber first gets a delivery as of each cutoff. An account that has left the view
+    looks like a deleted one.
     """
     lake = Lake(spark, data_dir, work_dir)
     changes, access = lake.read("crm_accounts"), wealth.access(lake, user, "crm_accounts")

@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonekit.frames import join_on
 from zonekit.functions.columns import comma_list, month_of
 from zonekit.lake import Lake
 from zonekit.operators import learning, profiling
@@ -13,7 +12,7 @@ from zonekit.operators.catalog import Catalog, table_columns
 from zonekit.operators.classification import Classifier
 from zonekit.operators.loading import past_bookmark
 from zonekit.operators.validation import Member, check_files, check_records
-from zonekit.sources.objects import data_files
+from zonekit.sources.objects import data_files, of_datasets
 from zonekit.sources.records import RECORD_EXTENSIONS, file_cells, read_json_lines
 from zonekit.storage import materialize
 
@@ -68,7 +67,8 @@ def profile_lake_columns(
 ) -> DataFrame:
     """Profile every column of every raw dataset exactly, and store the profiles."""
     lake = Lake(spark, data_dir, work_dir)
-    profiles = profiling.profile_cells(file_cells(_record_files(lake), with_marker=True), "location")
+    cells = file_cells(_record_files(lake), with_marker=True)
+    profiles = profiling.profile_cells(cells, "location")
     counts = ["row_count", "null_count", "distinct_count"]
     ranges = ["min_value", "max_value", "min_length", "max_length"]
     rows = profiles.select("location", "column_name", *counts, *ranges, "mean_value")
@@ -139,7 +139,7 @@ def classify_columns_learned(
     lake = Lake(spark, data_dir, work_dir)
     described, labels = _column_features(lake), learning.current_labels(lake.read("column_labels"))
     model = lake.table("column_model").replace(learning.train(described, labels)).read()
-    predictions = join_on(learning.predict(described, model, labels), labels, learning.COLUMN, "left")
+    predictions = learning.predict(described, model, labels).join(labels, learning.COLUMN, "left")
     stored = lake.table("column_predictions").replace(
         predictions.select(
             *learning.COLUMN, F.col("label").alias("steward_label"), "predicted_label", "confidence"
@@ -157,7 +157,7 @@ def classify_with_saved_model(spark: SparkSession, data_dir: str, work_dir: str)
 
 def _column_features(lake: Lake) -> DataFrame:
     tables = Catalog(lake).tables()
-    cells = file_cells(_record_files(lake).join(tables, "location", "left_semi"))
+    cells = file_cells(of_datasets(_record_files(lake), tables))
     columns = table_columns(tables).select("location", *learning.COLUMN)
     shapes = learning.value_shapes(cells, "location", "column_name")
     in_catalog = materialize(shapes.join(columns, ["location", "column_name"]).drop("location"))

@@ -8,7 +8,7 @@ WITH counts AS (
     FROM (SELECT 'fund_trades' AS table_name, column_name, cell FROM trade_texts
           UNION ALL
           SELECT 'crm_accounts', column_name, cell
-          FROM crm_accounts
+          FROM (FROM crm_accounts UNION ALL BY NAME SELECT NULL AS change_id)
           UNPIVOT INCLUDE NULLS (cell FOR column_name IN (
               account_name, segment, country, email, phone, website, last_ip)))
     GROUP BY ALL

@@ -80,7 +80,9 @@ def load_vault_hubs(
             "fund": [KeySource("fund_trades", trades, ["ticker"])],
             "trade": [KeySource("fund_trades", trades, ["trade_id"])],
         }
-        together(spark, *(partial(vault.load_hub, hubs[name], name, sources[name]) for name in hubs))
+        together(
+            spark, *(partial(vault.load_hub, hubs[name], name, sources[name]) for name in hubs)
+        )
     return union_all(hub.read().select(F.lit(name).alias("hub"), "*") for name, hub in hubs.items())
 
 

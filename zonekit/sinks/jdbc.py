@@ -60,7 +60,7 @@ class JdbcTable:
         return self._value(f'SELECT "tag" FROM {self._log} WHERE "tag" = ?', tag) is not None
 
     def read(self, split_by: str | None = None) -> DataFrame:
-        """The target's rows, over parallel connections if an integer column to split by is given."""
+        """The target's rows, read in parallel if an integer column to split by is given."""
         reader = self._spark.read.format("jdbc").options(**self._options(self._target))
         if split_by:
             lowest, highest = (

@@ -1,6 +1,6 @@
 """Queue messages that announce new objects.
 
-A body is ``{"Records": [...]}``. A notice is a record with a bucket name and a key that are strings.
+A body is ``{"Records": [...]}``. A notice is a record whose bucket name and key are strings.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonekit.frames import join_on
 from zonekit.functions import keys
 from zonekit.functions.columns import first_match
 
@@ -72,6 +73,11 @@ def of_dataset(objects: DataFrame, source: str, dataset: str) -> DataFrame:
     return objects.where(F.col("object_key").startswith(f"{source}/{dataset}/"))
 
 
+def of_datasets(files: DataFrame, datasets: DataFrame) -> DataFrame:
+    """The files at the location of any of the datasets."""
+    return join_on(files, datasets.select("location"), ["location"], "left_semi")
+
+
 def with_content(listing: DataFrame, objects: DataFrame) -> DataFrame:
     """Fetch the content of chosen objects.
 

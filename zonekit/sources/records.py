@@ -73,10 +73,11 @@ def read_files(files: DataFrame) -> DataFrame:
 def parse_line(line: Column) -> Column:
     """The record in one of a file's ``lines``; null if it is broken."""
     names = F.col("column_names")
-    row = let(
-        delimited_text.fields(line, F.col("delimiter")),
-        lambda fields: F.when(F.size(fields) == F.size(names), json_text.record(names, fields)),
-    )
+
+    def named_fields(fields: Column) -> Column:
+        return F.when(F.array_size(fields) == F.array_size(names), json_text.record(names, fields))
+
+    row = let(delimited_text.fields(line, F.col("delimiter")), named_fields)
     return F.when(is_json(), json_text.members(line)).otherwise(row)
 
 

@@ -79,11 +79,13 @@ def shared_folder(spark: SparkSession) -> StoragePath:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to shared scratch space and read them back.
+    """Write rows to a new shared folder that ends with the application, and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, and it gives the planner
     the true size of the rows, so that it broadcasts them only if they are small.
     """
-    folder = str(shared_folder(rows.sparkSession) / f"zonekit-{uuid4().hex}")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    folder = shared_folder(rows.sparkSession) / f"zonekit-{uuid4().hex}"
+    rows.write.parquet(str(folder))
+    system, just_written = folder._locate()
+    system.deleteOnExit(just_written)
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))

@@ -37,11 +37,12 @@ def for_each_batch(
     Spark moves the job's checkpoint only after the call returns. Only ``columns`` are read.
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+    checkpoint = lake.work / "checkpoints" / job
     query = (
         lake.stream(table, pace.batch_bytes, spread=spread)
         .select(*columns)
         .writeStream.foreachBatch(lambda rows, number: handle(rows, f"{job}_{number}"))
-        .option("checkpointLocation", str(lake.work / "checkpoints" / job))
+        .option("checkpointLocation", str(checkpoint))
         .trigger(**trigger)
         .start()
     )
@@ -49,3 +50,6 @@ def for_each_batch(
         query.awaitTermination()
     finally:
         query.stop()
+    if not checkpoint.glob("commits/*"):
+        # No file has arrived yet. An empty batch creates the job's tables.
+        handle(lake.read(table).select(*columns).where("false"), f"{job}_start")

@@ -27,7 +27,7 @@ def ingest_stream(
     def ingest_batch(messages: DataFrame, tag: str) -> None:
         if outcomes.has(tag):
             return
-        span = F.min("sent_at").alias("first_sent_at"), F.max("sent_at").alias("last_sent_at")
+        span = _sent_span("sent_at", "sent_at")
         announced = notifications.delivered_notices(messages).groupBy(*OBJECT_ID).agg(*span)
         bad = notifications.with_errors(messages).dropna(subset="error").distinct()
         results, _ = together(
@@ -36,13 +36,15 @@ def ingest_stream(
             lambda: insert_new(bad_messages, bad, ["message_id"], tag=tag),
         )
         reason = F.when(~F.col("outcome").isin(*SUCCESSES), F.col("outcome"))
-        results = results.withColumns({"partition_path": objects.partition_path(), "reason": reason})
+        results = results.withColumns(
+            {"partition_path": objects.partition_path(), "reason": reason}
+        )
         outcomes.append(
             results.select(*announced.columns, *_FOLDER, "route", "outcome", "reason"), tag=tag
         )
 
     for_each_batch(lake, "ingest", "queue_messages", ingest_batch, pace, spread=True)
-    span = F.min("first_sent_at").alias("first_sent_at"), F.max("last_sent_at").alias("last_sent_at")
+    span = _sent_span("first_sent_at", "last_sent_at")
     return (
         outcomes.read()
         .where(F.col("outcome") == "accepted")
@@ -57,6 +59,10 @@ def ingest_stream(
     )
 
 
+def _sent_span(first: str, last: str) -> list[Column]:
+    return [F.min(first).alias("first_sent_at"), F.max(last).alias("last_sent_at")]
+
+
 def list_arrivals(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:

@@ -28,7 +28,9 @@ def stream_profile_partitions(
         summaries.append(profiling.number_summaries(members, "dt"), tag=tag)
 
     columns = ["dt", "line"]
-    for_each_batch(lake, "profile", "portal_logs", profile_batch, pace, columns=columns, spread=True)
+    for_each_batch(
+        lake, "profile", "portal_logs", profile_batch, pace, columns=columns, spread=True
+    )
     return profiling.number_profiles(summaries.read(), "dt").select(
         "dt",
         F.col("column_name").alias("field_name"),
