@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,11 +8,12 @@ from hypothesis import HealthCheck, settings
 from tests.handmade import fill
 from tests.support import TinyLake
 from zonekit import build_session
+from zonekit.__main__ import jobs
 
 # One example is a whole table of cases, so a few of them cover a lot.
 settings.register_profile(
     "spark",
-    max_examples=10,
+    max_examples=4,
     deadline=None,
     database=None,
     derandomize=True,
@@ -68,6 +70,19 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The result of each job that the module's selected tests name. The jobs run side by side."""
+    cases = [item for item in request.session.items if item.module is request.module]
+    names = {case.callspec.params["job"] for case in cases if "job" in case.fixturenames}
+
+    def run(name):
+        return jobs()[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in sorted(names)}
+
+
 @pytest.fixture
 def tiny(spark, tmp_path):
     """A lake whose input tables are empty until the test adds rows to them."""

@@ -25,6 +25,8 @@ from zonekit import Lake
 from zonekit.sources.schemas import SCHEMAS
 from zonekit.storage import StoragePath
 
+Rows = DataFrame | pa.Table
+
 BUCKET = "wealth-s3-raw"
 START = datetime(2024, 1, 1)
 
@@ -178,13 +180,13 @@ def fetch(connection: duckdb.DuckDBPyConnection, sql: str) -> list[dict]:
     return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
-def dicts(rows: DataFrame) -> list[dict]:
-    return rows.toArrow().to_pylist()
+def dicts(rows: Rows) -> list[dict]:
+    return (rows.toArrow() if isinstance(rows, DataFrame) else rows).to_pylist()
 
 
-def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+def tuples(rows: Rows, *columns: str) -> list[tuple]:
     """The rows in a fixed order, nulls first."""
-    selected = rows.select(*columns) if columns else rows
+    selected = rows.select(list(columns)) if columns else rows
     return sorted((tuple(row.values()) for row in dicts(selected)), key=_order)
 
 
@@ -218,15 +220,15 @@ def _same(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
+def assert_same_rows(actual: Rows | Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The same rows, repeats included, in any order. Doubles may differ in their last digits."""
-    actual = tuples(actual) if isinstance(actual, DataFrame) else sorted(actual, key=_order)
+    actual = tuples(actual) if isinstance(actual, Rows) else sorted(actual, key=_order)
     expected = sorted(expected, key=_order)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(result: Rows, data_dir: str, sql: str) -> None:
     expected = duckdb_over(data_dir).sql(sql)
-    assert_same_rows(result.select(*expected.columns), expected.fetchall())
+    assert_same_rows(tuples(result, *expected.columns), expected.fetchall())

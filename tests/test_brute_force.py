@@ -19,8 +19,8 @@ BRUTE_FORCE = {
 
 
 @pytest.mark.parametrize("job", BRUTE_FORCE)
-def test_job_matches_brute_force(spark, data_dir, job):
-    assert_same_rows(jobs()[job](spark, data_dir), BRUTE_FORCE[job](data_dir))
+def test_job_matches_brute_force(results, data_dir, job):
+    assert_same_rows(results[job].result(), BRUTE_FORCE[job](data_dir))
 
 
 def test_null_fields_are_dropped_and_all_else_stays(spark, data_dir):

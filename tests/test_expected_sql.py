@@ -3,12 +3,11 @@
 import pytest
 
 from tests.support import assert_matches_sql
-from zonekit.__main__ import jobs
 from zonekit.expected_sql import expected_sql
 
 EXPECTED = expected_sql(partial=True)
 
 
 @pytest.mark.parametrize("job", EXPECTED)
-def test_job_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(jobs()[job](spark, data_dir), data_dir, EXPECTED[job])
+def test_job_matches_its_sql(results, data_dir, job):
+    assert_matches_sql(results[job].result(), data_dir, EXPECTED[job])

@@ -84,10 +84,16 @@ def test_new_objects_can_be_exported_as_real_files(tiny, tmp_path):
         tiny.run(conversion.convert_and_archive, export_dir=str(root))
     exported = read_folder(StoragePath(tiny.spark, str(root / BUCKET)), BUCKET)
     assert tuples(exported, "object_key", "content") == [
+        ("a/-gen-raw/e.xml", b"<e/>"),
         ("a/b-gen-raw/k=1/c d%.xml", b"<c/>"),
         ("a/b/k=1/c d%.json", b'{"c": null}'),
     ]
-    assert tiny.stored("export_failures").count() == 4 and not (tmp_path / "a").exists()
+    assert tuples(tiny.stored("export_failures"), "bucket", "object_key") == [
+        ("..", "a/b-gen-raw/escaping.xml"),
+        ("..", "a/b/escaping.json"),
+        (BUCKET, "a//e.json"),
+    ]
+    assert not (tmp_path / "a").exists()
 
 
 def test_markdown_becomes_json_lines(tiny):

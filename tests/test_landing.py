@@ -35,11 +35,12 @@ def drop(root):
 def test_files_are_discovered_governed_purged_and_revived(zone, drop, root):
     drop("erp/sales-orders/m=01/a.csv", 'Id|code|note\n1|007|"two\nlines"\n2|8| x \n')
     drop("erp/sales-orders/m=01/_SUCCESS", "")
+    drop("erp/sales-orders/m=01/stray.md", "# Notes\nnot a row\n")
     assert zone.refresh() == ["sales_orders"]
-    table = zone.database.read("sales_orders")
+    table = zone.table("sales_orders")
     assert table.schema.simpleString() == "struct<id:bigint,code:string,note:string,m:string>"
 
-    drop("erp/sales-orders/late/b.csv", "Id|code|note\n3|9|\n")
+    drop("erp/sales-orders/late/b.CSV", "Id|code|note\n3|9|\n")
     drop("erp/.config/access-config.txt", "GRANT SELECT ON sales_orders ROWS id <> 2 TO ann")
     zone.refresh()
     assert tuples(zone.query_as("ann", "TABLE sales_orders")) == [
@@ -54,7 +55,7 @@ def test_files_are_discovered_governed_purged_and_revived(zone, drop, root):
 
     drop("erp/sales-orders/m=02/c.csv", "Id|code|note\n4|9|\n")
     zone.refresh()
-    assert zone.database.read("sales_orders").count() == 4
+    assert zone.table("sales_orders").count() == 4
 
 
 def test_each_format_is_read_by_its_own_reader(spark, zone, drop, root):
@@ -62,7 +63,7 @@ def test_each_format_is_read_by_its_own_reader(spark, zone, drop, root):
     drop("a/nested/f.json", '{"a": {"b": 1}}\n')
     spark.range(1).write.parquet(str(root / "a/columnar/k=v"))
     spark.range(1).write.orc(str(root / "a/striped"))
-    schemas = {name: zone.database.read(name).schema.simpleString() for name in zone.refresh()}
+    schemas = {name: zone.table(name).schema.simpleString() for name in zone.refresh()}
     assert schemas == {
         "bare": "struct<col0:bigint,col1:boolean>",
         "nested": "struct<a:struct<b:bigint>>",
@@ -76,7 +77,7 @@ def test_a_new_crawl_widens_types(zone, drop):
     zone.refresh()
     drop("a/t/2.csv", "id,qty\n2,2.5\n")
     zone.refresh(crawl_again=True)
-    assert tuples(zone.database.read("t")) == [(1, 2.0), (2, 2.5)]
+    assert tuples(zone.table("t")) == [(1, 2.0), (2, 2.5)]
 
 
 def test_a_reordered_header_fails_instead_of_being_misread(zone, drop):
@@ -85,7 +86,7 @@ def test_a_reordered_header_fails_instead_of_being_misread(zone, drop):
     drop("a/t/2.csv", "qty,id\n3,4\n")
     zone.refresh()
     with pytest.raises(Exception, match="header"):
-        zone.database.read("t").collect()
+        zone.table("t").collect()
 
 
 def test_grants_hold_for_a_dataset_whose_name_is_no_plain_identifier(zone, drop):

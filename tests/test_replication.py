@@ -117,6 +117,12 @@ def test_a_split_column_whose_name_is_taken_is_reported_and_loses_nothing(tiny):
     assert tuples(tiny.stored("portal_name_clashes")) == [("v", "bigint", "v_long", "v_long_2")]
 
 
+def test_null_fields_go_from_structs_and_a_null_struct_stays_null(spark):
+    schema = "device struct<os: string, serial: int>, hollow struct<gap: int>"
+    table = spark.createDataFrame([(("a", None), (None,)), (None, None)], schema)
+    assert tuples(drop_null_columns(table)) == [(None, None), ({"os": "a"}, {"gap": None})]
+
+
 def test_null_columns_go_but_an_empty_table_keeps_its_schema(spark):
     table = spark.createDataFrame([("", None)], "`a.b` string, gap int")
     assert drop_null_columns(table).columns == ["a.b"]

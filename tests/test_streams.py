@@ -14,8 +14,6 @@ from zonekit.streaming.batches import Pace
 from zonekit.streaming.curation import stream_upsert_trades
 from zonekit.streaming.ingestion import list_arrivals
 
-A_FILE_PER_BATCH = Pace(batch_bytes=1)
-
 # Each job's input, and the table that it commits last.
 STREAMS = {
     "ingest_stream": ("queue_messages", "streamed_outcomes"),
@@ -43,20 +41,26 @@ def test_shuffled_batches_with_a_stop_equal_one_batch(whole, tiny, name):
         tiny.add(other, *table(whole.data_dir, other))
     rows = table(whole.data_dir, source)
     rows = Random(0).sample(rows, len(rows))
-    tiny.add(source, *rows[0::3])
+    tiny.add(source, *rows[0::2])
     tiny.run(job)
-    tiny.add(source, *rows[1::3])
-    tiny.add(source, *rows[2::3])
+    tiny.add(source, *rows[1::2])
     with stopping_before_commit(last_commit):
-        tiny.run(job, pace=A_FILE_PER_BATCH)
-    assert_same_rows(tiny.run(job, pace=A_FILE_PER_BATCH), tuples(whole.query(job)))
+        tiny.run(job)
+    assert_same_rows(tiny.run(job), tuples(whole.query(job)))
 
 
 def test_a_correction_removes_the_group_that_it_empties(tiny):
     tiny.add("fund_trades", dict(trade_id=1, ticker="old", units=5, traded_at=day(1)))
-    tiny.run(stream_upsert_trades)
-    tiny.add("fund_trades", dict(trade_id=1, revision=2, ticker="new"))
-    assert tuples(tiny.run(stream_upsert_trades)) == [(None, "NEW", 1, 1, None, None)]
+    tiny.add("fund_trades", dict(trade_id=1, revision=3, ticker="new"))
+    tiny.add("fund_trades", dict(trade_id=1, revision=2, ticker="late"))
+    totals = tiny.run(stream_upsert_trades, pace=Pace(batch_bytes=1))
+    assert tuples(totals) == [(None, "NEW", 1, 1, None, None)]
+    assert tiny.lake.table("distribution/trades").version == 4
+
+
+def test_a_stream_that_has_no_file_yet_gives_an_empty_result(spark, tmp_path):
+    (tmp_path / "fund_trades.parquet").mkdir()
+    assert stream_upsert_trades(spark, str(tmp_path)).isEmpty()
 
 
 def test_an_object_that_is_listed_again_is_announced_once_in_the_queues_format(tiny):

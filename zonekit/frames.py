@@ -1,6 +1,6 @@
 """Small relational building blocks."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +20,13 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def in_steps(rows: DataFrame, steps: Sequence[Mapping[str, Column]]) -> DataFrame:
+    """Compute each step's columns once, from earlier ones. Those named ``_...`` are temporary."""
+    for step in steps:
+        rows = computed_once(rows, **step)
+    return rows.drop(*(name for step in steps for name in step if name.startswith("_")))
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """Into how many tasks the cluster is set up to divide a large piece of work."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,11 +1,28 @@
 """General-purpose column expressions."""
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def built_once[T](build: Callable[..., T]) -> Callable[..., T]:
+    """Keep the expressions that a function builds for as long as Spark runs.
+
+    A large expression takes a thousand calls to the JVM, which a stream would make in every batch.
+    """
+    per_context = cache(lambda _, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: per_context(SparkContext.getOrCreate(), *arguments))
+
+
+@built_once
+def applied[T](function: Callable[[Column], T], name: str) -> T:
+    """A large column function of the column with this name, built once."""
+    return function(F.col(name))
+
+
 def quoted(name: str) -> str:
     """A name as a Spark SQL identifier, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"

@@ -73,7 +73,10 @@ def _unquote(field: Column) -> Column:
     parts = rf'(?s)\A"({_INSIDE_QUOTES})"(.*+)'
     inside = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
     unquoted = F.concat(inside, F.regexp_extract(field, parts, 2))
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
+    between = F.substr(field, F.lit(2), F.length(field) - 2)
+    return first_match(
+        [(~field.startswith('"'), field), (between.contains('"'), unquoted)], between
+    )
 
 
 def is_header(first_row: Column) -> Column:

@@ -71,8 +71,9 @@ class Value(NamedTuple):
 
     def misfits(self, column_type: Column) -> Column:
         """Whether a column of this type can't hold the value."""
-        holds = F.array(column_type, F.when(column_type == "double", "bigint").otherwise(""))
-        return (column_type != "string") & F.array_contains(holds, self.type).eqNullSafe(False)
+        integers_as = F.when(column_type == "double", "double").otherwise("bigint")
+        differs = F.replace(self.type, F.lit("bigint"), integers_as) != column_type
+        return (column_type != "string") & differs.eqNullSafe(True)
 
 
 def _is_bigint(token: Column) -> Column:

@@ -1,55 +1,87 @@
-"""Declared tests of a model's tables. A test is a function from rows to the rows that fail it."""
+"""Declared tests of a model's tables."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonekit.concurrency import together
 from zonekit.frames import join_on, union_all
-
-Test = Callable[[DataFrame], DataFrame]
+from zonekit.storage import materialize
 
 
 class IntegrityError(ValueError):
     """Tables that were just built break a test that they must pass."""
 
 
-def not_null(column: str) -> Test:
-    return lambda rows: rows.where(F.col(column).isNull())
+class KeyTest(NamedTuple):
+    """A test that the distinct values of some columns pass or fail, however many rows have them."""
 
+    columns: Sequence[str]
+    bad_keys: Callable[[DataFrame], DataFrame]
 
-def unique(*columns: str, copies_share: str | None = None) -> Test:
-    """No two rows have the same non-null key, unless they are copies that share another column."""
 
-    def failing(rows: DataFrame) -> DataFrame:
-        holders = F.count_distinct(copies_share) if copies_share else F.count("*")
-        counts = rows.dropna(subset=columns).groupBy(*columns).agg(holders.alias("_holders"))
-        repeated = counts.where(F.col("_holders") > 1).select(*columns)
-        return join_on(rows, repeated, columns, "left_semi")
+# Any other test is the condition under which a row fails.
+Test = KeyTest | Column
 
-    return failing
+
+def not_null(column: str) -> Test:
+    return F.col(column).isNull()
 
 
 def accepted_values(value: Column, accepted: Sequence[object]) -> Test:
     """A value is null or one of the accepted."""
-    return lambda rows: rows.where(~value.isin(*accepted))
+    return ~value.isin(*accepted)
+
+
+def unique(*columns: str, copies_share: str | None = None) -> Test:
+    """No two rows have the same non-null key, unless they are copies that share another column."""
+    is_repeated = F.min(copies_share) < F.max(copies_share) if copies_share else F.count("*") > 1
+
+    def repeated_keys(rows: DataFrame) -> DataFrame:
+        keys = rows.dropna(subset=columns).groupBy(*columns).agg(is_repeated.alias("_repeated"))
+        return keys.where("_repeated").select(*columns)
+
+    return KeyTest(columns, repeated_keys)
 
 
 def relationship(column: str, parent: DataFrame, parent_column: str | None = None) -> Test:
     """A value is null or the key of a row of the parent table."""
-    keys = parent.select(F.col(parent_column or column).alias(column))
-    return lambda rows: join_on(rows.dropna(subset=column), keys, [column], "left_anti")
+    known = parent.select(F.col(parent_column or column).alias(column))
+
+    def unknown_keys(rows: DataFrame) -> DataFrame:
+        return rows.select(column).dropna().distinct().join(known, column, "left_anti")
+
+    return KeyTest([column], unknown_keys)
 
 
 def failing_rows(rows: DataFrame, tests: Mapping[str, Test]) -> DataFrame:
-    """Each row once per test that it fails, with the ``test_name``."""
-    return union_all(
-        test(rows).withColumn("test_name", F.lit(name)) for name, test in tests.items()
-    )
+    """Each row once per test that it fails, with the ``test_name``.
+
+    Bad keys are found from the key columns alone. The whole rows are then scanned once.
+    """
+    keyed = {name: test for name, test in tests.items() if isinstance(test, KeyTest)}
+    searches = [partial(materialize, test.bad_keys(rows)) for test in keyed.values()]
+    marked, conditions = rows, dict(tests)
+    for at, (name, found) in enumerate(zip(keyed, together(rows.sparkSession, *searches))):
+        flagged = found.withColumn(f"_fails{at}", F.lit(True))
+        marked = join_on(marked, flagged, keyed[name].columns, "left")
+        conditions[name] = F.col(f"_fails{at}")
+    failed = F.array(*(F.when(fails, name) for name, fails in conditions.items()))
+    named = marked.select(*rows.columns, F.explode(failed).alias("test_name"))
+    return named.dropna(subset="test_name")
 
 
 def require(*checks: tuple[DataFrame, Mapping[str, Test]]) -> None:
-    """Run the tests of several tables in one job, and raise if any row fails."""
-    failures = union_all(failing_rows(*check).select("test_name") for check in checks)
-    if counts := dict(failures.groupBy("test_name").count().collect()):
-        raise IntegrityError(f"failing rows by test: {counts}")
+    """Run the tests of several tables in one job, and raise if any fails."""
+    violations = union_all(
+        (test.bad_keys(rows) if isinstance(test, KeyTest) else rows.where(test)).select(
+            F.lit(name).alias("test_name")
+        )
+        for rows, tests in checks
+        for name, test in tests.items()
+    )
+    if counts := dict(violations.groupBy("test_name").count().collect()):
+        raise IntegrityError(f"violations by test: {counts}")

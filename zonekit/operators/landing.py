@@ -72,12 +72,17 @@ class LandingZone:
             self.database.add_partitions(name, self._partitions(files, oldest))
         return sorted(datasets)
 
+    def table(self, name: str) -> DataFrame:
+        """A table without the stray files that Spark would read in its partitions."""
+        extension = keys.extension(F.col("_metadata.file_name"))
+        return self.database.read(name).where(extension.isin(*FORMATS))
+
     def query_as(self, user: str, sql: str) -> DataFrame:
         """Run a query under the grants that the folder's policy files give a user."""
         uploads = as_uploads(read_folder(self.root, self.bucket))
         policy = Policy(uploads, self.bucket.partition(keys.TENANT_SEPARATOR)[0])
         mentioned = [name for name in self.database.table_names() if name.lower() in sql.lower()]
-        views = policy.views(user, {name: self.database.read(name) for name in mentioned})
+        views = policy.views(user, {name: self.table(name) for name in mentioned})
         return run_sql(self.root.spark, sql, views)
 
     def _path(self, address: str) -> str:
@@ -85,13 +90,15 @@ class LandingZone:
 
     def _create(self, name: str, example: Row) -> None:
         file_format, folder = FORMATS[example.extension], self._path(example.location)
+        options = {"pathGlobFilter": _files_of(file_format)}
         reader = self.root.spark.read.format(file_format).option("recursiveFileLookup", True)
         if file_format == "csv":
-            options, names = self._dialect(example.object_key)
+            dialect, names = self._dialect(example.object_key)
+            options |= dialect
             text_only = StructType([StructField(column, StringType()) for column in names])
             schema = _value_types(reader.options(**options).schema(text_only).load(folder))
         else:
-            options, schema = {}, reader.option("mergeSchema", True).load(folder).schema
+            schema = reader.options(mergeSchema=True, **options).load(folder).schema
         columns = [column for column in schema if column.name not in example.keys]
         columns += [StructField(key, StringType()) for key in example.keys]
         self.database.create(name, StructType(columns), file_format, options, folder, example.keys)
@@ -122,6 +129,13 @@ class LandingZone:
             yield dict(zip(example.keys, values)), self._path(address)
 
 
+def _files_of(file_format: str) -> str:
+    """A glob pattern for the extensions of a format, in any case."""
+    extensions = [extension for extension, reader in FORMATS.items() if reader == file_format]
+    cased = ["".join(f"[{letter}{letter.upper()}]" for letter in text) for text in extensions]
+    return "*.{" + ",".join(cased) + "}"
+
+
 def _value_types(text: DataFrame) -> StructType:
     """The narrowest type of each text column that loses nothing, so ``007`` stays a string."""
     cells = text.select(F.posexplode(F.array(*map(named, text.columns))).alias("at", "field"))

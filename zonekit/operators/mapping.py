@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from zonekit.formats import decoded, nested_json
 from zonekit.frames import computed_once, one_row
-from zonekit.functions.columns import first_match, named
+from zonekit.functions.columns import first_match, named, quoted
 from zonekit.functions.values import Value, storage_type, type_bit, type_names
 from zonekit.sources.records import cells, pick_values
 from zonekit.storage import materialize
@@ -172,10 +173,34 @@ def schema_drift(records: DataFrame, arrived_at: str, is_frozen: Column) -> Data
 
 
 def drop_null_columns(table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """A typed table without the columns that are null in every row, unless it has no rows."""
-    candidates = [name for name in table.columns if name not in keep]
-    rows, *filled = table.agg(F.count("*"), *(F.count(named(name)) for name in candidates)).first()
-    return table.drop(*(name for name, values in zip(candidates, filled) if rows and not values))
+    """A typed table without the columns and struct fields that are null in every row.
+
+    A table without rows stays as it is, and so does a struct that would lose all its fields.
+    """
+    candidates = StructType([column for column in table.schema if column.name not in keep])
+    paths = list(_field_paths(candidates))
+    rows, *counts = table.agg(F.count("*"), *map(F.count, paths)).first()
+    empty = {path for path, values in zip(paths, counts) if rows and not values}
+
+    def filled(schema: StructType, prefix: str) -> list[Column]:
+        columns = []
+        for field in schema:
+            path = prefix + quoted(field.name)
+            is_struct = isinstance(field.dataType, StructType)
+            if is_struct and (inner := filled(field.dataType, f"{path}.")):
+                columns.append(F.when(F.col(path).isNotNull(), F.struct(*inner)).alias(field.name))
+            elif path not in empty:
+                columns.append(F.col(path).alias(field.name))
+        return columns
+
+    return table.select(*filled(table.schema, ""))
+
+
+def _field_paths(schema: StructType, prefix: str = "") -> Iterator[str]:
+    for field in schema:
+        yield (path := prefix + quoted(field.name))
+        if isinstance(field.dataType, StructType):
+            yield from _field_paths(field.dataType, f"{path}.")
 
 
 def drop_null_members(lines: DataFrame) -> DataFrame:

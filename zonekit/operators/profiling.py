@@ -4,11 +4,12 @@ Exact figures come from counting each distinct value first. That count is combin
 so a value that fills most of a column costs one row in the shuffle.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from zonekit.frames import join_on, one_row, union_all
 from zonekit.functions.columns import finite, named
@@ -26,7 +27,7 @@ def text_columns(table: DataFrame) -> list[str]:
     return [column.name for column in table.schema if isinstance(column.dataType, StringType)]
 
 
-def per_column(names: Sequence[str], **figures) -> Column:
+def per_column(names: Sequence[str], **figures: Callable[[Column], Column]) -> Column:
     """An array with a struct per column: its ``column_name`` and each ``figure(column)``."""
     return F.array(
         *(
@@ -40,38 +41,36 @@ def per_column(names: Sequence[str], **figures) -> Column:
 
 
 def profile_table(table: DataFrame) -> DataFrame:
-    """The exact profile of every column, in one scan and with one slot per type."""
-    types = list(dict.fromkeys(column.dataType for column in table.schema))
-    slots = {f"_slot{at}": data_type for at, data_type in enumerate(types)}
-    blank = {slot: F.lit(None).cast(data_type).alias(slot) for slot, data_type in slots.items()}
-
-    def cell(at: int, name: str) -> Column:
-        slot = f"_slot{types.index(table.schema[name].dataType)}"
-        filled = blank | {slot: named(name).alias(slot)}
-        return F.struct(F.lit(at).alias("column_no"), *filled.values())
-
-    def value_of(kinds: tuple[type, ...], as_type: str) -> Column:
-        found = [F.col(slot) for slot, data_type in slots.items() if isinstance(data_type, kinds)]
-        return F.coalesce(*(value.cast(as_type) for value in [*found, F.lit(None)]))
-
-    cells = table.select(F.inline(F.array(*(cell(*pair) for pair in enumerate(table.columns)))))
-    counts = cells.groupBy("column_no", *slots).agg(F.count("*").alias("rows"))
+    """The exact profile of every column. The columns of one type are read and counted together."""
+    by_type = defaultdict(list)
+    for column in table.schema:
+        by_type[column.dataType].append(column.name)
+    return union_all(_profile_alike(table, names, kind) for kind, names in by_type.items())
+
+
+def _profile_alike(table: DataFrame, names: list[str], data_type: DataType) -> DataFrame:
+    value, rows = F.col("value"), F.col("rows")
+
+    def value_if(kinds: tuple[type, ...], as_type: str) -> Column:
+        return (value if isinstance(data_type, kinds) else F.lit(None)).cast(as_type)
+
+    number = finite(value_if((NumericType,), "double"))
+    time = value_if((TimestampNTZType, TimestampType), "timestamp_ntz")
+    text = value_if((StringType,), "string")
+    cells = table.select(F.posexplode(F.array(*map(named, names))).alias("column_no", "value"))
+    counts = cells.groupBy("column_no", "value").agg(F.count("*").alias("rows"))
     # These rows give every column a profile even if the table is empty.
-    seeds = table.sparkSession.range(0, len(table.columns), numPartitions=1).select(
-        F.col("id").cast("int").alias("column_no"), F.lit(0).alias("rows")
+    seeds = one_row(table.sparkSession).select(
+        F.explode(F.lit(list(range(len(names))))).alias("column_no"), F.lit(0).alias("rows")
     )
-    rows, is_null = F.col("rows"), ~F.array_contains(F.array(*map(F.isnotnull, slots)), True)
-    number = finite(value_of((NumericType,), "double"))
-    time = value_of((TimestampNTZType, TimestampType), "timestamp_ntz")
-    text = value_of((StringType,), "string")
     return (
         union_all([counts, seeds])
         .groupBy("column_no")
         .agg(
-            F.get(F.lit(table.columns), "column_no").alias("column_name"),
+            F.get(F.lit(names), "column_no").alias("column_name"),
             F.sum(rows).alias("row_count"),
-            F.sum(F.when(is_null, rows)).alias("null_count"),
-            F.count_if(~is_null).alias("distinct_count"),
+            F.sum(F.when(value.isNull(), rows)).alias("null_count"),
+            F.count(value).alias("distinct_count"),
             *_range(number, "number"),
             _weighted_mean(number, rows).alias("mean_number"),
             *_range(time, "time"),
@@ -92,7 +91,7 @@ def profile_cells(cells: DataFrame, dataset: str) -> DataFrame:
             F.count("*").alias("rows"),
             F.count_if(F.col("value_type").isin(*NUMBER_TYPES)).alias("numbers"),
         )
-        .groupBy(dataset, "column_name")
+        .groupBy("column_name", dataset)
         .agg(
             F.sum(F.when(value.isNotNull() | is_marker, rows).otherwise(0)).alias("value_count"),
             F.count(value).alias("distinct_count"),

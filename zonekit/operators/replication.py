@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from zonekit.concurrency import MAX_ACTIONS_AT_ONCE, together
 from zonekit.frames import computed_once
+from zonekit.functions.columns import applied
 from zonekit.functions.values import storage_type
 from zonekit.lake import Lake
 from zonekit.operators.catalog import Catalog
@@ -154,8 +155,7 @@ def _run_tag(earlier_runs: int) -> str:
 
 def _mapped_rows(files: DataFrame) -> DataFrame:
     files = computed_once(files, partition_values=objects.partition_values())
-    record = F.col("record")
-    fitted = F.when(record.isNotNull(), fitted_values(record))
+    fitted = F.when(F.col("record").isNotNull(), applied(fitted_values, "record"))
     values = F.map_from_arrays("data_columns.name", "_fitted.text")
     return computed_once(read_records(files), _fitted=fitted).select(
         "db_name",

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonekit.frames import with_flag
-from zonekit.functions.columns import first_match
-from zonekit.functions.values import token_named
+from zonekit.functions.columns import applied, first_match, let
 from zonekit.sources import objects, records
 
 
@@ -29,7 +28,12 @@ def fitted_values(record: Column) -> Column:
         kept = F.struct(value.text.alias("text"), F.lit(False).alias("misfits"))
         return F.when(value.misfits(column["type"]), misfit).otherwise(kept)
 
-    tokens = F.transform("data_columns", lambda column: token_named(record, column["name"]))
+    reordered = let(
+        F.map_from_arrays(record["names"], record["tokens"]),
+        lambda by_name: F.transform("data_columns", lambda column: by_name[column["name"]]),
+    )
+    in_order = record["names"] == F.col("data_columns.name")
+    tokens = F.when(in_order, record["tokens"]).otherwise(reordered)
     return F.zip_with(tokens, "data_columns", fit)
 
 
@@ -46,7 +50,7 @@ def registered_files(listing: DataFrame, tables: DataFrame, partitions: DataFram
 def scan_tables(files: DataFrame) -> DataFrame:
     """The sound records of files that carry their table's columns, as ``column_values``."""
     sound = records.sound(records.read_records(files))
-    return sound.withColumn("column_values", fitted_values(F.col("record"))["text"])
+    return sound.withColumn("column_values", applied(fitted_values, "record")["text"])
 
 
 def rejection() -> Column:

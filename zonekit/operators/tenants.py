@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from zonekit.frames import computed_once, join_on
 from zonekit.functions import json_text, keys
+from zonekit.functions.columns import applied
 from zonekit.lake import Lake
 
 # The code of the central setting that holds the default prefix of database names.
@@ -31,7 +32,7 @@ def read_configs(configs: DataFrame) -> DataFrame:
     )
     replicates = replicate & database.isNotNull() & schema.isNotNull()
     is_valid = ~replicate | replicates
-    return computed_once(configs, _config=json_text.parse_exactly(F.col("body"))).select(
+    return computed_once(configs, _config=applied(json_text.parse_exactly, "body")).select(
         "bucket",
         F.when(is_valid, "valid").otherwise("invalid").alias("config_status"),
         F.when(replicates, True).alias("replicate"),

@@ -57,7 +57,7 @@ def check_files(files: DataFrame) -> DataFrame:
     def finding(record: Column) -> Column:
         reasons = [
             (record.isNull(), "broken"),
-            (F.array_contains(fitted_values(record)["misfits"], True), "mistyped"),
+            (F.array_max(fitted_values(record)["misfits"]), "mistyped"),
         ]
         unknown = F.coalesce(F.array_except(record["names"], expected), F.array())
         return F.struct(first_match(reasons).alias("reason"), unknown.alias("unknown"))

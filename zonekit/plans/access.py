@@ -19,7 +19,11 @@ _COMMAND = ["verb", "permission", "table_name", "user_name", "scope"]
 def access_command_log(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Parse every line of every policy file into an ordered log, with the rejects set aside."""
+    """Show stewards how each line of their policy files was understood.
+
+    Returns one row per line with its status and its parts. The commands are stored in
+    ``command_log`` with their order, and the other lines with their text in its quarantine.
+    """
     lines = _write_log(Lake(spark, data_dir, work_dir)).screened()
     target = comma_list("targets").alias("target")
     return lines.select("upload_id", "line_no", "tenant", "status", *_COMMAND, target)
@@ -28,7 +32,11 @@ def access_command_log(
 def apply_access_commands(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Apply all GRANT and REVOKE commands in order, and store the grants that remain."""
+    """Work out who holds which grant after all policy files.
+
+    Returns, and stores as ``grants``, one row per grant in force with the command that gave it. The
+    tables that are no longer open are stored as ``governed_tables``.
+    """
     lake = Lake(spark, data_dir, work_dir)
     commands = _write_log(lake).read()
     in_force = (
@@ -45,19 +53,25 @@ def apply_access_commands(
 
 
 def list_grants(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Answer every LIST command with the grants that held at that point."""
+    """Reply to the LIST commands, each as things stood at its own line.
+
+    Returns one row per LIST and grant, or one row of nulls for a LIST that finds none.
+    """
     return grants.list_answers(_stored_commands(Lake(spark, data_dir, work_dir)))
 
 
 def grant_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """List the periods during which each grant was in force."""
+    """Tell who had access when: one row per grant and period, from its GRANT to its REVOKE."""
     return grants.grant_periods(_stored_commands(Lake(spark, data_dir, work_dir)))
 
 
 def table_governance_status(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Show for every catalog table whether it is open to all, shared with named users or locked."""
+    """Find the tables that anyone can read, and those that nobody can.
+
+    Returns one row per catalog table: ``open``, ``shared`` or ``locked``, with its readers counted.
+    """
     lake = Lake(spark, data_dir, work_dir)
     counts = ["readers", "table_readers", "column_readers", "row_readers"]
     tables = grants.governance_status(Catalog(lake).tables(), _states(lake))
@@ -65,7 +79,10 @@ def table_governance_status(
 
 
 def stale_grants(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Find grants on tables or columns that the catalog lacks, or that cleanup files remove."""
+    """List the grants in force that stewards should tidy up, each with its problem.
+
+    A grant is stale if its table or column isn't in the catalog, or a cleanup file names the table.
+    """
     lake = Lake(spark, data_dir, work_dir)
     states = grants.grant_states(_commands(lake))
     return grants.stale(states, Catalog(lake).tables(), cleanup_lines(control_files(lake)))
@@ -74,7 +91,10 @@ def stale_grants(spark: SparkSession, data_dir: str, work_dir: str | None = None
 def sensitive_access_audit(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """List who can read each column that stewards have labelled as personal data."""
+    """Audit personal data: one row per column with such a label and user who can read it.
+
+    The user ``*`` stands for everyone, on a table that is still open.
+    """
     lake = Lake(spark, data_dir, work_dir)
     labels = current_labels(lake.read("column_labels")).where(F.col("label").isin(*PERSONAL_LABELS))
     columns = table_columns(Catalog(lake).tables()).join(labels, COLUMN)

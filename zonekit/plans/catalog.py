@@ -19,7 +19,11 @@ from zonekit.storage import materialize
 
 
 def detect_file_formats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find out how each data file is written: format, delimiter, header and columns."""
+    """Tell from its content how each data file must be read, since extensions say too little.
+
+    Returns one row per file with its format and records, and for delimited text also its delimiter,
+    whether it has a header, and its column names.
+    """
     return read_files(data_files(Lake(spark, data_dir).read("lake_objects", spread=True))).select(
         *OBJECT_ID,
         "file_format",
@@ -31,7 +35,11 @@ def detect_file_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_datasets(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Discover a table for every dataset from all its files, and list the tables' columns."""
+    """Work out a table for every dataset from scratch, whatever the catalog says.
+
+    Returns one row per dataset and column, with a type that holds every value. The definitions are
+    stored as ``crawled_tables`` and ``crawled_partitions``.
+    """
     lake = Lake(spark, data_dir, work_dir)
     listing = data_files(lake.read("lake_objects"), *RECORD_EXTENSIONS)
     files = data_files(lake.read("lake_objects", spread=True), *RECORD_EXTENSIONS)
@@ -59,13 +67,21 @@ def crawl_datasets(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
 
 def infer_nested_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the full nested schema of every JSON dataset, and flag fields whose type varies."""
+    """Map the inside of JSON datasets: one row per dataset and path, at any depth.
+
+    ``is_choice`` marks the paths with values of several types, which no single column can hold.
+    """
     files = data_files(Lake(spark, data_dir).read("lake_objects", spread=True), "json")
     return crawling.json_fields(files)
 
 
 def register_datasets(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Create a table for each new dataset in the store, and add partitions to the known ones."""
+    """Catalog everything in the store, announced or not, so that it can be queried.
+
+    Returns one row per dataset with the action taken: a new table, more partitions for a known one,
+    or a refusal because the tenant is unknown or the name is taken. Refusals are kept in
+    ``rejected_datasets``.
+    """
     lake = Lake(spark, data_dir, work_dir)
     contents = data_files(lake.read("lake_objects", spread=True), *RECORD_EXTENSIONS)
     listing = Tenants.of(lake).with_owner(registrable_files(lake.read("lake_objects")))
@@ -77,7 +93,11 @@ def register_datasets(spark: SparkSession, data_dir: str, work_dir: str | None =
 def register_partitions(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Add the partitions that have files but aren't in the catalog, and report misplaced files."""
+    """Make the newer files of known tables visible, by registering their partitions.
+
+    Returns the partitions that were added. Files whose number of folders doesn't match their
+    table's keys are listed in ``misplaced_files``.
+    """
     lake = Lake(spark, data_dir, work_dir)
     catalog, files = Catalog(lake), registrable_files(lake.read("lake_objects"))
     tables = catalog.tables().where(F.size("partition_keys") > 0)
@@ -99,7 +119,10 @@ def register_partitions(
 def sync_table_schemas(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Crawl the catalog's tables again, add their new columns and widen their types."""
+    """Let registered schemas catch up with their files, so that every value fits again.
+
+    Returns one row per table and column: kept, widened, or added after the existing ones.
+    """
     lake = Lake(spark, data_dir, work_dir)
     catalog = Catalog(lake)
     tables = catalog.raw_tables()
@@ -114,7 +137,10 @@ def sync_table_schemas(
 def sync_remove_missing(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Remove from the catalog the tables and partitions whose data is gone."""
+    """Unregister what has no data file left, so that the catalog promises nothing that is gone.
+
+    Returns one row per table or partition that was removed.
+    """
     lake = Lake(spark, data_dir, work_dir)
     catalog, files = Catalog(lake), data_files(lake.read("lake_objects"))
     gone = materialize(
@@ -127,7 +153,10 @@ def sync_remove_missing(
 
 
 def purge_datasets(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Carry out cleanup files: unregister each dataset that they name, and keep its files."""
+    """Take the datasets that tenants list in cleanup files out of the catalog. Their files stay.
+
+    Returns one row per cleanup line with what it dropped.
+    """
     lake = Lake(spark, data_dir, work_dir)
     catalog, lines = Catalog(lake), cleanup_lines(control_files(lake))
     tables = catalog.tables()
@@ -137,7 +166,11 @@ def purge_datasets(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
 
 def replay_dataset_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild each dataset's history: a file creates it, a cleanup drops it, a file revives it."""
+    """Explain why a dataset is or isn't registered, by replaying its files and cleanups.
+
+    A file that arrives after a cleanup brings the dataset back. Returns one row per dataset with
+    how often it came and went.
+    """
     lake = Lake(spark, data_dir)
     lifetimes = registries.dataset_lifetimes(
         registrable_files(lake.read("lake_objects")), cleanup_lines(lake.read("control_files"))

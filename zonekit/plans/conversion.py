@@ -30,7 +30,11 @@ BUDGET_COLUMNS = {
 def convert_xml_to_json(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Convert every XML file to one line of JSON with clean field names, and archive it."""
+    """Make XML files fit for the catalog: each becomes one JSON record, and is archived.
+
+    Returns one row per file with its status, its two new keys and the JSON text. Values stay
+    strings. An ill-formed file is reported and stays where it is.
+    """
     report = _convert(Lake(spark, data_dir, work_dir), conversion.XML, "xml").drop("record_count")
     return report.withColumnsRenamed({"converted_key": "json_key", "text": "json_text"})
 
@@ -38,14 +42,21 @@ def convert_xml_to_json(
 def convert_workbooks_to_csv(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Convert the first sheet of every workbook to pipe-delimited text, and archive it."""
+    """Make workbooks fit for the catalog: each first sheet becomes pipe-delimited text.
+
+    Returns one row per workbook with its status, its two new keys and the text. A converted one is
+    archived. Broken workbooks and the old binary format are reported and stay where they are.
+    """
     report = _convert(Lake(spark, data_dir, work_dir), conversion.WORKBOOKS, "xlsx", "xls")
     names = {"converted_key": "csv_key", "record_count": "row_count", "text": "csv_text"}
     return report.withColumnsRenamed(names)
 
 
 def convert_markdown(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Convert every Markdown file to JSON lines, one per section, and archive it."""
+    """Make Markdown files fit for the catalog: each becomes JSON lines, one per section.
+
+    Returns one row per file with its status, its two new keys, its number of sections and the text.
+    """
     report = _convert(Lake(spark, data_dir, work_dir), conversion.MARKDOWN, "md")
     names = {"converted_key": "json_key", "record_count": "sections", "text": "json_text"}
     return report.withColumnsRenamed(names)
@@ -68,9 +79,11 @@ def convert_and_archive(
     converters: Mapping[str, Converter] = conversion.STANDARD_CONVERTERS,
     export_dir: str | None = None,
 ) -> DataFrame:
-    """Convert all waiting files, archive their originals, and list the store afterwards.
+    """Clear the whole backlog of files that need converting, whatever their format.
 
-    With ``export_dir``, the new objects are also written there as real files.
+    Returns the store as it then stands: one row per object, with where it came from and, unless it
+    is a conversion, a checksum that proves it unchanged. With ``export_dir``, the new objects are
+    also written there as real files.
     """
     lake = Lake(spark, data_dir, work_dir)
     store = ObjectStore(lake)
@@ -82,7 +95,7 @@ def convert_and_archive(
 
 
 def derive_output_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where conversion would put each file and what it would replace, without reading any."""
+    """Preview a conversion run: each file's two new keys, and whether they are already in use."""
     listing = Lake(spark, data_dir).read("lake_objects")
     converters = conversion.STANDARD_CONVERTERS
     planned = conversion.with_output_keys(data_files(listing, *converters), converters)
@@ -96,7 +109,11 @@ def derive_output_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_xml_observations(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Read the observations of all visit records as one flat table of text."""
+    """Flatten the clinic's visit records into a table with one row per observation.
+
+    Everything stays text, so codes keep their leading zeros. The table is stored as
+    ``observations``, with the ill-formed files in its quarantine.
+    """
     lake = Lake(spark, data_dir, work_dir)
     value = documents.first_child("value")
     observations = documents.xml_rows(_files(lake, "xml"), "VisitRecord", "observation").select(
@@ -114,14 +131,22 @@ def read_xml_observations(
 
 
 def crawl_converted_xml(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the nested schema of each converted XML dataset, with the fields that repeat."""
+    """Describe the JSON that each XML dataset converts to, one row per dataset and path.
+
+    An element is a single value in one document and an array in the next. ``is_array`` tells a
+    reader of the converted files where to expect that.
+    """
     return crawling.converted_xml_fields(_files(Lake(spark, data_dir), "xml"))
 
 
 def read_workbook_cells(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Read the first sheet of every workbook as typed cells under their headings."""
+    """Keep the cell types that delimited text loses: one row per filled cell, with its heading.
+
+    Covers the first sheet of each workbook. The cells are stored as ``workbook_cells``, with the
+    broken workbooks in its quarantine.
+    """
     lake = Lake(spark, data_dir, work_dir)
     rows = documents.sheet_rows(_files(lake, "xlsx"))
     cell = F.col("cell")
@@ -143,8 +168,9 @@ def read_workbook_cells(
 def query_converted_workbooks(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Turn the budget workbooks into a registered table, and total it by folder and cost center.
+    """Answer a question from spreadsheets: the budget lines by folder and cost center.
 
+    The workbooks become pipe-delimited files, which are registered as ``budget_lines`` and queried.
     Cells are typed before they become text, after which ``12`` and ``"12"`` would look alike.
     """
     lake = Lake(spark, data_dir, work_dir)

@@ -31,9 +31,11 @@ def curate_trades(
     work_dir: str | None = None,
     rules: Mapping[str, str] = TRADE_RULES,
 ) -> DataFrame:
-    """Clean and check each trade's newest record; register the good ones and quarantine the rest.
+    """Turn the delivered trade records into trades that the business can rely on.
 
-    An earlier revision never stands in for a rejected one.
+    Returns one row per trade, from its newest record, with the rules that it breaks. Good trades
+    are registered as ``trades`` in the curated layer, by month. The others, and records without a
+    trade id, go to its quarantine. An earlier revision never stands in for a rejected one.
     """
     lake = Lake(spark, data_dir, work_dir)
     records, has_id = lake.read("fund_trades"), F.col("trade_id").isNotNull()
@@ -70,9 +72,10 @@ def merge_account_changes(
     work_dir: str | None = None,
     cutoffs: Sequence[str] = wealth.LOAD_CUTOFFS,
 ) -> DataFrame:
-    """Upsert the account feed, wave by wave, into a table of current accounts.
+    """Maintain the current state of each account from its change feed, one wave at a time.
 
-    Deletions stay stored, so that a late, older change doesn't bring an account back.
+    Returns one row per account that isn't deleted. Deletions stay stored in ``curated/accounts``,
+    so that a late, older change doesn't bring an account back.
     """
     lake = Lake(spark, data_dir, work_dir)
     accounts = KeyedTable(lake.work / "curated/accounts", ["account_id"], wealth.CHANGE_ORDER)
@@ -91,7 +94,10 @@ def merge_account_changes(
 def model_integrity_tests(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Test the trade records, keep the rows that fail, and count them by load month and test."""
+    """Check whether the trade records hold what the models assume about them.
+
+    Returns one row per load month and test. The rows that fail are stored in ``failing_rows``.
+    """
     lake = Lake(spark, data_dir, work_dir)
     records = lake.read("fund_trades").withColumn("load_month", month_of("loaded_at"))
     accounts = wealth.current_accounts(lake.read("crm_accounts"), "account_id")

@@ -86,7 +86,11 @@ def query_as(lake: Lake, user: str, sql: str) -> DataFrame:
 def governed_columns(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, user: str = "support_agent"
 ) -> DataFrame:
-    """Show a user the account columns that their table and column grants still cover."""
+    """Read the accounts under a user's table and column grants alone.
+
+    The user is offered only the granted columns. The result adds the others back as nulls, so that
+    it has the same form for everyone.
+    """
     lake = Lake(spark, data_dir, work_dir)
     accounts, access = lake.read("crm_accounts"), wealth.access(lake, user, "crm_accounts")
     offered = replace(access, predicates=frozenset()).relation(accounts, "crm_accounts")
@@ -100,7 +104,7 @@ def governed_columns(
 def governed_rows(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, user: str = "desk_analyst"
 ) -> DataFrame:
-    """Show a user the trade records that their table and row grants cover."""
+    """Read the trade records under a user's table and row grants alone."""
     lake = Lake(spark, data_dir, work_dir)
     trades, access = lake.read("fund_trades"), wealth.access(lake, user, "fund_trades")
     view = replace(access, columns=frozenset()).view(trades)
@@ -110,7 +114,7 @@ def governed_rows(
 def governed_cells(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, user: str = "risk_auditor"
 ) -> DataFrame:
-    """Show a user each cell of the trade records that any of their grants covers."""
+    """Read the trade records under all grants of a user, with null in each hidden cell."""
     lake = Lake(spark, data_dir, work_dir)
     trades, access = lake.read("fund_trades"), wealth.access(lake, user, "fund_trades")
     return access.view(trades).select(
@@ -121,7 +125,10 @@ def governed_cells(
 def visible_rows_per_user(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, table: str = "fund_trades"
 ) -> DataFrame:
-    """Count how many rows and cells of a table each user can really see."""
+    """Show what grants amount to: per user, the rows and cells of a table that they can see.
+
+    Also counts each user's predicates that are invalid, and so cover nothing.
+    """
     lake = Lake(spark, data_dir, work_dir)
     return wealth.policy(lake).coverage(table, lake.read(table))
 

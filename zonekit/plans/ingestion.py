@@ -17,9 +17,12 @@ from zonekit.storage import materialize
 
 
 def ingest_arrivals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Route, convert and register every announced object, and report one outcome for each.
+    """Ingest everything that the queue has announced. This is the lake's main job.
 
-    Control files are handed on to the access and purge jobs. One failure stops no other object.
+    Each announced object is routed by its key. XML files and workbooks are converted and archived,
+    new datasets and partitions are registered, and control files are handed to the access and purge
+    jobs. Returns, and stores as ``outcomes``, one row per object with what became of it, so that
+    one bad file is visible and holds up no other.
     """
     lake = Lake(spark, data_dir, work_dir)
     notices = notifications.delivered_notices(lake.read("queue_messages", spread=True))
@@ -30,14 +33,22 @@ def ingest_arrivals(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 
 def decode_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unnest queue messages into one row per announced object, with the key decoded."""
+    """List what the queue has announced, in a form that can be joined to the store.
+
+    Returns one row per notice of a message, however often the message was delivered, with the key
+    as the store spells it.
+    """
     return notifications.notices(Lake(spark, data_dir).read("queue_messages", spread=True))
 
 
 def dead_letter_messages(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Report the state of each message, keep those to retry, and set aside those given up on."""
+    """Sort queue messages into done, to retry and given up on, so that none loops forever.
+
+    Returns one row per message with its deliveries and its error. Failed messages are kept with
+    their body in ``messages_to_retry``, or from their tenth delivery on in ``dead_letters``.
+    """
     lake = Lake(spark, data_dir, work_dir)
     states = materialize(notifications.message_states(lake.read("queue_messages", spread=True)))
     dead, waiting = (
@@ -53,7 +64,10 @@ def dead_letter_messages(
 
 
 def reconcile_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match announced objects with the store: live, gone, or never announced."""
+    """Compare the queue with the store, to find lost messages and vanished files.
+
+    Returns one row per object that either knows: ``live`` in both, ``gone`` or ``unannounced``.
+    """
     lake = Lake(spark, data_dir)
     announced = (
         notifications.notices(lake.read("queue_messages", spread=True))
@@ -71,13 +85,19 @@ def reconcile_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split every stored key into its pieces and give it a route, to plan a backfill."""
+    """Show what ingestion would do with each stored object, judging by its key alone.
+
+    Returns one row per object with the parts of its key and its route. No content is read.
+    """
     routed = objects.with_key_parts(Lake(spark, data_dir).read("lake_objects"))
     return routed.select(*OBJECT_ID, "source_name", "dataset", "file_name", "extension", "route")
 
 
 def extract_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the ordered partition names and values out of every data file's path."""
+    """Show how the folders of each data file will be understood as partitions.
+
+    Returns one row per file and folder below its dataset. Values stay text, so ``01`` isn't ``1``.
+    """
     files = objects.data_files(Lake(spark, data_dir).read("lake_objects"))
     folders = files.select(
         *OBJECT_ID, F.posexplode("partition_folders").alias("folder_no", "folder")
@@ -91,7 +111,10 @@ def extract_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attribute the stored objects to tenants and accounts, and show buckets that nobody owns."""
+    """Account for the storage: one row per bucket with its owner, its objects and its bytes.
+
+    A bucket whose tenant isn't in the registry is marked, because ingestion will refuse its files.
+    """
     lake = Lake(spark, data_dir)
     buckets = (
         objects.with_key_parts(lake.read("lake_objects"))
@@ -107,13 +130,17 @@ def resolve_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_bucket_config(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every dataset its database and replication target, from its bucket's optional config."""
+    """Show which settings are in effect for each dataset, and whose config is faulty.
+
+    Returns one row per dataset with its database and its replication target. A bucket's config
+    overrides the central settings, unless it is invalid.
+    """
     columns = ["location", "config_status", "replicate", "db_name", "db_schema", "database_name"]
     return _datasets(Lake(spark, data_dir)).select(*columns)
 
 
 def derive_table_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the names that each dataset would be registered under, before anything is registered."""
+    """Preview the names that each dataset would be registered under, one row per dataset."""
     columns = ["location", "tenant", "account_id", "database_name", "table_name", "crawler_name"]
     return _datasets(Lake(spark, data_dir)).select(*columns, "files")
 

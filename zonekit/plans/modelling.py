@@ -25,7 +25,7 @@ SNAPSHOT_MONTHS = ("2024-01", "2024-02", "2024-03", "2024-04", "2024-05", "2024-
 def build_fund_dimension(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Build a dimension with the newest attributes of each fund, and an unknown member."""
+    """Describe each fund as it is known now, one row per ticker and one for trades without."""
     lake = Lake(spark, data_dir, work_dir)
     funds = _fund_dimension(wealth.trades(lake, "ticker", *FUND.attributes, "traded_at"))
     return lake.table("dimensions/fund").replace(funds).read()
@@ -34,7 +34,7 @@ def build_fund_dimension(
 def build_account_dimension(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Build a slowly changing account dimension, with a period of validity for each version."""
+    """Keep the history of each account: one row per version, with the period in which it held."""
     lake = Lake(spark, data_dir, work_dir)
     versions = _account_versions(lake, ["account_name", "segment", "country"])
     return lake.table("dimensions/account").replace(versions).read().drop("account_key")
@@ -54,9 +54,11 @@ def _account_versions(lake: Lake, tracked: Sequence[str]) -> DataFrame:
 
 
 def build_star_schema(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Build date, fund and account dimensions and a trade fact, and read the fact through them.
+    """Model the trades for reporting tools: a fact with date, fund and account dimensions.
 
-    A trade points at the version of its account that was valid when it was made.
+    A trade points at the version of its account that was valid when it was made, or at the unknown
+    member. The tables are stored under ``star`` and their keys are checked. Returns one row per
+    trade, read back through the dimensions.
     """
     lake = Lake(spark, data_dir, work_dir)
     measures = ["account_id", "units", "net"]
@@ -113,7 +115,7 @@ def build_position_snapshot(
     work_dir: str | None = None,
     months: Sequence[str] = SNAPSHOT_MONTHS,
 ) -> DataFrame:
-    """Build a periodic snapshot fact: each account's holding of each fund at every month's end."""
+    """Turn trades into holdings: one row per account, fund and month, quiet months included."""
     lake = Lake(spark, data_dir, work_dir)
     position, units, side = ["account_id", "ticker"], F.col("units"), F.col("side")
     trades = wealth.trades(lake, *position, "traded_at", "side", "units")
@@ -128,7 +130,10 @@ def build_position_snapshot(
 def build_hierarchy_bridge(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Build the bridge from each account to all its ancestors, and report accounts in a cycle."""
+    """Let one join reach any level of the account hierarchy: a row per account and ancestor.
+
+    Accounts that are their own ancestors through a cycle are listed in ``star/account_cycles``.
+    """
     lake = Lake(spark, data_dir, work_dir)
     pairs = hierarchy.ancestors(_account_links(lake))
     account = F.col("node").alias("account_id")
@@ -148,7 +153,10 @@ def build_hierarchy_bridge(
 
 
 def rollup_account_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the trades of each group of accounts under its topmost parent."""
+    """Report business by corporate group: the accounts and trades under each topmost account.
+
+    A group whose parents form a cycle is named after the smallest account in the cycle.
+    """
     lake = Lake(spark, data_dir)
     traded = (
         wealth.trades(lake, "account_id", "net")
@@ -175,9 +183,11 @@ def _account_links(lake: Lake) -> DataFrame:
 def build_normalized_model(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Split the trades into trade, fund and family tables, and put them together again.
+    """Store each fact about a fund or a fund family once, instead of on every trade.
 
-    ``differs`` marks the trades whose own attributes were outvoted by the others with their key.
+    Where trades disagree, the majority wins and the conflict is reported. The tables are stored
+    under ``normalized``. Returns them joined again, one row per trade; ``differs`` marks the trades
+    that were outvoted.
     """
     lake = Lake(spark, data_dir, work_dir)
     attributes = [*FUND.attributes, *FAMILY.attributes]
@@ -205,7 +215,10 @@ def build_normalized_model(
 
 
 def normalized_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the funds and families whose trades disagree on an attribute, with each value seen."""
+    """Show what normalizing would lose: funds and families whose trades contradict each other.
+
+    Returns one row per key, attribute and competing value, with when that value was in use.
+    """
     return _conflicts(_entity_votes(Lake(spark, data_dir))[1])
 
 

@@ -16,10 +16,11 @@ from zonekit.sinks.spark_catalog import plain_name
 def publish_table(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, user: str = "partner_feed"
 ) -> DataFrame:
-    """Write a consumer's view of the trade records as pipe-delimited files, and register them.
+    """Export the trade records for one consumer, limited to their view, as files by month.
 
-    Folders are named from the view, so nothing hidden reaches a path. The result is read back from
-    the registered table, which each run points at its own files.
+    The files are pipe-delimited and registered as a table, which each run points at its own files.
+    Folders are named from the view, so nothing hidden reaches a path. Returns the rows as the
+    consumer will read them.
     """
     lake = Lake(spark, data_dir, work_dir)
     view = wealth.access(lake, user, "fund_trades").view(lake.read("fund_trades"))
@@ -38,10 +39,10 @@ def publish_changes(
     user: str = "partner_feed",
     cutoffs: Sequence[str] = wealth.LOAD_CUTOFFS,
 ) -> DataFrame:
-    """Send a subscriber what has changed in their view of the accounts since the last delivery.
+    """Keep a subscriber's copy of the accounts current, by sending only the differences.
 
-    A new subscriber first gets a delivery as of each cutoff. An account that has left the view
-    looks like a deleted one.
+    A new subscriber first gets a delivery as of each cutoff. Returns the last delivery: one insert,
+    update or delete per account. One that has left their view looks like a deleted one.
     """
     lake = Lake(spark, data_dir, work_dir)
     changes, access = lake.read("crm_accounts"), wealth.access(lake, user, "crm_accounts")

@@ -30,7 +30,11 @@ TRADE_MEASURES = ("units", "price", "gross", "fee", "net")
 
 
 def validate_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Check every file of every catalog table against the table, and quarantine bad records."""
+    """Find the files that don't match their catalog table, before a query trips over them.
+
+    Returns one verdict per table and file, stored as ``file_verdicts``. Its quarantine has each
+    broken or mistyped record.
+    """
     lake = Lake(spark, data_dir, work_dir)
     tables = Catalog(lake).tables().select("table_id", "location", "data_columns", "partition_keys")
     checked = check_files(_record_files(lake).join(tables, "location"))
@@ -50,7 +54,11 @@ def validate_records(
     work_dir: str | None = None,
     schema: Mapping[str, Member] = PORTAL_SCHEMA,
 ) -> DataFrame:
-    """Store the portal's valid records as a typed table, and reject the others with all reasons."""
+    """Let only the portal records through that match the declared schema.
+
+    Returns one row per line with all its faults. Valid records are stored typed in
+    ``portal_valid``, and the others with their line in its quarantine.
+    """
     lake = Lake(spark, data_dir, work_dir)
     checked = check_records(read_json_lines(lake.read("portal_logs", spread=True)), schema)
     table = lake.screened_table("portal_valid", evidence=["line"])
@@ -65,7 +73,10 @@ def validate_records(
 def profile_lake_columns(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Profile every column of every raw dataset exactly, and store the profiles."""
+    """Describe what the raw datasets hold: counts, ranges and a mean per dataset and column.
+
+    Values are compared as text, and all figures are exact. Stored as ``column_profiles``.
+    """
     lake = Lake(spark, data_dir, work_dir)
     cells = file_cells(_record_files(lake), with_marker=True)
     profiles = profiling.profile_cells(cells, "location")
@@ -76,16 +87,16 @@ def profile_lake_columns(
 
 
 def profile_columns(spark: SparkSession, data_dir: str, table: str = "fund_trades") -> DataFrame:
-    """Profile every column of a typed table exactly."""
+    """Describe a typed table: one row per column, with exact counts and the range of its type."""
     return profiling.profile_table(Lake(spark, data_dir).read(table, spread=True))
 
 
 def profile_distinct_approx(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, table: str = "fund_trades"
 ) -> DataFrame:
-    """Estimate each column's distinct values per load month and overall, from stored sketches.
+    """Count distinct values cheaply: an estimate per column and load month, and for all months.
 
-    A later run sketches only the rows that were loaded since.
+    The estimates come from stored sketches. A later run sketches only the rows loaded since.
     """
     lake = Lake(spark, data_dir, work_dir)
     rows = lake.read(table)
@@ -98,7 +109,7 @@ def profile_distinct_approx(
 def profile_quantiles_approx(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 25, 50, 75, 99)
 ) -> DataFrame:
-    """Estimate the distribution of the trades' measures within each asset class."""
+    """Show typical and extreme trades: estimated percentiles per measure and asset class."""
     records = Lake(spark, data_dir).read("fund_trades")
     return profiling.quantiles(records, "asset_class", TRADE_MEASURES, percents)
 
@@ -106,14 +117,18 @@ def profile_quantiles_approx(
 def profile_top_values(
     spark: SparkSession, data_dir: str, table: str = "fund_trades", count: int = 10
 ) -> DataFrame:
-    """List the commonest values of each text column, which shows codes, placeholders and skew."""
+    """Reveal codes, filler text and hot keys: the most frequent values of each text column."""
     return profiling.top_values(Lake(spark, data_dir).read(table), count)
 
 
 def classify_lake_columns(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Label every column of every raw dataset by its values, and store its sensitivity."""
+    """Find contact and network data in the raw datasets, whatever the columns are called.
+
+    Returns one row per dataset and column with its label and sensitivity, stored as
+    ``column_classes``.
+    """
     lake = Lake(spark, data_dir, work_dir)
     rows = Classifier().classify_cells(file_cells(_record_files(lake)), "location")
     columns = ["location", "column_name", "value_count", "match_count", "label", "sensitivity"]
@@ -123,7 +138,11 @@ def classify_lake_columns(
 def classify_table_sensitivity(
     spark: SparkSession, data_dir: str, tables: Sequence[str] = ("crm_accounts", "fund_trades")
 ) -> DataFrame:
-    """Label the text columns of typed tables, and rate each table by its most sensitive one."""
+    """Rate typed tables for handling: a table is as sensitive as its most sensitive column.
+
+    Returns one row per text column. Matches are counted per pattern, so a few stray addresses in a
+    note show too.
+    """
     lake = Lake(spark, data_dir)
     rows = Classifier().classify_tables({name: lake.read(name) for name in tables})
     return rows.drop("match_count").withColumnRenamed("ip_address_count", "ip_count")
@@ -132,9 +151,10 @@ def classify_table_sensitivity(
 def classify_columns_learned(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Learn from stewards' labels, and classify every catalog column without its table's labels.
+    """Propose a label for every catalog column, by what stewards have said about other tables.
 
-    Stores the model, for :func:`classify_with_saved_model`, and its agreement with each label.
+    Returns one row per column that has values, with the stewards' label beside the proposal. Stores
+    the model, for :func:`classify_with_saved_model`, and its agreement with each label.
     """
     lake = Lake(spark, data_dir, work_dir)
     described, labels = _column_features(lake), learning.current_labels(lake.read("column_labels"))

@@ -22,7 +22,11 @@ FUND_PRICES = {
 def scan_catalog_tables(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Read every catalog table from its files, in the catalog's column order."""
+    """Read all raw tables as the catalog describes them, in one scan.
+
+    Returns one row per table and sound record of a registered partition. Its values are in the
+    table's column order, and null where they are missing or don't fit.
+    """
     lake = Lake(spark, data_dir, work_dir)
     catalog, listing = Catalog(lake), data_files(lake.read("lake_objects"), *RECORD_EXTENSIONS)
     files = scanning.registered_files(listing, catalog.raw_tables(), catalog.partitions())
@@ -38,7 +42,10 @@ def scan_catalog_tables(
 def query_partition_range(
     spark: SparkSession, data_dir: str, first_day: str = "2024-02-15", last_day: str = "2024-05-15"
 ) -> DataFrame:
-    """Summarise fund prices by ticker for a range of days, parsing no file outside the range."""
+    """Summarise fund prices by ticker for a range of days, directly from the raw files.
+
+    Files are chosen by their folder, so none outside the range is parsed.
+    """
     in_range = (F.get(partition_names(), 0) == "dt") & F.col("dt").between(first_day, last_day)
     files = _price_files(Lake(spark, data_dir).read("lake_objects", spread=True)).where(in_range)
     return (
@@ -58,7 +65,11 @@ def query_partition_range(
 def rewrite_evolving_dataset(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Rewrite the many small fund price files, whose columns have changed, as one typed table."""
+    """Compact the fund prices, whose small files differ in their columns, into one Parquet table.
+
+    Returns the table, ``curated/fund_prices``: one typed row per sound record, partitioned by day.
+    Broken records and unreadable files go to its quarantine.
+    """
     lake = Lake(spark, data_dir, work_dir)
     # Ranges keep a small day in one output file, and spread a large one over many tasks.
     files = _price_files(lake.read("lake_objects"))

@@ -29,14 +29,21 @@ PORTAL_MAPPING = (
 def apply_mapping(
     spark: SparkSession, data_dir: str, mappings: Sequence[FieldMapping] = PORTAL_MAPPING
 ) -> DataFrame:
-    """Project, rename and retype the fields of the portal's records, partition key last."""
+    """Give the portal's JSON records the column names and types that a target expects.
+
+    Returns one row per sound line. A value that can't be converted safely becomes null.
+    """
     mapped = mapping.map_fields(_portal_records(Lake(spark, data_dir)), mappings)
     targets = [field.target for field in mappings]
     return mapped.select("line_id", *targets, F.col("dt").alias("log_day"))
 
 
 def resolve_choice(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Split each member of mixed type into a column per type, and list the stored table's cells."""
+    """Store the portal's records without coercing a value, with a column per member and type.
+
+    The table is ``portal_resolved``; names that were taken are listed in ``portal_name_clashes``.
+    Its columns depend on the data, so the result has one row per filled cell instead.
+    """
     lake = Lake(spark, data_dir, work_dir)
     records, keep = _portal_records(lake), ["line_id"]
     layout = Layout.infer(records)
@@ -46,7 +53,10 @@ def resolve_choice(spark: SparkSession, data_dir: str, work_dir: str | None = No
 
 
 def drop_null_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop the members, nested or not, that are null in every record, and keep all records."""
+    """Rid the portal's records of the members that never have a value, and so have no type.
+
+    Returns one row per sound line, with the paths that it kept and lost and the remaining JSON.
+    """
     lines = _portal_records(Lake(spark, data_dir)).select("line_id", "line")
     return mapping.drop_null_members(lines).select(
         "line_id",
@@ -59,7 +69,10 @@ def drop_null_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def replica_schema_drift(
     spark: SparkSession, data_dir: str, frozen_at: str = "2024-03-01"
 ) -> DataFrame:
-    """Report the members and types that arrived after a replica's layout was frozen."""
+    """Show what a replica misses because its layout was fixed at an earlier time.
+
+    Returns one row per member and type, with its lines before and since, and whether it is new.
+    """
     is_frozen = before("landed_at", frozen_at)
     return mapping.schema_drift(_portal_records(Lake(spark, data_dir)), "landed_at", is_frozen)
 
@@ -75,9 +88,10 @@ def replicate_snapshot(
     target: JdbcTable | None = None,
     cutoffs: Sequence[str] = LOAD_CUTOFFS,
 ) -> DataFrame:
-    """Copy the trade records in bookmarked runs, and total the copy by day for reconciliation.
+    """Keep an exact copy of the trade records, each run adding what was loaded since the last.
 
-    The copy goes to ``target`` if one is given, and to a table folder otherwise.
+    The copy goes to ``target`` if one is given, and to a table folder otherwise. Returns its totals
+    per load day, which must equal the source's.
     """
     lake = Lake(spark, data_dir, work_dir)
     source, replica = lake.read("fund_trades"), target or lake.table("replica/fund_trades")
@@ -102,10 +116,12 @@ def replicate_tenant_tables(
     work_dir: str | None = None,
     connect: Callable[[str], Database] | None = None,
 ) -> DataFrame:
-    """Replicate every raw table of the tenants that ask for it, and report on each.
+    """Copy the raw tables of all buckets whose config asks for it, new files only.
 
-    Rows go to a table folder. With ``connect``, which gives the database for a configured name,
-    they are also sent there; a table that fails is noted and catches up in the next run.
+    Returns one row per table with its target, its columns and what has been copied so far. Rows go
+    to a table folder. With ``connect``, which gives the database for a configured name, they are
+    also sent there; a table that fails is noted in ``replica_failures`` and catches up in the next
+    run.
     """
     lake = Lake(spark, data_dir, work_dir)
     replicas = TenantReplicas(lake)

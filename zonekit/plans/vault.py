@@ -41,7 +41,10 @@ def build_data_vault(
     work_dir: str | None = None,
     cutoffs: Sequence[str] = LOAD_CUTOFFS,
 ) -> DataFrame:
-    """Load a hub, a parent link and two satellites from the account feed; list the satellites."""
+    """Keep an auditable history of the account feed: a hub, a parent link and two satellites.
+
+    Returns the satellites' rows: one for each change that altered a satellite's attributes.
+    """
     lake = Lake(spark, data_dir, work_dir)
     hub, link = lake.table("crm_vault/hub_account"), lake.table("crm_vault/link_parent")
     satellites = {name: lake.table(f"crm_vault/sat_{name}") for name in SATELLITES}
@@ -66,7 +69,7 @@ def load_vault_hubs(
     work_dir: str | None = None,
     cutoffs: Sequence[str] = LOAD_CUTOFFS,
 ) -> DataFrame:
-    """Load the account, fund and trade hubs from both sources, each business key once."""
+    """Record when and where each account, fund and trade was first seen, one row per key."""
     lake = Lake(spark, data_dir, work_dir)
     hubs = {name: lake.table(f"vault/hub_{name}") for name in ("account", "fund", "trade")}
     records = lake.read("fund_trades").withColumn("ticker", clean_code("ticker"))
@@ -92,7 +95,7 @@ def load_vault_links(
     work_dir: str | None = None,
     cutoffs: Sequence[str] = LOAD_CUTOFFS,
 ) -> DataFrame:
-    """Load the link between trade, account and fund. A correction that moves a trade adds a row."""
+    """Record each combination of trade, account and fund that any revision has had."""
     lake = Lake(spark, data_dir, work_dir)
     link = lake.table("vault/link_trade")
     records = trade_records(lake.read("fund_trades"), "account_id", "ticker", "loaded_at")
@@ -107,7 +110,7 @@ def vault_point_in_time(
     work_dir: str | None = None,
     days: Sequence[str] = SNAPSHOT_DAYS,
 ) -> DataFrame:
-    """Build a table that says which row of each satellite was the newest on each snapshot day."""
+    """Spare vault queries their range joins: per account and day, the row of each satellite."""
     lake = Lake(spark, data_dir, work_dir)
     feed = lake.read("crm_accounts")
     rows = {name: satellite.new_rows(feed) for name, satellite in SATELLITES.items()}

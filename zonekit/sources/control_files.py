@@ -11,9 +11,9 @@ A cleanup line is ``source/dataset``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonekit.frames import computed_once
+from zonekit.frames import in_steps
 from zonekit.functions import keys
-from zonekit.functions.columns import entry_id, first_match
+from zonekit.functions.columns import applied, built_once, entry_id, first_match
 from zonekit.lake import Lake
 from zonekit.sources.objects import OBJECT_ID, route
 
@@ -39,7 +39,7 @@ def control_files(lake: Lake, *, spread: bool = False) -> DataFrame:
 
 def as_uploads(objects: DataFrame) -> DataFrame:
     """The policy and cleanup files among stored objects, in the form of ``control_files``."""
-    return objects.where(route(F.col("object_key")).isin(*CONTROL_ROUTES)).select(
+    return objects.where(applied(route, "object_key").isin(*CONTROL_ROUTES)).select(
         entry_id(*OBJECT_ID, "modified_at").alias("upload_id"),
         *OBJECT_ID,
         F.col("modified_at").alias("uploaded_at"),
@@ -49,7 +49,7 @@ def as_uploads(objects: DataFrame) -> DataFrame:
 
 def _lines(uploads: DataFrame, file_route: str) -> DataFrame:
     return (
-        uploads.where(route(F.col("object_key")) == file_route)
+        uploads.where(applied(route, "object_key") == file_route)
         .select("*", F.posexplode(F.split("body", r"\r?\n")).alias("_at", "line"))
         .withColumns({"line_no": F.col("_at") + 1, "tenant": keys.tenant(F.col("bucket"))})
         .where(_trimmed(F.col("line")) != "")
@@ -67,6 +67,11 @@ def policy_lines(uploads: DataFrame) -> DataFrame:
     ``targets`` holds the distinct columns, or the predicate, or one empty text for a whole table.
     The parts are null for a line that isn't a command.
     """
+    return in_steps(_lines(uploads, keys.ACCESS_CONTROL), _command_steps())
+
+
+@built_once
+def _command_steps() -> list[dict[str, Column]]:
     text, words = F.col("_text"), F.col("_words")
     status = first_match(
         [(text.rlike(_COMMAND), "ok"), (text.rlike(_VERB), "malformed")], "unknown_verb"
@@ -79,23 +84,19 @@ def policy_lines(uploads: DataFrame) -> DataFrame:
     clause = F.array_join(F.slice(words, 6, F.greatest(count - 7, F.lit(0))), " ")
     columns = F.array_distinct(F.array_remove(F.split(clause, "[, ]"), ""))
     targets = F.when(scope == "column", columns).otherwise(F.array(clause))
-    return (
-        _lines(uploads, keys.ACCESS_CONTROL)
-        .withColumn("_text", F.regexp_replace(_trimmed(F.col("line")), r"[ \t]+", " "))
-        .transform(computed_once, status=status)
-        .transform(computed_once, _words=F.when(F.col("status") == "ok", F.split(text, " ")))
-        .withColumns(
-            {
-                "verb": verb,
-                "permission": F.when(changes_grants, F.upper(F.get(words, 1))),
-                "table_name": F.get(words, 3),
-                "user_name": F.when(count > 4, F.get(words, count - 1)),
-                "scope": F.when(changes_grants, scope),
-                "targets": F.when(changes_grants, targets),
-            }
-        )
-        .drop("_text", "_words")
-    )
+    return [
+        {"_text": F.regexp_replace(_trimmed(F.col("line")), r"[ \t]{2,}|\t", " ")},
+        {"status": status},
+        {"_words": F.when(F.col("status") == "ok", F.split(text, " "))},
+        {
+            "verb": verb,
+            "permission": F.when(changes_grants, F.upper(F.get(words, 1))),
+            "table_name": F.get(words, 3),
+            "user_name": F.when(count > 4, F.get(words, count - 1)),
+            "scope": F.when(changes_grants, scope),
+            "targets": F.when(changes_grants, targets),
+        },
+    ]
 
 
 def cleanup_lines(uploads: DataFrame) -> DataFrame:

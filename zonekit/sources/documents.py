@@ -30,19 +30,23 @@ def xml_rows(files: DataFrame, root_name: str, row_name: str) -> DataFrame:
     ``children``. An ill-formed file gives one row with a ``reason``.
     """
     parse = partial(xml_documents.row_elements, row_name=row_name)
-    document = F.col("_document")
-    has_rows = (document["root_name"] == root_name) & (F.size(document["rows"]) > 0)
+    documents = _with_rows(files, decoded(parse, _XML_ROWS, "content"))
     return (
-        computed_once(files, _document=decoded(parse, _XML_ROWS, "content"))
-        .where(document.isNull() | has_rows)
-        .select(
-            *files.drop("content").columns,
-            F.when(document.isNull(), "unreadable").alias("reason"),
-            "_document.root_attributes",
-            F.posexplode_outer("_document.rows").alias("_at", "_row"),
-        )
+        documents.where(F.col("reason").isNotNull() | (F.col("root_name") == root_name))
+        .select("*", F.posexplode_outer("rows").alias("_at", "_row"))
         .select("*", (F.col("_at") + 1).alias("row_no"), "_row.*")
-        .drop("_at", "_row")
+        .drop("rows", "_at", "_row")
+    )
+
+
+def _with_rows(files: DataFrame, decoded_file: Column) -> DataFrame:
+    """The decoded parts of the files that have ``rows``, and a ``reason`` for unreadable ones."""
+    parts = F.col("_parts")
+    return (
+        computed_once(files, _parts=decoded_file)
+        .where(parts.isNull() | (F.size(parts["rows"]) > 0))
+        .select("*", "_parts.*", F.when(parts.isNull(), "unreadable").alias("reason"))
+        .drop("content", "_parts")
     )
 
 
@@ -64,17 +68,8 @@ def sheet_rows(files: DataFrame) -> DataFrame:
     Rows have the sheet's ``headings`` by column, their ``row_no`` and their ``cells``. A broken
     workbook gives one row with a ``reason``.
     """
-    sheet = F.col("_sheet")
-    return (
-        computed_once(files, _sheet=decoded(workbooks.sheet, _SHEET, "content"))
-        .where(sheet.isNull() | (F.size(sheet["rows"]) > 0))
-        .select(
-            *files.drop("content").columns,
-            F.when(sheet.isNull(), "unreadable").alias("reason"),
-            "_sheet.headings",
-            F.inline_outer("_sheet.rows"),
-        )
-    )
+    sheets = _with_rows(files, decoded(workbooks.sheet, _SHEET, "content"))
+    return sheets.select("*", F.inline_outer("rows")).drop("rows")
 
 
 def cell_under(heading: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from zonekit.frames import computed_once
 from zonekit.functions import json_text, keys
-from zonekit.functions.columns import first_match, hash_key
+from zonekit.functions.columns import applied, first_match, hash_key
 
 # A message that still fails after this many deliveries is set aside.
 MAX_DELIVERIES = 10
@@ -31,7 +31,7 @@ def _is_notice(record: Column) -> Column:
 
 def delivered_notices(messages: DataFrame) -> DataFrame:
     """One row per notice of every delivery, for callers to whom repeats don't matter."""
-    records = _records(json_text.parse_exactly(F.col("body")))
+    records = _records(applied(json_text.parse_exactly, "body"))
     record = F.col("_record")
     return (
         messages.select("message_id", "sent_at", F.posexplode(records).alias("_at", "_record"))
@@ -61,7 +61,7 @@ def with_errors(messages: DataFrame) -> DataFrame:
         (F.col("notices") < F.size(records), "bad_record"),
     ]
     return (
-        computed_once(messages, _body=json_text.parse_exactly(F.col("body")))
+        computed_once(messages, _body=applied(json_text.parse_exactly, "body"))
         .withColumn("_records", _records(body))
         .withColumn("notices", F.zeroifnull(F.array_size(F.filter(records, _is_notice))))
         .transform(computed_once, error=first_match(errors))

@@ -1,31 +1,36 @@
 """Stored objects, described by what their bucket and key say."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonekit.frames import join_on
 from zonekit.functions import keys
-from zonekit.functions.columns import first_match
+from zonekit.functions.columns import built_once, first_match
 
 OBJECT_ID = ["bucket", "object_key"]
 
 
 def with_key_parts(objects: DataFrame) -> DataFrame:
     """Add the tenant, the pieces of the key, the dataset's location and the object's route."""
+    return objects.withColumns(_key_parts())
+
+
+@built_once
+def _key_parts() -> Mapping[str, Column]:
     bucket, key = F.col("bucket"), F.col("object_key")
     in_dataset = _in_dataset(key)
-    return objects.withColumns(
-        {
-            "tenant": keys.tenant(bucket),
-            "source_name": F.when(in_dataset, F.substring_index(key, "/", 1)),
-            "dataset": F.when(in_dataset, keys.file_name(F.substring_index(key, "/", 2))),
-            "file_name": keys.file_name(key),
-            "extension": keys.extension(key),
-            "location": keys.location(bucket, key),
-            "partition_folders": keys.partition_folders(key),
-            "route": route(key),
-        }
-    )
+    return {
+        "tenant": keys.tenant(bucket),
+        "source_name": F.when(in_dataset, F.substring_index(key, "/", 1)),
+        "dataset": F.when(in_dataset, keys.file_name(F.substring_index(key, "/", 2))),
+        "file_name": keys.file_name(key),
+        "extension": keys.extension(key),
+        "location": keys.location(bucket, key),
+        "partition_folders": keys.partition_folders(key),
+        "route": route(key),
+    }
 
 
 def _in_dataset(key: Column) -> Column:

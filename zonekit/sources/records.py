@@ -9,9 +9,9 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonekit.frames import computed_once
+from zonekit.frames import computed_once, in_steps
 from zonekit.functions import delimited_text, json_text
-from zonekit.functions.columns import first_match, let
+from zonekit.functions.columns import applied, built_once, first_match, let
 from zonekit.functions.values import Value, token_named
 
 RECORD_EXTENSIONS = ("csv", "tsv", "txt", "json")
@@ -34,13 +34,17 @@ def read_files(files: DataFrame) -> DataFrame:
     ``file_format`` is csv, json, empty, unreadable (not UTF-8, or cut off inside quotes) or other.
     ``delimiter``, ``has_header`` and ``column_names`` are set for csv only.
     """
+    return in_steps(files, _file_steps()).drop("content")
+
+
+@built_once
+def _file_steps() -> list[dict[str, Column]]:
     raw, text, rows = F.col("content").cast("string"), F.col("_text"), F.col("_rows")
-    delimiter, first_row = F.col("delimiter"), F.col("_first_row")
+    delimiter, first_row = F.col("_delimiter"), F.col("_first_row")
     has_header, file_format = F.col("has_header"), F.col("file_format")
-    holds_records = F.col("extension").isin(*RECORD_EXTENSIONS)
+    holds_records, is_csv = F.col("extension").isin(*RECORD_EXTENSIONS), file_format == "csv"
     unmarked = F.when(raw.startswith(_BYTE_ORDER_MARK), F.substr(raw, F.lit(2))).otherwise(raw)
     json_lines = F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
-    all_rows = F.when(is_json(), json_lines).otherwise(delimited_text.rows(text, delimiter))
     verdicts = [
         (~holds_records, "other"),
         (rows.isNull(), "unreadable"),
@@ -48,26 +52,23 @@ def read_files(files: DataFrame) -> DataFrame:
         (is_json(), "json"),
         (delimited_text.ends_inside_quotes(F.get(rows, F.size(rows) - 1), delimiter), "unreadable"),
     ]
-    lines = [
-        (has_header, F.slice(rows, 2, F.size(rows))),
-        (file_format.isin("csv", "json"), rows),
+    lines = [(has_header, F.slice(rows, 2, F.size(rows))), (file_format.isin("csv", "json"), rows)]
+    return [
+        {"_text": F.when(holds_records & F.is_valid_utf8(raw), unmarked)},
+        {"_line": F.when(~is_json(), delimited_text.first_line(text))},
+        {"_delimiter": delimited_text.commonest_delimiter(F.col("_line"))},
+        {"_rows": F.when(is_json(), json_lines).otherwise(delimited_text.rows(text, delimiter))},
+        {"file_format": first_match(verdicts, "csv")},
+        {
+            "delimiter": F.when(is_csv, delimiter),
+            "_first_row": F.when(is_csv, delimited_text.fields(F.get(rows, 0), delimiter)),
+        },
+        {"has_header": delimited_text.is_header(first_row)},
+        {
+            "column_names": delimited_text.column_names(first_row, has_header),
+            "lines": first_match(lines, F.array()),
+        },
     ]
-    return (
-        files.withColumn("_text", F.when(holds_records & F.is_valid_utf8(raw), unmarked))
-        .withColumn("_line", F.when(~is_json(), delimited_text.first_line(text)))
-        .transform(computed_once, delimiter=delimited_text.commonest_delimiter(F.col("_line")))
-        .transform(computed_once, _rows=all_rows)
-        .withColumn("file_format", first_match(verdicts, "csv"))
-        .withColumn("delimiter", F.when(file_format == "csv", delimiter))
-        .withColumn("_first_row", delimited_text.fields(F.get(rows, 0), delimiter))
-        .withColumn("has_header", delimited_text.is_header(first_row))
-        .transform(
-            computed_once,
-            column_names=delimited_text.column_names(first_row, has_header),
-            lines=first_match(lines, F.array()),
-        )
-        .drop("content", "_text", "_line", "_rows", "_first_row")
-    )
 
 
 def parse_line(line: Column) -> Column:
@@ -88,12 +89,12 @@ def read_records(files: DataFrame) -> DataFrame:
     """
     lines = read_files(files).select("*", F.posexplode_outer("lines").alias("_at", "line"))
     numbered = lines.withColumn("record_no", F.col("_at") + 1).drop("lines", "_at")
-    return computed_once(numbered, record=parse_line(F.col("line")))
+    return computed_once(numbered, record=applied(parse_line, "line"))
 
 
 def read_json_lines(lines: DataFrame) -> DataFrame:
     """Add the ``record`` to a table with one JSON ``line`` per row; null if it is broken."""
-    return computed_once(lines, record=json_text.members(F.col("line")))
+    return computed_once(lines, record=applied(json_text.members, "line"))
 
 
 def sound(records: DataFrame) -> DataFrame:
@@ -112,7 +113,7 @@ def cells(
     pairs = F.arrays_zip(record["names"].alias("name"), record["tokens"].alias("token"))
     if with_marker:
         pairs = F.concat(F.coalesce(pairs, F.array()), F.array(F.lit(None)))
-    value = value_of(F.col("_pair.token"))
+    value = applied(value_of, "_pair.token")
     return (
         records.select("*", F.posexplode(pairs).alias("column_no", "_pair"))
         .withColumns(
@@ -143,11 +144,13 @@ def pick_values(
     parents = {(): F.col("record")}
     for parent in sorted({names[:end] for names in paths.values() for end in range(1, len(names))}):
         token, name = token_named(parents[parent[:-1]], parent[-1]), f"_parent{len(parents)}"
-        nested = F.when(token.startswith("{"), json_text.members(token))
-        records, parents[parent] = computed_once(records, **{name: nested}), F.col(name)
+        records = computed_once(records, _object=F.when(token.startswith("{"), token))
+        records = computed_once(records, **{name: applied(json_text.members, "_object")})
+        records, parents[parent] = records.drop("_object"), F.col(name)
     tokens = F.array(*(token_named(parents[names[:-1]], names[-1]) for names in paths.values()))
+    records = computed_once(records, _tokens=tokens.cast("array<string>"))
     # One loop for all columns keeps the generated code small enough for the JVM to compile it.
-    typed = F.transform(tokens.cast("array<string>"), lambda token: F.array(*value_of(token)))
+    typed = F.transform("_tokens", lambda token: F.array(*value_of(token)))
     picked = F.col("_picked")
     values = {path: Value(picked[at][0], picked[at][1]) for at, path in enumerate(paths)}
     return computed_once(records, _picked=typed), values

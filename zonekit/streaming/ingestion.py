@@ -20,7 +20,11 @@ _COUNTS = ["notices", "objects", "datasets"]
 def ingest_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Convert and register files as their messages arrive; list the folders with accepted files."""
+    """Ingest objects batch by batch, as their messages come in.
+
+    Returns one row per dataset folder with its accepted files. Faulty messages are kept in
+    ``bad_messages``, and failed objects in the quarantine of ``streamed_outcomes``.
+    """
     lake = Lake(spark, data_dir, work_dir)
     outcomes, bad_messages = lake.screened_table("streamed_outcomes"), lake.table("bad_messages")
 
@@ -66,7 +70,10 @@ def _sent_span(first: str, last: str) -> list[Column]:
 def list_arrivals(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Turn the store's listing into queue messages, to backfill or replay ingestion."""
+    """Announce objects that are already stored, so that ingestion can take them without a queue.
+
+    Each object gets one message in ``arrival_events``. Returns what each message says.
+    """
     lake = Lake(spark, data_dir, work_dir)
     events = lake.table("arrival_events")
 
@@ -82,9 +89,10 @@ def list_arrivals(
 def stream_arrival_counts(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep exact counts of notices, objects and datasets per tenant and day.
+    """Watch the tenants' feeds: exact counts of notices, objects and datasets per tenant and day.
 
-    Each of them is stored when it is first seen on a day, and only those first sightings are added.
+    Each of them is stored when it is first seen on a day, and only those first sightings are added
+    to the counts.
     """
     lake = Lake(spark, data_dir, work_dir)
     seen, counts = lake.table("arrivals_seen"), lake.table("arrival_counts", merge=_add_counts)
