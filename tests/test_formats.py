@@ -82,6 +82,21 @@ def test_damage_anywhere_in_a_workbook_raises_nothing_but_unreadable():
         assert cells == [(1, 1, "text", "a"), (1, 2, "number", "1")]
 
 
+@pytest.mark.parametrize(
+    "row",
+    [
+        '<row r="0"><c><v>1</v></c></row>',
+        '<row r="1048576"><c r="XFD1048576"><v>1</v></c></row>',
+        '<row><c t="s"><v>7</v></c></row>',
+        "<row><c><v>one</v></c></row>",
+        "<row>",
+    ],
+)
+def test_a_sheet_that_makes_no_sense_is_unreadable(row):
+    with pytest.raises(Unreadable):
+        workbooks.to_delimited(workbook(row))
+
+
 def test_markdown_sections_know_their_parents_and_keep_fenced_code():
     document = "intro\r\n# One #\n\ntext\n```\n# code\n```\n### Deep\n## C#\n#tag\n# Two"
     text, count = markdown.to_json_lines(document.encode())
@@ -99,3 +114,10 @@ def test_removing_members_leaves_the_others_as_written():
     line = '{"a": null, "b": {"a": null, "c": null}, "d": 1.10e999, "e": [{"a": null}]}'
     remaining = '{"b":{"a":null},"d":1.10e999,"e":[{"a": null}]}'
     assert nested_json.without_members(line, ["a", "b.c"]) == remaining
+
+
+def test_half_a_surrogate_pair_in_a_name_gives_a_path_that_can_be_stored():
+    line = '{"\\ud800": {"a": null}}'
+    assert nested_json.member_paths(line) == (["?"], ["?.a"])
+    assert nested_json.typed_paths([line]) == [("?", "struct", 1), ("?.a", None, 1)]
+    assert nested_json.without_members(line, ["?.a"]) == '{"\\ud800":{}}'

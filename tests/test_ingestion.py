@@ -5,7 +5,7 @@ import pytest
 from tests.support import BUCKET, day, message, stopping_before_commit, tuples
 from zonekit.operators.catalog import Catalog
 from zonekit.operators.conversion import Converter, ObjectStore
-from zonekit.plans import access, catalog, conversion, ingestion
+from zonekit.plans import access, catalog, conversion, ingestion, raw_tables
 from zonekit.sources.folders import read_folder
 from zonekit.storage import StoragePath
 
@@ -58,6 +58,16 @@ def test_ingestion_reaches_the_same_state_after_a_stop(landed, stopped_at):
     assert tuples(landed.run(access.access_command_log), "user_name") == [("nurse",)]
 
 
+def test_later_jobs_read_what_ingestion_has_converted_and_registered(landed):
+    landed.run(ingestion.ingest_arrivals)
+    assert tuples(landed.run(raw_tables.scan_catalog_tables), "object_key", "column_values") == [
+        ("erp/sales-orders/y=2024/a.csv", ["1", "2", None]),
+        ("erp/sales-orders/y=2025/b.csv", ["2", "2.5", "x"]),
+        ("wards/visits/v.json", ["1"]),
+    ]
+    assert landed.run(catalog.sync_remove_missing).isEmpty()
+
+
 def test_files_of_unknown_tenants_are_neither_converted_nor_obeyed(tiny):
     tiny.add_objects(FILES)
     tiny.add("queue_messages", message("m", *FILES))

@@ -26,7 +26,7 @@ def typed_paths(lines: list[str]) -> list[tuple[str, str | None, int]]:
                 counts[path, "bigint" if value in _BIGINT else "double"] += 1
             else:
                 counts[path, _TYPES.get(kind)] += 1
-    return [(path, data_type, count) for (path, data_type), count in counts.items()]
+    return [(_storable(path), data_type, count) for (path, data_type), count in counts.items()]
 
 
 def member_paths(line: str) -> tuple[list[str], list[str]]:
@@ -35,7 +35,7 @@ def member_paths(line: str) -> tuple[list[str], list[str]]:
     pending = list(json.loads(line).items())
     while pending:
         path, value = pending.pop()
-        (null if value is None else filled).add(path)
+        (null if value is None else filled).add(_storable(path))
         if type(value) is dict:
             pending += [(f"{path}.{name}", inner) for name, inner in value.items()]
     return sorted(filled), sorted(null - filled)
@@ -49,12 +49,18 @@ def without_members(text: str, paths: Collection[str], prefix: str = "") -> str:
     kept, at = [], skip(text, text.index("{") + 1).end()
     while text[at] != "}":
         name, name_end = decode(text, at)
+        path = prefix + _storable(name)
         start = skip(text, name_end).end()
         value, end = decode(text, start)
-        if prefix + name not in paths:
+        if path not in paths:
             written = text[start:end]
             if type(value) is dict:
-                written = without_members(written, paths, f"{prefix}{name}.")
+                written = without_members(written, paths, f"{path}.")
             kept.append(f"{text[at:name_end]}:{written}")
         at = skip(text, end).end()
     return "{" + ",".join(kept) + "}"
+
+
+def _storable(path: str) -> str:
+    """JSON can spell half a surrogate pair, which UTF-8 can't. Spark reads it as ``?`` too."""
+    return path if path.isascii() else path.encode(errors="replace").decode()

@@ -5,6 +5,7 @@ import posixpath
 import re
 import zipfile
 import zlib
+from collections import defaultdict
 from datetime import datetime, timedelta
 from xml.etree import ElementTree
 
@@ -17,6 +18,7 @@ Cell = tuple[int, int, str, str]
 _BUILT_IN_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[(?![hms]+])[^]]*]|[\\_*].', re.IGNORECASE)
 _NEEDS_QUOTES = re.compile(r'[|"\r\n]')
+_LARGEST_SPARK_VALUE = 2**31 - 1
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -43,21 +45,25 @@ def to_delimited(content: bytes) -> tuple[str, int]:
     found = cells(content)
     height = max((cell[0] for cell in found), default=0)
     width = max((cell[1] for cell in found), default=0)
-    grid = [[""] * width for _ in range(height)]
+    if height * width > _LARGEST_SPARK_VALUE:
+        raise Unreadable(f"the text of {height} rows and {width} columns doesn't fit in one value")
+    filled = defaultdict(lambda: [""] * width)
     for row, column, _, text in found:
         needs_quotes = _NEEDS_QUOTES.search(text)
-        grid[row - 1][column - 1] = '"' + text.replace('"', '""') + '"' if needs_quotes else text
-    return "".join("|".join(row) + "\n" for row in grid), max(height - 1, 0)
+        filled[row - 1][column - 1] = '"' + text.replace('"', '""') + '"' if needs_quotes else text
+    blank = [""] * width
+    lines = ("|".join(filled.get(row, blank)) + "\n" for row in range(height))
+    return "".join(lines), max(height - 1, 0)
 
 
 def sheet(content: bytes) -> tuple[dict[int, str], list[tuple]]:
     """The text of the first row by column, and the cells of each later row that has a value."""
     found = cells(content)
     headings = {column: text for row, column, kind, text in found if (row, kind) == (1, "text")}
-    by_row: dict[int, list[tuple]] = {}
+    by_row = defaultdict(list)
     for row, column, kind, text in found:
         if row > 1:
-            by_row.setdefault(row, []).append((column, kind, text))
+            by_row[row].append((column, kind, text))
     return headings, list(by_row.items())
 
 
@@ -89,6 +95,8 @@ class _Workbook:
             row_no, column_no = int(row.get("r", row_no + 1)), 0
             for cell in row.iter(f"{namespace}c"):
                 column_no = _column_no(cell.get("r", "")) or column_no + 1
+                if row_no < 1 or column_no < 1:
+                    raise ValueError("a cell lies outside the sheet")
                 kind, text = self._value(cell, cell.findtext(f"{namespace}v"))
                 if text:
                     found.append((row_no, column_no, kind, text))

@@ -25,7 +25,7 @@ class Registry:
 
     def __init__(self, lake: Lake, name: str):
         self._given = lake.read(name)
-        self._stored = lake.table(name, merge=lambda entries: entries)
+        self._stored = lake.table(name, compact=True)
 
     def read(self) -> DataFrame:
         return self._stored.read() if self._stored.exists else self._given

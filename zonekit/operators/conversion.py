@@ -133,7 +133,11 @@ class ObjectStore:
             F.col("content").cast("string").alias("text"),
         )
 
-    def listing(self, *details: Column | str) -> DataFrame:
+    def contents(self) -> DataFrame:
+        """Every object as the store now stands, with its content, ready to be parsed."""
+        return self.listing("content", spread=True)
+
+    def listing(self, *details: Column | str, spread: bool = False) -> DataFrame:
         """Every object as the store now stands, with its ``state`` and ``origin_key``.
 
         The ``details`` are computed at the scan, so content isn't shuffled unless it is one of
@@ -141,7 +145,8 @@ class ObjectStore:
         """
         columns = [*OBJECT_ID, "state", "origin_key", "modified_at", *details]
         as_landed = {"state": F.lit("untouched"), "origin_key": F.col("object_key")}
-        landed = self._lake.read("lake_objects").withColumns(as_landed).select(*columns)
+        given = self._lake.read("lake_objects", spread=spread)
+        landed = given.withColumns(as_landed).select(*columns)
         if not self._output.exists:
             return landed
         written = self._output.read()

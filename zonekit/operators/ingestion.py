@@ -43,7 +43,7 @@ def ingest(lake: Lake, announced: DataFrame) -> DataFrame:
     def forward() -> None:
         wanted = arrivals.where(F.col("route").isin(*CONTROL_ROUTES) & F.col("is_known"))
         uploads = as_uploads(lake.read("lake_objects")).join(wanted, OBJECT_ID, "left_semi")
-        insert_new(lake.table(FORWARDED_TABLE), uploads, UPLOAD)
+        insert_new(lake.table(FORWARDED_TABLE, compact=True), uploads, UPLOAD)
 
     together(lake.spark, convert, forward)
     outcomes = _with_outcomes(arrivals, store.failures())

@@ -96,7 +96,7 @@ def register(lake: Lake, listing: DataFrame, contents: DataFrame) -> DataFrame:
     def report_rejections() -> None:
         rejected = datasets.where(F.col("action").isin(*REJECTIONS))
         report = rejected.select("location", *_NAMES, F.col("action").alias("reason"))
-        insert_new(lake.table("rejected_datasets"), report, ["location", "reason"])
+        insert_new(lake.table("rejected_datasets", compact=True), report, ["location", "reason"])
 
     together(lake.spark, add_tables, add_partitions, report_rejections)
     return with_unlisted_partitions(datasets, folders, tables, partitions)

@@ -13,6 +13,7 @@ from zonekit.functions.columns import applied
 from zonekit.functions.values import storage_type
 from zonekit.lake import Lake
 from zonekit.operators.catalog import Catalog
+from zonekit.operators.conversion import ObjectStore
 from zonekit.operators.loading import not_stored, past_bookmark
 from zonekit.operators.mapping import drop_null_columns, target_spelling
 from zonekit.operators.scanning import fitted_values, rejection
@@ -64,7 +65,7 @@ class TenantReplicas:
         self._move_bookmarks()
 
     def _new_files(self) -> DataFrame:
-        stored = self._lake.read("lake_objects", spread=True)
+        stored = ObjectStore(self._lake).contents()
         tables = self._tables.select("db_name", "table_id", "location", "data_columns")
         files = objects.data_files(stored, *RECORD_EXTENSIONS).join(tables, "location")
         if not self._bookmarks.exists:

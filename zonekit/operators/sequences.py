@@ -69,8 +69,8 @@ def count_after(condition: Column) -> Measure:
 class Sequences:
     """The rows of each key in a given order. Null is a key like any other, and sorts first.
 
-    The cuts are chosen from ``rows``. They can be a cheaper relative of the rows that are scanned,
-    such as a feed before its copies are removed.
+    The cuts are chosen right away, by reading the keys of ``rows``. These can be a cheaper relative
+    of the rows that are scanned, such as a feed before its copies are removed.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):

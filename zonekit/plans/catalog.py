@@ -10,6 +10,7 @@ from zonekit.lake import Lake
 from zonekit.operators import crawling
 from zonekit.operators import catalog as registries
 from zonekit.operators.catalog import Catalog
+from zonekit.operators.conversion import ObjectStore
 from zonekit.operators.registration import register
 from zonekit.operators.tenants import Tenants
 from zonekit.sources.control_files import cleanup_lines, control_files
@@ -18,13 +19,16 @@ from zonekit.sources.records import RECORD_EXTENSIONS, read_files
 from zonekit.storage import materialize
 
 
-def detect_file_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_file_formats(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Tell from its content how each data file must be read, since extensions say too little.
 
     Returns one row per file with its format and records, and for delimited text also its delimiter,
     whether it has a header, and its column names.
     """
-    return read_files(data_files(Lake(spark, data_dir).read("lake_objects", spread=True))).select(
+    files = data_files(ObjectStore(Lake(spark, data_dir, work_dir)).contents())
+    return read_files(files).select(
         *OBJECT_ID,
         "file_format",
         delimiter_name(F.col("delimiter")).alias("delimiter"),
@@ -41,8 +45,8 @@ def crawl_datasets(spark: SparkSession, data_dir: str, work_dir: str | None = No
     stored as ``crawled_tables`` and ``crawled_partitions``.
     """
     lake = Lake(spark, data_dir, work_dir)
-    listing = data_files(lake.read("lake_objects"), *RECORD_EXTENSIONS)
-    files = data_files(lake.read("lake_objects", spread=True), *RECORD_EXTENSIONS)
+    listing = data_files(ObjectStore(lake).listing(), *RECORD_EXTENSIONS)
+    files = data_files(ObjectStore(lake).contents(), *RECORD_EXTENSIONS)
     columns, folders = together(
         spark,
         lambda: materialize(crawling.data_columns(files, count_files=True)),
@@ -66,12 +70,14 @@ def crawl_datasets(spark: SparkSession, data_dir: str, work_dir: str | None = No
     ).select("location", "is_partition", "column_name", "data_type", "files")
 
 
-def infer_nested_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_nested_schemas(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Map the inside of JSON datasets: one row per dataset and path, at any depth.
 
     ``is_choice`` marks the paths with values of several types, which no single column can hold.
     """
-    files = data_files(Lake(spark, data_dir).read("lake_objects", spread=True), "json")
+    files = data_files(ObjectStore(Lake(spark, data_dir, work_dir)).contents(), "json")
     return crawling.json_fields(files)
 
 
@@ -83,8 +89,8 @@ def register_datasets(spark: SparkSession, data_dir: str, work_dir: str | None =
     ``rejected_datasets``.
     """
     lake = Lake(spark, data_dir, work_dir)
-    contents = data_files(lake.read("lake_objects", spread=True), *RECORD_EXTENSIONS)
-    listing = Tenants.of(lake).with_owner(registrable_files(lake.read("lake_objects")))
+    contents = data_files(ObjectStore(lake).contents(), *RECORD_EXTENSIONS)
+    listing = Tenants.of(lake).with_owner(registrable_files(ObjectStore(lake).listing()))
     datasets = register(lake, listing, contents)
     names = ["database_name", "table_name", "crawler_name"]
     return datasets.select("location", *names, "action", "files", "unlisted_partitions")
@@ -99,7 +105,7 @@ def register_partitions(
     table's keys are listed in ``misplaced_files``.
     """
     lake = Lake(spark, data_dir, work_dir)
-    catalog, files = Catalog(lake), registrable_files(lake.read("lake_objects"))
+    catalog, files = Catalog(lake), registrable_files(ObjectStore(lake).listing())
     tables = catalog.tables().where(F.size("partition_keys") > 0)
     layouts = tables.select("table_id", "location", "partition_keys")
     misplaced = files.join(layouts, "location").where(
@@ -126,7 +132,7 @@ def sync_table_schemas(
     lake = Lake(spark, data_dir, work_dir)
     catalog = Catalog(lake)
     tables = catalog.raw_tables()
-    files = data_files(lake.read("lake_objects", spread=True), *RECORD_EXTENSIONS)
+    files = data_files(ObjectStore(lake).contents(), *RECORD_EXTENSIONS)
     crawled = crawling.data_columns(of_datasets(files, tables))
     changes = materialize(registries.schema_changes(tables, crawled))
     registry = catalog.table_registry
@@ -142,7 +148,7 @@ def sync_remove_missing(
     Returns one row per table or partition that was removed.
     """
     lake = Lake(spark, data_dir, work_dir)
-    catalog, files = Catalog(lake), data_files(lake.read("lake_objects"))
+    catalog, files = Catalog(lake), data_files(ObjectStore(lake).listing())
     gone = materialize(
         registries.entries_without_data(catalog.raw_tables(), catalog.partitions(), files)
     )
@@ -165,15 +171,17 @@ def purge_datasets(spark: SparkSession, data_dir: str, work_dir: str | None = No
     return outcomes
 
 
-def replay_dataset_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_dataset_lifecycle(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
     """Explain why a dataset is or isn't registered, by replaying its files and cleanups.
 
     A file that arrives after a cleanup brings the dataset back. Returns one row per dataset with
     how often it came and went.
     """
-    lake = Lake(spark, data_dir)
+    lake = Lake(spark, data_dir, work_dir)
     lifetimes = registries.dataset_lifetimes(
-        registrable_files(lake.read("lake_objects")), cleanup_lines(lake.read("control_files"))
+        registrable_files(ObjectStore(lake).listing()), cleanup_lines(control_files(lake))
     )
     return lifetimes.groupBy("location").agg(
         F.count("*").alias("times_created"),

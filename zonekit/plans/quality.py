@@ -10,6 +10,7 @@ from zonekit.lake import Lake
 from zonekit.operators import learning, profiling
 from zonekit.operators.catalog import Catalog, table_columns
 from zonekit.operators.classification import Classifier
+from zonekit.operators.conversion import ObjectStore
 from zonekit.operators.loading import past_bookmark
 from zonekit.operators.validation import Member, check_files, check_records
 from zonekit.sources.objects import data_files, of_datasets
@@ -185,4 +186,4 @@ def _column_features(lake: Lake) -> DataFrame:
 
 
 def _record_files(lake: Lake) -> DataFrame:
-    return data_files(lake.read("lake_objects", spread=True), *RECORD_EXTENSIONS)
+    return data_files(ObjectStore(lake).contents(), *RECORD_EXTENSIONS)

@@ -7,6 +7,7 @@ from zonekit.frames import computed_once, shuffle_tasks
 from zonekit.lake import Lake
 from zonekit.operators import scanning
 from zonekit.operators.catalog import Catalog
+from zonekit.operators.conversion import ObjectStore
 from zonekit.sources.objects import OBJECT_ID, data_files, of_dataset, partition_names, with_content
 from zonekit.sources.records import RECORD_EXTENSIONS, sound
 
@@ -28,9 +29,9 @@ def scan_catalog_tables(
     table's column order, and null where they are missing or don't fit.
     """
     lake = Lake(spark, data_dir, work_dir)
-    catalog, listing = Catalog(lake), data_files(lake.read("lake_objects"), *RECORD_EXTENSIONS)
+    catalog, listing = Catalog(lake), data_files(ObjectStore(lake).listing(), *RECORD_EXTENSIONS)
     files = scanning.registered_files(listing, catalog.raw_tables(), catalog.partitions())
-    return scanning.scan_tables(with_content(files, lake.read("lake_objects", spread=True))).select(
+    return scanning.scan_tables(with_content(files, ObjectStore(lake).contents())).select(
         "table_id",
         "object_key",
         "record_no",
@@ -40,14 +41,18 @@ def scan_catalog_tables(
 
 
 def query_partition_range(
-    spark: SparkSession, data_dir: str, first_day: str = "2024-02-15", last_day: str = "2024-05-15"
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    first_day: str = "2024-02-15",
+    last_day: str = "2024-05-15",
 ) -> DataFrame:
     """Summarise fund prices by ticker for a range of days, directly from the raw files.
 
     Files are chosen by their folder, so none outside the range is parsed.
     """
     in_range = (F.get(partition_names(), 0) == "dt") & F.col("dt").between(first_day, last_day)
-    files = _price_files(Lake(spark, data_dir).read("lake_objects", spread=True)).where(in_range)
+    files = _price_files(ObjectStore(Lake(spark, data_dir, work_dir)).contents()).where(in_range)
     return (
         sound(scanning.typed_records(files, FUND_PRICES))
         .groupBy("ticker")
@@ -72,7 +77,7 @@ def rewrite_evolving_dataset(
     """
     lake = Lake(spark, data_dir, work_dir)
     # Ranges keep a small day in one output file, and spread a large one over many tasks.
-    files = _price_files(lake.read("lake_objects"))
+    files = _price_files(ObjectStore(lake).listing("content"))
     by_day = files.repartitionByRange(shuffle_tasks(spark), "dt", *OBJECT_ID)
     day = F.when(F.col("reason").isNull(), F.col("dt")).alias("dt")
     records = scanning.typed_records(by_day, FUND_PRICES)

@@ -40,19 +40,25 @@ class Table:
     """A table made of its last full write and the appends since.
 
     With ``merge``, an append is a set of changes, such as upserts or partial totals, that is
-    already merged in itself. Reading folds the sets together, and the fold is stored from time to
-    time, so a small change doesn't rewrite a large table.
+    already merged in itself. Reading folds the sets together, so a small change doesn't rewrite a
+    large table. Such a table, or one with ``compact``, is written in full after many appends.
     """
 
     file_format = "parquet"
     options: Mapping[str, str] = {}
 
     def __init__(
-        self, folder: StoragePath, *, partition_by: Sequence[str] = (), merge: Merge | None = None
+        self,
+        folder: StoragePath,
+        *,
+        partition_by: Sequence[str] = (),
+        merge: Merge | None = None,
+        compact: bool = False,
     ):
         self.folder = folder
         self.partition_by = list(partition_by)
         self.merge = merge
+        self._compact = compact or merge is not None
 
     @property
     def exists(self) -> bool:
@@ -90,7 +96,7 @@ class Table:
         if tag and self.has(tag):
             return self
         self._commit(rows, "append", tag, bookmark)
-        if self.merge and len(self._live) > MAX_UNMERGED_COMMITS:
+        if self._compact and len(self._live) > MAX_UNMERGED_COMMITS:
             self._commit(self.read(), "replace", "", bookmark)
         return self
 

@@ -26,7 +26,8 @@ def ingest_stream(
     ``bad_messages``, and failed objects in the quarantine of ``streamed_outcomes``.
     """
     lake = Lake(spark, data_dir, work_dir)
-    outcomes, bad_messages = lake.screened_table("streamed_outcomes"), lake.table("bad_messages")
+    outcomes = lake.screened_table("streamed_outcomes")
+    bad_messages = lake.table("bad_messages", compact=True)
 
     def ingest_batch(messages: DataFrame, tag: str) -> None:
         if outcomes.has(tag):
@@ -95,7 +96,8 @@ def stream_arrival_counts(
     to the counts.
     """
     lake = Lake(spark, data_dir, work_dir)
-    seen, counts = lake.table("arrivals_seen"), lake.table("arrival_counts", merge=_add_counts)
+    seen = lake.table("arrivals_seen", compact=True)
+    counts = lake.table("arrival_counts", merge=_add_counts)
 
     def count_batch(messages: DataFrame, tag: str) -> None:
         sightings = _sightings(notifications.delivered_notices(messages))

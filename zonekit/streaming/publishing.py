@@ -25,7 +25,7 @@ def publish_stream(
     name = f"accounts_for_{plain_name(user)}"
     outbox = lake.table(f"distribution/{name}")
     # The ids may be hidden from the subscriber, so they are kept outside the distribution layer.
-    handled = lake.table(f"handled/{name}")
+    handled = lake.table(f"handled/{name}", compact=True)
 
     def publish_batch(changes: DataFrame, tag: str) -> None:
         new = not_stored(changes, handled, ["change_id"])
