@@ -5,7 +5,8 @@ import pytest
 from tests.support import BUCKET, day, message, stopping_before_commit, tuples
 from zonekit.operators.catalog import Catalog
 from zonekit.operators.conversion import Converter, ObjectStore
-from zonekit.plans import access, catalog, conversion, ingestion, raw_tables
+from zonekit.operators.governed_sql import AccessDenied
+from zonekit.plans import access, catalog, conversion, governed, ingestion, raw_tables
 from zonekit.sources.folders import read_folder
 from zonekit.storage import StoragePath
 
@@ -66,6 +67,11 @@ def test_later_jobs_read_what_ingestion_has_converted_and_registered(landed):
         ("wards/visits/v.json", ["1"]),
     ]
     assert landed.run(catalog.sync_remove_missing).isEmpty()
+    sql = "SELECT total, y FROM sales_orders WHERE id IN (SELECT visit FROM visits)"
+    assert tuples(landed.run(governed.governed_sql, user="nurse", sql=sql)) == [(2.0, "2024")]
+    assert landed.run(governed.governed_sql, user="clerk", sql=sql).isEmpty()
+    with pytest.raises(AccessDenied):
+        landed.run(governed.governed_sql, user="nurse", sql=sql, tenant="clinic")
 
 
 def test_files_of_unknown_tenants_are_neither_converted_nor_obeyed(tiny):

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import physical_plan
+from tests.support import BUCKET, physical_plan
 from zonekit.__main__ import main
 from zonekit.frames import join_on
 from zonekit.plans import catalog, governed, ingestion, quality, raw_tables, replication
@@ -44,6 +44,15 @@ def test_row_grants_and_dataset_folders_reach_the_scan(tiny):
     assert pushed in physical_plan(tiny.query(raw_tables.query_partition_range))
 
 
+def test_a_filter_on_a_partition_column_comes_before_parsing(tiny):
+    columns, location = [dict(name="id", type="bigint")], f"s3://{BUCKET}/a/t/"
+    table = dict(table_name="t", location=location, data_columns=columns, partition_keys=["dt"])
+    tiny.add("catalog_tables", table)
+    rows = tiny.query(governed.governed_sql, user="ann", sql="SELECT id FROM t WHERE dt = 'today'")
+    plan = physical_plan(rows)
+    assert plan.index("today") < plan.index("regexp_extract")
+
+
 def test_top_values_are_narrowed_down_before_they_are_ranked(tiny):
     assert re.search(
         "row_number.*10, Partial", physical_plan(tiny.query(quality.profile_top_values))

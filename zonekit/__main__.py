@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
@@ -10,6 +11,17 @@ from zonekit import plans, streaming
 from zonekit.session import build_session
 from zonekit.streaming.batches import Pace
 
+_TEXT_OPTIONS = {
+    "data_dir": ("--data", "the folder of input tables"),
+    "work_dir": ("--work", "the folder for state and output"),
+    "user": ("--user", "whose grants apply"),
+    "tenant": ("--tenant", "whose tables are queried"),
+    "sql": ("--sql", "the query to run"),
+    "table": ("--table", "the input table to look at"),
+    "model_dir": ("--models", "the folder of model descriptions"),
+    "export_dir": ("--export", "a folder for the new objects as real files"),
+}
+
 
 def jobs() -> dict[str, Callable]:
     """Every public function of the job packages that starts with a session and a data folder."""
@@ -31,15 +43,11 @@ def parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
-        command.add_argument("--data", dest="data_dir", required=True, help="the input tables")
         command.add_argument("--show", type=int, default=20, help="how many result rows to print")
-        if "work_dir" in parameters:
-            needed = parameters["work_dir"].default is not None
-            command.add_argument("--work", dest="work_dir", required=needed, help="the work folder")
-        if "user" in parameters:
-            command.add_argument("--user", help="whose grants apply")
-        if "model_dir" in parameters:
-            command.add_argument("--models", dest="model_dir", help="the model descriptions")
+        for parameter, (flag, meaning) in _TEXT_OPTIONS.items():
+            if parameter in parameters:
+                required = parameters[parameter].default is inspect.Parameter.empty
+                command.add_argument(flag, dest=parameter, required=required, help=meaning)
         if "pace" in parameters:
             command.add_argument(
                 "--every",
@@ -52,6 +60,8 @@ def parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     given = vars(parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("zonekit").setLevel(logging.INFO)
     job, rows = given.pop("job"), given.pop("show")
     settings = {name: value for name, value in given.items() if value is not None}
     job(build_session(), **settings).show(rows, truncate=60)

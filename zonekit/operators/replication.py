@@ -1,5 +1,6 @@
 """Copy tables to a relational target or a table folder, each row exactly once."""
 
+import logging
 from collections.abc import Callable
 from functools import partial
 from itertools import batched
@@ -16,7 +17,7 @@ from zonekit.operators.catalog import Catalog
 from zonekit.operators.conversion import ObjectStore
 from zonekit.operators.loading import not_stored, past_bookmark
 from zonekit.operators.mapping import drop_null_columns, target_spelling
-from zonekit.operators.scanning import fitted_values, rejection
+from zonekit.operators.scanning import fitted_values, partition_columns, rejection
 from zonekit.operators.tenants import read_configs
 from zonekit.sinks.jdbc import Database, JdbcTable
 from zonekit.sinks.tables import Table
@@ -26,6 +27,8 @@ from zonekit.storage import materialize
 
 _FILE = ["table_id", "object_key"]
 
+_log = logging.getLogger(__name__)
+
 
 def copy_new_rows(source: DataFrame, target: Table | JdbcTable, arrived_at: str) -> None:
     """Append the rows that arrived after the target's bookmark, and move it in the same commit.
@@ -129,6 +132,7 @@ class TenantReplicas:
                 for tag, rows in runs.items():
                     target.append(_typed(rows, table), tag=tag)
             except Exception as error:
+                _log.exception("table %s wasn't delivered", table.table_id)
                 return f"{type(error).__name__}: {error}"
             return None
 
@@ -184,5 +188,5 @@ def _typed(rows: DataFrame, table: Row) -> DataFrame:
     in_database = F.coalesce("db_name", F.lit("")) == table.db_name
     return rows.where(in_database & (F.col("table_id") == table.table_id)).select(
         *(values[name].cast(storage_type(kind)).alias(name) for name, kind in table.columns),
-        *(F.get("partition_values", at).alias(key) for at, key in enumerate(table.partition_keys)),
+        *partition_columns(table),
     )

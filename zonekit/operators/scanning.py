@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from zonekit.frames import with_flag
+from zonekit.frames import computed_once, with_flag
+from zonekit.functions import keys
 from zonekit.functions.columns import applied, first_match, let
 from zonekit.sources import objects, records
 
@@ -53,6 +54,30 @@ def scan_tables(files: DataFrame) -> DataFrame:
     return sound.withColumn("column_values", applied(fitted_values, "record")["text"])
 
 
+def read_table(stored: DataFrame, table: Row, partitions: DataFrame) -> DataFrame:
+    """One catalog table as an ordinary DataFrame: its typed columns, then its partition columns.
+
+    A filter on a partition column is applied before any file is parsed.
+    """
+    prefix = table.location.removeprefix(f"{keys.SCHEME}{table.bucket}/")
+    in_folder = (F.col("bucket") == table.bucket) & F.col("object_key").startswith(prefix)
+    files = objects.data_files(stored.where(in_folder), *records.RECORD_EXTENSIONS)
+    files = computed_once(files, partition_values=objects.partition_values())
+    if table.partition_keys:
+        registered = partitions.where(F.col("table_id") == table.table_id)
+        files = files.join(registered, "partition_values", "left_semi")
+    schema = {name: kind for name, kind in table.data_columns if name not in table.partition_keys}
+    sound = records.sound(records.read_records(files))
+    picked, values = records.pick_values(sound, schema, records.file_value)
+    columns = [values[name].fitting(data_type).alias(name) for name, data_type in schema.items()]
+    return picked.select(*columns, *partition_columns(table))
+
+
+def partition_columns(table: Row) -> list[Column]:
+    """The ``partition_values`` of a row, under the names of its table's partition keys."""
+    return [F.get("partition_values", at).alias(key) for at, key in enumerate(table.partition_keys)]
+
+
 def rejection() -> Column:
     """Why a row of :func:`~zonekit.sources.records.read_records` holds no sound record."""
     return first_match(

@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from zonekit.frames import join_on, shuffle_tasks
+from zonekit.frames import in_steps, join_on, shuffle_tasks
 
 MIN_BLOCK_ROWS = 10_000
 
+_BLOCK = "sequence_block"
 _BLOCKS_PER_TASK = 4
 _PROBES_PER_BLOCK = 32
 
@@ -87,18 +88,18 @@ class Sequences:
                     for name, measure in measures.items()
                 }
             )
-        block = [*self.keys, "_block"]
+        block = [*self.keys, _BLOCK]
         is_hot = F.array_contains(F.array_distinct(self._cuts["key"]), self._point["key"])
-        rows = rows.withColumn("_block", F.when(is_hot, self._cuts_passed()).otherwise(0))
+        rows = self._with_block(rows, is_hot)
         totals, carried, results = [], {}, {}
         for name, measure in measures.items():
             carry = f"_carry_{name}"
             totals.append(measure.of_block(self.order).alias(carry))
-            carried[carry] = measure._replace(value=F.col(carry)).over(self.keys, ["_block"])
+            carried[carry] = measure._replace(value=F.col(carry)).over(self.keys, [_BLOCK])
             results[name] = measure.combine(measure.over(block, self.order), F.col(carry))
         # Hot keys have at most two blocks per cut, and the cuts don't grow with the data.
         summary = F.broadcast(rows.where(is_hot).groupBy(*block).agg(*totals).withColumns(carried))
-        return join_on(rows, summary, block, "left").withColumns(results).drop("_block", *carried)
+        return join_on(rows, summary, block, "left").withColumns(results).drop(_BLOCK, *carried)
 
     def periods(self, rows: DataFrame, state: Column, time: str) -> DataFrame:
         """The rows at which a key takes on a new state, null meaning that the key is absent.
@@ -137,12 +138,12 @@ class Sequences:
         constant = F.lit("[" + ",".join(sorted(cuts)) + "]")
         return F.sort_array(F.from_json(constant, ArrayType(points.schema[0].dataType))), len(cuts)
 
-    def _cuts_passed(self) -> Column:
-        """How many cuts lie at or before a row, by binary search."""
-        steps = [1 << power for power in reversed(range(self._cut_count.bit_length()))]
-
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.get(self._cuts, passed + step - 1) <= self._point
-            return F.when(reached, passed + step).otherwise(passed)
-
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+    def _with_block(self, rows: DataFrame, is_hot: Column) -> DataFrame:
+        """Add how many cuts lie at or before each row of a hot key, found by binary search."""
+        steps, passed = [{"_point": F.when(is_hot, self._point)}], F.lit(0)
+        for power in reversed(range(self._cut_count.bit_length())):
+            further, name = passed + (1 << power), f"_passed{power}"
+            is_reached = F.get(self._cuts, further - 1) <= F.col("_point")
+            steps.append({name: F.when(is_reached, further).otherwise(passed)})
+            passed = F.col(name)
+        return in_steps(rows, [*steps, {_BLOCK: passed}])

@@ -5,10 +5,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonekit.frames import no_rows, union_all
+from zonekit.frames import latest, no_rows, union_all
 from zonekit.lake import Lake
+from zonekit.operators.catalog import Catalog
+from zonekit.operators.conversion import ObjectStore
+from zonekit.operators.governance import Policy
 from zonekit.operators.governed_sql import run_sql
+from zonekit.operators.scanning import read_table
 from zonekit.plans import wealth
+from zonekit.sources.control_files import control_files
 
 DESK_SUBTOTALS = """
     SELECT CAST(grouping(desk) + grouping(asset_class) AS INT) AS total_level,
@@ -77,10 +82,31 @@ TOP_FUNDS_BY_MONTH = """
 """
 
 
-def query_as(lake: Lake, user: str, sql: str) -> DataFrame:
-    """Run a query on the user's views of the wealth tables. Grants apply before any of the SQL."""
-    tables = {name: lake.read(name) for name in ("fund_trades", "crm_accounts")}
-    return run_sql(lake.spark, sql, wealth.policy(lake).views(user, tables))
+def governed_sql(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    user: str,
+    sql: str,
+    tenant: str = wealth.TENANT,
+) -> DataFrame:
+    """Run any query on a tenant's tables under one user's grants, which apply before the SQL does.
+
+    The query can name the tenant's raw catalog tables, which are read from their files.
+    """
+    lake = Lake(spark, data_dir, work_dir)
+    catalog, stored = Catalog(lake), ObjectStore(lake).contents()
+    is_mentioned = F.lit(sql.lower()).contains(F.lower("table_name"))
+    entries = catalog.raw_tables().where((F.col("tenant") == tenant) & is_mentioned)
+    # Of two tables that a tenant has under one name, in different databases, the newer counts.
+    tables = {
+        entry.table_name: read_table(stored, entry, catalog.partitions())
+        for entry in latest(entries, ["table_name"], ["created_at", "table_id"]).collect()
+    }
+    if tenant == wealth.TENANT:
+        tables |= wealth.tables(lake)
+    return run_sql(spark, sql, Policy(control_files(lake), tenant).views(user, tables))
 
 
 def governed_columns(
@@ -137,18 +163,22 @@ def governed_sql_rollup(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, user: str = "desk_analyst"
 ) -> DataFrame:
     """Report the trade records that a user may see by desk and asset class, with subtotals."""
-    return query_as(Lake(spark, data_dir, work_dir), user, DESK_SUBTOTALS)
+    return _report(Lake(spark, data_dir, work_dir), user, DESK_SUBTOTALS)
 
 
 def governed_sql_join(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, user: str = "desk_analyst"
 ) -> DataFrame:
     """Total the trades that a user may see by the segment and country of accounts they may see."""
-    return query_as(Lake(spark, data_dir, work_dir), user, TRADES_BY_SEGMENT)
+    return _report(Lake(spark, data_dir, work_dir), user, TRADES_BY_SEGMENT)
 
 
 def governed_sql_ranking(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, user: str = "risk_auditor"
 ) -> DataFrame:
     """Rank each month's top ten funds by the turnover that a user may see."""
-    return query_as(Lake(spark, data_dir, work_dir), user, TOP_FUNDS_BY_MONTH)
+    return _report(Lake(spark, data_dir, work_dir), user, TOP_FUNDS_BY_MONTH)
+
+
+def _report(lake: Lake, user: str, sql: str) -> DataFrame:
+    return run_sql(lake.spark, sql, wealth.policy(lake).views(user, wealth.tables(lake)))

@@ -20,6 +20,10 @@ LOAD_CUTOFFS = ("2024-04-01",)
 _CODES = ("ticker", "side")
 
 
+def tables(lake: Lake) -> dict[str, DataFrame]:
+    return {name: lake.read(name) for name in ("fund_trades", "crm_accounts")}
+
+
 def trade_records(records: DataFrame, *columns: str) -> DataFrame:
     """The given columns of the records that belong to a trade, with clean codes."""
     kept = records.dropna(subset="trade_id").select("trade_id", *REVISION_ORDER, *columns)

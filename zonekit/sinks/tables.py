@@ -8,6 +8,7 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
@@ -28,6 +29,8 @@ MAX_UNMERGED_COMMITS = 16
 _MARKER = "_committed.json"
 _COMMIT_FOLDER = re.compile(r"_commit=(\d+)-(append|replace)-(\w*)-[0-9a-f]+")
 
+_log = logging.getLogger(__name__)
+
 
 class _Commit(NamedTuple):
     number: int
@@ -94,6 +97,7 @@ class Table:
         if not re.fullmatch(r"\w*", tag):
             raise ValueError(f"a tag is made of letters, digits and underscores: {tag!r}")
         if tag and self.has(tag):
+            _log.info("%s already has %s", self.folder, tag)
             return self
         self._commit(rows, "append", tag, bookmark)
         if self._compact and len(self._live) > MAX_UNMERGED_COMMITS:
@@ -140,6 +144,7 @@ class Table:
         marker = {"schema": rows.schema.jsonValue(), "bookmark": bookmark}
         (self.folder / commit.folder / _MARKER).write_text(json.dumps(marker))
         self._commits.append(commit)
+        _log.info("committed %s", self.folder / commit.folder)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.write.save(folder, self.file_format, partitionBy=self.partition_by, **self.options)
