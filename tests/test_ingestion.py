@@ -112,8 +112,9 @@ def test_new_objects_can_be_exported_as_real_files(tiny, tmp_path):
     assert not (tmp_path / "a").exists()
 
 
-def test_markdown_becomes_json_lines(tiny):
+def test_markdown_that_the_standard_converters_left_becomes_json_lines(tiny):
     tiny.add_objects({"a/b/c.MD": "# One\ntext\n## Two", "a/b/d.md": b"\xff"})
+    tiny.run(conversion.convert_and_archive)
     assert tuples(tiny.run(conversion.convert_markdown), "status", "json_key", "sections") == [
         ("converted", "a/b/c.json", 2),
         ("unreadable", None, None),

@@ -12,7 +12,8 @@ from zonekit.functions import keys
 from zonekit.functions.columns import first_match
 from zonekit.lake import Lake
 from zonekit.sinks.folders import write_folder
-from zonekit.sources.objects import OBJECT_ID
+from zonekit.sources.objects import OBJECT_ID, data_files
+from zonekit.sources.records import RECORD_EXTENSIONS
 from zonekit.storage import StoragePath
 
 
@@ -27,6 +28,7 @@ XML = {"xml": Converter("json", xml_documents.to_json)}
 WORKBOOKS = {"xlsx": Converter("csv", workbooks.to_delimited)}
 MARKDOWN = {"md": Converter("json", markdown.to_json_lines)}
 STANDARD_CONVERTERS = XML | WORKBOOKS
+UNSUPPORTED = "unsupported_format"
 
 _ORIGINAL = ["bucket", "origin_key", "modified_at"]
 _PRECEDENCE = ["modified_at", "origin_key"]
@@ -56,7 +58,7 @@ def convert_files(files: DataFrame, converters: Mapping[str, Converter]) -> Data
 
     result = decoded(convert, "text string, record_count bigint", "extension", "content")
     reasons = [
-        (F.col("converted_key").isNull(), "unsupported_format"),
+        (F.col("converted_key").isNull(), UNSUPPORTED),
         (F.col("_result").isNull(), "unreadable"),
     ]
     return (
@@ -90,7 +92,10 @@ class ObjectStore:
         """
         files = files.withColumn("origin_key", F.col("object_key"))
         if self._output.exists:
-            files = files.join(self._output.screened(), _ORIGINAL, "left_anti")
+            was_unsupported = F.col("reason").eqNullSafe(UNSUPPORTED)
+            is_supported = keys.extension(F.col("origin_key")).isin(*converters)
+            settled = self._output.screened().where(~(was_unsupported & is_supported))
+            files = files.join(settled, _ORIGINAL, "left_anti")
         results, failed = convert_files(files, converters), F.col("reason").isNotNull()
         if only_check is not None:
             results = results.where(failed | ~only_check)
@@ -117,13 +122,14 @@ class ObjectStore:
 
     def failures(self) -> DataFrame:
         """The files that are unsupported or unreadable, with that ``reason``."""
-        return self._output.quarantine().select(*OBJECT_ID, "modified_at", "reason")
+        failed = self._attempts().dropna(subset="reason")
+        return failed.select(*OBJECT_ID, "modified_at", "reason")
 
     def report(self, *extensions: str) -> DataFrame:
-        """One row per attempt on a file with one of the extensions: its status and its result."""
+        """One row per upload of a file with one of the extensions: its status and its result."""
         succeeded, origin = F.col("reason").isNull(), F.col("origin_key")
-        attempts = self._output.screened().where(F.col("state") != "archived")
-        return attempts.where(keys.extension(origin).isin(*extensions)).select(
+        attempts = self._attempts().where(keys.extension(origin).isin(*extensions))
+        return attempts.select(
             "bucket",
             origin.alias("object_key"),
             F.coalesce("reason", "state").alias("status"),
@@ -137,6 +143,9 @@ class ObjectStore:
         """Every object as the store now stands, with its content, ready to be parsed."""
         return self.listing("content", spread=True)
 
+    def record_files(self) -> DataFrame:
+        return data_files(self.contents(), *RECORD_EXTENSIONS)
+
     def listing(self, *details: Column | str, spread: bool = False) -> DataFrame:
         """Every object as the store now stands, with its ``state`` and ``origin_key``.
 
@@ -160,3 +169,14 @@ class ObjectStore:
         """Copy the converted and archived objects to real files, and note those that fail."""
         outcomes = write_folder(latest(self._output.read(), OBJECT_ID, _PRECEDENCE), root)
         self._lake.table("export_failures").replace(outcomes.dropna(subset="error"))
+
+    def _attempts(self) -> DataFrame:
+        """One row per original. It is unsupported only until a run has a converter for it."""
+        attempts = self._output.screened().where(F.col("state") != "archived")
+        if self._output.version == 1:
+            return attempts
+        was_unsupported = F.col("reason").eqNullSafe(UNSUPPORTED)
+        tried = attempts.where(~was_unsupported)
+        return tried.unionByName(
+            attempts.where(was_unsupported).join(tried, _ORIGINAL, "left_anti")
+        )

@@ -22,7 +22,7 @@ from zonekit.concurrency import together
 from zonekit.frames import latest, union_all
 from zonekit.lake import Lake
 from zonekit.operators import dimensional, integrity, vault
-from zonekit.operators.normalized import Entity
+from zonekit.operators.normalized import Entity, count_votes
 from zonekit.sinks.tables import Table
 from zonekit.sources.schemas import SCHEMAS
 
@@ -90,8 +90,8 @@ def _fact(
 
 
 def _entity(table: Table, read: Read, source: str, key: str, attributes: Sequence[str]) -> None:
-    entity = Entity(key, key, attributes)
-    table.replace(entity.table(entity.votes(read(source))))
+    entity = Entity(key, key, tuple(attributes))
+    table.replace(entity.table(count_votes(read(source), [entity])[entity]))
 
 
 def _hub(table: Table, read: Read, hub: str, sources: Sequence[Mapping]) -> None:

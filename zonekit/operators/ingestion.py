@@ -8,7 +8,12 @@ from zonekit.frames import union_all
 from zonekit.functions import keys
 from zonekit.functions.columns import first_match
 from zonekit.lake import Lake
-from zonekit.operators.conversion import STANDARD_CONVERTERS, ObjectStore, with_output_keys
+from zonekit.operators.conversion import (
+    STANDARD_CONVERTERS,
+    UNSUPPORTED,
+    ObjectStore,
+    with_output_keys,
+)
 from zonekit.operators.loading import insert_new
 from zonekit.operators.registration import register
 from zonekit.operators.tenants import Tenants
@@ -70,6 +75,7 @@ def _routed(announced: DataFrame, objects: DataFrame, tenants: Tenants) -> DataF
 def _with_outcomes(arrivals: DataFrame, failures: DataFrame) -> DataFrame:
     outcomes = [
         (F.col("route") == keys.IGNORE, "ignored"),
+        ((F.col("route") == keys.CONVERT) & F.col("converted_key").isNull(), UNSUPPORTED),
         (F.col("reason").isNotNull(), F.col("reason")),
         (~F.col("is_known"), "unknown_tenant"),
         (F.col("route").isin(*CONTROL_ROUTES), "forwarded"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from zonekit.frames import join_on
 from zonekit.functions.columns import first_match
+from zonekit.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -16,13 +17,7 @@ class Entity:
 
     name: str
     key: str
-    attributes: Sequence[str]
-
-    def votes(self, rows: DataFrame, *figures: Column) -> DataFrame:
-        """How many rows give a key each value of each attribute; the other attributes are null."""
-        sets = [[self.key, attribute] for attribute in self.attributes]
-        grouped = rows.dropna(subset=self.key).groupingSets(sets, self.key, *self.attributes)
-        return grouped.agg(F.count("*").alias("votes"), *figures)
+    attributes: tuple[str, ...]
 
     def table(self, votes: DataFrame) -> DataFrame:
         """One row per key, with the commonest non-null value of each attribute, or the smallest."""
@@ -47,3 +42,29 @@ class Entity:
         subject = ["key_value", "attribute_name"]
         disputed = values.groupBy(*subject).count().where("count > 1").select(*subject)
         return join_on(values, disputed, subject, "left_semi")
+
+
+def count_votes(
+    rows: DataFrame, entities: Sequence[Entity], **figures: Column
+) -> dict[Entity, DataFrame]:
+    """For each entity, how many rows give a key each value of each attribute, all in one pass.
+
+    A row of votes has its key, one attribute with the others null, ``votes`` and the ``figures``.
+    """
+    pairs = {(entity.key, name): entity for entity in entities for name in entity.attributes}
+    columns = dict.fromkeys(name for pair in pairs for name in pair)
+    owner = first_match(
+        (F.grouping(key) + F.grouping(name) == 0, entity.name)
+        for (key, name), entity in pairs.items()
+    )
+    figures = {"votes": F.count("*"), **figures}
+    counted = rows.groupingSets(list(pairs), *columns).agg(
+        owner.alias("_entity"), *(figure.alias(name) for name, figure in figures.items())
+    )
+    votes = materialize(counted)
+
+    def of_entity(entity: Entity) -> DataFrame:
+        own = votes.where(F.col("_entity") == entity.name).dropna(subset=entity.key)
+        return own.select(entity.key, *entity.attributes, *figures)
+
+    return {entity: of_entity(entity) for entity in entities}

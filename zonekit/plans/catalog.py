@@ -8,8 +8,15 @@ from zonekit.frames import union_all
 from zonekit.functions.delimited_text import delimiter_name
 from zonekit.lake import Lake
 from zonekit.operators import crawling
-from zonekit.operators import catalog as registries
-from zonekit.operators.catalog import Catalog
+from zonekit.operators.catalog import (
+    Catalog,
+    dataset_lifetimes,
+    entries_without_data,
+    missing_partitions,
+    purge_outcomes,
+    schema_changes,
+    with_new_schemas,
+)
 from zonekit.operators.conversion import ObjectStore
 from zonekit.operators.registration import register
 from zonekit.operators.tenants import Tenants
@@ -46,7 +53,7 @@ def crawl_datasets(spark: SparkSession, data_dir: str, work_dir: str | None = No
     """
     lake = Lake(spark, data_dir, work_dir)
     listing = data_files(ObjectStore(lake).listing(), *RECORD_EXTENSIONS)
-    files = data_files(ObjectStore(lake).contents(), *RECORD_EXTENSIONS)
+    files = ObjectStore(lake).record_files()
     columns, folders = together(
         spark,
         lambda: materialize(crawling.data_columns(files, count_files=True)),
@@ -89,7 +96,7 @@ def register_datasets(spark: SparkSession, data_dir: str, work_dir: str | None =
     ``rejected_datasets``.
     """
     lake = Lake(spark, data_dir, work_dir)
-    contents = data_files(ObjectStore(lake).contents(), *RECORD_EXTENSIONS)
+    contents = ObjectStore(lake).record_files()
     listing = Tenants.of(lake).with_owner(registrable_files(ObjectStore(lake).listing()))
     datasets = register(lake, listing, contents)
     names = ["database_name", "table_name", "crawler_name"]
@@ -114,7 +121,7 @@ def register_partitions(
     folders = crawling.dataset_folders(files)
     added, _ = together(
         spark,
-        lambda: materialize(registries.missing_partitions(folders, tables, catalog.partitions())),
+        lambda: materialize(missing_partitions(folders, tables, catalog.partitions())),
         lambda: lake.table("misplaced_files").replace(misplaced.select("table_id", *OBJECT_ID)),
     )
     catalog.partition_registry.add(added)
@@ -132,11 +139,11 @@ def sync_table_schemas(
     lake = Lake(spark, data_dir, work_dir)
     catalog = Catalog(lake)
     tables = catalog.raw_tables()
-    files = data_files(ObjectStore(lake).contents(), *RECORD_EXTENSIONS)
+    files = ObjectStore(lake).record_files()
     crawled = crawling.data_columns(of_datasets(files, tables))
-    changes = materialize(registries.schema_changes(tables, crawled))
+    changes = materialize(schema_changes(tables, crawled))
     registry = catalog.table_registry
-    registry.replace(registries.with_new_schemas(registry.read(), changes))
+    registry.replace(with_new_schemas(registry.read(), changes))
     return changes.drop("position")
 
 
@@ -150,7 +157,7 @@ def sync_remove_missing(
     lake = Lake(spark, data_dir, work_dir)
     catalog, files = Catalog(lake), data_files(ObjectStore(lake).listing())
     gone = materialize(
-        registries.entries_without_data(catalog.raw_tables(), catalog.partitions(), files)
+        entries_without_data(catalog.raw_tables(), catalog.partitions(), files)
     )
     is_table = F.col("entry_type") == "table"
     partitions = gone.where(~is_table).select(F.col("entry_id").alias("partition_id"))
@@ -166,8 +173,8 @@ def purge_datasets(spark: SparkSession, data_dir: str, work_dir: str | None = No
     lake = Lake(spark, data_dir, work_dir)
     catalog, lines = Catalog(lake), cleanup_lines(control_files(lake))
     tables = catalog.tables()
-    outcomes = materialize(registries.purge_outcomes(lines, tables, catalog.partitions()))
-    catalog.remove(tables.join(outcomes.where("outcome = 'dropped'"), "location", "left_semi"))
+    outcomes = purge_outcomes(lines, tables, catalog.partitions())
+    catalog.remove(tables.join(lines.select("location").distinct(), "location"))
     return outcomes
 
 
@@ -180,7 +187,7 @@ def replay_dataset_lifecycle(
     how often it came and went.
     """
     lake = Lake(spark, data_dir, work_dir)
-    lifetimes = registries.dataset_lifetimes(
+    lifetimes = dataset_lifetimes(
         registrable_files(ObjectStore(lake).listing()), cleanup_lines(control_files(lake))
     )
     return lifetimes.groupBy("location").agg(

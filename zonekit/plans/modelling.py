@@ -12,13 +12,14 @@ from zonekit.frames import union_all
 from zonekit.lake import Lake
 from zonekit.operators import dimensional, hierarchy, integrity
 from zonekit.operators.deployment import Model
-from zonekit.operators.normalized import Entity
+from zonekit.operators.normalized import Entity, count_votes
 from zonekit.plans import wealth
 from zonekit.storage import StoragePath, materialize
 
 FUND = Entity("fund", "ticker", ("fund_name", "fund_family", "asset_class"))
 FAMILY = Entity("family", "fund_family", ("family_country",))
-TRADE_ATTRIBUTES = ("account_id", "side", "units", "price", "gross", "fee", "net", "desk")
+FUND_ATTRIBUTES = (*FUND.attributes, *FAMILY.attributes)
+TRADE_ATTRIBUTES = ("account_id", "side", "desk", "traded_at", *wealth.TRADE_MEASURES)
 SNAPSHOT_MONTHS = ("2024-01", "2024-02", "2024-03", "2024-04", "2024-05", "2024-06")
 
 
@@ -190,10 +191,10 @@ def build_normalized_model(
     that were outvoted.
     """
     lake = Lake(spark, data_dir, work_dir)
-    attributes = [*FUND.attributes, *FAMILY.attributes]
-    trades, votes = _entity_votes(lake, *TRADE_ATTRIBUTES)
+    trades = materialize(wealth.trades(lake, "ticker", *TRADE_ATTRIBUTES, *FUND_ATTRIBUTES))
+    votes = _votes(trades)
     tables = {
-        "trade": trades.drop(*attributes),
+        "trade": trades.drop(*FUND_ATTRIBUTES),
         "fund": FUND.table(votes[FUND]),
         "family": FAMILY.table(votes[FAMILY]),
         "conflicts": _conflicts(votes),
@@ -205,12 +206,12 @@ def build_normalized_model(
     integrity.require(
         *_key_checks(trade, {FUND.key: fund}), *_key_checks(fund, {FAMILY.key: family})
     )
-    as_delivered = trades.select("trade_id", "ticker", F.struct(*attributes).alias("own"))
+    as_delivered = trades.select("trade_id", "ticker", F.struct(*FUND_ATTRIBUTES).alias("own"))
     return (
         as_delivered.join(fund, FUND.key, "left")
         .join(family, FAMILY.key, "left")
-        .withColumn("differs", F.struct(*attributes) != F.col("own"))
-        .select("trade_id", "ticker", *attributes, "differs")
+        .withColumn("differs", F.struct(*FUND_ATTRIBUTES) != F.col("own"))
+        .select("trade_id", "ticker", *FUND_ATTRIBUTES, "differs")
     )
 
 
@@ -219,15 +220,13 @@ def normalized_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns one row per key, attribute and competing value, with when that value was in use.
     """
-    return _conflicts(_entity_votes(Lake(spark, data_dir))[1])
+    trades = wealth.trades(Lake(spark, data_dir), "ticker", "traded_at", *FUND_ATTRIBUTES)
+    return _conflicts(_votes(trades))
 
 
-def _entity_votes(lake: Lake, *measures: str) -> tuple[DataFrame, dict[Entity, DataFrame]]:
-    columns = ["ticker", *FUND.attributes, *FAMILY.attributes, "traded_at", *measures]
-    trades = materialize(wealth.trades(lake, *columns))
-    span = F.min("traded_at").alias("first_traded_at"), F.max("traded_at").alias("last_traded_at")
-    counting = [partial(materialize, entity.votes(trades, *span)) for entity in (FUND, FAMILY)]
-    return trades, dict(zip((FUND, FAMILY), together(lake.spark, *counting)))
+def _votes(trades: DataFrame) -> dict[Entity, DataFrame]:
+    span = {"first_traded_at": F.min("traded_at"), "last_traded_at": F.max("traded_at")}
+    return count_votes(trades, [FUND, FAMILY], **span)
 
 
 def _conflicts(votes: dict[Entity, DataFrame]) -> DataFrame:

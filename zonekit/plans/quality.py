@@ -13,8 +13,9 @@ from zonekit.operators.classification import Classifier
 from zonekit.operators.conversion import ObjectStore
 from zonekit.operators.loading import past_bookmark
 from zonekit.operators.validation import Member, check_files, check_records
-from zonekit.sources.objects import data_files, of_datasets
-from zonekit.sources.records import RECORD_EXTENSIONS, file_cells, read_json_lines
+from zonekit.plans.wealth import TRADE_MEASURES
+from zonekit.sources.objects import of_datasets
+from zonekit.sources.records import file_cells, read_json_lines
 from zonekit.storage import materialize
 
 PORTAL_SCHEMA = {
@@ -27,7 +28,6 @@ PORTAL_SCHEMA = {
     "device": Member(["struct"]),
     "tags": Member(["array"]),
 }
-TRADE_MEASURES = ("units", "price", "gross", "fee", "net")
 
 
 def validate_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -38,7 +38,7 @@ def validate_files(spark: SparkSession, data_dir: str, work_dir: str | None = No
     """
     lake = Lake(spark, data_dir, work_dir)
     tables = Catalog(lake).tables().select("table_id", "location", "data_columns", "partition_keys")
-    checked = check_files(_record_files(lake).join(tables, "location"))
+    checked = check_files(ObjectStore(lake).record_files().join(tables, "location"))
     verdict_and_faults = F.concat(F.array(F.lit(None)), F.col("faults"))
     rows = checked.select(
         *("table_id", "object_key", "records", "broken_records", "mistyped_records"),
@@ -79,7 +79,7 @@ def profile_lake_columns(
     Values are compared as text, and all figures are exact. Stored as ``column_profiles``.
     """
     lake = Lake(spark, data_dir, work_dir)
-    cells = file_cells(_record_files(lake), with_marker=True)
+    cells = file_cells(ObjectStore(lake).record_files(), with_marker=True)
     profiles = profiling.profile_cells(cells, "location")
     counts = ["row_count", "null_count", "distinct_count"]
     ranges = ["min_value", "max_value", "min_length", "max_length"]
@@ -131,7 +131,7 @@ def classify_lake_columns(
     ``column_classes``.
     """
     lake = Lake(spark, data_dir, work_dir)
-    rows = Classifier().classify_cells(file_cells(_record_files(lake)), "location")
+    rows = Classifier().classify_cells(file_cells(ObjectStore(lake).record_files()), "location")
     columns = ["location", "column_name", "value_count", "match_count", "label", "sensitivity"]
     return lake.table("column_classes").replace(rows.select(*columns)).read()
 
@@ -178,12 +178,8 @@ def classify_with_saved_model(spark: SparkSession, data_dir: str, work_dir: str)
 
 def _column_features(lake: Lake) -> DataFrame:
     tables = Catalog(lake).tables()
-    cells = file_cells(of_datasets(_record_files(lake), tables))
+    cells = file_cells(of_datasets(ObjectStore(lake).record_files(), tables))
     columns = table_columns(tables).select("location", *learning.COLUMN)
     shapes = learning.value_shapes(cells, "location", "column_name")
     in_catalog = materialize(shapes.join(columns, ["location", "column_name"]).drop("location"))
     return materialize(learning.features(in_catalog))
-
-
-def _record_files(lake: Lake) -> DataFrame:
-    return data_files(ObjectStore(lake).contents(), *RECORD_EXTENSIONS)
