@@ -76,6 +76,12 @@ def with_flag(rows: DataFrame, name: str, others: DataFrame, keys: Sequence[str]
     return join_on(rows, found, keys, "left").withColumn(name, F.col(name).isNotNull())
 
 
+def within_range_of(rows: DataFrame, name: str) -> Column:
+    """That a column lies between its extremes in these rows, as a filter that reaches a scan."""
+    bounds = rows.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
+    return F.col(name).between(*(F.lit(bound).cast(rows.schema[name].dataType) for bound in bounds))
+
+
 def in_waves(rows: DataFrame, time: str, cutoffs: Sequence[str]) -> list[DataFrame]:
     """The rows before each cutoff that no earlier wave has, and then the rest."""
     waves = []

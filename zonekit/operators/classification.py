@@ -1,7 +1,8 @@
 """Label columns by the patterns that their values have, and rate how sensitive they are."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +19,10 @@ UNLABELLED_LEVEL = "Internal"
 
 
 class Rule(NamedTuple):
-    """A label, the pattern that a whole value must have, and the label's sensitivity."""
+    """A label, the pattern that a whole value must have, and the label's sensitivity.
+
+    Patterns are also joined into one, so they can't point back to a group by its number.
+    """
 
     label: str
     pattern: str
@@ -28,9 +32,6 @@ class Rule(NamedTuple):
     def count_column(self) -> str:
         return f"{self.label}_count"
 
-    def count(self, value: Column) -> Column:
-        return F.count_if(value.rlike(rf"^(?:{self.pattern})\z"))
-
 
 STANDARD_RULES = (
     Rule("email", r"[^@ ]++@[^@ ]+\.[A-Za-z]{2,}", "Highly Confidential"),
@@ -69,9 +70,15 @@ class Classifier:
         highest = F.max_by("sensitivity", rank).over(Window.partitionBy("table_name"))
         return self._labelled(counts).withColumn("table_sensitivity", highest)
 
-    def _counts(self) -> dict:
-        matches = {rule.count_column: rule.count for rule in self.rules}
-        return {"value_count": lambda value: F.count_if(value != ""), **matches}
+    def _counts(self) -> dict[str, Callable[[Column], Column]]:
+        any_rule = "|".join(rule.pattern for rule in self.rules)
+
+        def matches(pattern: str, value: Column) -> Column:
+            # Most values match nothing, which one shared test finds out for all rules.
+            return F.count_if(_is_wholly(value, any_rule) & _is_wholly(value, pattern))
+
+        by_rule = {rule.count_column: partial(matches, rule.pattern) for rule in self.rules}
+        return {"value_count": lambda value: F.count_if(value != ""), **by_rule}
 
     def _labelled(self, counts: DataFrame) -> DataFrame:
         best = F.col("match_count")
@@ -86,3 +93,7 @@ class Classifier:
                 ),
             }
         )
+
+
+def _is_wholly(value: Column, pattern: str) -> Column:
+    return value.rlike(rf"^(?:{pattern})\z")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonekit.concurrency import together
-from zonekit.frames import union_all
+from zonekit.frames import union_all, within_range_of
 from zonekit.functions import keys
 from zonekit.functions.columns import first_match
 from zonekit.lake import Lake
@@ -37,8 +37,11 @@ def ingest(lake: Lake, announced: DataFrame) -> DataFrame:
 
     Every step skips what is already done, so the same objects can be ingested again at any time.
     """
-    store, objects = ObjectStore(lake), lake.read("lake_objects", spread=True)
-    arrivals = materialize(_routed(announced, lake.read("lake_objects"), Tenants.of(lake)))
+    store, landed = ObjectStore(lake), lake.read("lake_objects")
+    arrivals = materialize(_routed(announced, landed, Tenants.of(lake)))
+    # A store grows in order of time, so this range lets a batch skip the content of older files.
+    is_recent = within_range_of(arrivals, "modified_at")
+    objects = lake.read("lake_objects", spread=True).where(is_recent)
 
     def convert() -> None:
         waiting = arrivals.where(F.col("route") == keys.CONVERT).select(*OBJECT_ID, "is_known")
@@ -47,7 +50,7 @@ def ingest(lake: Lake, announced: DataFrame) -> DataFrame:
 
     def forward() -> None:
         wanted = arrivals.where(F.col("route").isin(*CONTROL_ROUTES) & F.col("is_known"))
-        uploads = as_uploads(lake.read("lake_objects")).join(wanted, OBJECT_ID, "left_semi")
+        uploads = as_uploads(landed.where(is_recent)).join(wanted, OBJECT_ID, "left_semi")
         insert_new(lake.table(FORWARDED_TABLE, compact=True), uploads, UPLOAD)
 
     together(lake.spark, convert, forward)

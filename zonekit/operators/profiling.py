@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, TimestampNTZType, TimestampType
 
-from zonekit.frames import join_on, one_row, union_all
+from zonekit.frames import computed_once, join_on, one_row, union_all
 from zonekit.functions.columns import finite, named
 from zonekit.functions.values import NUMBER_TYPES
 from zonekit.sources.records import cell_value
@@ -130,12 +130,18 @@ def number_profiles(summaries: DataFrame, partition: str) -> DataFrame:
 
 def distinct_sketches(table: DataFrame, period: Column) -> DataFrame:
     """A HyperLogLog sketch and an exact value count for each column and period."""
-
-    def sketch(column: Column) -> Column:
-        return F.hll_sketch_agg(F.when(column.isNotNull(), F.xxhash64(column)), SKETCH_BITS)
-
-    summaries = per_column(table.columns, value_count=F.count, sketch=sketch).alias("_columns")
-    by_period = table.groupBy(period.alias("period")).agg(summaries)
+    hashes = _prepared(
+        table.withColumn("period", period),
+        "period",
+        table.columns,
+        lambda column: F.when(column.isNotNull(), F.xxhash64(column)),
+    )
+    summaries = per_column(
+        table.columns, value_count=F.count, sketch=lambda hashed: F.hll_sketch_agg(
+            hashed, SKETCH_BITS
+        )
+    )
+    by_period = hashes.groupBy("period").agg(summaries.alias("_columns"))
     return by_period.select("period", F.inline("_columns"))
 
 
@@ -162,12 +168,13 @@ def quantiles(
     shares = [percent / 100 for percent in percents]
     summaries = per_column(
         columns,
-        value_count=lambda column: F.count(finite(column)),
-        estimates=lambda column: F.percentile_approx(finite(column), shares, QUANTILE_ACCURACY),
+        value_count=F.count,
+        estimates=lambda column: F.percentile_approx(column, shares, QUANTILE_ACCURACY),
     )
     pairs = F.arrays_zip(F.lit(list(percents)), "estimates")
     return (
-        table.groupBy(group)
+        _prepared(table, group, columns, finite)
+        .groupBy(group)
         .agg(summaries.alias("_columns"))
         .select(group, F.inline("_columns"))
         .select("*", F.inline(pairs).alias("percent", "estimate"))
@@ -193,6 +200,14 @@ def top_values(table: DataFrame, count: int) -> DataFrame:
     )
 
 
+def _prepared(
+    table: DataFrame, group: str, names: Sequence[str], prepare: Callable[[Column], Column]
+) -> DataFrame:
+    """The inputs of sketches, computed first: inside a sketch, Spark doesn't compile them."""
+    inputs = F.struct(*(prepare(named(name)).alias(name) for name in names))
+    return computed_once(table, _inputs=inputs).select(group, "_inputs.*")
+
+
 def _range(value: Column, name: str) -> list[Column]:
     return [F.min(value).alias(f"min_{name}"), F.max(value).alias(f"max_{name}")]
 

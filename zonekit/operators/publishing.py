@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from zonekit.frames import no_rows
 from zonekit.functions.columns import first_match
 from zonekit.lake import Lake
 from zonekit.operators.loading import KeyedTable
@@ -59,9 +58,11 @@ class ChangeFeed:
         tag = f"delivery_{number}"
         if self._delivered.exists:
             sent = self._delivered.read().where(F.col("operation") != "delete")
+            changes = differences(sent, snapshot, self._key)
         else:
-            sent = no_rows(snapshot.sparkSession, snapshot.schema)
-        changes = differences(sent, snapshot, self._key).withColumn("delivery_no", F.lit(number))
-        stored = self._delivered.append(changes, tag=tag).appended(tag)
+            values = snapshot.drop(self._key).columns
+            changes = snapshot.select(self._key, F.lit("insert").alias("operation"), *values)
+        numbered = changes.withColumn("delivery_no", F.lit(number))
+        stored = self._delivered.append(numbered, tag=tag).appended(tag)
         self.outbox.append(as_messages(stored, self._key), tag=tag)
         return stored.drop("delivery_no")

@@ -7,8 +7,8 @@ summary with one row per block. Where the cuts fall affects the balance only, ne
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
-from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType
 
 from zonekit.frames import in_steps, join_on, shuffle_tasks
 
-MIN_BLOCK_ROWS = 10_000
+MIN_BLOCK_ROWS = 1_000
 
 _BLOCK = "sequence_block"
 _BLOCKS_PER_TASK = 4
@@ -119,10 +119,10 @@ class Sequences:
         )
 
     def _choose_cuts(self, rows: DataFrame) -> tuple[Column | None, int]:
-        """Evenly spaced points inside the keys that fill a whole block, as a sorted constant."""
+        """Evenly spaced points inside the keys that would fill a task, as a sorted constant."""
         total, blocks = rows.count(), _BLOCKS_PER_TASK * shuffle_tasks(rows.sparkSession)
         block_rows = max(MIN_BLOCK_ROWS, total // blocks)
-        if total <= 2 * block_rows:
+        if total <= _BLOCKS_PER_TASK * block_rows:
             return None, 0
         stride = min(_PROBES_PER_BLOCK, block_rows)
         points = rows.select(self._point.alias("point"))
@@ -131,10 +131,9 @@ class Sequences:
         ordered = F.sort_array(F.collect_list("point"))
         spaced = F.filter(ordered, lambda _, at: at % stride == 0)
         as_text = F.transform(spaced, lambda cut: F.array(F.to_json(cut["key"]), F.to_json(cut)))
-        cuts = set()
-        for (key, cut), (next_key, next_cut) in pairwise(probes.agg(as_text).first()[0]):
-            if key == next_key:
-                cuts |= {cut, next_cut}
+        candidates = probes.agg(as_text).first()[0]
+        per_key = Counter(key for key, _ in candidates)
+        cuts = {cut for key, cut in candidates if per_key[key] >= _BLOCKS_PER_TASK}
         constant = F.lit("[" + ",".join(sorted(cuts)) + "]")
         return F.sort_array(F.from_json(constant, ArrayType(points.schema[0].dataType))), len(cuts)
 
