@@ -6,8 +6,9 @@ session itself from reading the files.
 
 from __future__ import annotations
 
+import logging
 import threading
-from collections.abc import Collection, Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ from zonekit.storage import materialize
 _ANSI = "spark.sql.ansi.enabled"
 _ANSI_LOCK = threading.RLock()
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Access:
@@ -147,7 +150,7 @@ class Policy:
         return policy_lines(files).where((F.col("tenant") == self.tenant) & is_named)
 
 
-def row_conditions(table: DataFrame, predicates: Iterable[str]) -> dict[str, Column]:
+def row_conditions(table: DataFrame, predicates: Collection[str]) -> dict[str, Column]:
     """The predicates that are deterministic SQL conditions on nothing but the table's columns."""
     columns_only = table.select("*").alias("governed")
 
@@ -161,7 +164,10 @@ def row_conditions(table: DataFrame, predicates: Iterable[str]) -> dict[str, Col
         return plan.condition().deterministic() and plan.subqueries().isEmpty()
 
     with _null_on_errors(table.sparkSession):
-        return {text: F.expr(text) for text in sorted(predicates) if is_valid(text)}
+        conditions = {text: F.expr(text) for text in sorted(predicates) if is_valid(text)}
+    for text in sorted(set(predicates) - set(conditions)):
+        _log.warning("a row grant covers nothing because its predicate is invalid: %s", text)
+    return conditions
 
 
 @contextmanager
