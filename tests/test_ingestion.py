@@ -83,6 +83,17 @@ def test_files_of_unknown_tenants_are_neither_converted_nor_obeyed(tiny):
     assert tiny.run(access.access_command_log).isEmpty()
 
 
+def test_a_conversion_replaces_what_is_at_its_key_and_a_new_upload_is_converted_again(tiny):
+    tiny.add_objects({"a/b/c.xml": "<first>1</first>", "a/b/c.json": '{"replaced":1}'})
+    tiny.run(conversion.convert_and_archive)
+    assert tuples(tiny.run(catalog.infer_nested_schemas), "field_path") == [("first",)]
+    tiny.add_objects({"a/b/c.xml": "<second>2</second>"}, modified_at=day(2))
+    formats = tuples(tiny.run(catalog.detect_file_formats), "object_key", "file_format")
+    assert formats == [("a/b/c.json", "json"), ("a/b/c.xml", "other")]
+    tiny.run(conversion.convert_and_archive)
+    assert tuples(tiny.run(catalog.infer_nested_schemas), "field_path") == [("second",)]
+
+
 def test_converters_can_be_added(tiny):
     tiny.add_objects({"a/b/c.log": "quiet", "a/b/d.xls": ""})
     shout = Converter("txt", lambda content: (content.decode().upper(), 1))

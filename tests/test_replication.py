@@ -62,6 +62,11 @@ def test_a_stop_between_write_and_bookmark_doubles_no_row(tiny, target, monkeypa
     ]
 
 
+def test_a_database_target_without_a_lasting_bookmark_is_refused(tiny, target):
+    with pytest.raises(ValueError, match="work_dir"):
+        tiny.query(replicate_incremental, target=target)
+
+
 def test_rows_that_a_repeated_task_staged_twice_never_reach_the_target(spark, target, monkeypatch):
     write, repeats = target._write, [2]
 

@@ -7,14 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonekit.formats import decoded, markdown, workbooks, xml_documents
-from zonekit.frames import computed_once, latest, union_all
+from zonekit.frames import computed_once, latest
 from zonekit.functions import keys
 from zonekit.functions.columns import first_match
 from zonekit.lake import Lake
 from zonekit.sinks.folders import write_folder
 from zonekit.sources.objects import OBJECT_ID, data_files
 from zonekit.sources.records import RECORD_EXTENSIONS
-from zonekit.storage import StoragePath
+from zonekit.storage import StoragePath, materialize
 
 
 class Converter(NamedTuple):
@@ -30,6 +30,7 @@ MARKDOWN = {"md": Converter("json", markdown.to_json_lines)}
 STANDARD_CONVERTERS = XML | WORKBOOKS
 UNSUPPORTED = "unsupported_format"
 
+_UPLOAD = [*OBJECT_ID, "modified_at"]
 _ORIGINAL = ["bucket", "origin_key", "modified_at"]
 _PRECEDENCE = ["modified_at", "origin_key"]
 
@@ -139,14 +140,7 @@ class ObjectStore:
             F.col("content").cast("string").alias("text"),
         )
 
-    def contents(self) -> DataFrame:
-        """Every object as the store now stands, with its content, ready to be parsed."""
-        return self.listing("content", spread=True)
-
-    def record_files(self) -> DataFrame:
-        return data_files(self.contents(), *RECORD_EXTENSIONS)
-
-    def listing(self, *details: Column | str, spread: bool = False) -> DataFrame:
+    def listing(self, *details: Column | str) -> DataFrame:
         """Every object as the store now stands, with its ``state`` and ``origin_key``.
 
         The ``details`` are computed at the scan, so content isn't shuffled unless it is one of
@@ -154,22 +148,39 @@ class ObjectStore:
         """
         columns = [*OBJECT_ID, "state", "origin_key", "modified_at", *details]
         as_landed = {"state": F.lit("untouched"), "origin_key": F.col("object_key")}
-        given = self._lake.read("lake_objects", spread=spread)
-        landed = given.withColumns(as_landed).select(*columns)
+        landed = self._lake.read("lake_objects").withColumns(as_landed).select(*columns)
         if not self._output.exists:
             return landed
-        written = self._output.read()
-        taken = written.select(
-            "bucket", F.explode(F.array("object_key", "origin_key")).alias("object_key")
-        )
-        newest = latest(written.select(*columns), OBJECT_ID, _PRECEDENCE)
-        return union_all([landed.join(taken, OBJECT_ID, "left_anti"), newest])
+        written = latest(self._output.read().select(*columns), OBJECT_ID, _PRECEDENCE)
+        return written.unionByName(landed.join(self._hidden(), _UPLOAD, "left_anti"))
+
+    def contents(self) -> DataFrame:
+        """The objects that need no conversion, as the store now stands, with their content.
+
+        Few of these are ever replaced, so leaving those out doesn't shuffle the others.
+        """
+        is_ready = ~keys.extension(F.col("object_key")).isin(*keys.CONVERTIBLE_EXTENSIONS)
+        landed = self._lake.read("lake_objects", spread=True).where(is_ready)
+        if not self._output.exists:
+            return landed
+        converted = latest(self.converted(), OBJECT_ID, _PRECEDENCE).select(*landed.columns)
+        replaced = materialize(self._hidden().where(is_ready))
+        return converted.unionByName(landed.join(replaced, _UPLOAD, "left_anti"))
+
+    def record_files(self) -> DataFrame:
+        return data_files(self.contents(), *RECORD_EXTENSIONS)
 
     def export(self, root: StoragePath) -> None:
         """Copy the converted and archived objects to real files, and note those that fail."""
         outcomes = write_folder(latest(self._output.read(), OBJECT_ID, _PRECEDENCE), root)
         self._lake.table("export_failures").replace(outcomes.dropna(subset="error"))
 
+    def _hidden(self) -> DataFrame:
+        """The landed objects that were replaced, and the uploads that were archived."""
+        written, landed = self._output.read(), self._lake.read("lake_objects").select(*_UPLOAD)
+        archived = self.converted().select(*_ORIGINAL).toDF(*_UPLOAD)
+        return landed.join(written, OBJECT_ID, "left_semi").unionByName(archived)
+
     def _attempts(self) -> DataFrame:
         """One row per original. It is unsupported only until a run has a converter for it."""
         attempts = self._output.screened().where(F.col("state") != "archived")
@@ -177,6 +188,5 @@ class ObjectStore:
             return attempts
         was_unsupported = F.col("reason").eqNullSafe(UNSUPPORTED)
         tried = attempts.where(~was_unsupported)
-        return tried.unionByName(
-            attempts.where(was_unsupported).join(tried, _ORIGINAL, "left_anti")
-        )
+        never_tried = attempts.where(was_unsupported).join(tried, _ORIGINAL, "left_anti")
+        return tried.unionByName(never_tried)

@@ -11,6 +11,7 @@ import threading
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -106,13 +107,9 @@ class Policy:
         row_grants = states.where(allows_reading() & (scope == "rows"))
         predicates = [row.target for row in row_grants.select(target).distinct().collect()]
         conditions = row_conditions(table, predicates)
-        with _null_on_errors(table.sparkSession):
-            met = table.select(F.array(*conditions.values()).cast("array<boolean>").alias("met"))
-        kinds = materialize(met.groupBy("met").agg(F.count("*").alias("rows")))
-        valid = F.lit(list(conditions)).cast("array<string>")
-        true_predicates = F.filter(valid, lambda _, at: F.get("met", at))
+        kinds = _rows_by_predicates_met(table, conditions)
         covered = (
-            kinds.select("*", F.explode(true_predicates).alias("target"))
+            kinds.select("met", "rows", F.explode("predicates").alias("target"))
             .join(row_grants.select("user_name", target), "target")
             .dropDuplicates(["user_name", "met", "rows"])
             .groupBy("user_name")
@@ -122,7 +119,7 @@ class Policy:
         def targets(condition: Column) -> Column:
             return F.count_distinct(F.when(allows_reading() & condition, target))
 
-        is_invalid = (scope == "rows") & ~F.array_contains(valid, target)
+        is_invalid = (scope == "rows") & ~target.isin(list(conditions))
         users = states.groupBy("user_name").agg(
             F.bool_or(allows_reading() & (scope == "table")).alias("whole_table"),
             targets((scope == "column") & target.isin(table.columns)).alias("shown"),
@@ -150,9 +147,18 @@ class Policy:
         return policy_lines(files).where((F.col("tenant") == self.tenant) & is_named)
 
 
+def _rows_by_predicates_met(table: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
+    """How many ``rows`` meet each combination, given as flags (``met``) and as ``predicates``."""
+    with _null_on_errors(table.sparkSession):
+        flags = table.select(F.array(*conditions.values()).cast("array<boolean>").alias("met"))
+    counts = materialize(flags.groupBy("met").agg(F.count("*").alias("rows")))
+    texts = F.lit(list(conditions)).cast("array<string>")
+    return counts.withColumn("predicates", F.filter(texts, lambda _, at: F.get("met", at)))
+
+
 def row_conditions(table: DataFrame, predicates: Collection[str]) -> dict[str, Column]:
     """The predicates that are deterministic SQL conditions on nothing but the table's columns."""
-    columns_only = table.select("*").alias("governed")
+    columns_only = table.select("*").alias(uuid4().hex)
 
     def is_valid(predicate: str) -> bool:
         try:

@@ -6,11 +6,13 @@ table definitions and partition folders are fetched from the cluster, to be writ
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+from zonekit.concurrency import together
 from zonekit.functions import delimited_text, keys
 from zonekit.functions.columns import named
 from zonekit.functions.values import Value, type_bit, type_names, widest_type
@@ -47,7 +49,8 @@ class LandingZone:
         """Bring the database in line with the folder, and return the names of its tables.
 
         A new dataset is crawled, a known one only gains partitions, and one that a cleanup file has
-        named since its last file is dropped. ``crawl_again`` defines all tables anew.
+        named since its last file is dropped. ``crawl_again`` defines all tables anew. A dataset
+        that can't be read raises an error once all others are done.
         """
         objects = read_folder(self.root, self.bucket)
         files = data_files(objects.drop("content"), *FORMATS)
@@ -66,10 +69,13 @@ class LandingZone:
         datasets, registered = dict(examples.toLocalIterator()), set(self.database.table_names())
         for name in registered - set(datasets):
             self.database.drop(name)
-        for name, oldest in datasets.items():
+
+        def update(name: str, oldest: Row) -> None:
             if crawl_again or name not in registered:
                 self._create(name, oldest)
             self.database.add_partitions(name, self._partitions(files, oldest))
+
+        together(self.root.spark, *(partial(update, *dataset) for dataset in datasets.items()))
         return sorted(datasets)
 
     def table(self, name: str) -> DataFrame:

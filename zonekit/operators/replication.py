@@ -130,7 +130,7 @@ class TenantReplicas:
                 database = connect(table.db_name)
                 target = JdbcTable(self._lake.spark, database, table.db_schema, table.table_name)
                 for tag, rows in runs.items():
-                    target.append(_typed(rows, table), tag=tag)
+                    target.append(_typed(rows, table), tag=f"table_{table.table_id}_{tag}")
             except Exception as error:
                 _log.exception("table %s wasn't delivered", table.table_id)
                 return f"{type(error).__name__}: {error}"

@@ -47,10 +47,10 @@ def check_records(records: DataFrame, schema: Mapping[str, Member]) -> DataFrame
 
 
 def check_files(files: DataFrame) -> DataFrame:
-    """Judge files that carry their table's ``data_columns`` and ``partition_keys``.
+    """Check files that carry their table's ``data_columns`` and ``partition_keys``.
 
     Adds the counts, the ``unknown_columns``, the ``status``, and the ``faults``: each bad record
-    with its number and reason. A file is judged within its own row, so nothing is shuffled.
+    with its number and reason. A file is checked within its own row, so nothing is shuffled.
     """
     expected = F.col("data_columns.name")
 

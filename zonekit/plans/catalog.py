@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from zonekit.concurrency import together
 from zonekit.frames import union_all
 from zonekit.functions.delimited_text import delimiter_name
+from zonekit.functions.keys import CONVERTIBLE_EXTENSIONS
 from zonekit.lake import Lake
 from zonekit.operators import crawling
 from zonekit.operators.catalog import (
@@ -34,7 +35,9 @@ def detect_file_formats(
     Returns one row per file with its format and records, and for delimited text also its delimiter,
     whether it has a header, and its column names.
     """
-    files = data_files(ObjectStore(Lake(spark, data_dir, work_dir)).contents())
+    store = ObjectStore(Lake(spark, data_dir, work_dir))
+    unconverted = data_files(store.listing(), *CONVERTIBLE_EXTENSIONS)
+    files = union_all([data_files(store.contents()), unconverted])
     return read_files(files).select(
         *OBJECT_ID,
         "file_format",

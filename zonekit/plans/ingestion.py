@@ -85,7 +85,7 @@ def reconcile_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what ingestion would do with each stored object, judging by its key alone.
+    """Show what ingestion would do with each stored object, going by its key alone.
 
     Returns one row per object with the parts of its key and its route. No content is read.
     """

@@ -123,6 +123,8 @@ def replicate_tenant_tables(
     also sent there; a table that fails is noted in ``replica_failures`` and catches up in the next
     run.
     """
+    if connect and not work_dir:
+        raise ValueError("replicating to a database needs a work_dir, which keeps the bookmarks")
     lake = Lake(spark, data_dir, work_dir)
     replicas = TenantReplicas(lake)
     replicas.copy_new_files()

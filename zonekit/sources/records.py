@@ -106,13 +106,13 @@ def cells(
 ) -> DataFrame:
     """One row per column of a record: ``column_no``, ``column_name``, ``value_type``, ``value``.
 
-    ``with_marker`` adds a row with a null name for every input row, so that one pass over the
+    ``with_marker`` adds a row with a null name for every sound record, so that one pass over the
     cells can count the records too.
     """
     record = F.col("record")
     pairs = F.arrays_zip(record["names"].alias("name"), record["tokens"].alias("token"))
     if with_marker:
-        pairs = F.concat(F.coalesce(pairs, F.array()), F.array(F.lit(None)))
+        pairs = F.concat(pairs, F.array(F.lit(None)))
     value = applied(value_of, "_pair.token")
     return (
         records.select("*", F.posexplode(pairs).alias("column_no", "_pair"))

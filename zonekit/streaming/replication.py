@@ -36,6 +36,8 @@ def replicate_incremental(
     Each batch goes to a table folder, whose quarantine takes the lines that the layout can't hold.
     With a ``target``, it is then sent on to that database. The stream's checkpoint is the bookmark.
     """
+    if target and not work_dir:
+        raise ValueError("replicating to a database needs a work_dir, which keeps the bookmark")
     lake = Lake(spark, data_dir, work_dir)
     replica = lake.screened_table("replica/portal_logs", evidence=["line"])
 
