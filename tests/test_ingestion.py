@@ -167,6 +167,16 @@ def test_the_catalog_follows_a_dataset_through_its_life(landed):
     assert registered(landed) == ([], [])
 
 
+def test_a_table_whose_first_file_has_no_records_is_defined_by_a_later_one(tiny):
+    tiny.add("tenant_registry", dict(acronym="wealth"))
+    tiny.add_objects({"a/t/_SUCCESS": ""})
+    tiny.run(catalog.register_datasets)
+    assert registered(tiny) == ([("t", "unknown", "", [])], [])
+    tiny.add_objects({"a/t/f.json": '{"id":1}'})
+    tiny.run(catalog.register_datasets)
+    assert registered(tiny) == ([("t", "json", "id:bigint", [])], [])
+
+
 def test_entries_without_data_leave_both_registries(landed):
     folder = f"s3://{BUCKET}/erp/"
     landed.add(

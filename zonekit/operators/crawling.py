@@ -11,6 +11,9 @@ from zonekit.sources import objects
 from zonekit.sources.documents import xml_fields
 from zonekit.sources.records import file_cells, read_files
 
+# The format of a dataset that has no sound record yet.
+UNKNOWN_FORMAT = "unknown"
+
 _DIALECT = ["file_format", "delimiter", "has_header"]
 
 
@@ -84,7 +87,7 @@ def with_schemas(datasets: DataFrame, columns: DataFrame) -> DataFrame:
     )
     return datasets.join(schemas, "location", "left").select(
         *datasets.columns,
-        F.coalesce("dialect.file_format", F.lit("unknown")).alias("file_format"),
+        F.coalesce("dialect.file_format", F.lit(UNKNOWN_FORMAT)).alias("file_format"),
         "dialect.delimiter",
         "dialect.has_header",
         F.coalesce("data_columns", F.array()).alias("data_columns"),

@@ -70,7 +70,8 @@ def register(lake: Lake, listing: DataFrame, contents: DataFrame) -> DataFrame:
     """Register the datasets and partitions of files, and say what became of each dataset.
 
     ``listing`` has the files with their owner, and ``contents`` has them with their content, which
-    is read for new tables only. Ids are derived, so the registries can be written in any order.
+    is read only for tables that are new or have had no record so far. Ids are derived, so the two
+    registries can be written in any order.
     """
     catalog = Catalog(lake)
     tables, partitions = catalog.tables(), catalog.partitions()
@@ -84,10 +85,16 @@ def register(lake: Lake, listing: DataFrame, contents: DataFrame) -> DataFrame:
     )
     new_tables = created.join(crawling.partition_keys(folders), "location")
 
-    def add_tables() -> None:
-        if not created.isEmpty():
-            columns = crawling.data_columns(of_datasets(contents, created))
-            catalog.table_registry.add(crawling.with_schemas(new_tables, columns))
+    def define_tables() -> None:
+        blank = of_datasets(tables.where(F.col("file_format") == crawling.UNKNOWN_FORMAT), datasets)
+        pending = union_all([created, blank])
+        if pending.isEmpty():
+            return
+        columns = crawling.data_columns(of_datasets(contents, pending))
+        undefined = new_tables.unionByName(blank.select(*new_tables.columns))
+        others = catalog.table_registry.read().join(blank, "table_id", "left_anti")
+        defined = crawling.with_schemas(undefined, columns)
+        catalog.table_registry.replace(union_all([others, defined]))
 
     def add_partitions() -> None:
         missing = missing_partitions(folders, union_all([tables, new_tables]), partitions)
@@ -98,5 +105,5 @@ def register(lake: Lake, listing: DataFrame, contents: DataFrame) -> DataFrame:
         report = rejected.select("location", *_NAMES, F.col("action").alias("reason"))
         insert_new(lake.table("rejected_datasets", compact=True), report, ["location", "reason"])
 
-    together(lake.spark, add_tables, add_partitions, report_rejections)
+    together(lake.spark, define_tables, add_partitions, report_rejections)
     return with_unlisted_partitions(datasets, folders, tables, partitions)
