@@ -79,8 +79,12 @@ def results(request, spark, data_dir):
     def run(name):
         return jobs()[name](spark, data_dir).toArrow()
 
-    with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(run, name) for name in sorted(names)}
+    # Spark can't safely start its very first streams from several threads at once.
+    streams = {name for name, job in jobs().items() if ".streaming." in job.__module__}
+    with ThreadPoolExecutor(3) as pool, ThreadPoolExecutor(1) as in_turn:
+        return {
+            name: (in_turn if name in streams else pool).submit(run, name) for name in sorted(names)
+        }
 
 
 @pytest.fixture

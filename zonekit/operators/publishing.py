@@ -1,4 +1,6 @@
-"""Hand governed views to consumers, as messages or as the changes since the last delivery."""
+"""Hand governed views to consumers: as files, as messages, or as changes since a delivery."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +8,13 @@ from pyspark.sql.types import StructType
 
 from zonekit.functions.columns import first_match
 from zonekit.lake import Lake
-from zonekit.operators.loading import KeyedTable
+from zonekit.operators.governance import Access
+from zonekit.operators.loading import KeyedTable, insert_new, not_stored
+from zonekit.sinks.delimited import DelimitedTable
+from zonekit.sinks.spark_catalog import plain_name
+from zonekit.sinks.tables import Table
+
+LAYER = "distribution"
 
 _PAYLOAD_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -14,6 +22,18 @@ _PAYLOAD_OPTIONS = {
 }
 
 
+def publish_files(
+    lake: Lake,
+    name: str,
+    view: DataFrame,
+    partition_by: Sequence[str] = (),
+    stored_as: type[Table] = DelimitedTable,
+) -> DataFrame:
+    """Write a view to the distribution layer, point its name at the new files, and read it back."""
+    files = stored_as(lake.work / LAYER / plain_name(name), partition_by=partition_by)
+    return lake.database(LAYER).register(name, files.replace(view))
+
+
 def as_messages(view: DataFrame, key: str) -> DataFrame:
     """One message per row: a ``message_key``, and the non-null cells as a JSON ``payload``."""
     return view.select(
@@ -40,12 +60,32 @@ def differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     )
 
 
+class MessageFeed:
+    """A subscriber's outbox of new rows. Rows that are equal in ``identity`` are copies of one."""
+
+    def __init__(self, lake: Lake, name: str, key: str, identity: str):
+        self.outbox = lake.table(f"{LAYER}/{plain_name(name)}")
+        # The ids may be hidden from the subscriber, so they are kept outside their layer.
+        self._handled = lake.table(f"handled/{plain_name(name)}", compact=True)
+        self._key, self._identity = key, identity
+
+    def send(self, rows: DataFrame, access: Access, tag: str) -> None:
+        """Send what the subscriber may see of the rows that no earlier batch had.
+
+        The ids are committed last, so a batch that is replayed finds the same rows to be new.
+        """
+        new = not_stored(rows.distinct(), self._handled, [self._identity])
+        self.outbox.append(as_messages(access.view(new), self._key), tag=tag)
+        insert_new(self._handled, rows.select(self._identity).distinct(), [self._identity], tag=tag)
+
+
 class ChangeFeed:
     """A subscriber's outbox of changes, and the snapshot that they have been sent so far."""
 
     def __init__(self, lake: Lake, name: str, key: str):
-        self.outbox = lake.table(f"{name}/outbox")
-        self._delivered = KeyedTable(lake.work / f"{name}/snapshot", [key], ["delivery_no"])
+        folder = lake.work / LAYER / plain_name(name)
+        self.outbox = Table(folder / "outbox")
+        self._delivered = KeyedTable(folder / "snapshot", [key], ["delivery_no"])
         self._key = key
 
     def deliver(self, snapshot: DataFrame) -> DataFrame:

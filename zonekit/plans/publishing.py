@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from zonekit.functions.columns import before, month_of
 from zonekit.lake import Lake
-from zonekit.operators.publishing import ChangeFeed
+from zonekit.operators.publishing import ChangeFeed, publish_files
 from zonekit.plans import wealth
-from zonekit.sinks.delimited import DelimitedTable
-from zonekit.sinks.spark_catalog import plain_name
 
 
 def publish_table(
@@ -25,11 +23,10 @@ def publish_table(
     lake = Lake(spark, data_dir, work_dir)
     view = wealth.access(lake, user, "fund_trades").view(lake.read("fund_trades"))
     month = F.coalesce(month_of("traded_at"), F.lit("unknown"))
-    name = f"fund_trades_for_{plain_name(user)}"
-    files = DelimitedTable(lake.work / f"distribution/{name}", partition_by=["trade_month"])
-    files.replace(view.withColumn("trade_month", month))
+    by_month = view.withColumn("trade_month", month)
+    published = publish_files(lake, f"fund_trades_for_{user}", by_month, ["trade_month"])
     columns = ["record_id", "ticker", "asset_class", "side", "units", "net", "traded_at", "note"]
-    return lake.database("distribution").register(name, files).select(*columns, "trade_month")
+    return published.select(*columns, "trade_month")
 
 
 def publish_changes(
@@ -46,7 +43,7 @@ def publish_changes(
     """
     lake = Lake(spark, data_dir, work_dir)
     changes, access = lake.read("crm_accounts"), wealth.access(lake, user, "crm_accounts")
-    feed = ChangeFeed(lake, f"distribution/account_changes_for_{plain_name(user)}", "account_id")
+    feed = ChangeFeed(lake, f"account_changes_for_{user}", "account_id")
 
     def snapshot(loaded: DataFrame) -> DataFrame:
         view = access.view(wealth.current_accounts(loaded, *loaded.columns))

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from zonekit.lake import Lake
-from zonekit.operators.loading import not_stored
-from zonekit.operators.publishing import as_messages, payload_fields
+from zonekit.operators.publishing import MessageFeed, payload_fields
 from zonekit.plans import wealth
 from zonekit.sinks.spark_catalog import plain_name
 from zonekit.streaming.batches import CATCH_UP, Pace, for_each_batch
@@ -19,21 +18,18 @@ def publish_stream(
 ) -> DataFrame:
     """Send a subscriber each account change that they may see, once, as a keyed JSON message.
 
-    Grants are read for every batch, so a REVOKE takes effect while the stream runs.
+    Grants are read for every batch, so a REVOKE takes effect while the stream runs. Returns the
+    messages, with some fields read back from their payload.
     """
     lake = Lake(spark, data_dir, work_dir)
-    name = f"accounts_for_{plain_name(user)}"
-    outbox = lake.table(f"distribution/{name}")
-    # The ids may be hidden from the subscriber, so they are kept outside the distribution layer.
-    handled = lake.table(f"handled/{name}", compact=True)
+    name = f"accounts_for_{user}"
+    feed = MessageFeed(lake, name, key="account_id", identity="change_id")
 
     def publish_batch(changes: DataFrame, tag: str) -> None:
-        new = not_stored(changes, handled, ["change_id"])
-        view = wealth.access(lake, user, "crm_accounts").view(new.distinct())
-        outbox.append(as_messages(view, "account_id"), tag=tag)
-        handled.append(new.select("change_id").distinct(), tag=tag)
+        feed.send(changes, wealth.access(lake, user, "crm_accounts"), tag)
 
-    for_each_batch(lake, name, "crm_accounts", publish_batch, pace)
-    received = outbox.read().withColumn("row", payload_fields(lake.read("crm_accounts").schema))
+    for_each_batch(lake, plain_name(name), "crm_accounts", publish_batch, pace)
+    row = payload_fields(lake.read("crm_accounts").schema)
+    received = feed.outbox.read().withColumn("row", row)
     fields = ["change_id", "account_name", "segment", "country", "is_deleted", "changed_at"]
     return received.select("message_key", "payload", *(f"row.{field}" for field in fields))
