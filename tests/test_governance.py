@@ -20,7 +20,7 @@ def table(spark):
 
 @pytest.fixture(scope="module")
 def views(table):
-    return {"trades": Access(predicates=frozenset(["desk = 'east'"])).view(table)}
+    return {"trades": Access(predicates=frozenset(["desk = 'east'"])).sealed_view(table)}
 
 
 COMMANDS = st.tuples(
@@ -138,6 +138,25 @@ def test_sql_that_reaches_around_the_views_is_refused(spark, views, unguarded, s
     assert spark.catalog.tableExists(f"{unguarded['database']}.trades")
 
 
+@pytest.mark.parametrize("columns", [[], ["id", "desk"]])
+@pytest.mark.parametrize(
+    "condition",
+    [
+        "a = b AND CAST(a AS INT) > 0",
+        "a = b AND assert_true(coalesce(a, '1') = '1', a) IS NULL",
+        "CAST(folder AS INT) > 0",
+        "CAST(folder AS INT) > 0 AND desk = 'east'",
+    ],
+)
+def test_no_error_can_be_provoked_on_a_hidden_value(spark, tmp_path, columns, condition):
+    rows = [(1, "east", "1", "1", "1"), (2, "west", "hidden", "hidden", "hidden")]
+    stored = spark.createDataFrame(rows, "id int, desk string, a string, b string, folder string")
+    stored.coalesce(1).write.partitionBy("folder").parquet(str(tmp_path / "t"))
+    granted = Access(columns=frozenset(columns), predicates=frozenset(["desk = 'east'"]))
+    view = granted.sealed_view(spark.read.parquet(str(tmp_path / "t")))
+    assert tuples(run_sql(spark, f"SELECT id FROM t WHERE {condition}", {"t": view})) == [(1,)]
+
+
 @pytest.fixture(scope="module")
 def unguarded(spark, table, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("unguarded") / "trades")

@@ -17,7 +17,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonekit.frames import join_on, latest
+from zonekit.frames import computed_once, join_on, latest
 from zonekit.functions.columns import any_of, named
 from zonekit.operators.grants import GRANT, allows_reading, grant_events, grant_states
 from zonekit.sources.control_files import COMMAND_ORDER, policy_lines
@@ -53,6 +53,20 @@ class Access:
             masked = [name for name in table.columns if name not in shown]
             return table.withColumns({name: F.when(covered, named(name)) for name in masked})
 
+    def sealed_view(self, table: DataFrame) -> DataFrame:
+        """The view for SQL that the user has written, none of which may run on a hidden value.
+
+        Spark is free to apply the user's filter before the grants, and a failing cast would then
+        quote a hidden value. Here each column that isn't wholly visible depends on a flag that
+        exists only after the grants, so the user's filters on it don't move down to the scan.
+        """
+        if self.whole_table:
+            return table
+        guarded = set(table.columns) - self.columns
+        cells = {name: F.when(F.col("_granted"), named(name)) for name in guarded}
+        flagged = computed_once(self.view(table), _granted=F.lit(True))
+        return flagged.withColumns(cells).drop("_granted")
+
     def relation(self, table: DataFrame, name: str) -> DataFrame:
         """The view without the columns that are hidden in every row."""
         offered = table.columns if self.predicates else self.whole_columns(table)
@@ -94,7 +108,7 @@ class Policy:
 
     def views(self, user: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         granted = self.access(user, tables)
-        return {name: granted[name].view(table) for name, table in tables.items()}
+        return {name: granted[name].sealed_view(table) for name, table in tables.items()}
 
     def coverage(self, name: str, table: DataFrame) -> DataFrame:
         """How many rows and cells of a table each user that a command names can see.
