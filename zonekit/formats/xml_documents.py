@@ -18,6 +18,8 @@ _DECLARED_ENCODING = re.compile(rb"""<\?xml[^>]*encoding\s*=\s*["']([\w.-]+)""")
 
 
 class Element:
+    """An element, with the pieces of text that lie between its children."""
+
     def __init__(self, name: str, attributes: dict[str, str]):
         self.name = name
         self.attributes = attributes
@@ -50,6 +52,7 @@ class Element:
 
 
 def field_name(name: str) -> str:
+    """The name of an element or attribute as a JSON field."""
     return name.replace(":", "_", 1) if name.startswith(FLATTENED_PREFIXES) else name
 
 

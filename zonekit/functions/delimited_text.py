@@ -38,6 +38,7 @@ def first_line(text: Column) -> Column:
 
 
 def commonest_delimiter(line: Column) -> Column:
+    """The delimiter whose removal shortens the line most."""
     ranked = [
         F.struct(
             F.octet_length(F.replace(line, F.lit(delimiter))).alias("rest"),
@@ -59,6 +60,7 @@ def rows(text: Column, delimiter: Column) -> Column:
 
 
 def ends_inside_quotes(row: Column, delimiter: Column) -> Column:
+    """Whether a row was cut off before the closing quote of a field."""
     return row.contains('"') & ~F.rlike(row, _pattern(_COMPLETE_ROW, delimiter))
 
 

@@ -83,6 +83,7 @@ def members(text: Column) -> Column:
 
 
 def record(names: Column, tokens: Column) -> Column:
+    """The form that all records have, delimited ones too."""
     return F.struct(names.alias("names"), tokens.alias("tokens"))
 
 

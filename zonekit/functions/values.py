@@ -31,6 +31,7 @@ class Value(NamedTuple):
 
     @classmethod
     def of_json(cls, token: Column) -> Value:
+        """The value of a valid JSON token."""
         cases = [(token.startswith(start), name) for start, name in _JSON_TYPE_BY_START.items()]
         present = token != "null"
         return cls(
@@ -41,6 +42,7 @@ class Value(NamedTuple):
     @classmethod
     def of_field(cls, token: Column) -> Value:
         # Most text is told from numbers and booleans by its start or size, without a pattern.
+        """The value of a delimited field. An empty one is null."""
         may_be_number = (token >= "-") & (token < ":")
         cases = [
             (may_be_number & _is_bigint(token), "bigint"),

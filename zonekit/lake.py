@@ -50,6 +50,7 @@ class Lake:
         return self._spread(name, rows) if spread else rows
 
     def table(self, name: str, **layout) -> Table:
+        """A stored table of the work folder; ``layout`` takes the options of :class:`Table`."""
         return Table(self.work / name, **layout)
 
     def screened_table(self, name: str, **layout) -> ScreenedTable:

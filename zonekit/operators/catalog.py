@@ -4,6 +4,8 @@ Both registries are DataFrames, so maintaining millions of entries takes a few j
 call per entry. No step here touches a data file.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +41,8 @@ class Registry:
 
 
 class Catalog:
+    """The lake's tables and their partitions, as the last job left them."""
+
     def __init__(self, lake: Lake):
         self.table_registry = Registry(lake, "catalog_tables")
         self.partition_registry = Registry(lake, "catalog_partitions")
@@ -149,28 +153,28 @@ def with_new_schemas(entries: DataFrame, changes: DataFrame) -> DataFrame:
     return updated.withColumn("data_columns", F.coalesce("_columns", "data_columns"))
 
 
-def entries_without_data(tables: DataFrame, partitions: DataFrame, files: DataFrame) -> DataFrame:
-    """The tables and partitions with no file under their location.
-
-    "Starts with" becomes an equality by cutting each address at every slash, and at the lengths of
-    any table locations that don't end in one.
-    """
-    address = F.col("address")
+def _address_prefixes(files: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """Each distinct start of a file's address that ends in a slash or has one of the lengths."""
+    address, slash = F.col("address"), F.lit("/")
     addresses = files.select(keys.address(F.col("bucket"), F.col("object_key")).alias("address"))
     folders = addresses.select(keys.folder(address).alias("address")).distinct()
-    slash = F.lit("/")
     ancestors = F.transform(
         F.split(address, "/"),
         lambda _, at: F.concat(F.call_function("substring_index", address, slash, at + 1), slash),
     )
+    cut = [addresses.select(address.substr(1, length).alias("prefix")) for length in lengths]
+    return union_all([folders.select(F.explode(ancestors).alias("prefix")), *cut]).distinct()
+
+
+def entries_without_data(tables: DataFrame, partitions: DataFrame, files: DataFrame) -> DataFrame:
+    """The tables and partitions with no file under their location.
+
+    "Starts with" becomes an equality by cutting each address at every slash, and at the lengths of
+    any table locations that don't end in one.
+    """
     unterminated = tables.where(~F.col("location").endswith("/"))
     lengths = unterminated.agg(F.collect_set(F.length("location"))).first()[0]
-    prefixes = union_all(
-        [
-            folders.select(F.explode(ancestors).alias("prefix")),
-            *(addresses.select(address.substr(1, length).alias("prefix")) for length in lengths),
-        ]
-    ).distinct()
+    prefixes = _address_prefixes(files, lengths)
 
     def with_data(entries: DataFrame, prefix: Column, flag: str) -> DataFrame:
         found = prefixes.withColumn(flag, F.lit(True))

@@ -168,6 +168,7 @@ class ObjectStore:
         return converted.unionByName(landed.join(replaced, _UPLOAD, "left_anti"))
 
     def record_files(self) -> DataFrame:
+        """The delimited and JSON data files, with their content."""
         return data_files(self.contents(), *RECORD_EXTENSIONS)
 
     def export(self, root: StoragePath) -> None:

@@ -154,6 +154,8 @@ def _sources(settings: object) -> Iterator[str]:
 
 @dataclass(frozen=True)
 class Model:
+    """A model's name, which is also that of its folder and database, and its described tables."""
+
     name: str
     tables: Mapping[str, Mapping]
 

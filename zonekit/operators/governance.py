@@ -107,6 +107,7 @@ class Policy:
         return {name: access_to(name) for name in tables}
 
     def views(self, user: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """The user's views of the named tables, fit for SQL of their own."""
         granted = self.access(user, tables)
         return {name: granted[name].sealed_view(table) for name, table in tables.items()}
 

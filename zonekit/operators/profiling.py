@@ -124,6 +124,7 @@ def merge_number_summaries(summaries: DataFrame, partition: str) -> DataFrame:
 
 
 def number_profiles(summaries: DataFrame, partition: str) -> DataFrame:
+    """Row counts, null counts and means, from merged :func:`number_summaries`."""
     mean = F.try_divide("number_sum", "number_count")
     return _with_row_counts(summaries, partition).withColumn("mean_number", mean)
 

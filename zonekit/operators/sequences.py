@@ -32,12 +32,14 @@ class Measure(NamedTuple):
     looks_ahead: bool
 
     def over(self, keys: Sequence[str], order: Sequence[str]) -> Column:
+        """The measure within the rows that share these keys."""
         direction = F.desc if self.looks_ahead else F.asc
         window = Window.partitionBy(*keys).orderBy(*map(direction, order))
         fold = F.sum(self.value) if self.adds_up else F.last(self.value, ignorenulls=True)
         return fold.over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     def of_block(self, order: Sequence[str]) -> Column:
+        """What a whole block contributes to the rows beyond it, as an aggregate."""
         if self.adds_up:
             return F.sum(self.value)
         nearest = F.min_by if self.looks_ahead else F.max_by

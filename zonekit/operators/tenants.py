@@ -58,6 +58,7 @@ class Tenants:
         return cls(*map(lake.read, ("tenant_registry", "lake_settings", "bucket_configs")))
 
     def with_owner(self, rows: DataFrame) -> DataFrame:
+        """Add both the account and the settings."""
         return self.with_settings(self.with_account(rows))
 
     def with_account(self, rows: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonekit.frames import computed_once
-from zonekit.functions.columns import comma_list, first_match, let
+from zonekit.frames import in_steps
+from zonekit.functions.columns import built_once, comma_list, first_match, let
 from zonekit.functions.values import NUMBER_TYPES, Value
 from zonekit.operators.scanning import fitted_values
 from zonekit.sources.objects import partition_names
@@ -22,6 +22,7 @@ class Member(NamedTuple):
 
     @property
     def column_type(self) -> str:
+        """The one type that holds all of the member's."""
         if len(self.types) == 1:
             return self.types[0]
         return "double" if set(self.types) == set(NUMBER_TYPES) else "string"
@@ -52,45 +53,47 @@ def check_files(files: DataFrame) -> DataFrame:
     Adds the counts, the ``unknown_columns``, the ``status``, and the ``faults``: each bad record
     with its number and reason. A file is checked within its own row, so nothing is shuffled.
     """
-    expected = F.col("data_columns.name")
+    return in_steps(read_files(files), _check_steps()).drop("lines")
 
-    def finding(record: Column) -> Column:
-        reasons = [
-            (record.isNull(), "broken"),
-            (F.array_max(fitted_values(record)["misfits"]), "mistyped"),
-        ]
-        unknown = F.coalesce(F.array_except(record["names"], expected), F.array())
-        return F.struct(first_match(reasons).alias("reason"), unknown.alias("unknown"))
 
-    def fault(reason: Column, at: Column) -> Column:
-        number, line = (at + 1).alias("record_no"), F.get("lines", at).alias("line")
-        return F.when(reason.isNotNull(), F.struct(number, reason.alias("reason"), line))
+def _finding(record: Column) -> Column:
+    """Why a record is bad, if it is, and which of its columns the table lacks."""
+    reasons = [
+        (record.isNull(), "broken"),
+        (F.array_max(fitted_values(record)["misfits"]), "mistyped"),
+    ]
+    unknown = F.coalesce(F.array_except(record["names"], "data_columns.name"), F.array())
+    return F.struct(first_match(reasons).alias("reason"), unknown.alias("unknown"))
+
+
+def _fault(reason: Column, at: Column) -> Column:
+    number, line = (at + 1).alias("record_no"), F.get("lines", at).alias("line")
+    return F.when(reason.isNotNull(), F.struct(number, reason.alias("reason"), line))
+
 
+@built_once
+def _check_steps() -> list[dict[str, Column]]:
     def faults_of(kind: str) -> Column:
         return F.size(F.filter("faults.reason", lambda reason: reason == kind)).cast("bigint")
 
+    header_differs = F.col("column_names") != F.col("data_columns.name")
     statuses = [
         (F.col("file_format") == "unreadable", "unreadable"),
         (F.size("lines") == 0, "empty"),
         (partition_names() != F.col("partition_keys"), "wrong_partitions"),
-        ((F.size("unknown_columns") > 0) | (F.col("column_names") != expected), "schema_drift"),
+        ((F.size("unknown_columns") > 0) | header_differs, "schema_drift"),
         (F.size("faults") > 0, "bad_records"),
     ]
-    findings = F.transform("lines", lambda line: let(parse_line(line), finding))
-    return (
-        computed_once(read_files(files), _findings=findings)
-        .transform(
-            computed_once,
-            faults=F.array_compact(F.transform("_findings.reason", fault)),
-            unknown_columns=F.array_distinct(F.flatten("_findings.unknown")),
-        )
-        .withColumns(
-            {
-                "records": F.size("lines").cast("bigint"),
-                "broken_records": faults_of("broken"),
-                "mistyped_records": faults_of("mistyped"),
-                "status": first_match(statuses, "valid"),
-            }
-        )
-        .drop("_findings", "lines")
-    )
+    return [
+        {"_findings": F.transform("lines", lambda line: let(parse_line(line), _finding))},
+        {
+            "faults": F.array_compact(F.transform("_findings.reason", _fault)),
+            "unknown_columns": F.array_distinct(F.flatten("_findings.unknown")),
+        },
+        {
+            "records": F.size("lines").cast("bigint"),
+            "broken_records": faults_of("broken"),
+            "mistyped_records": faults_of("mistyped"),
+            "status": first_match(statuses, "valid"),
+        },
+    ]

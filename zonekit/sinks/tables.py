@@ -89,6 +89,7 @@ class Table:
         return bool(self._tagged(tag))
 
     def replace(self, rows: DataFrame) -> Self:
+        """Make these rows the table's only content."""
         self._commit(rows, "replace", "", None)
         return self
 
@@ -183,6 +184,7 @@ class ScreenedTable(Table):
         return [f"{folder}/_side=accepted" for folder in super().locations()]
 
     def quarantine(self) -> DataFrame:
+        """The rejected rows, with their reason and evidence."""
         return self._side(self._live, "quarantine")
 
     def screened(self, tag: str | None = None) -> DataFrame:

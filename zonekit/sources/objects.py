@@ -101,4 +101,5 @@ def partition_values() -> Column:
 
 
 def partition_path() -> Column:
+    """A file's partition folders with slashes between them, empty if it has none."""
     return F.array_join("partition_folders", "/")

@@ -98,6 +98,7 @@ def read_json_lines(lines: DataFrame) -> DataFrame:
 
 
 def sound(records: DataFrame) -> DataFrame:
+    """The rows that hold a record which isn't broken."""
     return records.where(F.col("record").isNotNull())
 
 
