@@ -1,14 +1,17 @@
 """Small relational building blocks."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zonekit.functions.columns import before
 
+_SALT = "_salt"
+_SALTS_PER_TASK = 4
+
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns, such as a parse, so that each is computed once per row.
@@ -70,6 +73,39 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
+def _salted(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    salts = F.lit(_SALTS_PER_TASK * shuffle_tasks(rows.sparkSession))
+    return rows.withColumn(_SALT, F.pmod(F.xxhash64(*by), salts))
+
+
+def join_spread(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that deals the rows of each key over all tasks, by the columns ``by``.
+
+    A row of ``lookup`` is copied only to the tasks that have rows of its key, so neither side need
+    be small, and no setting of the session matters. The keys of ``rows`` are read twice.
+    """
+    salted = _salted(rows, by)
+    copies = salted.select(*keys, _SALT).distinct().join(lookup, list(keys))
+    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+
+
+def with_extreme(
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    keys: Sequence[str],
+    by: Sequence[str],
+    extreme: Callable[[Column], Column] = F.min,
+) -> DataFrame:
+    """Add the least (or greatest) value of each key, dealing its rows over all tasks by ``by``."""
+    salted = _salted(rows, by)
+    partial = salted.groupBy(*keys, _SALT).agg(extreme(value).alias(name))
+    whole = partial.withColumn(name, extreme(F.col(name)).over(Window.partitionBy(*keys)))
+    return salted.join(whole, [*keys, _SALT]).drop(_SALT)
+
+
 def with_flag(rows: DataFrame, name: str, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add a column that says whether some row of ``others`` has the same keys."""
     found = others.select(*keys).distinct().withColumn(name, F.lit(True))

@@ -78,14 +78,21 @@ def shared_folder(spark: SparkSession) -> StoragePath:
     return StoragePath(spark, root)
 
 
+def scratch_folder(spark: SparkSession) -> StoragePath:
+    """A new shared folder that ends with the application."""
+    folder = (shared_folder(spark) / f"zonekit-{uuid4().hex}").qualified()
+    folder.make_folder()
+    system, just_made = folder._locate()
+    system.deleteOnExit(just_made)
+    return folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to a new shared folder that ends with the application, and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, and it gives the planner
     the true size of the rows, so that it broadcasts them only if they are small.
     """
-    folder = shared_folder(rows.sparkSession) / f"zonekit-{uuid4().hex}"
+    folder = scratch_folder(rows.sparkSession) / "rows"
     rows.write.parquet(str(folder))
-    system, just_written = folder._locate()
-    system.deleteOnExit(just_written)
     return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
