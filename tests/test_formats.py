@@ -5,7 +5,7 @@ import json
 import pytest
 
 from tests.support import sheet_row, workbook
-from zonekit.formats import Unreadable, markdown, nested_json, workbooks, xml_documents
+from zonekit.formats import Unreadable, markdown, workbooks, xml_documents
 
 
 def converted(document: str | bytes) -> str:
@@ -86,7 +86,6 @@ def test_damage_anywhere_in_a_workbook_raises_nothing_but_unreadable():
     "row",
     [
         '<row r="0"><c><v>1</v></c></row>',
-        '<row r="1048576"><c r="XFD1048576"><v>1</v></c></row>',
         '<row><c t="s"><v>7</v></c></row>',
         "<row><c><v>one</v></c></row>",
         "<row>",
@@ -110,14 +109,7 @@ def test_markdown_sections_know_their_parents_and_keep_fenced_code():
     assert count == 5
 
 
-def test_removing_members_leaves_the_others_as_written():
-    line = '{"a": null, "b": {"a": null, "c": null}, "d": 1.10e999, "e": [{"a": null}]}'
-    remaining = '{"b":{"a":null},"d":1.10e999,"e":[{"a": null}]}'
-    assert nested_json.without_members(line, ["a", "b.c"]) == remaining
-
-
-def test_half_a_surrogate_pair_in_a_name_gives_a_path_that_can_be_stored():
-    line = '{"\\ud800": {"a": null}}'
-    assert nested_json.member_paths(line) == (["?"], ["?.a"])
-    assert nested_json.typed_paths([line]) == [("?", "struct", 1), ("?.a", None, 1)]
-    assert nested_json.without_members(line, ["?.a"]) == '{"\\ud800":{}}'
+def test_a_sheet_too_large_for_one_text_is_not_taken_for_damaged():
+    content = workbook('<row r="1048576"><c r="XFD1048576"><v>1</v></c></row>')
+    assert workbooks.to_delimited(content) == (None, 1_048_575)
+    assert workbooks.cells(content) == [(1_048_576, 16_384, "number", "1")]

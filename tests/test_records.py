@@ -72,6 +72,6 @@ def test_any_json_objects(spark, records, escaped):
 def test_very_long_and_very_deep_records_are_read_whole(spark):
     quoted = 'a,b\n1,"' + 'x""\n' * 100_000 + '"\n'
     assert_read_like_brute_force(spark, "csv", [quoted, ",".join(['"1"'] * 5_000)])
-    deep = '{"a":' + "[" * 200 + '"x"' + "]" * 200 + ',"b":2,"c":1.5}'
+    deep = '{"a":' + "[" * 200 + '"x"' + "]" * 200 + ',"b":5.0,"c":12.50}'
     long = json.dumps({"text": '\\"' * 100_000, "list": [{"a": "b"}] * 20_000})
     assert_read_like_brute_force(spark, "json", [deep, f"{deep} trailing", long])

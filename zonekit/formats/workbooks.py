@@ -40,13 +40,16 @@ def cells(content: bytes) -> list[Cell]:
         raise Unreadable(str(error)) from error
 
 
-def to_delimited(content: bytes) -> tuple[str, int]:
-    """The sheet from A1 to its last value as pipe-delimited text, and its rows after the first."""
+def to_delimited(content: bytes) -> tuple[str | None, int]:
+    """The sheet from A1 to its last value as pipe-delimited text, and its rows after the first.
+
+    The text is None if its delimiters alone wouldn't fit in one of Spark's values.
+    """
     found = cells(content)
     height = max((cell[0] for cell in found), default=0)
     width = max((cell[1] for cell in found), default=0)
     if height * width > _LARGEST_SPARK_VALUE:
-        raise Unreadable(f"the text of {height} rows and {width} columns doesn't fit in one value")
+        return None, height - 1
     filled = defaultdict(lambda: [""] * width)
     for row, column, _, text in found:
         needs_quotes = _NEEDS_QUOTES.search(text)

@@ -38,6 +38,25 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each number of an array combined with all before it. Combining with 0 must change nothing.
+
+    It takes log2(n) passes that each reach back twice as far; appending to an array would take n.
+    """
+
+    def reach_back(partial: Column, reach: Column) -> Column:
+        return F.transform(
+            partial, lambda own, at: combine(F.coalesce(F.get(partial, at - reach), F.lit(0)), own)
+        )
+
+    def scan(numbers: Column) -> Column:
+        powers = F.sequence(F.lit(0), F.floor(F.log2(F.greatest(F.size(numbers) - 1, F.lit(1)))))
+        reaches = F.transform(powers, lambda power: F.pow(F.lit(2), power).cast("int"))
+        return F.aggregate(reaches, numbers, reach_back)
+
+    return let(values, scan)
+
+
 def first_match(cases: Iterable[tuple[Column, object]], otherwise: object = None) -> Column:
     """The result that goes with the first true condition."""
     chain = None

@@ -2,41 +2,65 @@
 
 Spark's JSON functions forgive text after the value, and they respell numbers and nested values.
 A validator must refuse the first, and a raw table must keep ``12.50`` as it was written.
+
+The text's outline defines what these functions return. Spark's parser and one pattern are tried
+first only because they are quicker; whatever they can read, they read alike.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from zonekit.functions import json_outline
 from zonekit.functions.columns import let
+from zonekit.functions.json_outline import SPACE, STRING
 
-_SPACE = r"[ \t\r\n]*+"
-_STRING = r'"[^"\\\x00-\x1f]*+(?:\\["\\/bfnrtu][^"\\\x00-\x1f]*+)*+"'
-_VERBATIM_DEPTH = 32
+_QUICK_DEPTH = 8
+# Spark's parser refuses very deep values, and no path that is looked up comes near this.
+_LOOKUP_DEPTH = 100
 
 
 def _nested(depth: int) -> str:
     deeper = f"|{_nested(depth - 1)}" if depth > 1 else ""
-    return rf"""[\[{{](?:[^"'\[\]{{}}]++|{_STRING}{deeper})*+[\]}}]"""
+    return rf"""[\[{{](?:[^"'\[\]{{}}]++|{STRING}{deeper})*+[\]}}]"""
 
 
 _MEMBER = (
-    rf"\G{_SPACE}[{{,]{_SPACE}{_STRING}{_SPACE}:{_SPACE}"
-    rf"({_STRING}|[-+.\w]++|{_nested(_VERBATIM_DEPTH)})"
-    rf"(?={_SPACE}(?:,|\}}{_SPACE}\z))"
+    rf"\G{SPACE}[{{,]{SPACE}{STRING}{SPACE}:{SPACE}"
+    rf"({STRING}|[-+.\w]++|{_nested(_QUICK_DEPTH)})"
+    rf"(?={SPACE}(?:,|\}}{SPACE}\z))"
 )
 
 
-def parse_exactly(text: Column) -> Column:
-    """The text as a variant, null unless it is one JSON value that repeats no member name."""
+def parse_for_lookup(text: Column) -> Column:
+    """A JSON object as a variant to look up paths in. Of a repeated name, the last value counts.
+
+    The result is null for text that isn't JSON, and may be for JSON that isn't an object.
+    """
+
+    def plain_form(pieces: Column) -> Column:
+        def unwanted(found: Column) -> Column:
+            places = F.reverse(F.arrays_zip(found["parent"], found["path"]))
+
+            def is_unwanted(last_first: Column, field: Column, number: Column) -> Column:
+                from_end = F.size(found) - number
+                is_last = F.array_position(last_first, F.get(last_first, from_end - 1)) == from_end
+                piece = F.get(pieces, field["at"])
+                return (piece["depth"] == _LOOKUP_DEPTH) | ((piece["name"] != "") & ~is_last)
+
+            return let(places, lambda seen: F.filter(found, lambda x, n: is_unwanted(seen, x, n)))
+
+        removed = let(json_outline.fields(pieces), unwanted)
+        return F.when(pieces.isNotNull(), let(removed, lambda x: json_outline.without(pieces, x)))
+
     # The parser stops after the first value. It reaches the seal only if nothing lies in between.
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    return let(
-        sealed,
+    quick = let(
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))),
         lambda pair: F.when(
             F.try_variant_get(pair, "$[1]", "bigint") == seal, variant_at(pair, "$[0]")
         ),
     )
+    return F.coalesce(quick, F.try_parse_json(let(json_outline.checked_outline(text), plain_form)))
 
 
 def variant_at(variant: Column, path: str) -> Column:
@@ -51,44 +75,34 @@ def typed_at(variant: Column, path: str, data_type: str) -> Column:
 
 def is_object(text: Column) -> Column:
     """Whether a text that is known to be JSON holds an object."""
-    return text.rlike(rf"\A{_SPACE}\{{")
+    return text.rlike(rf"\A{SPACE}\{{")
 
 
 def members(text: Column) -> Column:
     """The ``names`` of an object's members and their ``tokens``, each the JSON text as written.
 
-    The result is null unless the text is one JSON object that repeats no member name. An object
-    nested too deeply for the pattern is read by Spark's parser, which respells its tokens.
+    The result is null unless the text is one JSON object that repeats no member name.
     """
 
-    def respelt(names: Column) -> Column:
-        return let(
-            parse_exactly(text).try_cast("map<string, variant>"),
-            lambda parsed: F.when(
-                parsed.isNotNull(),
-                record(names, F.transform(names, lambda name: F.to_json(parsed[name]))),
-            ),
-        )
-
-    def checked(found: Column) -> Column:
-        names, count = found["names"], F.array_size(found["names"])
-        all_matched = (count > 0) & (F.array_size(found["tokens"]) == count)
-        return F.when(
-            F.array_size(F.array_distinct(names)) == count,
-            F.when(all_matched, found).otherwise(respelt(names)),
-        )
+    def if_complete(found: Column) -> Column:
+        count = F.array_size(found["names"])
+        return F.when((count > 0) & (F.array_size(found["tokens"]) == count), found)
+
+    def if_distinct(found: Column) -> Column:
+        names = found["names"]
+        return F.when(F.array_size(F.array_distinct(names)) == F.array_size(names), found)
 
     tokens = F.regexp_extract_all(text, F.lit(_MEMBER), 1)
-    return let(record(F.json_object_keys(text), tokens), checked)
+    quick = let(record(F.json_object_keys(text), tokens), if_complete)
+    return let(F.coalesce(quick, counted_members(text)), if_distinct)
+
+
+def counted_members(text: Column) -> Column:
+    """The members of an object by its outline alone, repeated names included."""
+    pieces = json_outline.checked_outline(text)
+    return let(pieces, lambda found: F.when(found.isNotNull(), json_outline.top_members(found)))
 
 
 def record(names: Column, tokens: Column) -> Column:
     """The form that all records have, delimited ones too."""
     return F.struct(names.alias("names"), tokens.alias("tokens"))
-
-
-def string_content(token: Column) -> Column:
-    """The text inside a JSON string, with its escapes resolved."""
-    unescaped = F.try_parse_json(token).cast("string")
-    plain = F.substr(token, F.lit(2), F.length(token) - 2)
-    return F.when(token.contains("\\"), unescaped).otherwise(plain)

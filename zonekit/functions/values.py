@@ -11,8 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from zonekit.functions import json_text
 from zonekit.functions.columns import first_match
+from zonekit.functions.json_outline import string_content
 
 TYPES = ("array", "bigint", "boolean", "double", "string", "struct")
 NUMBER_TYPES = ("bigint", "double")
@@ -36,13 +36,13 @@ class Value(NamedTuple):
         present = token != "null"
         return cls(
             first_match([*cases, (_is_bigint(token), "bigint"), (present, "double")]),
-            F.when(token.startswith('"'), json_text.string_content(token)).when(present, token),
+            F.when(token.startswith('"'), string_content(token)).when(present, token),
         )
 
     @classmethod
     def of_field(cls, token: Column) -> Value:
-        # Most text is told from numbers and booleans by its start or size, without a pattern.
         """The value of a delimited field. An empty one is null."""
+        # Most text is told from numbers and booleans by its start or size, without a pattern.
         may_be_number = (token >= "-") & (token < ":")
         cases = [
             (may_be_number & _is_bigint(token), "bigint"),

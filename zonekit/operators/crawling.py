@@ -3,13 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonekit.formats import decoded, nested_json
-from zonekit.frames import computed_once
-from zonekit.functions import json_text
-from zonekit.functions.values import type_bit, type_names, widest_type
+from zonekit.functions import json_outline
+from zonekit.functions.columns import applied, let
+from zonekit.functions.values import Value, type_bit, type_names, widest_type
 from zonekit.sources import objects
 from zonekit.sources.documents import xml_fields
-from zonekit.sources.records import file_cells, read_files
+from zonekit.sources.records import file_cells, read_records, sound
 
 # The format of a dataset that has no sound record yet.
 UNKNOWN_FORMAT = "unknown"
@@ -96,16 +95,15 @@ def with_schemas(datasets: DataFrame, columns: DataFrame) -> DataFrame:
 
 def json_fields(files: DataFrame) -> DataFrame:
     """One row per dataset and path at any depth of the sound records of JSON files."""
-    sound_lines = F.filter("lines", lambda line: json_text.members(line).isNotNull())
-    counts = "array<struct<field_path: string, data_type: string, occurrences: bigint>>"
-    data_type, occurrences, types = F.col("data_type"), F.col("occurrences"), F.col("types")
+    data_type, types = F.col("data_type"), F.col("types")
     return (
-        computed_once(read_files(files), sound_lines=sound_lines)
-        .select("location", F.inline(decoded(nested_json.typed_paths, counts, "sound_lines")))
-        .groupBy("location", "field_path")
+        sound(read_records(files))
+        .select("location", F.inline(applied(_all_fields, "line")))
+        .withColumn("data_type", Value.of_json(F.col("start")).type)
+        .groupBy("location", F.col("path").alias("field_path"))
         .agg(
-            F.sum(F.when(data_type.isNull(), 0).otherwise(occurrences)).alias("value_count"),
-            F.sum(F.when(data_type.isNull(), occurrences).otherwise(0)).alias("null_count"),
+            F.count(data_type).alias("value_count"),
+            F.count_if(data_type.isNull()).alias("null_count"),
             type_names(F.bit_or(type_bit(data_type))).alias("types"),
         )
         .withColumns({"data_types": F.array_join(types, ","), "is_choice": F.size(types) > 1})
@@ -113,6 +111,10 @@ def json_fields(files: DataFrame) -> DataFrame:
     )
 
 
+def _all_fields(line: Column) -> Column:
+    return let(json_outline.outline(line), json_outline.fields)
+
+
 def converted_xml_fields(files: DataFrame) -> DataFrame:
     """One row per dataset and path of the JSON form of its XML documents."""
     return (

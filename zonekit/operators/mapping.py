@@ -11,16 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from zonekit.formats import decoded, nested_json
-from zonekit.frames import computed_once, one_row
-from zonekit.functions.columns import first_match, named, quoted
+from zonekit.frames import computed_once, join_spread, one_row
+from zonekit.functions import json_outline
+from zonekit.functions.columns import applied, first_match, let, quoted
 from zonekit.functions.values import Value, storage_type, type_bit, type_names
-from zonekit.sources.records import cells, pick_values
+from zonekit.sources.records import cell_value, cells, pick_values
 from zonekit.storage import materialize
 
-# More members than this are data used as names, and can't become the columns of a table.
-MAX_MEMBERS = 10_000
-
 _DECIMAL_TEXT = r"\A *-?[0-9]+(?:\.[0-9]+)? *\z"
 
 
@@ -77,14 +74,9 @@ class Layout:
     types: Mapping[str, Sequence[str]]
 
     @classmethod
-    def infer(cls, records: DataFrame) -> Layout:
-        """The layout that holds every value of these records."""
-        types = type_names(F.bit_or(type_bit(F.col("value_type"))))
-        members = cells(records, Value.of_json).groupBy("column_name").agg(types)
-        found = members.head(MAX_MEMBERS + 1)
-        if len(found) > MAX_MEMBERS:
-            raise ValueError(f"the records have more than {MAX_MEMBERS} distinct member names")
-        return cls(dict(sorted(found)))
+    def of(cls, members: DataFrame) -> Layout:
+        """The layout for the result of :func:`member_types`. It is the schema of a table."""
+        return cls(dict(sorted(members.toLocalIterator())))
 
     def columns(self, keep: Sequence[str]) -> list[SplitColumn]:
         """The columns in order. Their stored names differ from all others, ignoring case."""
@@ -127,31 +119,28 @@ class Layout:
             F.nullif(reasons, F.lit("")).alias("reason"),
         )
 
-    def unpivot(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The non-null cells of a table made by :meth:`split`, each in a slot of its own type."""
-        slots = {
-            "long_value": ["bigint"],
-            "double_value": ["double"],
-            "string_value": ["string"],
-            "boolean_value": ["boolean"],
-            "json_value": ["struct", "array"],
-        }
-
-        def cell(column: SplitColumn, value: Column) -> Column:
-            filled = [
-                (value if column.data_type in types else F.lit(None))
-                .cast(storage_type(types[0]))
-                .alias(slot)
-                for slot, types in slots.items()
-            ]
-            member = F.lit(column.member).alias("field_name")
-            name = F.lit(column.name).alias("column_name")
-            return F.when(value.isNotNull(), F.struct(member, name, *filled))
 
-        columns = self.columns(keep)
-        found = [cell(column, named(column.stored_name)) for column in columns]
-        nothing = cell(SplitColumn("", "string", "", ""), F.lit(None))
-        return table.select(*keep, F.inline(F.array(*found, nothing))).dropna(subset="field_name")
+def member_types(records: DataFrame) -> DataFrame:
+    """One row per member that has a value in some record, with the ``types`` of its values."""
+    types = type_names(F.bit_or(type_bit(F.col("value_type")))).alias("types")
+    members = cells(records, Value.of_json).groupBy("column_name").agg(types)
+    return members.where(F.size("types") > 0)
+
+
+def resolved_cells(records: DataFrame, members: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per value, with the column that it lands in, and itself in the slot of its type."""
+    value, member = cell_value(), F.col("column_name")
+    spelt = F.replace(value.type, F.lit("bigint"), F.lit(target_spelling("bigint")))
+    name = F.when(F.size("types") > 1, F.concat_ws("_", member, spelt)).otherwise(member)
+    slots = [
+        value.only(kind).alias(f"{target_spelling(kind)}_value")
+        for kind in ("bigint", "double", "string", "boolean")
+    ]
+    nested = F.when(value.type.isin("struct", "array"), value.text).alias("json_value")
+    filled = cells(records, Value.of_json).dropna(subset="value_type")
+    return join_spread(filled, members, ["column_name"], keep).select(
+        *keep, member.alias("field_name"), name.alias("column_name"), *slots, nested
+    )
 
 
 def schema_drift(records: DataFrame, arrived_at: str, is_frozen: Column) -> DataFrame:
@@ -208,26 +197,32 @@ def drop_null_members(lines: DataFrame) -> DataFrame:
 
     Adds the ``kept`` and ``dropped`` paths of each line, and the remaining ``record_json``.
     """
-    paths = decoded(nested_json.member_paths, "filled array<string>, empty array<string>", "line")
-    lines = materialize(computed_once(lines, _paths=paths).select(*lines.columns, "_paths.*"))
-    filled = lines.select(F.explode("filled").alias("path")).distinct()
-    # Lines with the same null members share one answer, so the lines themselves needn't move.
+    outlined = computed_once(lines, _pieces=applied(json_outline.outline, "line"))
+    walked = computed_once(outlined, _members=applied(_nested_members, "_pieces"))
+    nulls = F.filter("_members", lambda member: member["start"] == "null")
+    values = F.filter("_members", lambda member: member["start"] != "null")
+    shaped = computed_once(walked, _empty=F.array_distinct(nulls["path"]), _filled=values["path"])
+    # Lines with the same null members share one answer, so the answers are few.
+    shapes = materialize(shaped.select("_filled", "_empty").distinct())
     answers = (
-        lines.select("empty")
+        shapes.select("_empty")
         .distinct()
-        .select("empty", F.explode("empty").alias("path"))
-        .join(filled, "path", "left_anti")
-        .groupBy("empty")
+        .select("_empty", F.explode("_empty").alias("path"))
+        .join(shapes.select(F.explode("_filled").alias("path")).distinct(), "path", "left_anti")
+        .groupBy("_empty")
         .agg(F.collect_list("path").alias("dropped"))
     )
-    return (
-        lines.join(materialize(answers), "empty", "left")
-        .withColumn("dropped", F.coalesce("dropped", F.array()))
-        .withColumns(
-            {
-                "kept": F.concat("filled", F.array_except("empty", "dropped")),
-                "record_json": decoded(nested_json.without_members, "string", "line", "dropped"),
-            }
-        )
-        .drop("filled", "empty")
+    answered = join_spread(shaped, materialize(answers), ["_empty"], lines.columns, "left")
+    dropped = F.coalesce("dropped", F.array())
+    unwanted = F.filter(nulls, lambda member: F.array_contains(dropped, member["path"]))
+    remaining = let(unwanted, lambda members: json_outline.without(F.col("_pieces"), members))
+    return answered.select(
+        *lines.columns,
+        F.array_except("_members.path", dropped).alias("kept"),
+        dropped.alias("dropped"),
+        F.when(F.size(dropped) > 0, remaining).otherwise(F.col("line")).alias("record_json"),
     )
+
+
+def _nested_members(pieces: Column) -> Column:
+    return json_outline.fields(pieces, enter_arrays=False)

@@ -32,7 +32,7 @@ def read_configs(configs: DataFrame) -> DataFrame:
     )
     replicates = replicate & database.isNotNull() & schema.isNotNull()
     is_valid = ~replicate | replicates
-    return computed_once(configs, _config=applied(json_text.parse_exactly, "body")).select(
+    return computed_once(configs, _config=applied(json_text.parse_for_lookup, "body")).select(
         "bucket",
         F.when(is_valid, "valid").otherwise("invalid").alias("config_status"),
         F.when(replicates, True).alias("replicate"),

@@ -31,7 +31,7 @@ def _is_notice(record: Column) -> Column:
 
 def delivered_notices(messages: DataFrame) -> DataFrame:
     """One row per notice of every delivery, for callers to whom repeats don't matter."""
-    records = _records(applied(json_text.parse_exactly, "body"))
+    records = _records(applied(json_text.parse_for_lookup, "body"))
     record = F.col("_record")
     return (
         messages.select("message_id", "sent_at", F.posexplode(records).alias("_at", "_record"))
@@ -61,7 +61,7 @@ def with_errors(messages: DataFrame) -> DataFrame:
         (F.col("notices") < F.size(records), "bad_record"),
     ]
     return (
-        computed_once(messages, _body=applied(json_text.parse_exactly, "body"))
+        computed_once(messages, _body=applied(json_text.parse_for_lookup, "body"))
         .withColumn("_records", _records(body))
         .withColumn("notices", F.zeroifnull(F.array_size(F.filter(records, _is_notice))))
         .transform(computed_once, error=first_match(errors))
