@@ -21,6 +21,9 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+# No test runs long enough to repay the JVM's optimizing compiler.
+SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -39,6 +42,8 @@ def pytest_generate_tests(metafunc):
 @pytest.fixture(scope="session")
 def shared_tables():
     """The folder that holds the generated tables in several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -56,13 +61,13 @@ def data_dir(request, spark, tmp_path_factory):
 def spark(tmp_path_factory):
     derby_home = tmp_path_factory.mktemp("derby")
     session = build_session(
-        "local[*]",
+        "local[4]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={derby_home}",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={derby_home} {SHORT_RUN_JVM}",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -3,11 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import BUCKET, physical_plan
+from tests.support import BUCKET, message, physical_plan, tuples
 from zonekit.__main__ import main
-from zonekit.frames import join_on
+from zonekit.frames import join_on, join_spread, near_values_of, with_extreme
 from zonekit.plans import catalog, governed, ingestion, quality, raw_tables, replication
 
 
@@ -73,6 +74,62 @@ def test_a_hot_key_is_split_when_it_meets_an_aggregate(spark, session_settings):
     assert "skew=true" in physical_plan(joined)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        ingestion.ingest_arrivals,
+        catalog.register_datasets,
+        catalog.sync_table_schemas,
+        quality.validate_files,
+        quality.classify_columns_learned,
+        replication.replicate_tenant_tables,
+    ],
+)
+def test_file_content_is_shuffled_at_most_once_and_by_object(
+    tiny, session_settings, monkeypatch, job
+):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tiny.add("tenant_registry", dict(acronym="wealth"))
+    tiny.add("catalog_tables", dict(table_name="known", location=f"s3://{BUCKET}/a/known/"))
+    tiny.add_objects(dict.fromkeys(["a/known/f.csv", "a/new/f.csv"], "id\n1"))
+    tiny.add("queue_messages", message("m", "a/known/f.csv", "a/new/f.csv"))
+    plans, start_write = [], DataFrameWriter.__init__
+
+    def note_plan(writer, rows):
+        plans.append(physical_plan(rows))
+        start_write(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
+    tiny.run(job)
+    assert any("content#" in plan for plan in plans)
+    for plan in plans:
+        moves = re.findall(r"Exchange\nInput.*\b(content#\d+).*\nArguments: hashpart(.*)", plan)
+        assert len(moves) == len(dict(moves))
+        assert all(re.search("object_key|origin_key", key) for _, key in moves)
+
+
+def test_a_hot_key_is_spread_without_help_from_the_session(spark, session_settings):
+    session_settings(
+        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    )
+    rows = spark.range(30_000).selectExpr("id", "array(0, NULL, id)[id % 3] AS key")
+    lookup = spark.range(0, 30_000, 2).selectExpr("id AS key", "-id AS found")
+    joined = join_spread(rows, lookup, ["key"], ["id"], "left")
+    assert tuples(joined) == tuples(rows.join(lookup, "key", "left"))
+    marked = with_extreme(rows, "last", F.col("id"), ["key"], ["id"], F.max)
+    assert tuples(marked.where("key = 0").groupBy("last").count()) == [(29_997, 10_000)]
+    for result in (joined, marked):
+        sizes = [size for _, size in result.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(sizes) < sum(sizes) / 4
+
+
+def test_one_old_value_lets_nothing_between_it_and_the_others_through(spark):
+    batch = spark.createDataFrame([(3,), (9_990,), (9_992,), (None,)], "id long")
+    stored = spark.range(10_000).union(batch.where("id IS NULL"))
+    near = stored.where(near_values_of(batch, "id"))
+    assert tuples(near) == [(None,), (3,), (9_990,), (9_992,)]
+
+
 def test_a_job_runs_from_the_command_line(tiny, capsys):
     tiny.add_policy("GRANT SELECT ON visits TO nurse")
     main(["stream_access_commands", "--data", tiny.data_dir, "--work", tiny.work_dir])

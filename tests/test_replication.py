@@ -40,6 +40,23 @@ def test_a_snapshot_is_copied_once_and_gains_a_column_with_its_first_value(
     assert set(copy.columns) == {"record_id", "revision", "net", "note", "loaded_at"}
 
 
+def test_a_late_row_is_copied_once_whatever_its_time_even_after_a_stop(tiny):
+    tiny.add("fund_trades", dict(record_id=1, loaded_at=day(5)))
+    tiny.run(replicate_snapshot)
+    tiny.add("fund_trades", dict(record_id=2, loaded_at=day(5)), dict(record_id=3))
+    with stopping_before_commit("replica/fund_trades"):
+        tiny.run(replicate_snapshot)
+    tiny.run(replicate_snapshot)
+    assert tuples(tiny.stored("replica/fund_trades"), "record_id") == [(1,), (2,), (3,)]
+
+
+def test_a_target_that_another_work_folder_feeds_is_refused(tiny, target, tmp_path):
+    tiny.add_lines('{"id":1}')
+    tiny.run(replicate_incremental, target=target)
+    with pytest.raises(ValueError, match="another work folder"):
+        tiny.query(replicate_incremental, work_dir=str(tmp_path / "other"), target=target)
+
+
 def test_a_stop_between_write_and_bookmark_doubles_no_row(tiny, target, monkeypatch):
     append = target.append
 

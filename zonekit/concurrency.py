@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,5 +14,8 @@ MAX_ACTIONS_AT_ONCE = 8
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run all actions to their end and return their results, or raise the first error."""
     with ThreadPoolExecutor(MAX_ACTIONS_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [action.result() for action in running]

@@ -5,12 +5,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegralType, StructType, TimestampNTZType
 
-from zonekit.functions.columns import before
+from zonekit.functions.columns import any_of, before, named
 
 _SALT = "_salt"
 _SALTS_PER_TASK = 4
+_RANGES = 64
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -75,17 +76,27 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
 
 def _salted(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     salts = F.lit(_SALTS_PER_TASK * shuffle_tasks(rows.sparkSession))
-    return rows.withColumn(_SALT, F.pmod(F.xxhash64(*by), salts))
+    return rows.withColumn(_SALT, F.pmod(F.xxhash64(*map(named, by)), salts))
+
+
+def fits_in_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner knows the rows to be within the session's limit for a broadcast."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
 
 
 def join_spread(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join that deals the rows of each key over all tasks, by the columns ``by``.
+    """An inner or left join in which no key of ``rows`` can fill a task, whatever the settings.
 
-    A row of ``lookup`` is copied only to the tasks that have rows of its key, so neither side need
-    be small, and no setting of the session matters. The keys of ``rows`` are read twice.
+    A small ``lookup`` is broadcast. Otherwise the rows of each key are dealt over all tasks by the
+    columns ``by``, and a row of ``lookup`` is copied to just the tasks that have rows of its key.
+    For that, the keys of ``rows`` are read twice.
     """
+    if fits_in_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
     salted = _salted(rows, by)
     copies = salted.select(*keys, _SALT).distinct().join(lookup, list(keys))
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
@@ -112,10 +123,27 @@ def with_flag(rows: DataFrame, name: str, others: DataFrame, keys: Sequence[str]
     return join_on(rows, found, keys, "left").withColumn(name, F.col(name).isNotNull())
 
 
-def within_range_of(rows: DataFrame, name: str) -> Column:
-    """That a column lies between its extremes in these rows, as a filter that reaches a scan."""
-    bounds = rows.agg(F.min(name).cast("string"), F.max(name).cast("string")).first()
-    return F.col(name).between(*(F.lit(bound).cast(rows.schema[name].dataType) for bound in bounds))
+def near_values_of(rows: DataFrame, name: str) -> Column:
+    """A filter that reaches a scan and passes all values that a column has in these rows.
+
+    The span of a number or time is cut into equal parts, and each part that has values gives a
+    tight range. So one old value among recent ones doesn't let all that lies between them through.
+    """
+    value, data_type = F.col(name), rows.schema[name].dataType
+    if not isinstance(data_type, IntegralType | DateType | TimestampNTZType):
+        return F.lit(True)
+    place = value if isinstance(data_type, IntegralType) else F.unix_date(value.cast("date"))
+    low, high = (rows.agg(bound(place).cast("double")).scalar() for bound in (F.min, F.max))
+    parts = rows.select(value, F.width_bucket(place, low, high, F.lit(_RANGES)).alias("_part"))
+    ranges = parts.groupBy("_part", value.isNull()).agg(
+        *(bound(value).cast("string") for bound in (F.min, F.max))
+    )
+    return any_of(
+        [
+            value.isNull() if is_null else value.between(*(F.lit(x).cast(data_type) for x in ends))
+            for _, is_null, *ends in ranges.collect()
+        ]
+    )
 
 
 def in_waves(rows: DataFrame, time: str, cutoffs: Sequence[str]) -> list[DataFrame]:

@@ -15,6 +15,7 @@ from zonekit.storage import StoragePath, shared_folder
 
 # Spark gives a scan at most one task for this many bytes.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_IDENTITY_FILE = "identity.txt"
 
 
 class Lake:
@@ -36,6 +37,12 @@ class Lake:
             return (shared_folder(self.spark) / self._scratch_name).qualified()
         return StoragePath(self.spark, str(self._work_dir)).qualified()
 
+    def identity(self) -> str:
+        """A random name that stays with the work folder, to tell its writes from another's."""
+        if not self.work.glob(_IDENTITY_FILE):
+            (self.work / _IDENTITY_FILE).write_text(uuid4().hex)
+        return (self.work / _IDENTITY_FILE).read_text()
+
     def read(self, name: str, *, spread: bool = False) -> DataFrame:
         """An input table. ``spread`` keeps all cores busy parsing one too small to be split."""
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(str(self.data / f"{name}.parquet"))

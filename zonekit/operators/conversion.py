@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonekit.formats import decoded, markdown, workbooks, xml_documents
-from zonekit.frames import computed_once, latest
+from zonekit.frames import computed_once, join_spread, latest
 from zonekit.functions import keys
 from zonekit.functions.columns import first_match
 from zonekit.lake import Lake
@@ -18,10 +18,13 @@ from zonekit.storage import StoragePath, materialize
 
 
 class Converter(NamedTuple):
-    """The extension of the result, and a function from a file's bytes to its text and records."""
+    """The extension of the result, and a function from a file's bytes to its text and records.
+
+    The text is None if it wouldn't fit in one object.
+    """
 
     extension: str
-    convert: Callable[[bytes], tuple[str, int]]
+    convert: Callable[[bytes], tuple[str | None, int]]
 
 
 XML = {"xml": Converter("json", xml_documents.to_json)}
@@ -61,6 +64,7 @@ def convert_files(files: DataFrame, converters: Mapping[str, Converter]) -> Data
     reasons = [
         (F.col("converted_key").isNull(), UNSUPPORTED),
         (F.col("_result").isNull(), "unreadable"),
+        (F.col("_result.text").isNull(), "too_large"),
     ]
     return (
         computed_once(with_output_keys(files, converters), _result=result)
@@ -171,6 +175,11 @@ class ObjectStore:
         """The delimited and JSON data files, with their content."""
         return data_files(self.contents(), *RECORD_EXTENSIONS)
 
+    def listed_records(self, tables: DataFrame) -> DataFrame:
+        """Each record file with each table at its location, without its content."""
+        files = data_files(self.listing(), *RECORD_EXTENSIONS)
+        return join_spread(files, tables, ["location"], ["object_key"])
+
     def export(self, root: StoragePath) -> None:
         """Copy the converted and archived objects to real files, and note those that fail."""
         outcomes = write_folder(latest(self._output.read(), OBJECT_ID, _PRECEDENCE), root)

@@ -7,7 +7,7 @@ the depth. Each pass is stored, which keeps plans short and survives the loss of
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonekit.frames import union_all, with_flag
+from zonekit.frames import join_spread, union_all
 from zonekit.storage import materialize
 
 _HOPS_PER_PASS = 3
@@ -16,7 +16,8 @@ _HOPS_PER_PASS = 3
 def parent_links(rows: DataFrame, key: str, parent: str) -> DataFrame:
     """One row per ``node``, with its ``parent`` if that is a node too, else null."""
     nodes = materialize(rows.select(F.col(key).alias("node"), F.col(parent).alias("parent")))
-    flagged = with_flag(nodes, "_exists", nodes.select(F.col("node").alias("parent")), ["parent"])
+    existing = nodes.select(F.col("node").alias("parent"), F.lit(True).alias("_exists"))
+    flagged = join_spread(nodes, existing, ["parent"], ["node"], "left")
     return flagged.select("node", F.when(F.col("_exists"), F.col("parent")).alias("parent"))
 
 
@@ -47,7 +48,7 @@ def roots(links: DataFrame) -> DataFrame:
 def _hop(walks: DataFrame, stretches: DataFrame) -> DataFrame:
     onward = stretches.select(F.col("node").alias("ahead"), F.struct("*").alias("next"))
     looped = F.col("lowest") == F.col("next.lowest")
-    return walks.join(onward, "ahead", "left").select(
+    return join_spread(walks, onward, ["ahead"], ["node"], "left").select(
         "node",
         # A settled node waits on itself, which keeps it out of the way of popular ancestors.
         F.coalesce(F.when(F.col("next.root").isNull(), F.col("next.ahead")), "node").alias("ahead"),
@@ -74,7 +75,8 @@ def ancestors(links: DataFrame) -> DataFrame:
     # All pairs nearer than ``reach`` are known. A node takes over those of the first one beyond.
     while not (ends := newest.where(depth == reach - 1).dropna(subset="next_up")).isEmpty():
         beyond = ends.select("node", F.col("next_up").alias("via"))
-        farther = beyond.join(known.withColumnRenamed("node", "via"), "via").select(
+        onward = known.withColumnRenamed("node", "via")
+        farther = join_spread(beyond, onward, ["via"], ["node"]).select(
             "node", ancestor, "next_up", (depth + reach).alias("depth")
         )
         newest = materialize(farther.join(known, ["node", "ancestor"], "left_anti"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonekit.concurrency import together
-from zonekit.frames import union_all, within_range_of
+from zonekit.frames import near_values_of, union_all
 from zonekit.functions import keys
 from zonekit.functions.columns import first_match
 from zonekit.lake import Lake
@@ -39,8 +39,8 @@ def ingest(lake: Lake, announced: DataFrame) -> DataFrame:
     """
     store, landed = ObjectStore(lake), lake.read("lake_objects")
     arrivals = materialize(_routed(announced, landed, Tenants.of(lake)))
-    # A store grows in order of time, so this range lets a batch skip the content of older files.
-    is_recent = within_range_of(arrivals, "modified_at")
+    # A store grows in order of time, so these ranges let a batch skip the content of other files.
+    is_recent = near_values_of(arrivals, "modified_at")
     objects = lake.read("lake_objects", spread=True).where(is_recent)
 
     def convert() -> None:
@@ -59,11 +59,7 @@ def ingest(lake: Lake, announced: DataFrame) -> DataFrame:
     as_landed = registrable_files(objects).select(
         *OBJECT_ID, "content", F.col("object_key").alias("origin_key")
     )
-    contents = union_all([as_landed, store.converted().select(*as_landed.columns)]).join(
-        accepted.select("bucket", F.col("object_key").alias("origin_key")),
-        ["bucket", "origin_key"],
-        "left_semi",
-    )
+    contents = union_all([as_landed, store.converted().where(is_recent).select(*as_landed.columns)])
     register(lake, accepted, data_files(contents, *RECORD_EXTENSIONS))
     return outcomes
 

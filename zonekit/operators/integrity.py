@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonekit.concurrency import together
-from zonekit.frames import join_on, union_all
+from zonekit.frames import join_spread, union_all
 from zonekit.storage import materialize
 
 
@@ -60,14 +60,14 @@ def relationship(column: str, parent: DataFrame, parent_column: str | None = Non
 def failing_rows(rows: DataFrame, tests: Mapping[str, Test]) -> DataFrame:
     """Each row once per test that it fails, with the ``test_name``.
 
-    Bad keys are found from the key columns alone. The whole rows are then scanned once.
+    Bad keys are found from the key columns alone. Then the rows with those keys are found.
     """
     keyed = {name: test for name, test in tests.items() if isinstance(test, KeyTest)}
     searches = [partial(materialize, test.bad_keys(rows)) for test in keyed.values()]
     marked, conditions = rows, dict(tests)
     for at, (name, found) in enumerate(zip(keyed, together(rows.sparkSession, *searches))):
         flagged = found.withColumn(f"_fails{at}", F.lit(True))
-        marked = join_on(marked, flagged, keyed[name].columns, "left")
+        marked = join_spread(marked, flagged, keyed[name].columns, rows.columns, "left")
         conditions[name] = F.col(f"_fails{at}")
     failed = F.array(*(F.when(fails, name) for name, fails in conditions.items()))
     named = marked.select(*rows.columns, F.explode(failed).alias("test_name"))

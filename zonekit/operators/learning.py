@@ -9,7 +9,7 @@ so a table's own share can be taken out exactly, and every prediction is made as
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonekit.frames import join_on, latest, union_all
+from zonekit.frames import join_on, join_spread, latest, union_all
 from zonekit.functions.columns import first_match
 from zonekit.operators.classification import NO_LABEL
 
@@ -79,7 +79,7 @@ def predict(
 
     If the model was ``trained_on`` labels of these columns, each table's own are left out.
     """
-    evidence = described.join(model, "feature", "left").fillna(0, list(LABELS))
+    evidence = join_spread(described, model, ["feature"], COLUMN, "left").fillna(0, list(LABELS))
     if trained_on is not None:
         own = train(described, trained_on, "table_id").select(
             "table_id", "feature", F.struct(*LABELS).alias("own")

@@ -2,31 +2,63 @@
 
 from collections.abc import Sequence
 from functools import partial
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonekit.frames import join_on, latest
+from zonekit.frames import join_on, latest, near_values_of
+from zonekit.functions.columns import named
 from zonekit.sinks.tables import Table
-from zonekit.storage import StoragePath
+from zonekit.storage import StoragePath, materialize
 
 
 def past_bookmark(
-    rows: DataFrame, arrived_at: str, bookmark: str | None
+    source: DataFrame, log: Table, bookmark: str | None, arrived_at: str, until: str | None = None
 ) -> tuple[DataFrame, str | None]:
-    """The rows that arrived after a bookmark, and the bookmark that covers them."""
-    arrival, arrival_type = F.col(arrived_at), rows.schema[arrived_at].dataType
-    if bookmark is not None:
-        rows = rows.where(arrival > F.lit(bookmark).cast(arrival_type))
-    newest = rows.agg(F.max(arrival).cast("string")).first()[0]
-    return rows.where(arrival <= F.lit(newest).cast(arrival_type)), newest or bookmark
+    """The rows of an input table that a bookmark doesn't cover, and the bookmark that covers them.
 
+    A bookmark names a list of the table's files in ``log``, so a new file is taken whatever times
+    its rows have. With ``until``, only rows that arrived before then are taken, and the list notes
+    that. A list counts only once its bookmark is committed with the rows. If no file has anything
+    left to take, the bookmark stays the same.
+    """
+    if bookmark and not log.has(bookmark):
+        raise LookupError(f"{log.folder} doesn't know the bookmark {bookmark}: is it another's?")
+    time_type, start, end = source.schema[arrived_at].dataType, F.col("_start"), F.col("_end")
+    file = F.regexp_extract("_metadata.file_path", r"[^/]*\.parquet(?:/.*)?\z", 0).alias("_file")
+    written_at = F.col("_metadata.file_modification_time")
+    limit = F.lit(until).cast(time_type)
+    files = source.select(file, F.unix_micros(written_at).alias("_written_at")).distinct()
+    # ``_end`` is null for a file that has been taken whole.
+    nothing = files.select("_file", limit.alias("_end")).where("false")
+    earlier = (log.appended(bookmark) if bookmark else nothing).select(
+        "_file", end.alias("_start"), F.lit(True).alias("_is_known")
+    )
+    has_more = (start < limit).eqNullSafe(True) if until else start.isNotNull()
+    is_open = F.col("_is_known").isNull() | has_more
+    listed = materialize(files.join(earlier, "_file", "left").withColumn("_is_open", is_open))
+    pending = listed.where("_is_open")
+    oldest = pending.agg(F.min("_written_at")).first()[0]
+    if oldest is None:
+        return source.where("false"), bookmark
+    new_bookmark = uuid4().hex
+    reached = F.when(F.col("_is_open"), limit).otherwise(start).alias("_end")
+    log.append(listed.select("_file", reached), tag=new_bookmark)
+    recent = source.where(written_at >= F.timestamp_micros(F.lit(oldest))).select("*", file)
+    recent = recent.where(F.col(arrived_at) < limit) if until else recent
+    rows = recent.join(pending.select("_file", start), "_file")
+    was_taken = (F.col(arrived_at) < start).eqNullSafe(True)
+    return rows.where(~was_taken).select(*map(named, source.columns)), new_bookmark
 
-def not_stored(rows: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys the table doesn't have yet."""
+
+def not_stored(
+    rows: DataFrame, table: Table, keys: Sequence[str], among: Column | str = "true"
+) -> DataFrame:
+    """The rows whose keys the table doesn't have yet. ``among`` says where in it they could be."""
     if not table.exists:
         return rows
-    return join_on(rows, table.unmerged().select(*keys), keys, "left_anti")
+    return join_on(rows, table.unmerged().where(among).select(*keys), keys, "left_anti")
 
 
 def insert_new(table: Table, rows: DataFrame, keys: Sequence[str], *, tag: str = "") -> Table:
@@ -35,10 +67,13 @@ def insert_new(table: Table, rows: DataFrame, keys: Sequence[str], *, tag: str =
 
 
 class KeyedTable(Table):
-    """A table of the last row of each key in the rows' own ``order``, whenever they arrive."""
+    """A table of the last row of each key in the rows' own ``order``, whenever they arrive.
+
+    If the first key is a number or a time, an upsert reads only the row groups near its own keys.
+    """
 
     def __init__(self, folder: StoragePath, keys: Sequence[str], order: Sequence[str]):
-        super().__init__(folder, merge=partial(latest, keys=keys, order=order))
+        super().__init__(folder, merge=partial(latest, keys=keys, order=order), cluster_by=keys)
         self.keys, self.order = list(keys), list(order)
 
     def changes(self, rows: DataFrame) -> DataFrame:
@@ -48,7 +83,8 @@ class KeyedTable(Table):
         if not self.exists:
             nothing = F.lit(None).cast(incoming.schema["new"].dataType)
             return incoming.select("new", nothing.alias("old"))
-        touched = join_on(self.unmerged(), incoming.select(*self.keys), self.keys, "left_semi")
+        nearby = self.unmerged().where(near_values_of(rows, self.keys[0]))
+        touched = join_on(nearby, incoming.select(*self.keys), self.keys, "left_semi")
         stored = latest(touched, self.keys, self.order).select(*self.keys, whole_row.alias("old"))
         new, old = (F.struct(*(f"{side}.{name}" for name in self.order)) for side in ("new", "old"))
         paired = join_on(incoming, stored, self.keys, "left")

@@ -11,7 +11,7 @@ from zonekit.lake import Lake
 from zonekit.operators import crawling
 from zonekit.operators.catalog import Catalog, missing_partitions
 from zonekit.operators.loading import insert_new
-from zonekit.sources.objects import of_datasets
+from zonekit.sources.objects import OBJECT_ID, of_datasets
 from zonekit.storage import materialize
 
 ENVIRONMENT = "prd"
@@ -19,6 +19,7 @@ DATASET = ["location", "tenant", "source_name", "dataset"]
 REJECTIONS = ("unknown_tenant", "name_taken")
 
 _OWNER = ["is_known", "database_name"]
+_ORIGIN = ["bucket", "origin_key"]
 _NAMES = ["database_name", "table_name"]
 
 
@@ -69,9 +70,9 @@ def with_unlisted_partitions(
 def register(lake: Lake, listing: DataFrame, contents: DataFrame) -> DataFrame:
     """Register the datasets and partitions of files, and say what became of each dataset.
 
-    ``listing`` has the files with their owner, and ``contents`` has them with their content, which
-    is read only for tables that are new or have had no record so far. Ids are derived, so the two
-    registries can be written in any order.
+    ``listing`` has the files with their owner. ``contents`` has their content, each with its key in
+    the listing as ``origin_key``. It is read only for tables that are new or have had no record so
+    far, and fetched by that key. Ids are derived, so the registries can be written in any order.
     """
     catalog = Catalog(lake)
     tables, partitions = catalog.tables(), catalog.partitions()
@@ -90,11 +91,15 @@ def register(lake: Lake, listing: DataFrame, contents: DataFrame) -> DataFrame:
         pending = union_all([created, blank])
         if pending.isEmpty():
             return
-        columns = crawling.data_columns(of_datasets(contents, pending))
+        chosen = of_datasets(listing, pending).select(*OBJECT_ID).toDF(*_ORIGIN)
+        columns = crawling.data_columns(contents.join(materialize(chosen), _ORIGIN, "left_semi"))
         undefined = new_tables.unionByName(blank.select(*new_tables.columns))
-        others = catalog.table_registry.read().join(blank, "table_id", "left_anti")
         defined = crawling.with_schemas(undefined, columns)
-        catalog.table_registry.replace(union_all([others, defined]))
+        if blank.isEmpty():
+            catalog.table_registry.add(defined)
+        else:
+            others = catalog.table_registry.read().join(blank, "table_id", "left_anti")
+            catalog.table_registry.replace(union_all([others, defined]))
 
     def add_partitions() -> None:
         missing = missing_partitions(folders, union_all([tables, new_tables]), partitions)

@@ -22,7 +22,7 @@ from zonekit.operators.tenants import read_configs
 from zonekit.sinks.jdbc import Database, JdbcTable
 from zonekit.sinks.tables import Table
 from zonekit.sources import objects
-from zonekit.sources.records import RECORD_EXTENSIONS, read_records
+from zonekit.sources.records import read_records
 from zonekit.storage import materialize
 
 _FILE = ["table_id", "object_key"]
@@ -30,13 +30,19 @@ _FILE = ["table_id", "object_key"]
 _log = logging.getLogger(__name__)
 
 
-def copy_new_rows(source: DataFrame, target: Table | JdbcTable, arrived_at: str) -> None:
-    """Append the rows that arrived after the target's bookmark, and move it in the same commit.
+def copy_new_rows(
+    source: DataFrame,
+    log: Table,
+    target: Table | JdbcTable,
+    arrived_at: str,
+    until: str | None = None,
+) -> None:
+    """Append the rows that the target's bookmark doesn't cover, and move it in the same commit.
 
     A column stays out of the target until it first has a value.
     """
     covered = target.bookmark
-    rows, bookmark = past_bookmark(source, arrived_at, covered)
+    rows, bookmark = past_bookmark(source, log, covered, arrived_at, until)
     if bookmark != covered:
         present = target.read().columns if target.exists else []
         target.append(drop_null_columns(rows, keep=present), bookmark=bookmark)
@@ -68,13 +74,10 @@ class TenantReplicas:
         self._move_bookmarks()
 
     def _new_files(self) -> DataFrame:
-        stored = ObjectStore(self._lake).contents()
+        store = ObjectStore(self._lake)
         tables = self._tables.select("db_name", "table_id", "location", "data_columns")
-        files = objects.data_files(stored, *RECORD_EXTENSIONS).join(tables, "location")
-        if not self._bookmarks.exists:
-            return files
-        listed = materialize(not_stored(files.drop("content"), self._bookmarks, _FILE))
-        return objects.with_content(listed, stored)
+        files = not_stored(store.listed_records(tables), self._bookmarks, _FILE)
+        return objects.with_content(materialize(files), store.contents())
 
     @property
     def _next_run(self) -> str:
@@ -122,13 +125,14 @@ class TenantReplicas:
 
         ``connect`` gives the database for a name in a bucket's config.
         """
-        tags = map(_run_tag, range(self._bookmarks.version))
+        tags, identity = map(_run_tag, range(self._bookmarks.version)), self._lake.identity()
         runs = {tag: self._rows.appended(tag) for tag in tags}
 
         def deliver_table(table: Row) -> str | None:
             try:
                 database = connect(table.db_name)
                 target = JdbcTable(self._lake.spark, database, table.db_schema, table.table_name)
+                target.claim(identity)
                 for tag, rows in runs.items():
                     target.append(_typed(rows, table), tag=f"table_{table.table_id}_{tag}")
             except Exception as error:

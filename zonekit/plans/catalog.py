@@ -22,7 +22,7 @@ from zonekit.operators.conversion import ObjectStore
 from zonekit.operators.registration import register
 from zonekit.operators.tenants import Tenants
 from zonekit.sources.control_files import cleanup_lines, control_files
-from zonekit.sources.objects import OBJECT_ID, data_files, of_datasets, registrable_files
+from zonekit.sources.objects import OBJECT_ID, data_files, registrable_files
 from zonekit.sources.records import RECORD_EXTENSIONS, read_files
 from zonekit.storage import materialize
 
@@ -99,7 +99,7 @@ def register_datasets(spark: SparkSession, data_dir: str, work_dir: str | None =
     ``rejected_datasets``.
     """
     lake = Lake(spark, data_dir, work_dir)
-    contents = ObjectStore(lake).record_files()
+    contents = ObjectStore(lake).record_files().withColumn("origin_key", F.col("object_key"))
     listing = Tenants.of(lake).with_owner(registrable_files(ObjectStore(lake).listing()))
     datasets = register(lake, listing, contents)
     names = ["database_name", "table_name", "crawler_name"]
@@ -142,8 +142,7 @@ def sync_table_schemas(
     lake = Lake(spark, data_dir, work_dir)
     catalog = Catalog(lake)
     tables = catalog.raw_tables()
-    files = ObjectStore(lake).record_files()
-    crawled = crawling.data_columns(of_datasets(files, tables))
+    crawled = crawling.data_columns(ObjectStore(lake).record_files())
     changes = materialize(schema_changes(tables, crawled))
     registry = catalog.table_registry
     registry.replace(with_new_schemas(registry.read(), changes))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonekit.concurrency import together
-from zonekit.frames import union_all
+from zonekit.frames import join_spread, union_all
 from zonekit.lake import Lake
 from zonekit.operators import dimensional, hierarchy, integrity
 from zonekit.operators.deployment import Model
@@ -93,8 +93,8 @@ def build_star_schema(spark: SparkSession, data_dir: str, work_dir: str | None =
     dimensions = {"date_key": dates, "fund_key": funds, "account_key": accounts}
     integrity.require(*_key_checks(fact, dimensions))
     return (
-        fact.join(funds.select("fund_key", "ticker"), "fund_key")
-        .join(accounts.select("account_key", "segment", "country"), "account_key")
+        fact.transform(_looked_up, funds.select("fund_key", "ticker"), "fund_key")
+        .transform(_looked_up, accounts.select("account_key", "segment", "country"), "account_key")
         .select(
             *("trade_id", "date_key", "fund_key", "account_key", "ticker", "account_id"),
             (F.col("account_key") != dimensional.UNKNOWN_KEY).alias("account_known"),
@@ -103,6 +103,11 @@ def build_star_schema(spark: SparkSession, data_dir: str, work_dir: str | None =
     )
 
 
+def _looked_up(trades: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """Add a parent's columns. One fund, or the unknown member, may have most of the trades."""
+    return join_spread(trades, parent, [key], ["trade_id"], "left")
+
+
 def _key_checks(child: DataFrame, parents: dict[str, DataFrame]) -> list[tuple]:
     """That each non-null key in the child finds exactly one row of its parent."""
     found = {f"{key} is found": integrity.relationship(key, rows) for key, rows in parents.items()}
@@ -207,9 +212,9 @@ def build_normalized_model(
         *_key_checks(trade, {FUND.key: fund}), *_key_checks(fund, {FAMILY.key: family})
     )
     as_delivered = trades.select("trade_id", "ticker", F.struct(*FUND_ATTRIBUTES).alias("own"))
+    described = join_spread(fund, family, [FAMILY.key], [FUND.key], "left")
     return (
-        as_delivered.join(fund, FUND.key, "left")
-        .join(family, FAMILY.key, "left")
+        _looked_up(as_delivered, described, FUND.key)
         .withColumn("differs", F.struct(*FUND_ATTRIBUTES) != F.col("own"))
         .select("trade_id", "ticker", *FUND_ATTRIBUTES, "differs")
     )

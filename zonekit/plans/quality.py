@@ -14,7 +14,7 @@ from zonekit.operators.conversion import ObjectStore
 from zonekit.operators.loading import past_bookmark
 from zonekit.operators.validation import Member, check_files, check_records
 from zonekit.plans.wealth import TRADE_MEASURES
-from zonekit.sources.objects import of_datasets
+from zonekit.sources.objects import with_content
 from zonekit.sources.records import file_cells, read_json_lines
 from zonekit.storage import materialize
 
@@ -38,7 +38,8 @@ def validate_files(spark: SparkSession, data_dir: str, work_dir: str | None = No
     """
     lake = Lake(spark, data_dir, work_dir)
     tables = Catalog(lake).tables().select("table_id", "location", "data_columns", "partition_keys")
-    checked = check_files(ObjectStore(lake).record_files().join(tables, "location"))
+    store = ObjectStore(lake)
+    checked = check_files(with_content(store.listed_records(tables), store.contents()))
     verdict_and_faults = F.concat(F.array(F.lit(None)), F.col("faults"))
     rows = checked.select(
         *("table_id", "object_key", "records", "broken_records", "mistyped_records"),
@@ -97,12 +98,13 @@ def profile_distinct_approx(
 ) -> DataFrame:
     """Count distinct values cheaply: an estimate per column and load month, and for all months.
 
-    The estimates come from stored sketches. A later run sketches only the rows loaded since.
+    The estimates come from stored sketches. A later run sketches only the files added since.
     """
     lake = Lake(spark, data_dir, work_dir)
     rows = lake.read(table)
     sketches = lake.table(f"sketches/{table}", merge=profiling.merge_sketches)
-    new_rows, bookmark = past_bookmark(rows, "loaded_at", sketches.bookmark)
+    log = lake.table(f"bookmarks/sketches/{table}")
+    new_rows, bookmark = past_bookmark(rows, log, sketches.bookmark, "loaded_at")
     sketches.append(profiling.distinct_sketches(new_rows, month_of("loaded_at")), bookmark=bookmark)
     return profiling.distinct_estimates(sketches.read(), rows.columns)
 
@@ -178,7 +180,7 @@ def classify_with_saved_model(spark: SparkSession, data_dir: str, work_dir: str)
 
 def _column_features(lake: Lake) -> DataFrame:
     tables = Catalog(lake).tables()
-    cells = file_cells(of_datasets(ObjectStore(lake).record_files(), tables))
+    cells = file_cells(ObjectStore(lake).record_files())
     columns = table_columns(tables).select("location", *learning.COLUMN)
     shapes = learning.value_shapes(cells, "location", "column_name")
     in_catalog = materialize(shapes.join(columns, ["location", "column_name"]).drop("location"))

@@ -14,6 +14,7 @@ from zonekit.operators.replication import TenantReplicas, copy_new_rows, describ
 from zonekit.plans.wealth import LOAD_CUTOFFS
 from zonekit.sinks.jdbc import Database, JdbcTable
 from zonekit.sources.records import read_json_lines, sound
+from zonekit.storage import materialize
 
 PORTAL_MAPPING = (
     FieldMapping("id", "event_id", "bigint"),
@@ -46,10 +47,11 @@ def resolve_choice(spark: SparkSession, data_dir: str, work_dir: str | None = No
     """
     lake = Lake(spark, data_dir, work_dir)
     records, keep = _portal_records(lake), ["line_id"]
-    layout = Layout.infer(records)
+    members = materialize(mapping.member_types(records))
+    layout = Layout.of(members)
     resolved = lake.table("portal_resolved").replace(layout.split(records, keep).drop("reason"))
     lake.table("portal_name_clashes").replace(layout.name_clashes(spark, keep))
-    return layout.unpivot(resolved.read(), keep)
+    return mapping.resolved_cells(records, members, keep)
 
 
 def drop_null_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,11 +95,12 @@ def replicate_snapshot(
     The copy goes to ``target`` if one is given, and to a table folder otherwise. Returns its totals
     per load day, which must equal the source's.
     """
+    if target and not work_dir:
+        raise ValueError("replicating to a database needs a work_dir, which keeps the bookmarks")
     lake = Lake(spark, data_dir, work_dir)
     source, replica = lake.read("fund_trades"), target or lake.table("replica/fund_trades")
-    for cutoff in sorted(cutoffs):
-        copy_new_rows(source.where(before("loaded_at", cutoff)), replica, "loaded_at")
-    copy_new_rows(source, replica, "loaded_at")
+    for cutoff in (*sorted(cutoffs), None):
+        copy_new_rows(source, lake.table("bookmarks/replica"), replica, "loaded_at", cutoff)
     copied = no_rows(spark, source.schema)
     if replica.exists:
         copied = union_all([copied, target.read("record_id") if target else replica.read()])

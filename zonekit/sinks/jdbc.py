@@ -59,6 +59,15 @@ class JdbcTable:
     def has(self, tag: str) -> bool:
         return self._value(f'SELECT "tag" FROM {self._log} WHERE "tag" = ?', tag) is not None
 
+    def claim(self, writer: str) -> None:
+        """Tie the target to one writer. The tags of another could make it skip a new batch."""
+        owner = self._value(f'SELECT "bookmark" FROM {self._log} WHERE "commit_no" = 0')
+        if owner is None:
+            with self._transaction() as connection:
+                _run(connection, f"INSERT INTO {self._log} VALUES (0, '', ?)", writer)
+        elif owner != writer:
+            raise ValueError(f"{self._target} is fed from another work folder")
+
     def read(self, split_by: str | None = None) -> DataFrame:
         """The target's rows, read in parallel if an integer column to split by is given."""
         reader = self._spark.read.format("jdbc").options(**self._options(self._target))
@@ -129,7 +138,8 @@ class JdbcTable:
         rows.write.format("jdbc").options(**self._options(table), **options).mode(mode).save()
 
     def _last(self, column: str) -> str | None:
-        return self._value(f'SELECT {column} FROM {self._log} ORDER BY "commit_no" DESC')
+        newest_first = 'WHERE "commit_no" > 0 ORDER BY "commit_no" DESC'
+        return self._value(f"SELECT {column} FROM {self._log} {newest_first}")
 
     def _value(self, sql: str, *parameters: object) -> str | None:
         with self._transaction() as connection:

@@ -27,7 +27,7 @@ Merge = Callable[[DataFrame], DataFrame]
 MAX_UNMERGED_COMMITS = 16
 
 _MARKER = "_committed.json"
-_COMMIT_FOLDER = re.compile(r"_commit=(\d+)-(append|replace)-(\w*)-[0-9a-f]+")
+_COMMIT_FOLDER = re.compile(r"_commit=(\d+)-(append|replace|from\d+)-(\w*)-[0-9a-f]+")
 
 _log = logging.getLogger(__name__)
 
@@ -38,13 +38,22 @@ class _Commit(NamedTuple):
     tag: str
     folder: str
 
+    @property
+    def replaces_from(self) -> int:
+        """The number of the earliest write whose rows this one stands in for."""
+        if self.mode == "append":
+            return self.number
+        return 0 if self.mode == "replace" else int(self.mode.removeprefix("from"))
+
 
 class Table:
     """A table made of its last full write and the appends since.
 
     With ``merge``, an append is a set of changes, such as upserts or partial totals, that is
     already merged in itself. Reading folds the sets together, so a small change doesn't rewrite a
-    large table. Such a table, or one with ``compact``, is written in full after many appends.
+    large table. When such a table, or one with ``compact``, has many appends, the recent ones are
+    written again as one, in the order of ``cluster_by``. An older write is left alone for as long
+    as it is larger than all that came after it.
     """
 
     file_format = "parquet"
@@ -57,11 +66,12 @@ class Table:
         partition_by: Sequence[str] = (),
         merge: Merge | None = None,
         compact: bool = False,
+        cluster_by: Sequence[str] = (),
     ):
         self.folder = folder
         self.partition_by = list(partition_by)
         self.merge = merge
-        self._compact = compact or merge is not None
+        self._compact, self._cluster_by = compact or merge is not None, list(cluster_by)
 
     @property
     def exists(self) -> bool:
@@ -102,7 +112,7 @@ class Table:
             return self
         self._commit(rows, "append", tag, bookmark)
         if self._compact and len(self._live) > MAX_UNMERGED_COMMITS:
-            self._commit(self.read(), "replace", "", bookmark)
+            self._fold_recent(bookmark)
         return self
 
     def read(self) -> DataFrame:
@@ -113,13 +123,27 @@ class Table:
         """The stored rows, for callers that narrow them down before they merge them."""
         return self._scan(self._live)
 
+    def stream(self, schema: StructType) -> DataFrame:
+        """The rows of all writes as they appear. A row may come twice, or before its commit."""
+        reader = self.folder.spark.readStream.schema(schema).options(**self.options)
+        return reader.load(str(self.folder / "_commit=*"), self.file_format)
+
     def appended(self, tag: str) -> DataFrame:
         """The rows of the append with this tag."""
         return self._scan(self._tagged(tag))
 
     def superseded(self) -> list[str]:
         """The folders that are no longer part of the table, for a retention policy to expire."""
-        return [str(self.folder / commit.folder) for commit in self._commits[: -len(self._live)]]
+        dead = sorted(set(self._commits) - set(self._live))
+        return [str(self.folder / commit.folder) for commit in dead]
+
+    def retire_earlier(self, destination: StoragePath) -> None:
+        """Move all writes that aren't part of the table, unfinished ones too, out of its folder."""
+        live = self._live
+        names = {path.rpartition("/")[2] for path in self.folder.glob("_commit=*")}
+        for name in filter(_COMMIT_FOLDER.fullmatch, names - {commit.folder for commit in live}):
+            (self.folder / name).move_to(destination / name)
+        self._commits[:] = live
 
     @cached_property
     def _commits(self) -> list[_Commit]:
@@ -129,8 +153,21 @@ class Table:
 
     @property
     def _live(self) -> list[_Commit]:
-        full = [at for at, commit in enumerate(self._commits) if commit.mode == "replace"]
-        return self._commits[max(full, default=0) :]
+        live, replaced_from = [], self.version + 1
+        for commit in reversed(self._commits):
+            if commit.number < replaced_from:
+                live.append(commit)
+                replaced_from = commit.replaces_from
+        return live[::-1]
+
+    def _fold_recent(self, bookmark: str | None) -> None:
+        recent = self._live
+        sizes = [(self.folder / commit.folder).size() for commit in recent]
+        while len(recent) > 2 and sizes[0] > sum(sizes[1:]):
+            recent, sizes = recent[1:], sizes[1:]
+        rows = self.merge(self._scan(recent)) if self.merge else self._scan(recent)
+        rows = rows.orderBy(*self._cluster_by) if self._cluster_by else rows.hint("rebalance")
+        self._commit(rows, f"from{recent[0].replaces_from}", "", bookmark)
 
     def _tagged(self, tag: str) -> list[_Commit]:
         return [commit for commit in self._commits if commit.tag == tag]

@@ -37,6 +37,13 @@ def control_files(lake: Lake, *, spread: bool = False) -> DataFrame:
     return recorded.unionByName(forwarded.read().join(recorded, UPLOAD, "left_anti"))
 
 
+def once_each(uploads: DataFrame, lake: Lake) -> DataFrame:
+    """Recorded and forwarded uploads, without the forwarded ones that are on record too."""
+    is_forwarded = F.col("upload_id") == entry_id(*UPLOAD)
+    unrecorded = uploads.where(is_forwarded).join(lake.read("control_files"), UPLOAD, "left_anti")
+    return uploads.where(~is_forwarded).unionByName(unrecorded)
+
+
 def as_uploads(objects: DataFrame) -> DataFrame:
     """The policy and cleanup files among stored objects, in the form of ``control_files``."""
     return objects.where(applied(route, "object_key").isin(*CONTROL_ROUTES)).select(

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+_scratch_scope: ContextVar[StoragePath | None] = ContextVar("scratch_scope", default=None)
+
 
 @dataclass(frozen=True)
 class StoragePath:
@@ -45,6 +50,13 @@ class StoragePath:
         system, path = self._locate()
         system.mkdirs(path)
 
+    def move_to(self, destination: StoragePath) -> None:
+        """Rename the file or folder to a path that doesn't exist yet."""
+        (system, path), (_, new_path) = self._locate(), destination._locate()
+        system.mkdirs(new_path.getParent())
+        if system.exists(new_path) or not system.rename(path, new_path):
+            raise OSError(f"cannot move {self} to {destination}")
+
     def read_text(self) -> str:
         system, path = self._locate()
         stream = system.open(path)
@@ -79,14 +91,30 @@ def shared_folder(spark: SparkSession) -> StoragePath:
 
 
 def scratch_folder(spark: SparkSession) -> StoragePath:
-    """A new shared folder that ends with the application."""
-    folder = (shared_folder(spark) / f"zonekit-{uuid4().hex}").qualified()
+    """A new shared folder that ends with the current :func:`scratch_scope` or the application."""
+    scope = _scratch_scope.get()
+    folder = ((scope or shared_folder(spark)) / f"zonekit-{uuid4().hex}").qualified()
     folder.make_folder()
-    system, just_made = folder._locate()
-    system.deleteOnExit(just_made)
+    if scope is None:
+        system, just_made = folder._locate()
+        system.deleteOnExit(just_made)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders of a piece of work at its end. Nothing may read them later."""
+    folder = scratch_folder(spark)
+    token = _scratch_scope.set(folder)
+    try:
+        yield
+    finally:
+        _scratch_scope.reset(token)
+        system, made_above = folder._locate()
+        system.delete(made_above, True)
+        system.cancelDeleteOnExit(made_above)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to a new shared folder that ends with the application, and read them back.
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zonekit.lake import Lake
 from zonekit.operators.grants import GRANT, grant_events
 from zonekit.operators.loading import KeyedTable
-from zonekit.sources.control_files import COMMAND_ORDER, policy_lines
+from zonekit.sources.control_files import COMMAND_ORDER, FORWARDED_TABLE, once_each, policy_lines
 from zonekit.streaming.batches import CATCH_UP, Pace, for_each_batch
 
 
@@ -15,12 +15,14 @@ def stream_access_commands(
     """Keep the last command of every grant, even if policy files arrive out of order.
 
     Revoked grants stay stored, so that an older GRANT that comes late doesn't bring access back.
+    Policy files that ingestion hands on are part of the stream.
     """
     lake = Lake(spark, data_dir, work_dir)
     states = KeyedTable(lake.work / "grant_states", GRANT, COMMAND_ORDER)
+    forwarded = lake.table(FORWARDED_TABLE)
 
     def apply_batch(uploads: DataFrame, tag: str) -> None:
-        states.upsert(grant_events(policy_lines(uploads)), tag=tag)
+        states.upsert(grant_events(policy_lines(once_each(uploads, lake))), tag=tag)
 
-    for_each_batch(lake, "access_commands", "control_files", apply_batch, pace)
+    for_each_batch(lake, "access_commands", "control_files", apply_batch, pace, also=forwarded)
     return states.read().drop("uploaded_at")

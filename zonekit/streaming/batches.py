@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from zonekit.lake import Lake
+from zonekit.sinks.tables import Table
+from zonekit.storage import StoragePath, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -31,17 +33,28 @@ def for_each_batch(
     *,
     columns: Sequence[str] = ("*",),
     spread: bool = False,
+    also: Table | None = None,
 ) -> None:
     """Call ``handle(rows, tag)`` for each batch. A replayed batch has the same rows and tag.
 
-    Spark moves the job's checkpoint only after the call returns. Only ``columns`` are read.
+    Spark moves the job's checkpoint only after the call returns, and the scratch folders of the
+    call end with it. Only ``columns`` are read. The rows written to the stored table ``also``,
+    which has the same columns, join the stream at least once.
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     checkpoint = lake.work / "checkpoints" / job
+
+    def handle_batch(rows: DataFrame, number: int) -> None:
+        _require_first_checkpoint(lake, job, checkpoint)
+        with scratch_scope(lake.spark):
+            handle(rows, f"{job}_{number}")
+
+    stream = lake.stream(table, pace.batch_bytes, spread=spread)
+    if also is not None:
+        stream = stream.unionByName(also.stream(stream.schema))
     query = (
-        lake.stream(table, pace.batch_bytes, spread=spread)
-        .select(*columns)
-        .writeStream.foreachBatch(lambda rows, number: handle(rows, f"{job}_{number}"))
+        stream.select(*columns)
+        .writeStream.foreachBatch(handle_batch)
         .option("checkpointLocation", str(checkpoint))
         .trigger(**trigger)
         .start()
@@ -53,3 +66,12 @@ def for_each_batch(
     if not checkpoint.glob("commits/*"):
         # No file has arrived yet. An empty batch creates the job's tables.
         handle(lake.read(table).select(*columns).where("false"), f"{job}_start")
+
+
+def _require_first_checkpoint(lake: Lake, job: str, checkpoint: StoragePath) -> None:
+    """Refuse a new checkpoint for old tables: its batches would get tags that count as done."""
+    identity, known = (checkpoint / "metadata").read_text(), lake.work / "streams"
+    if not known.glob(job):
+        (known / job).write_text(identity)
+    elif (known / job).read_text() != identity:
+        raise ValueError(f"the tables in {lake.work} were written under another checkpoint")

@@ -32,7 +32,7 @@ def stream_upsert_trades(
         changes = materialize(trades.changes(trade_records(records, *_TRADE_COLUMNS)))
         # The trades are committed last, so a replay works out the same changes for the totals.
         totals.append(_add_up(_contributions(signed_rows(changes))), tag=tag)
-        trades.append(changes.select("new.*"), tag=tag)
+        trades.append(changes.select("new.*").sortWithinPartitions("trade_id"), tag=tag)
 
     columns = ["trade_id", *REVISION_ORDER, *_TRADE_COLUMNS]
     for_each_batch(lake, "upsert_trades", "fund_trades", upsert_batch, pace, columns=columns)

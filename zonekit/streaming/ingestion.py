@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonekit.concurrency import together
+from zonekit.frames import near_values_of
 from zonekit.functions import keys
 from zonekit.lake import Lake
 from zonekit.operators.ingestion import SUCCESSES, ingest
-from zonekit.operators.loading import insert_new
+from zonekit.operators.loading import insert_new, not_stored
 from zonekit.sources import notifications, objects
 from zonekit.sources.objects import OBJECT_ID
 from zonekit.streaming.batches import CATCH_UP, Pace, for_each_batch
@@ -93,15 +94,17 @@ def stream_arrival_counts(
     """Watch the tenants' feeds: exact counts of notices, objects and datasets per tenant and day.
 
     Each of them is stored when it is first seen on a day, and only those first sightings are added
-    to the counts.
+    to the counts. A batch reads only the stored sightings of its own days.
     """
     lake = Lake(spark, data_dir, work_dir)
-    seen = lake.table("arrivals_seen", compact=True)
+    seen = lake.table("arrivals_seen", compact=True, cluster_by=["sent_day"])
     counts = lake.table("arrival_counts", merge=_add_counts)
 
     def count_batch(messages: DataFrame, tag: str) -> None:
         sightings = _sightings(notifications.delivered_notices(messages))
-        new = insert_new(seen, sightings, sightings.columns, tag=tag).appended(tag)
+        days = near_values_of(messages.select(F.to_date("sent_at").alias("sent_day")), "sent_day")
+        first = not_stored(sightings, seen, sightings.columns, among=days)
+        new = seen.append(first.sortWithinPartitions("sent_day"), tag=tag).appended(tag)
         increments = (F.count_if(F.col("kind") == kind).alias(kind) for kind in _COUNTS)
         counts.append(new.groupBy(*_DAY).agg(*increments), tag=tag)
 

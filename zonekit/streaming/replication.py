@@ -40,6 +40,8 @@ def replicate_incremental(
         raise ValueError("replicating to a database needs a work_dir, which keeps the bookmark")
     lake = Lake(spark, data_dir, work_dir)
     replica = lake.screened_table("replica/portal_logs", evidence=["line"])
+    if target:
+        target.claim(lake.identity())
 
     def copy_batch(lines: DataFrame, tag: str) -> None:
         replica.append(layout.split(read_json_lines(lines), lines.columns), tag=tag)
