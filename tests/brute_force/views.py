@@ -98,7 +98,8 @@ def visible_rows_per_user(data_dir):
         [counts] = grants.rows(
             f"""SELECT count(*) FILTER (cells > 0), count(*) FILTER ({whole}),
                     coalesce(sum(cells), 0)
-                FROM (SELECT *, if({whole}, {len(columns)}, {len(shown)}) AS cells FROM {table})"""
+                FROM (SELECT *, if({whole}, {len(columns)}, {len(shown)}) AS cells FROM {table})
+                    AS {table}"""
         )
         predicates = grants.targets(table, user, "rows")
         yield user, *counts, sum(not grants.is_valid(table, predicate) for predicate in predicates)

@@ -92,6 +92,12 @@ POLICY = [
     "\t grant  all on fund_trades rows units > 1 to desk_analyst \r",
     "GRANT SELECT ON fund_trades ROWS gross > TO desk_analyst",
     "GRANT SELECT ON fund_trades ROWS missing = 1 TO risk_auditor",
+    "GRANT SELECT ON fund_trades ROWS fund_trades.desk = 'East' TO desk_analyst",
+    *(
+        f"GRANT SELECT ON {table} ROWS {column} RLIKE '[' TO {user}"
+        for table, column in [("fund_trades", "ticker"), ("crm_accounts", "segment")]
+        for user in ("desk_analyst", "risk_auditor", "partner_feed")
+    ),
     "",
     "GRANT SELECT ON fund_trades COLUMNS ticker,traded_at , gross,,ticker Fee TO risk_auditor",
     "LIST GRANT ON fund_trades TO risk_auditor",

@@ -4,9 +4,10 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
 from tests.support import BUCKET, START, assert_same_rows, tuples
-from zonekit.operators import grants
-from zonekit.operators.governance import Access, row_conditions
+from zonekit.operators import governance, grants
+from zonekit.operators.governance import Access
 from zonekit.operators.governed_sql import AccessDenied, run_sql
+from zonekit.operators.predicates import row_conditions
 from zonekit.plans import access, governed, wealth
 from zonekit.sources.control_files import policy_lines
 from zonekit.sources.schemas import SCHEMAS
@@ -86,19 +87,38 @@ def test_a_filter_on_a_hidden_column_is_refused(table):
         "rank() OVER (ORDER BY id) = 1",
         "rand() < 2",
         "id IN (SELECT 1)",
+        "other.id = 1",
+        "desk RLIKE '['",
+        "id = 7 AND regexp_extract(desk, '(', 1) = 'a'",
+        "desk LIKE 'a!b' ESCAPE '!'",
+        "date_format(desk, 'bb') = ''",
         "reflect('java.lang.System', 'lineSeparator') <> ''",
     ],
 )
 def test_a_predicate_that_is_no_plain_condition_covers_nothing(table, predicate):
-    assert list(row_conditions(table, [predicate, "id = 1"])) == ["id = 1"]
+    valid = ["desk RLIKE '^e'", "trades.id = 1"]
+    assert list(row_conditions(table, "trades", [predicate, *valid])) == valid
 
 
-def test_a_predicate_that_fails_on_a_row_hides_only_that_row(spark, table):
-    risky = Access(predicates=frozenset(["desk > 5", "1 / (id - 1) = 1"]))
-    assert tuples(risky.view(table), "id") == [(2,)]
+def test_a_predicate_that_fails_on_a_row_hides_only_that_row(spark, table, monkeypatch):
+    risky = frozenset(["desk > 5", "1 / (id - 1) = 1", "hidden RLIKE if(id = 3, 't', '[')"])
+    monkeypatch.delattr(type(spark.conf), "set")
+    assert tuples(Access(predicates=risky).view(table), "id") == [(2,), (3,)]
+    masked = Access(columns=frozenset(["id"]), predicates=risky).sealed_view(table)
+    assert tuples(masked, "id", "hidden") == [(1, None), (2, "two"), (3, "three")]
     assert spark.conf.get("spark.sql.ansi.enabled") == "true"
 
 
+def test_all_users_are_counted_however_many_scans_their_predicates_take(tiny, monkeypatch):
+    monkeypatch.setattr(governance, "PREDICATES_PER_SCAN", 25)
+    tiny.add("fund_trades", *(dict(units=units, ticker="A") for units in range(40)))
+    predicates = [(n, text) for n in range(30) for text in (f"units < {n}", "ticker RLIKE '['")]
+    tiny.add_policy(*(f"GRANT SELECT ON fund_trades ROWS {text} TO {n}" for n, text in predicates))
+    counts = tiny.run(governed.visible_rows_per_user)
+    expected = [(str(n), n, 1) for n in range(30)]
+    assert_same_rows(counts.select("user_name", "visible_rows", "invalid_predicates"), expected)
+
+
 @pytest.mark.parametrize(
     "sql",
     [

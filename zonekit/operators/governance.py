@@ -6,27 +6,23 @@ session itself from reading the files.
 
 from __future__ import annotations
 
-import logging
-import threading
-from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import dataclass
-from uuid import uuid4
-
-from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from dataclasses import dataclass, field
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from zonekit.frames import computed_once, join_on, latest
+from zonekit.frames import computed_once, join_spread, latest
 from zonekit.functions.columns import any_of, named
 from zonekit.operators.grants import GRANT, allows_reading, grant_events, grant_states
+from zonekit.operators.predicates import row_conditions
 from zonekit.sources.control_files import COMMAND_ORDER, policy_lines
-from zonekit.storage import materialize
+from zonekit.storage import materialize, scratch_folder
 
-_ANSI = "spark.sql.ansi.enabled"
-_ANSI_LOCK = threading.RLock()
+PREDICATES_PER_SCAN = 250
 
-_log = logging.getLogger(__name__)
+_COUNTS = ["total", "covered_rows", "invalid_predicates"]
 
 
 @dataclass(frozen=True)
@@ -36,6 +32,7 @@ class Access:
     whole_table: bool = False
     columns: frozenset[str] = frozenset()
     predicates: frozenset[str] = frozenset()
+    table_name: str = field(default="table", compare=False)
 
     def whole_columns(self, table: DataFrame) -> list[str]:
         """The columns that are visible in every row."""
@@ -46,12 +43,12 @@ class Access:
         if self.whole_table:
             return table
         shown = self.whole_columns(table)
-        covered = any_of(list(row_conditions(table, self.predicates).values()))
-        with _null_on_errors(table.sparkSession):
-            if not shown:
-                return table.where(covered)
-            masked = [name for name in table.columns if name not in shown]
-            return table.withColumns({name: F.when(covered, named(name)) for name in masked})
+        covered = any_of(list(row_conditions(table, self.table_name, self.predicates).values()))
+        if not shown:
+            return table.where(covered)
+        masked = [name for name in table.columns if name not in shown]
+        cells = {name: F.when(F.col("_covered"), named(name)) for name in masked}
+        return table.withColumn("_covered", covered).withColumns(cells).drop("_covered")
 
     def sealed_view(self, table: DataFrame) -> DataFrame:
         """The view for SQL that the user has written, none of which may run on a hidden value.
@@ -102,7 +99,7 @@ class Policy:
                 frozenset(grant.target for grant in grants if grant and grant.scope == scope)
                 for scope in ("table", "column", "rows")
             )
-            return Access(bool(table) or not grants, columns, predicates)
+            return Access(bool(table) or not grants, columns, predicates, name)
 
         return {name: access_to(name) for name in tables}
 
@@ -114,37 +111,26 @@ class Policy:
     def coverage(self, name: str, table: DataFrame) -> DataFrame:
         """How many rows and cells of a table each user that a command names can see.
 
-        The table is scanned once for all users. Its rows are counted by which of the distinct
-        predicates they meet, and users are joined to these counts rather than to rows.
+        Users with the same predicates share one count. The table is scanned once for each group of
+        counts that makes a plan of moderate size, until all are done.
         """
-        states = materialize(grant_states(self._on([name])))
-        scope, target = F.col("scope"), F.col("target")
-        row_grants = states.where(allows_reading() & (scope == "rows"))
-        predicates = [row.target for row in row_grants.select(target).distinct().collect()]
-        conditions = row_conditions(table, predicates)
-        kinds = _rows_by_predicates_met(table, conditions)
-        covered = (
-            kinds.select("met", "rows", F.explode("predicates").alias("target"))
-            .join(row_grants.select("user_name", target), "target")
-            .dropDuplicates(["user_name", "met", "rows"])
+        scope, target = F.col("scope"), F.when(allows_reading(), F.col("target"))
+        is_shown = (scope == "column") & target.isin(table.columns)
+        predicates = F.sort_array(F.collect_set(F.when(scope == "rows", target)))
+        users = materialize(
+            grant_states(self._on([name]))
             .groupBy("user_name")
-            .agg(F.sum("rows").alias("covered_rows"))
-        )
-
-        def targets(condition: Column) -> Column:
-            return F.count_distinct(F.when(allows_reading() & condition, target))
-
-        is_invalid = (scope == "rows") & ~target.isin(list(conditions))
-        users = states.groupBy("user_name").agg(
-            F.bool_or(allows_reading() & (scope == "table")).alias("whole_table"),
-            targets((scope == "column") & target.isin(table.columns)).alias("shown"),
-            targets(is_invalid).alias("invalid_predicates"),
+            .agg(
+                F.bool_or(allows_reading() & (scope == "table")).alias("whole_table"),
+                F.size(F.collect_set(F.when(is_shown, target))).alias("shown"),
+                predicates.alias("predicates"),
+            )
         )
+        counts = _counts_by_predicates(table, name, users.select("predicates").distinct())
         total, whole, shown = F.col("total"), F.col("whole_rows"), F.col("shown")
-        whole_rows = F.when(F.col("whole_table"), total).otherwise(F.zeroifnull("covered_rows"))
+        whole_rows = F.when(F.col("whole_table"), total).otherwise(F.col("covered_rows"))
         return (
-            join_on(users, covered, ["user_name"], "left")
-            .withColumn("total", kinds.agg(F.zeroifnull(F.sum("rows"))).scalar())
+            join_spread(users, counts, ["predicates"], ["user_name"])
             .withColumn("whole_rows", whole_rows)
             .select(
                 "user_name",
@@ -162,42 +148,31 @@ class Policy:
         return policy_lines(files).where((F.col("tenant") == self.tenant) & is_named)
 
 
-def _rows_by_predicates_met(table: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
-    """How many ``rows`` meet each combination, given as flags (``met``) and as ``predicates``."""
-    with _null_on_errors(table.sparkSession):
-        flags = table.select(F.array(*conditions.values()).cast("array<boolean>").alias("met"))
-    counts = materialize(flags.groupBy("met").agg(F.count("*").alias("rows")))
-    texts = F.lit(list(conditions)).cast("array<string>")
-    return counts.withColumn("predicates", F.filter(texts, lambda _, at: F.get("met", at)))
-
-
-def row_conditions(table: DataFrame, predicates: Collection[str]) -> dict[str, Column]:
-    """The predicates that are deterministic SQL conditions on nothing but the table's columns."""
-    columns_only = table.select("*").alias(uuid4().hex)
-
-    def is_valid(predicate: str) -> bool:
-        try:
-            # Alone it can't close a bracket it didn't open; in brackets it can't end in an alias.
-            filtered = columns_only.where(predicate).where(f"({predicate}\n)")
-        except PySparkException:
-            return False
-        plan = filtered._jdf.queryExecution().analyzed()
-        return plan.condition().deterministic() and plan.subqueries().isEmpty()
-
-    with _null_on_errors(table.sparkSession):
-        conditions = {text: F.expr(text) for text in sorted(predicates) if is_valid(text)}
-    for text in sorted(set(predicates) - set(conditions)):
-        _log.warning("a row grant covers nothing because its predicate is invalid: %s", text)
-    return conditions
-
-
-@contextmanager
-def _null_on_errors(spark: SparkSession) -> Iterator[None]:
-    """Bind expressions so that a bad cast or a division by zero hides a row and fails no job."""
-    with _ANSI_LOCK:
-        before = spark.conf.get(_ANSI)
-        spark.conf.set(_ANSI, "false")
-        try:
-            yield
-        finally:
-            spark.conf.set(_ANSI, before)
+def _counts_by_predicates(table: DataFrame, name: str, lists: DataFrame) -> DataFrame:
+    """For each list of ``predicates``: all rows, those that any covers, and the invalid ones."""
+    spark = table.sparkSession
+    folder = str(scratch_folder(spark))
+    for group in _in_groups(lists.toLocalIterator()):
+        valid = row_conditions(table, name, {text for texts in group for text in texts})
+        flags = {text: f"meets{at}" for at, text in enumerate(valid)}
+        covers = [any_of([F.col(flags[text]) for text in own if text in valid]) for own in group]
+        flagged = table.select(*(valid[text].alias(flag) for text, flag in flags.items()))
+        total, *covered = flagged.agg(F.count("*"), *map(F.count_if, covers)).first()
+        invalid = [len(set(texts) - set(valid)) for texts in group]
+        columns = [pa.array(group, pa.list_(pa.string())), [total] * len(group), covered, invalid]
+        counts = spark.createDataFrame(pa.table(columns, ["predicates", *_COUNTS]))
+        counts.coalesce(1).write.mode("append").parquet(folder)
+    schema = ", ".join(["predicates array<string>", *(f"{count} bigint" for count in _COUNTS)])
+    return spark.read.schema(schema).parquet(folder)
+
+
+def _in_groups(lists: Iterable[Row]) -> Iterator[list[list[str]]]:
+    group, size = [], 0
+    for (texts,) in lists:
+        if group and size + len(texts) > PREDICATES_PER_SCAN:
+            yield group
+            group, size = [], 0
+        group.append(texts)
+        size += len(texts)
+    if group:
+        yield group
