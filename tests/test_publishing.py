@@ -1,8 +1,13 @@
 import json
+from decimal import Decimal
 from pathlib import Path
 
+import pytest
+
 from tests.support import day, stopping_before_commit, tuples
-from zonekit.plans.publishing import publish_changes, publish_table
+from zonekit.operators.governed_sql import AccessDenied
+from zonekit.plans.governed import governed_sql
+from zonekit.plans.publishing import publish_changes, publish_monthly_totals, publish_table
 from zonekit.streaming.publishing import publish_stream
 
 
@@ -11,12 +16,36 @@ def test_nothing_hidden_reaches_a_file_or_folder_and_publishing_again_replaces(t
     tiny.add_policy("GRANT SELECT ON fund_trades COLUMNS ticker TO partner_feed")
     for _ in range(2):
         assert tuples(tiny.run(publish_table), "ticker", "trade_month") == [("AA", "unknown")]
-    files = list(Path(tiny.work_dir).rglob("*.csv"))
-    written = "".join(f"{file.parent.name} {file.read_text()}" for file in files)
-    assert "record_id|trade_id|" in written and "|AA|" in written
-    assert "unpublished" not in written and "2024-05" not in written
+
+    def written():
+        files = Path(tiny.work_dir, "distribution").rglob("*.csv")
+        return "".join(f"{file.parent.name} {file.read_text()}" for file in files)
+
+    assert "record_id|trade_id|" in written() and written().count("|AA|") == 1
+    assert "unpublished" not in written() and "2024-05" not in written()
+    with stopping_before_commit("distribution"):
+        tiny.run(publish_table)
     tiny.add_policy("REVOKE SELECT ON fund_trades COLUMNS ticker TO partner_feed")
-    assert tiny.run(publish_table).isEmpty()
+    assert tiny.run(publish_table).isEmpty() and "|AA|" not in written()
+
+
+def test_grants_govern_curated_and_published_tables_also_after_a_second_run(tiny):
+    good = dict(account_id=1, ticker="a", side="buy", units=1, gross=Decimal(2), net=Decimal(2))
+    good |= dict(traded_at=day(2), settle_on="2024-02-01")
+    tiny.add("fund_trades", *(good | dict(trade_id=at, desk=x) for at, x in enumerate("eew")))
+    tiny.add_policy(
+        "GRANT SELECT ON trades ROWS desk = 'w' TO ann",
+        "GRANT SELECT ON monthly_totals COLUMNS trade_month, net TO ann",
+    )
+    for _ in range(2):
+        tiny.run(publish_monthly_totals)
+    sql = "SELECT trade_month, desk, net FROM trades"
+    sql += " UNION ALL SELECT trade_month, desk, net FROM monthly_totals"
+    seen = tuples(tiny.run(governed_sql, user="ann", sql=sql))
+    assert seen == [("2024-02", None, 2), ("2024-02", None, 4), ("2024-02", "w", 2)]
+    assert tiny.run(governed_sql, user="bob", sql=sql).isEmpty()
+    with pytest.raises(AccessDenied):
+        tiny.run(governed_sql, user="ann", sql=f"TABLE {tiny.lake.database('curated').name}.trades")
 
 
 def test_each_change_is_delivered_once_even_after_a_stop(tiny):

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from zonekit.functions.columns import first_match
 from zonekit.lake import Lake
 from zonekit.operators.governance import Access
+from zonekit.operators.layers import DISTRIBUTION, LayerCatalog
 from zonekit.operators.loading import KeyedTable, insert_new, not_stored
 from zonekit.sinks.delimited import DelimitedTable
 from zonekit.sinks.spark_catalog import plain_name
@@ -28,10 +29,22 @@ def publish_files(
     view: DataFrame,
     partition_by: Sequence[str] = (),
     stored_as: type[Table] = DelimitedTable,
+    governed_by: str | None = None,
 ) -> DataFrame:
-    """Write a view to the distribution layer, point its name at the new files, and read it back."""
+    """Write a view to the distribution layer, point its name at the new files, and read it back.
+
+    The earlier files may hold what has been revoked since, so they leave the consumer's folder.
+    They are kept under ``withdrawn`` in the work folder, outside the distribution layer.
+
+    ``governed_by`` names a tenant whose users may query the table under its grants. Leave it out
+    for one consumer's extract, since a table is open to all until a grant names it.
+    """
     files = stored_as(lake.work / LAYER / plain_name(name), partition_by=partition_by)
-    return lake.database(LAYER).register(name, files.replace(view))
+    published = lake.database(LAYER).register(name, files.replace(view))
+    if governed_by:
+        LayerCatalog(lake).register(governed_by, DISTRIBUTION, name, files)
+    files.retire_earlier(lake.work / "withdrawn" / plain_name(name))
+    return published
 
 
 def as_messages(view: DataFrame, key: str) -> DataFrame:

@@ -5,10 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from zonekit.frames import computed_once, with_flag
+from zonekit.frames import computed_once, join_spread, with_flag
 from zonekit.functions import keys
 from zonekit.functions.columns import applied, first_match, let
 from zonekit.sources import objects, records
+from zonekit.storage import materialize
 
 
 def partition_named(name: str) -> Column:
@@ -65,12 +66,18 @@ def read_table(stored: DataFrame, table: Row, partitions: DataFrame) -> DataFram
     files = computed_once(files, partition_values=objects.partition_values())
     if table.partition_keys:
         registered = partitions.where(F.col("table_id") == table.table_id)
-        files = files.join(registered, "partition_values", "left_semi")
+        registered = materialize(registered.select("partition_values").distinct())
+        files = join_spread(files, registered, ["partition_values"], ["object_key"])
     schema = {name: kind for name, kind in table.data_columns if name not in table.partition_keys}
+    return typed_columns(files, schema, *partition_columns(table))
+
+
+def typed_columns(files: DataFrame, schema: Mapping[str, str], *more: Column) -> DataFrame:
+    """The sound records of files as just these columns. A value that doesn't fit is null."""
     sound = records.sound(records.read_records(files))
     picked, values = records.pick_values(sound, schema, records.file_value)
     columns = [values[name].fitting(data_type).alias(name) for name, data_type in schema.items()]
-    return picked.select(*columns, *partition_columns(table))
+    return picked.select(*columns, *more)
 
 
 def partition_columns(table: Row) -> list[Column]:

@@ -12,6 +12,7 @@ from zonekit.functions.columns import clean_code, exact_date, month_of
 from zonekit.lake import Lake
 from zonekit.operators import integrity
 from zonekit.operators.curation import curate
+from zonekit.operators.layers import CURATION, LayerCatalog
 from zonekit.operators.loading import KeyedTable, insert_new
 from zonekit.plans import wealth
 
@@ -54,6 +55,7 @@ def curate_trades(
     )
     table = lake.screened_table("curated/trades", partition_by=["trade_month"]).replace(checked)
     lake.database("curated").register("trades", table)
+    LayerCatalog(lake).register(wealth.TENANT, CURATION, "trades", table)
     return (
         table.screened()
         .where(has_id)

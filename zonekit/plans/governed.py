@@ -2,15 +2,16 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from zonekit.frames import latest, no_rows, union_all
+from zonekit.frames import no_rows, union_all
 from zonekit.lake import Lake
 from zonekit.operators.catalog import Catalog
 from zonekit.operators.conversion import ObjectStore
 from zonekit.operators.governance import Policy
 from zonekit.operators.governed_sql import run_sql
+from zonekit.operators.layers import LayerCatalog
 from zonekit.operators.scanning import read_table
 from zonekit.plans import wealth
 from zonekit.sources.control_files import control_files
@@ -93,22 +94,30 @@ def governed_sql(
 ) -> DataFrame:
     """Run any query on a tenant's tables under one user's grants, which apply before the SQL does.
 
-    The query can name the tenant's raw catalog tables, which are read from their files.
+    The query can name the tenant's curated and published tables, and its raw catalog tables, which
+    are read from their files. No file of any other table is read.
     """
     lake = Lake(spark, data_dir, work_dir)
-    catalog, stored = Catalog(lake), ObjectStore(lake).contents()
-    is_mentioned = F.lit(sql.lower()).contains(F.lower("table_name"))
-    entries = catalog.raw_tables().where((F.col("tenant") == tenant) & is_mentioned)
-    # Of two tables that a tenant has under one name, in different databases, the newer counts.
-    tables = {
-        entry.table_name: read_table(stored, entry, catalog.partitions())
-        for entry in latest(entries, ["table_name"], ["created_at", "table_id"]).collect()
-    }
-    if tenant == wealth.TENANT:
-        tables |= wealth.tables(lake)
+    stored, partitions = ObjectStore(lake).contents(), Catalog(lake).partitions()
+    typed = wealth.tables(lake) if tenant == wealth.TENANT else {}
+    tables = {name: rows for name, rows in typed.items() if name in sql.lower()}
+    tables |= LayerCatalog(lake).tables(_may_be_named(tenant, sql))
+    for name, entry in raw_entries(lake, tenant, sql).items():
+        if name not in tables:
+            tables[name] = read_table(stored, entry, partitions)
     return run_sql(spark, sql, Policy(control_files(lake), tenant).views(user, tables))
 
 
+def raw_entries(lake: Lake, tenant: str, sql: str) -> dict[str, Row]:
+    """The catalog entries that a query may name. Of several with one name, the least id counts."""
+    entries = Catalog(lake).tables().where(_may_be_named(tenant, sql))
+    return dict(entries.groupBy("table_name").agg(F.min_by(F.struct("*"), "table_id")).collect())
+
+
+def _may_be_named(tenant: str, sql: str) -> Column:
+    return (F.col("tenant") == tenant) & F.lit(sql.lower()).contains(F.lower("table_name"))
+
+
 def governed_columns(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, user: str = "support_agent"
 ) -> DataFrame:

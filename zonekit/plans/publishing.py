@@ -9,6 +9,8 @@ from zonekit.functions.columns import before, month_of
 from zonekit.lake import Lake
 from zonekit.operators.publishing import ChangeFeed, publish_files
 from zonekit.plans import wealth
+from zonekit.plans.curation import curate_trades
+from zonekit.sinks.tables import Table
 
 
 def publish_table(
@@ -16,7 +18,7 @@ def publish_table(
 ) -> DataFrame:
     """Export the trade records for one consumer, limited to their view, as files by month.
 
-    The files are pipe-delimited and registered as a table, which each run points at its own files.
+    The files are pipe-delimited and registered as a table, and each run replaces the earlier ones.
     Folders are named from the view, so nothing hidden reaches a path. Returns the rows as the
     consumer will read them.
     """
@@ -29,6 +31,21 @@ def publish_table(
     return published.select(*columns, "trade_month")
 
 
+def publish_monthly_totals(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Curate the trades, and publish their net amounts by month, desk and ticker.
+
+    ``trades`` and ``monthly_totals`` are both cataloged, so stewards' grants govern them. A grant
+    concerns its own table alone: the totals cover all curated trades, whoever may see those.
+    """
+    lake = Lake(spark, data_dir, work_dir)
+    curate_trades(spark, data_dir, str(lake.work))
+    by_month = lake.database("curated").read("trades").groupBy("trade_month", "desk", "ticker")
+    totals = by_month.agg(F.sum("net").alias("net"))
+    return publish_files(lake, "monthly_totals", totals, ["trade_month"], Table, wealth.TENANT)
+
+
 def publish_changes(
     spark: SparkSession,
     data_dir: str,
