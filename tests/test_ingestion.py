@@ -7,7 +7,7 @@ from zonekit.operators.catalog import Catalog
 from zonekit.operators.conversion import Converter, ObjectStore
 from zonekit.operators.governed_sql import AccessDenied
 from zonekit.plans import access, catalog, conversion, governed, ingestion, raw_tables
-from zonekit.sources.folders import read_folder
+from zonekit.sources.folders import list_folder, with_file_content
 from zonekit.storage import StoragePath
 
 FILES = {
@@ -109,7 +109,7 @@ def test_new_objects_can_be_exported_as_real_files(tiny, tmp_path):
     root = tmp_path / "my files"
     for _ in range(2):
         tiny.run(conversion.convert_and_archive, export_dir=str(root))
-    exported = read_folder(StoragePath(tiny.spark, str(root / BUCKET)), BUCKET)
+    exported = with_file_content(list_folder(StoragePath(tiny.spark, str(root))))
     assert tuples(exported, "object_key", "content") == [
         ("a/-gen-raw/e.xml", b"<e/>"),
         ("a/b-gen-raw/k=1/c d%.xml", b"<c/>"),

@@ -72,12 +72,38 @@ def test_each_format_is_read_by_its_own_reader(spark, zone, drop, root):
     }
 
 
-def test_a_new_crawl_widens_types(zone, drop):
-    drop("a/t/1.csv", "id,qty\n1,2\n")
+def test_a_new_crawl_widens_types_and_no_value_is_respelt(zone, drop):
+    drop("a/t/1.csv", "id,qty,rate\n1,2,0.5\n")
     zone.refresh()
-    drop("a/t/2.csv", "id,qty\n2,2.5\n")
+    drop("a/t/2.csv", "id,qty,rate\n2,1.50,2.0\n")
     zone.refresh(crawl_again=True)
-    assert tuples(zone.table("t")) == [(1, 2.0), (2, 2.5)]
+    assert tuples(zone.table("t")) == [(1, "2", 0.5), (2, "1.50", 2.0)]
+
+
+def test_a_policy_counts_at_any_depth_and_overwriting_it_opens_no_table(zone, drop):
+    drop("a/t/y=1/f.csv", "id\n1\n")
+    for policy in ("GRANT SELECT ON t TO ann", ""):
+        drop("a/t/y=1/deep/.config/access-config.txt", policy)
+        zone.refresh()
+        assert [zone.query_as(user, "TABLE t").count() for user in ("ann", "bob")] == [1, 0]
+
+
+def test_most_files_decide_the_layout_and_all_others_are_reported(zone, drop, root):
+    left_out = {
+        "a/t/misplaced.csv": "misplaced",
+        "a/t/y=1/f.json": "other_format",
+        "a/t/y=1/_f.csv": "hidden_name",
+        "a/t/y=1/f.pdf": "unsupported_format",
+        "a/visits/cut.xml": "not_converted",
+        "b/t/f.csv": "name_taken",
+    }
+    for key in (*left_out, "a/t/y=1/f.csv", "a/t/y=2/f.csv"):
+        drop(key, "id\n1\n")
+    drop("a/visits/v.xml", "<visit>1</visit>")
+    assert zone.refresh() == ["t", "visits"]
+    assert dict(tuples(zone.left_out())) == left_out
+    assert tuples(zone.table("t")) == [(1, "1"), (1, "2")]
+    assert tuples(zone.table("visits")) == [("1",)] and (root / "a/visits-gen-raw/v.xml").exists()
 
 
 def test_a_reordered_header_fails_instead_of_being_misread(zone, drop):

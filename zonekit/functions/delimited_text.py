@@ -7,7 +7,7 @@ the patterns is possessive, so they take linear time and constant stack on a tex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from zonekit.functions.columns import first_match
+from zonekit.functions.columns import first_match, let
 
 # The delimiters that are recognised, in the order in which they win a tie.
 DELIMITERS = {"comma": ",", "pipe": "|", "tab": "\t", "semicolon": ";"}
@@ -59,6 +59,11 @@ def rows(text: Column, delimiter: Column) -> Column:
     return F.regexp_extract_all(text, _pattern(_ANY_ROW, delimiter), 0)
 
 
+def sheet_rows(text: Column) -> Column:
+    """The rows of a converted sheet. An empty line is a blank row of a sheet with one column."""
+    return F.regexp_extract_all(text, F.lit(r'((?:"[^"]*+"|[^"\n]++)*+)\n'), 1)
+
+
 def ends_inside_quotes(row: Column, delimiter: Column) -> Column:
     """Whether a row was cut off before the closing quote of a field."""
     return row.contains('"') & ~F.rlike(row, _pattern(_COMPLETE_ROW, delimiter))
@@ -91,3 +96,17 @@ def column_names(first_row: Column, has_header: Column) -> Column:
     """The header in lower case, or ``col0``, ``col1`` and so on."""
     numbered = F.transform(first_row, lambda _, at: F.concat(F.lit("col"), at.cast("string")))
     return F.when(has_header, F.transform(first_row, F.lower)).otherwise(numbered)
+
+
+def sheet_column_names(first_row: Column) -> Column:
+    """A sheet's headings in lower case. A blank or repeated one gives way to its position."""
+
+    def unique(headings: Column) -> Column:
+        def name(heading: Column, at: Column) -> Column:
+            is_first = F.array_position(headings, heading) == at + 1
+            is_usable = is_first & ~heading.rlike(r"\A(?:col[0-9]+)?\z")
+            return F.when(is_usable, heading).otherwise(F.concat(F.lit("col"), at.cast("string")))
+
+        return F.transform(headings, name)
+
+    return let(F.transform(first_row, F.lower), unique)

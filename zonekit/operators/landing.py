@@ -1,30 +1,37 @@
 """Serve a real folder of dropped files as governed Spark SQL tables.
 
 The files stay where they are and Spark's own readers scan them, so they may be of any size. Only
-table definitions and partition folders are fetched from the cluster, to be written to the catalog.
+table definitions and partition folders are fetched from the cluster, a batch at a time, to be
+written to the catalog. A Spark table has one format and one depth of folders; for datasets that mix
+them, see :mod:`zonekit.operators.dropped_folder`.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from zonekit.concurrency import together
+from zonekit.concurrency import MAX_ACTIONS_AT_ONCE, together
+from zonekit.frames import join_spread
 from zonekit.functions import delimited_text, keys
-from zonekit.functions.columns import named
-from zonekit.functions.values import Value, type_bit, type_names, widest_type
+from zonekit.functions.columns import first_match, named
+from zonekit.operators.conversion import STANDARD_CONVERTERS, UNSUPPORTED
 from zonekit.operators.crawling import dataset_folders
+from zonekit.operators.folder_conversion import apply_conversions, plan_conversions
 from zonekit.operators.governance import Policy
 from zonekit.operators.governed_sql import run_sql
+from zonekit.operators.loading import not_stored
 from zonekit.sinks.delimited import RFC_4180_QUOTING
-from zonekit.sinks.spark_catalog import SparkDatabase
-from zonekit.sources.control_files import as_uploads, cleanup_lines
-from zonekit.sources.folders import read_folder
-from zonekit.sources.objects import data_files, partition_names
-from zonekit.storage import StoragePath
+from zonekit.sinks.spark_catalog import SparkDatabase, plain_name
+from zonekit.sinks.tables import Table
+from zonekit.sources.control_files import CONTROL_ROUTES, UPLOAD, as_uploads, cleanup_lines
+from zonekit.sources.folders import list_folder, with_file_content
+from zonekit.sources.objects import data_files, partition_names, route
+from zonekit.storage import StoragePath, materialize
 
 # The Spark reader for each extension.
 FORMATS = {
@@ -36,6 +43,8 @@ FORMATS = {
     "orc": "orc",
 }
 
+_NARROW_TYPES = ("bigint", "double", "boolean")
+
 
 @dataclass(frozen=True)
 class LandingZone:
@@ -48,54 +57,75 @@ class LandingZone:
     def refresh(self, *, crawl_again: bool = False) -> list[str]:
         """Bring the database in line with the folder, and return the names of its tables.
 
-        A new dataset is crawled, a known one only gains partitions, and one that a cleanup file has
-        named since its last file is dropped. ``crawl_again`` defines all tables anew. A dataset
-        that can't be read raises an error once all others are done.
+        XML files and workbooks are converted and archived first. A new dataset is crawled, a known
+        one only gains partitions, and one that a cleanup file has named since its last file is
+        dropped. A table has the format and folders that most of its files have, and is defined anew
+        when those change, or with ``crawl_again``. :meth:`left_out` lists all other files. A
+        dataset that can't be read raises an error once all others are done.
         """
-        objects = read_folder(self.root, self.bucket)
-        files = data_files(objects.drop("content"), *FORMATS)
-        cleanups = cleanup_lines(as_uploads(objects)).groupBy("location")
-        purges = cleanups.agg(F.max("uploaded_at").alias("purged_at"))
-        # The oldest file decides which dataset gets a name, and shows how that one is written.
-        example = F.struct(
-            "modified_at", "location", "object_key", "extension", partition_names().alias("keys")
-        )
-        examples = (
-            files.join(purges, "location", "left")
-            .where("purged_at IS NULL OR purged_at < modified_at")
-            .groupBy(keys.table_name(F.col("dataset")))
-            .agg(F.min(example))
-        )
-        datasets, registered = dict(examples.toLocalIterator()), set(self.database.table_names())
-        for name in registered - set(datasets):
-            self.database.drop(name)
+        listing = list_folder(self.root, self.bucket)
+        if not data_files(listing, *STANDARD_CONVERTERS).isEmpty():
+            apply_conversions(plan_conversions(listing))
+            listing = list_folder(self.root, self.bucket)
+        files = materialize(_with_reasons(data_files(listing), self._uploads(listing)))
+        self._state("left_out").replace(files.select("object_key", "reason").dropna())
+        served = files.where(F.col("reason").isNull())
+        example = F.struct("modified_at", "location", "object_key", "file_format", "keys")
+        examples = served.groupBy("table_name").agg(F.min(example))
+        registered, names, errors = set(self.database.table_names()), [], []
 
         def update(name: str, oldest: Row) -> None:
-            if crawl_again or name not in registered:
+            names.append(name)
+            layout = oldest.file_format, oldest.keys
+            if crawl_again or name not in registered or self.database.layout(name) != layout:
                 self._create(name, oldest)
-            self.database.add_partitions(name, self._partitions(files, oldest))
+            self.database.add_partitions(name, self._partitions(served, oldest))
+
+        for some in batched(examples.toLocalIterator(), MAX_ACTIONS_AT_ONCE):
+            try:
+                together(self.root.spark, *(partial(update, *dataset) for dataset in some))
+            except Exception as error:
+                errors.append(error)
+        for name in registered - set(names):
+            self.database.drop(name)
+        if errors:
+            raise errors[0]
+        return sorted(names)
 
-        together(self.root.spark, *(partial(update, *dataset) for dataset in datasets.items()))
-        return sorted(datasets)
+    def left_out(self) -> DataFrame:
+        """The ``object_key`` of each data file that no table reads, and the ``reason``."""
+        return self._state("left_out").read()
 
     def table(self, name: str) -> DataFrame:
         """A table without the stray files that Spark would read in its partitions."""
+        file_format, _ = self.database.layout(name)
         extension = keys.extension(F.col("_metadata.file_name"))
-        return self.database.read(name).where(extension.isin(*FORMATS))
+        return self.database.read(name).where(_format_of(extension) == file_format)
 
     def query_as(self, user: str, sql: str) -> DataFrame:
         """Run a query under the grants that the folder's policy files give a user."""
-        uploads = as_uploads(read_folder(self.root, self.bucket))
+        uploads = self._uploads(list_folder(self.root, self.bucket))
         policy = Policy(uploads, self.bucket.partition(keys.TENANT_SEPARATOR)[0])
         mentioned = [name for name in self.database.table_names() if name.lower() in sql.lower()]
         views = policy.views(user, {name: self.table(name) for name in mentioned})
         return run_sql(self.root.spark, sql, views)
 
+    def _state(self, name: str) -> Table:
+        return Table(self.database.home / f"{plain_name(self.bucket)}-{name}", compact=True)
+
+    def _uploads(self, listing: DataFrame) -> DataFrame:
+        """Every version of a control file ever seen, so overwriting one takes back no command."""
+        log = self._state("control_files")
+        controls = listing.where(route(F.col("object_key")).isin(*CONTROL_ROUTES))
+        present = as_uploads(with_file_content(controls))
+        new = materialize(not_stored(present, log, [*UPLOAD, "body"]))
+        return (log if log.exists and new.isEmpty() else log.append(new)).read()
+
     def _path(self, address: str) -> str:
         return str(self.root.qualified() / address.removeprefix(f"{keys.SCHEME}{self.bucket}/"))
 
     def _create(self, name: str, example: Row) -> None:
-        file_format, folder = FORMATS[example.extension], self._path(example.location)
+        file_format, folder = example.file_format, self._path(example.location)
         options = {"pathGlobFilter": _files_of(file_format)}
         reader = self.root.spark.read.format(file_format).option("recursiveFileLookup", True)
         if file_format == "csv":
@@ -126,15 +156,65 @@ class LandingZone:
     def _partitions(self, files: DataFrame, example: Row) -> Iterator[tuple[dict[str, str], str]]:
         if not example.keys:
             return
-        folders = (
-            dataset_folders(files.where(F.col("location") == example.location))
-            .where(F.size("partition_values") == len(example.keys))
-            .select("partition_values", "folder_location")
-        )
+        folders = dataset_folders(files.where(F.col("location") == example.location))
+        folders = folders.select("partition_values", "folder_location")
         for values, address in folders.toLocalIterator():
             yield dict(zip(example.keys, values)), self._path(address)
 
 
+def _format_of(extension: Column) -> Column:
+    return first_match((extension == name, reader) for name, reader in FORMATS.items())
+
+
+def _with_reasons(files: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Add each file's ``table_name``, and the ``reason`` if that table can't read it."""
+    files = files.withColumns(
+        {
+            "table_name": keys.table_name(F.col("dataset")),
+            "file_format": _format_of(F.col("extension")),
+            "keys": partition_names(),
+        }
+    )
+    own_faults = [
+        (F.col("extension").isin(*STANDARD_CONVERTERS), "not_converted"),
+        (F.col("file_format").isNull(), UNSUPPORTED),
+        (F.col("file_name").rlike(r"\A[._]"), "hidden_name"),
+        (F.col("size_bytes") == 0, "empty"),
+    ]
+    layout = F.struct("file_format", "keys")
+    layouts = (
+        files.where(first_match(own_faults).isNull())
+        .groupBy("location", "table_name", layout.alias("layout"))
+        .agg(
+            F.count("*").alias("files"),
+            F.min("modified_at").alias("first_at"),
+            F.max("modified_at").alias("last_at"),
+        )
+    )
+    purges = cleanup_lines(uploads).groupBy("location").agg(F.max("uploaded_at").alias("purged_at"))
+    commonest = F.min(F.struct(-F.col("files"), "first_at", "layout"))["layout"].alias("layout")
+    datasets = (
+        layouts.groupBy("location", "table_name")
+        .agg(commonest, F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+        .join(purges, "location", "left")
+        .where("purged_at IS NULL OR purged_at < last_at")
+    )
+    # Of the datasets that claim one name, the oldest gets it.
+    oldest = F.min(F.struct("first_at", "location"))["location"].alias("owner")
+    owned = datasets.join(datasets.groupBy("table_name").agg(oldest), "table_name")
+    reasons = [
+        *own_faults,
+        (F.col("owner").isNull(), "purged"),
+        (F.col("owner") != F.col("location"), "name_taken"),
+        (F.col("file_format") != F.col("layout.file_format"), "other_format"),
+        (F.size("keys") != F.size("layout.keys"), "misplaced"),
+    ]
+    decided = materialize(owned.select("location", "layout", "owner"))
+    return join_spread(files, decided, ["location"], ["object_key"], "left").withColumns(
+        {"reason": first_match(reasons), "keys": F.col("layout.keys")}
+    )
+
+
 def _files_of(file_format: str) -> str:
     """A glob pattern for the extensions of a format, in any case."""
     extensions = [extension for extension, reader in FORMATS.items() if reader == file_format]
@@ -143,9 +223,16 @@ def _files_of(file_format: str) -> str:
 
 
 def _value_types(text: DataFrame) -> StructType:
-    """The narrowest type of each text column that loses nothing, so ``007`` stays a string."""
+    """The type of each text column in which all its values are spelt as they were written.
+
+    So ``007`` and ``1.50`` stay strings.
+    """
     cells = text.select(F.posexplode(F.array(*map(named, text.columns))).alias("at", "field"))
-    types = type_names(F.bit_or(type_bit(Value.of_field(F.col("field")).type))).alias("types")
-    found = dict(cells.groupBy("at").agg(types).select("at", widest_type(F.col("types"))).collect())
+    field = F.col("field")
+    is_lossless = [
+        (F.bool_and(field.try_cast(kind).cast("string").eqNullSafe(field)), kind)
+        for kind in _NARROW_TYPES
+    ]
+    found = dict(cells.dropna().groupBy("at").agg(first_match(is_lossless, "string")).collect())
     kinds = [DataType.fromDDL(found.get(at, "string")) for at in range(len(text.columns))]
     return StructType(list(map(StructField, text.columns, kinds)))

@@ -7,6 +7,7 @@ from zonekit.concurrency import together
 from zonekit.functions import keys
 from zonekit.functions.columns import first_match
 from zonekit.lake import Lake
+from zonekit.operators.dropped_folder import DroppedFolder
 from zonekit.operators.ingestion import ingest
 from zonekit.operators.loading import insert_new
 from zonekit.operators.registration import DATASET, with_names
@@ -32,6 +33,16 @@ def ingest_arrivals(spark: SparkSession, data_dir: str, work_dir: str | None = N
     return lake.table("outcomes").replace(outcomes).read()
 
 
+def ingest_folder(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Ingest real files, which lie in the data folder as ``bucket/source/dataset/...``.
+
+    XML files and workbooks are converted in place and archived, and every dataset becomes a table.
+    Returns one row per data file with what became of it, and the rows that its table reads from it.
+    """
+    lake = Lake(spark, data_dir, work_dir)
+    return DroppedFolder(lake.data, lake.work).ingest()
+
+
 def decode_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what the queue has announced, in a form that can be joined to the store.
 

@@ -2,13 +2,13 @@
 
 import posixpath
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from zonekit.storage import StoragePath, materialize
+from zonekit.task_files import locate
 
 
 def write_folder(objects: DataFrame, root: StoragePath) -> DataFrame:
@@ -16,7 +16,7 @@ def write_folder(objects: DataFrame, root: StoragePath) -> DataFrame:
 
     A task that is repeated writes the same bytes again. One bad key stops no other object.
     """
-    address = quote(str(root.qualified()), safe=":/@")
+    address = str(root.qualified())
 
     def write(system: FileSystem, folder: str, name: str, content: bytes) -> str | None:
         if {"", ".", ".."} & set(name.split("/")):
@@ -31,7 +31,7 @@ def write_folder(objects: DataFrame, root: StoragePath) -> DataFrame:
         return None
 
     def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, folder = FileSystem.from_uri(address)
+        system, folder = locate(address)
         for batch in batches:
             errors = [
                 write(system, folder, f"{row['bucket']}/{row['object_key']}", row["content"])

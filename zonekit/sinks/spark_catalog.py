@@ -1,5 +1,6 @@
 """Make folders queryable by name in Spark SQL. All tables are external, so no file is touched."""
 
+import json
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -92,6 +93,12 @@ class SparkDatabase:
         listed = self._sql(f"SHOW TABLES IN {quoted(self.name)}").collect()
         return [_original_name(table.tableName) for table in listed if not table.isTemporary]
 
+    def layout(self, name: str) -> tuple[str, list[str]]:
+        """A table's file format and partition keys."""
+        described = self._sql(f"DESCRIBE EXTENDED {self._full(name)} AS JSON").first()[0]
+        table = json.loads(described)
+        return table["provider"], table.get("partition_columns", [])
+
     def drop(self, name: str) -> None:
         """Unregister a table, if there is one. Its files stay."""
         catalog, table = self.home.spark.catalog, self._full(name)

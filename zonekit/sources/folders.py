@@ -1,28 +1,81 @@
-"""A real folder or bucket as rows in the form of ``lake_objects``."""
+"""A real folder or bucket as rows in the form of ``lake_objects``.
 
+Spark's own listing passes over empty files and all names that start with a dot or an underscore,
+and so over control folders. Here tasks list and read the folder themselves, and miss nothing.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from zonekit.storage import StoragePath
+from zonekit.frames import one_row, shuffle_tasks
+from zonekit.storage import StoragePath, materialize
+from zonekit.task_files import locate, open_file
 
-# Spark doesn't descend into folders that start with a dot, so these places are looked at by name:
-# the top of the bucket, a source and a dataset.
-_HIDDEN_CONTROL_FILES = (".*/*.txt*", "*/.*/*.txt*", "*/*/.*/*.txt*")
+# Sources, datasets and their first partition folders are dealt out anew. Below these, one task
+# lists a whole subtree.
+_DEALT_LEVELS = 3
+_BATCH_BYTES = 16 << 20
+_ENTRIES = pa.schema({"path": pa.string(), "micros": pa.int64(), "size_bytes": pa.int64()})
 
 
-def read_folder(root: StoragePath, bucket: str) -> DataFrame:
-    """The files under a folder. Their content is read only if a query selects it.
+def list_folder(root: StoragePath, bucket: str | None = None) -> DataFrame:
+    """Every file under a folder, at any depth, with its ``address`` in place of its content.
 
-    As everywhere in Spark, empty files and names that start with an underscore aren't listed.
+    Without a ``bucket``, each folder at the top is one.
     """
-    root = root.qualified()
-    hidden = {path for pattern in _HIDDEN_CONTROL_FILES for path in root.glob(pattern)}
-    reader = root.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    local_time = F.col("modificationTime").cast("timestamp_ntz")
-    return reader.load([str(root), *sorted(hidden)]).select(
-        F.lit(bucket).alias("bucket"),
-        F.substr("path", F.lit(len(str(root / "")) + 1)).alias("object_key"),
-        F.convert_timezone(None, F.lit("UTC"), local_time).alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-        "content",
+    address, tasks = str(root.qualified() / ""), shuffle_tasks(root.spark)
+
+    def open_folders(batches: Iterator[pa.RecordBatch], deeply: bool) -> Iterator[pa.RecordBatch]:
+        """Pass files on, and replace each folder, which has no size, by what is in it."""
+        system, top = locate(address)
+        top = top.rstrip("/") + "/"
+        for batch in batches:
+            yield batch.filter(batch["size_bytes"].is_valid()).cast(_ENTRIES)
+            for folder in batch["path"].filter(batch["size_bytes"].is_null()).to_pylist():
+                selector = FileSelector(top + folder, allow_not_found=True, recursive=deeply)
+                found = [
+                    (entry.path[len(top) :], (entry.mtime_ns or 0) // 1_000, entry.size)
+                    for entry in system.get_file_info(selector)
+                    if entry.is_file or (entry.type == FileType.Directory and not deeply)
+                ]
+                yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_ENTRIES)))
+
+    entries = one_row(root.spark).selectExpr("''", "0L", "bigint(NULL)").toDF(*_ENTRIES.names)
+    schema = from_arrow_schema(_ENTRIES)
+    for _ in range(_DEALT_LEVELS + (bucket is None)):
+        entries = entries.mapInArrow(partial(open_folders, deeply=False), schema)
+        entries = entries.repartition(tasks, "path")
+    path, top_folder = F.col("path"), F.substring_index("path", "/", 1)
+    since_1970 = F.make_dt_interval(secs=F.col("micros").cast("decimal(20,0)") / 1_000_000)
+    return materialize(entries.mapInArrow(partial(open_folders, deeply=True), schema)).select(
+        (F.lit(bucket) if bucket else top_folder).alias("bucket"),
+        (path if bucket else F.substr(path, F.length(top_folder) + 2)).alias("object_key"),
+        (F.lit("1970-01-01").cast("timestamp_ntz") + since_1970).alias("modified_at"),
+        "size_bytes",
+        F.concat(F.lit(address), path).alias("address"),
     )
+
+
+def with_file_content(listing: DataFrame) -> DataFrame:
+    """Read the listed files, each whole into its row. Choose the files first."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start, contents, size = 0, [], 0
+            for end, address in enumerate(batch["address"].to_pylist(), 1):
+                with open_file(address) as file:
+                    contents.append(file.read())
+                size += len(contents[-1])
+                if size >= _BATCH_BYTES or end == len(batch):
+                    yield batch[start:end].append_column("content", pa.array(contents, pa.binary()))
+                    start, contents, size = end, [], 0
+
+    schema = listing.withColumn("content", F.lit(None).cast("binary")).schema
+    dealt = listing.repartition(shuffle_tasks(listing.sparkSession), "address")
+    return dealt.mapInArrow(read, schema)

@@ -15,6 +15,8 @@ from zonekit.functions.columns import applied, built_once, first_match, let
 from zonekit.functions.values import Value, token_named
 
 RECORD_EXTENSIONS = ("csv", "tsv", "txt", "json")
+# An optional column of files that marks converted sheets, whose dialect needn't be guessed.
+IS_SHEET = "is_sheet"
 
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -34,11 +36,14 @@ def read_files(files: DataFrame) -> DataFrame:
     ``file_format`` is csv, json, empty, unreadable (not UTF-8, or cut off inside quotes) or other.
     ``delimiter``, ``has_header`` and ``column_names`` are set for csv only.
     """
-    return in_steps(files, _file_steps()).drop("content")
+    return in_steps(files, _file_steps(IS_SHEET in files.columns)).drop("content")
 
 
 @built_once
-def _file_steps() -> list[dict[str, Column]]:
+def _file_steps(marks_sheets: bool) -> list[dict[str, Column]]:
+    def unless_sheet(guessed: Column, of_sheet: object) -> Column:
+        return F.when(F.col(IS_SHEET), of_sheet).otherwise(guessed) if marks_sheets else guessed
+
     raw, text, rows = F.col("content").cast("string"), F.col("_text"), F.col("_rows")
     delimiter, first_row = F.col("_delimiter"), F.col("_first_row")
     has_header, file_format = F.col("has_header"), F.col("file_format")
@@ -53,19 +58,21 @@ def _file_steps() -> list[dict[str, Column]]:
         (delimited_text.ends_inside_quotes(F.get(rows, F.size(rows) - 1), delimiter), "unreadable"),
     ]
     lines = [(has_header, F.slice(rows, 2, F.size(rows))), (file_format.isin("csv", "json"), rows)]
+    split = unless_sheet(delimited_text.rows(text, delimiter), delimited_text.sheet_rows(text))
+    names = delimited_text.column_names(first_row, has_header)
     return [
         {"_text": F.when(holds_records & F.is_valid_utf8(raw), unmarked)},
         {"_line": F.when(~is_json(), delimited_text.first_line(text))},
-        {"_delimiter": delimited_text.commonest_delimiter(F.col("_line"))},
-        {"_rows": F.when(is_json(), json_lines).otherwise(delimited_text.rows(text, delimiter))},
+        {"_delimiter": unless_sheet(delimited_text.commonest_delimiter(F.col("_line")), "|")},
+        {"_rows": F.when(is_json(), json_lines).otherwise(split)},
         {"file_format": first_match(verdicts, "csv")},
         {
             "delimiter": F.when(is_csv, delimiter),
             "_first_row": F.when(is_csv, delimited_text.fields(F.get(rows, 0), delimiter)),
         },
-        {"has_header": delimited_text.is_header(first_row)},
+        {"has_header": unless_sheet(delimited_text.is_header(first_row), F.when(is_csv, True))},
         {
-            "column_names": delimited_text.column_names(first_row, has_header),
+            "column_names": unless_sheet(names, delimited_text.sheet_column_names(first_row)),
             "lines": first_match(lines, F.array()),
         },
     ]
