@@ -15,16 +15,8 @@ from zonekit.sources import documents
 from zonekit.sources.objects import OBJECT_ID, data_files, of_dataset, partition_path
 from zonekit.storage import StoragePath
 
-# The headings of the budget workbooks and the type of cell that each takes; None takes any as text.
-BUDGET_COLUMNS = {
-    "line_id": None,
-    "cost_center": None,
-    "owner": None,
-    "amount": "number",
-    "booked_on": "date",
-    "approved": "boolean",
-    "remark": None,
-}
+# The headings of the budget workbooks that take one type of cell. All others take any as text.
+BUDGET_TYPES = {"amount": "number", "booked_on": "date", "approved": "boolean"}
 
 
 def convert_xml_to_json(
@@ -172,17 +164,16 @@ def query_converted_workbooks(
 
     The workbooks become pipe-delimited files, which are registered as ``budget_lines`` and queried.
     Cells are typed before they become text, after which ``12`` and ``"12"`` would look alike.
+    Broken workbooks are in the quarantine of ``raw/budget_sheets``.
     """
     lake = Lake(spark, data_dir, work_dir)
-    sheets = documents.sheet_rows(of_dataset(_files(lake, "xlsx"), "ledger", "budget-lines"))
-    cells = {heading: documents.cell_under(heading) for heading in BUDGET_COLUMNS}
-    lines = sheets.where(F.col("reason").isNull()).withColumns(cells)
-    columns = [
-        (documents.typed_cell(F.col(name), kind) if kind else F.col(name)["text"]).alias(name)
-        for name, kind in BUDGET_COLUMNS.items()
-    ]
+    rows = documents.sheet_rows(of_dataset(_files(lake, "xlsx"), "ledger", "budget-lines"))
+    keep = [*OBJECT_ID, "partition_path"]
+    rows = rows.withColumn("partition_path", partition_path())
+    sheets = lake.screened_table("raw/budget_sheets")
+    sheets.replace(rows.select(*keep, "headings", "cells", "reason"))
     files = DelimitedTable(lake.work / "raw/budget_lines", partition_by=["partition_path"])
-    files.replace(lines.select(*OBJECT_ID, *columns, partition_path().alias("partition_path")))
+    files.replace(documents.sheet_table(sheets.read(), keep, BUDGET_TYPES, ["cost_center"]))
     return (
         lake.database("raw")
         .register("budget_lines", files)

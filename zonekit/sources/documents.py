@@ -1,5 +1,6 @@
 """XML documents and workbooks as rows. Files are decoded in parallel, each by one task."""
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from zonekit.formats import decoded, workbooks, xml_documents
 from zonekit.frames import computed_once
+from zonekit.functions.columns import first_match
+from zonekit.sinks.spark_catalog import plain_name
 
 CELL_TYPES = {"text": "string", "boolean": "boolean", "date": "timestamp_ntz", "number": "double"}
 
@@ -72,11 +75,49 @@ def sheet_rows(files: DataFrame) -> DataFrame:
     return sheets.select("*", F.inline_outer("rows")).drop("rows")
 
 
-def cell_under(heading: str) -> Column:
-    """The cell of a row of :func:`sheet_rows` in the first column with this heading."""
-    matching = F.map_filter("headings", lambda _, text: text == heading)
-    position = F.array_position(F.col("cells.column_no"), F.array_min(F.map_keys(matching)))
-    return F.get("cells", (position - 1).cast("int"))
+def sheet_table(
+    rows: DataFrame, keep: Sequence[str], types: Mapping[str, str], expected: Sequence[str] = ()
+) -> DataFrame:
+    """Rows of :func:`sheet_rows` as one table, with a column for every heading of every sheet.
+
+    No cell is lost. One without a heading, or under a repeated one, goes to ``col<N>``. Headings in
+    ``types`` take cells of that type, and their other cells go to ``<heading>_other`` as text.
+    These headings and the ``expected`` ones have columns even if no sheet has them.
+    """
+
+    def place(cell: Column) -> Column:
+        heading = F.col("headings")[cell["column_no"]]
+        namesakes = F.map_filter("headings", lambda _, text: text == heading)
+        own = F.when(F.array_min(F.map_keys(namesakes)) == cell["column_no"], heading)
+        declared = first_match((own == name, kind) for name, kind in types.items())
+        is_other = (cell["cell_type"] != declared).eqNullSafe(True)
+        return _place(own, F.when(own.isNull(), cell["column_no"]), is_other)
+
+    placed = computed_once(rows, _places=F.transform("cells", place))
+    headings = F.transform(F.map_values("headings"), lambda text: _place(text, None, False))
+    found = placed.select(F.inline(F.concat("_places", headings))).distinct()
+    first = [(heading, None, False) for heading in (*expected, *types)]
+    columns = {name: F.col(name) for name in keep}
+    for heading, column_no, is_other in dict.fromkeys(
+        [*first, *map(tuple, found.orderBy("is_other", "column_no", "heading").collect())]
+    ):
+        at = F.array_position("_places", _place(heading, column_no, is_other)) - 1
+        cell = F.get("cells", at.cast("int"))
+        name = f"col{column_no - 1}" if column_no else plain_name(heading) + "_other" * is_other
+        while name in columns:
+            name += "_"
+        is_typed = heading in types and not is_other
+        columns[name] = typed_cell(cell, types[heading]) if is_typed else cell["text"]
+    return placed.select(*(column.alias(name) for name, column in columns.items()))
+
+
+def _place(heading: object, column_no: object, is_other: object) -> Column:
+    """Which column of the table a cell belongs in."""
+    return F.struct(
+        F.lit(heading).cast("string").alias("heading"),
+        F.lit(column_no).cast("int").alias("column_no"),
+        F.lit(is_other).alias("is_other"),
+    )
 
 
 def typed_cell(cell: Column, cell_type: str) -> Column:
