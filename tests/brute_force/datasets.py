@@ -172,7 +172,10 @@ def replicate_tenant_tables(data_dir):
 
 
 def profile_lake_columns(data_dir):
-    files = lake.record_files(data_dir)
+    return profiles(lake.record_files(data_dir))
+
+
+def profiles(files):
     rows = Counter(file.location for file in files for _ in file.sound)
     for (location, name), values in _values(files).items():
         texts = [text for kind, text in values if kind]
@@ -182,8 +185,12 @@ def profile_lake_columns(data_dir):
 
 
 def classify_lake_columns(data_dir):
+    return classes(lake.record_files(data_dir))
+
+
+def classes(files):
     levels = {"ip_address": "Confidential", "url": "Public", "none": "Internal"}
-    for column, values in _values(lake.record_files(data_dir)).items():
+    for column, values in _values(files).items():
         texts = [text for _, text in values if text]
         matches = {
             label: sum(bool(re.fullmatch(pattern, text)) for text in texts)

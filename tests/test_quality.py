@@ -5,11 +5,13 @@ from math import isfinite
 
 import pytest
 
-from tests.brute_force.datasets import filled_catalog_columns
-from tests.brute_force.files import grouped, table
-from tests.support import BUCKET, day, tuples
+from tests.brute_force.datasets import classes, filled_catalog_columns, profiles
+from tests.brute_force.files import grouped, record_files, table
+from tests.support import BUCKET, assert_same_rows, day, duckdb_over, tuples
 from zonekit import Lake
+from zonekit.expected_sql import expected_sql
 from zonekit.plans import quality
+from zonekit.streaming.profiling import profile_new_arrivals
 
 
 def test_bad_records_are_quarantined_with_file_number_and_reason(tiny):
@@ -51,6 +53,17 @@ def test_distinct_estimates_are_within_five_percent(spark, data_dir):
         assert abs(estimate - len(set(found))) <= (max(2, len(set(found)) / 20) if found else 0)
 
 
+def test_arrival_profiles_describe_exactly_the_announced_files(spark, data_dir):
+    notices = f"SELECT bucket, object_key FROM ({expected_sql()['decode_notifications']})"
+    announced = set(duckdb_over(data_dir).sql(notices).fetchall())
+    files = [file for file in record_files(data_dir) if file.id in announced]
+    described = zip(profiles(files), classes(files))
+    exact = {row[:2]: (*row[:7], row[-1], *labels[-2:]) for row, labels in described}
+    found = tuples(profile_new_arrivals(spark, data_dir))
+    assert_same_rows([(*row[:4], exact[row[:2]][4], *row[5:]) for row in found], exact.values())
+    assert all(row[4] == pytest.approx(exact[row[:2]][4], rel=0.05, abs=2) for row in found)
+
+
 def test_sketches_are_extended_by_later_loads_only(tiny):
     for month in (1, 2):
         tiny.add(

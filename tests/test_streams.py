@@ -1,18 +1,24 @@
 """Batch boundaries, the order of arrival and stops change no streaming result."""
 
+from pathlib import Path
 from random import Random
+from uuid import uuid4
 
 import pytest
 
 from tests.brute_force.files import table
 from tests.handmade import fill
-from tests.support import TinyLake, assert_same_rows, day, stopping_before_commit, tuples
+from tests.support import TinyLake, assert_same_rows, day, message, stopping_before_commit, tuples
 from zonekit.__main__ import jobs
+from zonekit.plans.ingestion import ingest_arrivals
+from zonekit.sinks import tables
 from zonekit.sources.notifications import notices
 from zonekit.sources.schemas import SCHEMAS
+from zonekit.streaming.access import stream_access_commands
 from zonekit.streaming.batches import Pace
 from zonekit.streaming.curation import stream_upsert_trades
 from zonekit.streaming.ingestion import list_arrivals
+from zonekit.streaming.profiling import profile_new_arrivals
 
 # Each job's input, and the table that it commits last.
 STREAMS = {
@@ -22,6 +28,7 @@ STREAMS = {
     "stream_access_commands": ("control_files", "grant_states"),
     "replicate_incremental": ("portal_logs", "replica"),
     "stream_profile_partitions": ("portal_logs", "portal_profiles"),
+    "profile_new_arrivals": ("queue_messages", "profiled_files"),
     "stream_upsert_trades": ("fund_trades", "trades"),
     "publish_stream": ("crm_accounts", "handled"),
 }
@@ -69,3 +76,50 @@ def test_an_object_that_is_listed_again_is_announced_once_in_the_queues_format(t
         tiny.run(list_arrivals)
     assert tuples(notices(tiny.stored("arrival_events")), "object_key") == [(key,) for key in keys]
     assert tiny.stored("arrival_events").count() == 2
+
+
+def test_small_batches_leave_no_scratch_and_rewrite_no_large_state(spark, tiny, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_UNMERGED_COMMITS", 3)
+    tiny.add("fund_trades", *(dict(trade_id=at, units=1) for at in range(20_000)))
+    tiny.run(stream_upsert_trades)
+    [first_load] = tiny.lake.table("distribution/trades").locations()
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    for trade_id in range(6):
+        tiny.add("fund_trades", dict(trade_id=trade_id, revision=2, units=2))
+    totals = tiny.run(stream_upsert_trades, pace=Pace(batch_bytes=1))
+    assert tuples(totals, "trades", "units_total") == [(20_000, 20_006)]
+    live = tiny.lake.table("distribution/trades").locations()
+    assert live[0] == first_load and len(live) <= 3 and set(scratch.iterdir()) == before
+
+
+def test_a_new_checkpoint_cannot_skip_batches_of_old_tables(tiny):
+    tiny.run(list_arrivals)
+    Path(tiny.work_dir, "checkpoints").rename(Path(tiny.work_dir, uuid4().hex))
+    with pytest.raises(Exception, match="another checkpoint"):
+        tiny.run(list_arrivals)
+
+
+def test_a_revoke_that_ingestion_hands_on_reaches_the_grant_stream(tiny):
+    tiny.add("tenant_registry", dict(acronym="wealth"))
+    tiny.add_policy("GRANT SELECT ON visits TO nurse")
+    assert tuples(tiny.run(stream_access_commands), "in_force") == [(True,)]
+    revoke = {".config/access-config.txt": "REVOKE SELECT ON visits TO nurse"}
+    tiny.add_objects(revoke, modified_at=day(2))
+    tiny.add("queue_messages", message("m", *revoke))
+    tiny.run(ingest_arrivals)
+    assert tuples(tiny.run(stream_access_commands), "in_force") == [(False,)]
+
+
+def test_later_arrivals_extend_a_profile_and_can_change_its_label(tiny):
+    # The address is made up.
+    files = {"a/t/1.csv": "to\na@b.example", "a/t/2.json": '{"to":""}\n{}', "a/t/3.csv": b"\xff"}
+    tiny.add_objects({**files, "a/t/unannounced.csv": "to\nx"})
+    figures, seen = ["row_count", "null_count", "distinct_estimate", "label"], []
+    for announced in (["a/t/1.csv"], files):
+        tiny.add("queue_messages", message(f"m{len(announced)}", *announced))
+        seen += tuples(tiny.run(profile_new_arrivals), *figures)
+    assert seen == [(1, 0, 1, "email"), (3, 1, 2, "email")]
+    assert tuples(tiny.stored("unreadable_arrivals"), "object_key") == [("a/t/3.csv",)]
+    tiny.add("queue_messages", message("last", "a/t/unannounced.csv"))
+    assert tuples(tiny.run(profile_new_arrivals), *figures) == [(4, 1, 3, "none")]

@@ -55,8 +55,12 @@ class Classifier:
 
     def classify_cells(self, cells: DataFrame, dataset: str) -> DataFrame:
         """One row per column of raw datasets."""
-        counts = [count(F.col("value")).alias(name) for name, count in self._counts().items()]
-        return self._labelled(cells.groupBy(dataset, "column_name").agg(*counts))
+        counts = [count.alias(name) for name, count in self.cell_counts().items()]
+        return self.labelled(cells.groupBy(dataset, "column_name").agg(*counts))
+
+    def cell_counts(self) -> dict[str, Column]:
+        """The aggregates of cells that a label follows from. Those of several batches add up."""
+        return {name: count(F.col("value")) for name, count in self._counts().items()}
 
     def classify_tables(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """One row per text column of typed tables, with the highest sensitivity of its table."""
@@ -68,7 +72,7 @@ class Classifier:
         )
         rank = F.array_position(F.lit(list(LEVELS)), F.col("sensitivity"))
         highest = F.max_by("sensitivity", rank).over(Window.partitionBy("table_name"))
-        return self._labelled(counts).withColumn("table_sensitivity", highest)
+        return self.labelled(counts).withColumn("table_sensitivity", highest)
 
     def _counts(self) -> dict[str, Callable[[Column], Column]]:
         any_rule = "|".join(rule.pattern for rule in self.rules)
@@ -80,7 +84,8 @@ class Classifier:
         by_rule = {rule.count_column: partial(matches, rule.pattern) for rule in self.rules}
         return {"value_count": lambda value: F.count_if(value != ""), **by_rule}
 
-    def _labelled(self, counts: DataFrame) -> DataFrame:
+    def labelled(self, counts: DataFrame) -> DataFrame:
+        """Add the ``label`` and ``sensitivity`` that each column's counts lead to."""
         best = F.col("match_count")
         is_enough = (best > 0) & (best * 100 >= F.col("value_count") * self.min_percent)
         wins = [(is_enough & (F.col(rule.count_column) == best), rule) for rule in self.rules]

@@ -129,6 +129,38 @@ def number_profiles(summaries: DataFrame, partition: str) -> DataFrame:
     return _with_row_counts(summaries, partition).withColumn("mean_number", mean)
 
 
+def text_summaries(cells: DataFrame, keys: Sequence[str], **counts: Column) -> DataFrame:
+    """Figures per key and column that later batches can extend, from cells with markers."""
+    value, number = F.col("value"), cell_value().number()
+    return cells.groupBy(*keys, "column_name").agg(
+        F.count_if(value.isNotNull() | F.col("column_name").isNull()).alias("filled_count"),
+        F.count(number).alias("number_count"),
+        F.sum(number).alias("number_sum"),
+        *(count.alias(name) for name, count in counts.items()),
+        *_range(value, "value"),
+        # A sketch passes over empty text, but not over its hash.
+        F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS).alias("sketch"),
+    )
+
+
+def merge_text_summaries(summaries: DataFrame, dataset: str) -> DataFrame:
+    merges = {"min_value": F.min, "max_value": F.max, "sketch": F.hll_union_agg}
+    figures = summaries.drop(dataset, "column_name").columns
+    merged = (merges.get(name, F.sum)(name).alias(name) for name in figures)
+    return summaries.groupBy(dataset, "column_name").agg(*merged)
+
+
+def text_profiles(summaries: DataFrame, dataset: str) -> DataFrame:
+    """Counts, a distinct estimate, the range and the mean, from merged :func:`text_summaries`."""
+    counted = _with_row_counts(summaries.withColumn("value_count", F.col("filled_count")), dataset)
+    return counted.select(
+        *(dataset, "column_name", "row_count", "null_count"),
+        F.least(F.hll_sketch_estimate("sketch"), "value_count").alias("distinct_estimate"),
+        *("min_value", "max_value"),
+        F.try_divide("number_sum", "number_count").alias("mean_value"),
+    )
+
+
 def distinct_sketches(table: DataFrame, period: Column) -> DataFrame:
     """A HyperLogLog sketch and an exact value count for each column and period."""
     hashes = _prepared(

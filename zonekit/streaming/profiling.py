@@ -5,12 +5,82 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonekit.frames import near_values_of
+from zonekit.functions import json_text
 from zonekit.functions.values import Value
 from zonekit.lake import Lake
 from zonekit.operators import profiling
-from zonekit.sources.records import cells, read_json_lines, sound
+from zonekit.operators.classification import Classifier
+from zonekit.operators.loading import KeyedTable, not_stored
+from zonekit.sources.notifications import delivered_notices
+from zonekit.sources.objects import OBJECT_ID, data_files, of_datasets, with_content
+from zonekit.sources.records import (
+    RECORD_EXTENSIONS,
+    cells,
+    file_value,
+    read_json_lines,
+    read_records,
+    sound,
+)
+from zonekit.storage import materialize
 from zonekit.streaming.batches import CATCH_UP, Pace, for_each_batch
 
+_COLUMN = ["location", "column_name"]
+
+
+def profile_new_arrivals(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Profile and classify each dataset's columns as its files are announced.
+
+    A batch parses only the files that no earlier one has, adds their summaries to the stored ones,
+    and labels the columns of their datasets anew. Unreadable files are listed in
+    ``unreadable_arrivals``. Returns one row per dataset and column.
+    """
+    lake, classifier = Lake(spark, data_dir, work_dir), Classifier()
+    merge = partial(profiling.merge_text_summaries, dataset="location")
+    summaries = lake.table("arrival_profiles", merge=merge)
+    classes = KeyedTable(lake.work / "arrival_classes", _COLUMN, ["version"])
+    unreadable = lake.table("unreadable_arrivals", compact=True)
+    profiled = lake.table("profiled_files", compact=True, cluster_by=["modified_at"])
+
+    def profile_batch(messages: DataFrame, tag: str) -> None:
+        if profiled.has(tag):
+            return
+        listing = data_files(lake.read("lake_objects"), *RECORD_EXTENSIONS)
+        announced = listing.join(delivered_notices(messages), OBJECT_ID, "left_semi")
+        announced = materialize(announced.select(*OBJECT_ID, "modified_at", "location", "extension"))
+        is_near = near_values_of(announced, "modified_at")
+        new = materialize(not_stored(announced, profiled, OBJECT_ID, among=is_near))
+        files = with_content(new, lake.read("lake_objects", spread=True).where(is_near))
+        found = materialize(_summarized(files, classifier))
+        added = found.where("unreadable IS NULL").drop("unreadable")
+        unreadable.append(found.select("unreadable.*").dropna(), tag=tag)
+        touched = merge(of_datasets(summaries.append(added, tag=tag).unmerged(), added))
+        labels = classifier.labelled(touched).select(*_COLUMN, "label", "sensitivity")
+        classes.append(labels.withColumn("version", F.lit(classes.version + 1)), tag=tag)
+        # The files are committed last, so a batch that is replayed finds the same ones to be new.
+        profiled.append(new.select(*OBJECT_ID, "modified_at"), tag=tag)
+
+    for_each_batch(lake, "profile_arrivals", "queue_messages", profile_batch, pace, spread=True)
+    profiles = profiling.text_profiles(summaries.read(), "location")
+    return profiles.join(classes.read().drop("version"), _COLUMN)
+
+
+def _summarized(files: DataFrame, classifier: Classifier) -> DataFrame:
+    """The summaries of the files' columns, and from the same pass a row per ``unreadable`` file."""
+    is_unreadable = F.col("file_format") == "unreadable"
+    nothing = F.array().cast("array<string>")
+    stand_in = F.when(is_unreadable, json_text.record(nothing, nothing))
+    records = read_records(files).withColumns(
+        {
+            "unreadable": F.when(is_unreadable, F.struct(*OBJECT_ID)),
+            "record": F.coalesce("record", stand_in),
+        }
+    )
+    found = cells(sound(records), file_value, with_marker=True)
+    return profiling.text_summaries(found, ["location", "unreadable"], **classifier.cell_counts())
+
 
 def stream_profile_partitions(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, pace: Pace = CATCH_UP
