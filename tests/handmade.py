@@ -127,6 +127,7 @@ def fill(lake: TinyLake) -> None:
     _fill_store(lake)
     _fill_catalog(lake)
     _fill_wealth_tables(lake)
+    _fill_models(lake)
     lake.add_lines(*JSON_LINES[:4])
     lake.add_lines(*JSON_LINES, dt="2024-03-01", landed_at=day(3))
     lake.add_policy(*POLICY, uploaded_at=day(2))
@@ -220,6 +221,31 @@ def _fill_catalog(lake: TinyLake) -> None:
     )
 
 
+def _fill_models(lake: TinyLake) -> None:
+    def table(name, kind, source, key, *others, **settings):
+        columns = [dict(name=column, expression=column) for column in (key, *others)]
+        return dict(name=name, kind=kind, source=source, columns=columns, key=[key], **settings)
+
+    as_of = dict(table="versions", columns=["account_id"], at="traded_at")
+    parent = dict(table="firsts", columns=["parent_id"])
+    account = "account_id", "changed_at", "parent_id"
+    sound = [
+        table("deals", "fact", "fund_trades", "trade_id", "account_id", "traded_at"),
+        table("firsts", "hub", "versions", *account, references=[parent], where="account_id > 2"),
+        table("versions", "history", "crm_accounts", *account, order=["changed_at"]),
+    ]
+    sound[0] |= dict(references=[as_of], order=None)
+    models = {
+        "My model": sound,
+        "misfit": [sound[0] | dict(references=[as_of | dict(at="trade_id")]), *sound[1:]],
+        "own source": [table("a", "hub", "a", "id")],
+        "bad sql": [table("a", "hub", "fund_trades", "missing")],
+    }
+    lake.add("model_descriptions", *(dict(model_name=name, body="{") for name in (*models, "cut")))
+    for name, tables in models.items():
+        lake.add("model_descriptions", dict(model_name=name, body=json.dumps(dict(tables=tables))))
+
+
 def _fill_wealth_tables(lake: TinyLake) -> None:
     """Every column draws from a few awkward values, so keys and times collide all the time."""
     random = Random(1)

@@ -41,7 +41,7 @@ _REQUIRED = {
     "data_columns": [],
     "partition_keys": [],
     **dict.fromkeys(["modified_at", "sent_at", "uploaded_at", "created_at", "labelled_at"], START),
-    **dict.fromkeys(["loaded_at", "changed_at", "landed_at"], START),
+    **dict.fromkeys(["loaded_at", "changed_at", "landed_at", "saved_at"], START),
 }
 
 

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.brute_force import arrivals, datasets, documents, portal, views
+from tests.brute_force import arrivals, datasets, documents, models, portal, views
 from tests.support import assert_same_rows, dicts, tuples
 from zonekit.__main__ import jobs
 from zonekit.plans.replication import drop_null_fields
@@ -12,7 +12,7 @@ from zonekit.streaming.publishing import publish_stream
 
 BRUTE_FORCE = {
     name: getattr(module, name)
-    for module in (arrivals, datasets, documents, portal, views)
+    for module in (arrivals, datasets, documents, models, portal, views)
     for name in jobs()
     if hasattr(module, name)
 }

@@ -33,6 +33,17 @@ def test_readers_quarantine_what_they_cannot_read(tiny):
     ]
 
 
+def test_markdown_is_stored_by_section_without_archived_or_unreadable_files(tiny):
+    files = {"w/b/a.md": b"# One\n~~~\n# code\n~~~\n### Deep ##", "w/b/b.md": b"\xff"}
+    files |= {"w/b/empty.md": b"", "w/b-gen-raw/a.md": b"# Old"}
+    tiny.add("markdown_objects", *(dict(object_key=key, content=c) for key, c in files.items()))
+    assert tuples(tiny.run(conversion.read_markdown_sections).drop("bucket", "object_key")) == [
+        (1, 1, "One", [], "~~~\n# code\n~~~"),
+        (2, 3, "Deep", ["One"], None),
+    ]
+    assert quarantined(tiny, "markdown_sections") == [("w/b/b.md", "unreadable")]
+
+
 def test_the_budget_table_has_every_cell_and_broken_workbooks_are_reported(tiny):
     sheet = workbook(
         sheet_row(1, "amount", "currency", "currency", None, "bucket", "unused"),

@@ -11,6 +11,12 @@ _FENCE = re.compile(r" {0,3}(`{3,}(?!.*`)|~{3,})(.*)")
 
 
 def to_json_lines(content: bytes) -> tuple[str, int]:
+    """The document's :func:`sections` as lines of JSON, and their number."""
+    records = sections(content)
+    return "".join(json.dumps(record) + "\n" for record in records), len(records)
+
+
+def sections(content: bytes) -> list[dict]:
     """A record for each ``#`` heading, with the headings above it and the text below it.
 
     Text before the first heading is a section of level 0. A ``#`` in fenced code is text.
@@ -20,10 +26,10 @@ def to_json_lines(content: bytes) -> tuple[str, int]:
     except UnicodeDecodeError as error:
         raise Unreadable(str(error)) from error
     records, above = [], {}
-    for level, heading, body in _sections(lines):
+    for level, heading, body in _cut_at_headings(lines):
         above = {depth: title for depth, title in above.items() if 0 < depth < level}
         text = "\n".join(body).strip("\n")
-        if level or text.strip():
+        if level or text.strip(" \t\n"):
             records.append(
                 {
                     "section_no": len(records) + 1,
@@ -34,20 +40,20 @@ def to_json_lines(content: bytes) -> tuple[str, int]:
                 }
             )
         above[level] = heading
-    return "".join(json.dumps(record) + "\n" for record in records), len(records)
+    return records
 
 
-def _sections(lines: list[str]) -> list[tuple[int, str | None, list[str]]]:
-    sections, open_fence = [(0, None, [])], None
+def _cut_at_headings(lines: list[str]) -> list[tuple[int, str | None, list[str]]]:
+    parts, open_fence = [(0, None, [])], None
     for line in lines:
         if not open_fence and (heading := _HEADING.fullmatch(line)):
-            title = _CLOSING_MARKS.sub("", (heading[2] or "").strip()).strip()
-            sections.append((len(heading[1]), title, []))
+            title = _CLOSING_MARKS.sub("", (heading[2] or "").strip(" \t")).strip(" \t")
+            parts.append((len(heading[1]), title, []))
             continue
-        sections[-1][2].append(line)
+        parts[-1][2].append(line)
         if fence := _FENCE.fullmatch(line):
             if not open_fence:
                 open_fence = fence[1]
-            elif fence[1].startswith(open_fence) and not fence[2].strip():
+            elif fence[1].startswith(open_fence) and not fence[2].strip(" \t"):
                 open_fence = None
-    return sections
+    return parts

@@ -54,6 +54,21 @@ def convert_markdown(spark: SparkSession, data_dir: str, work_dir: str | None =
     return report.withColumnsRenamed(names)
 
 
+def read_markdown_sections(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Make the run books and notes in ``markdown_objects`` searchable: one row per section.
+
+    A section has its heading, the headings above it and its text. The table is stored as
+    ``markdown_sections``, with the files that aren't UTF-8 in its quarantine.
+    """
+    lake = Lake(spark, data_dir, work_dir)
+    files = data_files(lake.read("markdown_objects", spread=True), "md")
+    columns = [*OBJECT_ID, "section_no", "level", "heading", "parents", "text", "reason"]
+    sections = documents.markdown_sections(files).select(*columns)
+    return lake.screened_table("markdown_sections").replace(sections).read()
+
+
 def _convert(lake: Lake, converters: Mapping[str, Converter], *extensions: str) -> DataFrame:
     store = ObjectStore(lake)
     store.convert(_files(lake, *extensions), converters)

@@ -3,18 +3,22 @@
 from collections.abc import Sequence
 from functools import partial
 from importlib import resources
+from itertools import batched
+from uuid import uuid4
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonekit.concurrency import together
-from zonekit.frames import join_spread, union_all
+from zonekit.concurrency import MAX_ACTIONS_AT_ONCE, together
+from zonekit.frames import join_spread, latest, one_row, union_all
 from zonekit.lake import Lake
 from zonekit.operators import dimensional, hierarchy, integrity
 from zonekit.operators.deployment import Model
 from zonekit.operators.normalized import Entity, count_votes
+from zonekit.operators.saved_models import InvalidModel, SavedModel
 from zonekit.plans import wealth
-from zonekit.storage import StoragePath, materialize
+from zonekit.storage import StoragePath, materialize, scratch_folder
 
 FUND = Entity("fund", "ticker", ("fund_name", "fund_family", "asset_class"))
 FAMILY = Entity("family", "fund_family", ("family_country",))
@@ -255,3 +259,32 @@ def deploy_described_model(
     if not models or len({model.name for model in models}) < len(models):
         raise ValueError(f"{model_dir} must describe at least one model, and none of them twice")
     return union_all(together(spark, *(partial(model.deploy, lake) for model in models)))
+
+
+def deploy_saved_models(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Deploy the newest save of every model in ``model_descriptions``.
+
+    Returns one row per table, with its place in the load order, its rows and how many of their
+    references find a row. A model that is ``invalid``, or has ``failed`` on the data, gets a single
+    row and stops no other. The report is stored as ``model_deployments``, with those errors.
+    """
+    lake, reports = Lake(spark, data_dir, work_dir), scratch_folder(spark)
+    saves = latest(lake.read("model_descriptions"), ["model_name"], ["saved_at", "description_id"])
+
+    def deploy(name: str, body: str) -> None:
+        try:
+            report, status = SavedModel.from_json(name, body, lake).deploy(lake), "deployed"
+        except (InvalidModel, PySparkException) as error:
+            report = one_row(spark).select(F.lit(str(error)).alias("error"))
+            status = "invalid" if isinstance(error, InvalidModel) else "failed"
+        report = report.withColumns({"model_name": F.lit(name), "status": F.lit(status)})
+        report.write.parquet(str(reports / uuid4().hex))
+
+    for some in batched(saves.select("model_name", "body").toLocalIterator(), MAX_ACTIONS_AT_ONCE):
+        together(spark, *(partial(deploy, *save) for save in some))
+    schema = """model_name string, status string, table_name string, stage_no int, row_count bigint,
+        references_found bigint, error string"""
+    report = spark.read.schema(schema).parquet(str(reports), recursiveFileLookup=True)
+    return lake.table("model_deployments").replace(report).read().drop("error")

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonekit.formats import decoded, workbooks, xml_documents
+from zonekit.formats import decoded, markdown, workbooks, xml_documents
 from zonekit.frames import computed_once
 from zonekit.functions.columns import first_match
 from zonekit.sinks.spark_catalog import plain_name
@@ -24,6 +24,15 @@ _SHEET = """
     headings map<int, string>,
     rows array<struct<
         row_no: int, cells: array<struct<column_no: int, cell_type: string, text: string>>>>"""
+_SECTIONS = """
+    rows array<struct<
+        section_no: int, level: int, heading: string, parents: array<string>, text: string>>"""
+
+
+def markdown_sections(files: DataFrame) -> DataFrame:
+    """One row per section of Markdown files. One that isn't UTF-8 gives a row with a ``reason``."""
+    sections = decoded(lambda content: (markdown.sections(content),), _SECTIONS, "content")
+    return _with_rows(files, sections).select("*", F.inline_outer("rows")).drop("rows")
 
 
 def xml_rows(files: DataFrame, root_name: str, row_name: str) -> DataFrame:

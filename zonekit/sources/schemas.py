@@ -1,10 +1,17 @@
 """The declared schemas of the input tables. Times are UTC."""
 
+_OBJECTS = """
+    bucket string, object_key string, modified_at timestamp_ntz, size_bytes bigint,
+    content binary"""
+
 SCHEMAS = {
     # The object store: one row per bucket and key, with the whole file.
-    "lake_objects": """
-        bucket string, object_key string, modified_at timestamp_ntz, size_bytes bigint,
-        content binary""",
+    "lake_objects": _OBJECTS,
+    # A second store, nearly all Markdown.
+    "markdown_objects": _OBJECTS,
+    # Every save of a data model.
+    "model_descriptions": """
+        description_id bigint, model_name string, saved_at timestamp_ntz, body string""",
     # Arrival messages, one row per delivery.
     "queue_messages": "message_id string, sent_at timestamp_ntz, body string",
     # Every upload of a text file to a control folder.
