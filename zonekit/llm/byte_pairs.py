@@ -3,6 +3,8 @@
 Spark counts the words of all texts and replays the merges once over the frequent ones. That table
 has a fixed size and goes to every task, which replays the merges over the rare words of its texts.
 So no text is shuffled, and the ids don't depend on which words were frequent.
+
+Which characters are letters or digits follows the Unicode version of the ``regex`` package.
 """
 
 from __future__ import annotations

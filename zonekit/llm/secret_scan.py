@@ -5,15 +5,16 @@ from 0, and ends are exclusive.
 """
 
 import math
+import operator
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonekit.functions.columns import let
+from zonekit.functions.columns import let, running
 from zonekit.llm.documents import text_of, with_length
 
 
@@ -195,29 +196,13 @@ def _matches(text: Column, expression: str, group: int) -> Column:
     def located(whole: Column) -> Column:
         gaps = F.slice(F.split(text, expression), 1, F.size(whole))
         strides = F.zip_with(gaps, whole, lambda gap, match: F.length(gap) + F.length(match))
-        ends = _running(strides, lambda left, right: left + right)
+        ends = running(strides, operator.add)
         values = F.regexp_extract_all(text, F.lit(expression), group) if group else whole
         return F.when(F.size(whole) > 0, F.zip_with(values, ends, span)).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(expression), 0), located)
 
 
-def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Each number combined with all before it, in log2(n) passes that each reach twice as far."""
-
-    def reach_back(partial: Column, power: Column) -> Column:
-        reach = F.pow(F.lit(2), power).cast("int")
-        return F.transform(
-            partial, lambda own, at: combine(F.zeroifnull(F.get(partial, at - reach)), own)
-        )
-
-    def scan(numbers: Column) -> Column:
-        passes = F.sequence(F.lit(0), F.floor(F.log2(F.size(numbers) + 1)))
-        return F.aggregate(passes, numbers, reach_back)
-
-    return let(values, scan)
-
-
 def _masked(text: Column, spans: Column, mask: str) -> Column:
     """The text with the spans masked. It is cut as UTF-32, where a position takes no search."""
     prefix = F.lit((_BYTE_ORDER_MARK + mask).encode("utf-32-be"))
@@ -229,7 +214,7 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
             piece = F.decode(F.concat(prefix, F.substring(wide, 4 * end + 1, size)), "UTF-32")
             return F.when(following.isNull() | (following > end), piece)
 
-        pieces = F.transform(_running(spans["end"], F.greatest), mask_and_gap)
+        pieces = F.transform(running(spans["end"], F.greatest), mask_and_gap)
         return F.concat(F.left(text, F.get(spans, 0)["start"]), F.array_join(pieces, ""))
 
     wide = F.encode(F.concat(F.lit(" "), text), "UTF-32")
