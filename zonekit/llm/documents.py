@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonekit.frames import computed_once
 from zonekit.storage import StoragePath
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -49,9 +50,15 @@ def keep_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     return join_documents(documents, key, kept).select("document.*")
 
 
-def with_length(documents: DataFrame) -> DataFrame:
-    """Bring ``n_chars`` in line with a changed text, if the documents have that column."""
-    if "n_chars" not in documents.columns:
-        return documents
-    length = F.length("text").cast(documents.schema["n_chars"].dataType)
-    return documents.withColumn("n_chars", F.coalesce(length, "n_chars"))
+def with_new_texts(rows: DataFrame, text: Column) -> DataFrame:
+    """The columns of each row's ``document``, with another text where ``text`` isn't null.
+
+    There, ``n_chars`` is brought in line too, if the documents have that column.
+    """
+    fields, changes = rows.schema["document"].dataType, {"text": F.col("new_text")}
+    if "n_chars" in fields.names:
+        changes["n_chars"] = F.length("new_text")
+    document = F.col("document")
+    for name, value in changes.items():
+        document = document.withField(name, F.coalesce(value, F.col("document")[name]))
+    return computed_once(rows, new_text=text).select(document.alias("changed")).select("changed.*")

@@ -16,9 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonekit.frames import computed_once, join_spread, shuffle_tasks
+from zonekit.frames import join_spread, shuffle_tasks
 from zonekit.functions.columns import let
-from zonekit.llm.documents import WORD, join_documents, text_of, with_length
+from zonekit.llm.documents import WORD, join_documents, text_of, with_new_texts
 from zonekit.storage import materialize
 
 # A source's rows are added up in this many buckets side by side. It is fixed, since it decides the
@@ -139,9 +139,7 @@ class Mixture:
 
         spaced_words = F.regexp_extract_all("document.text", F.lit(WORD + r"[\x20\x09-\x0D]*"), 0)
         text = F.when(F.col("taken") < F.col("size"), let(spaced_words, cut_out))
-        document = F.col("document").withField("text", text.otherwise(F.col("document.text")))
-        joined = join_documents(self._documents, _document_key(), takes)
-        return with_length(computed_once(joined, mixed=document).select("mixed.*"))
+        return with_new_texts(join_documents(self._documents, _document_key(), takes), text)
 
     def _pieces(self, how: str = "inner") -> DataFrame:
         """The tokens of a document that a slot takes: ``length`` of them, from ``offset`` on."""

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonekit.functions.columns import let, running
-from zonekit.llm.documents import text_of, with_length
+from zonekit.llm.documents import text_of, with_new_texts
 
 
 class Pattern(NamedTuple):
@@ -88,12 +88,11 @@ def redact_secrets(
 ) -> DataFrame:
     """All rows and columns, with one ``mask`` in place of each run of overlapping secrets.
 
-    A text without secrets stays as it is, a null one too.
+    A row without secrets stays exactly as it is, one with a null text too.
     """
-    text = F.col("text").cast("string")
-    redacted = let(secret_spans(text_of(), rules), lambda spans: _masked(text, spans, mask))
-    row = F.struct("*").withField("text", redacted)
-    return with_length(documents.select(F.inline(F.array(row))))
+    text = text_of("document.text")
+    redacted = let(secret_spans(text, rules), lambda spans: _masked(text, spans, mask))
+    return with_new_texts(documents.select(F.struct("*").alias("document")), redacted)
 
 
 def secret_spans(text: Column, rules: ScanRules = ScanRules()) -> Column:
@@ -204,7 +203,10 @@ def _matches(text: Column, expression: str, group: int) -> Column:
 
 
 def _masked(text: Column, spans: Column, mask: str) -> Column:
-    """The text with the spans masked. It is cut as UTF-32, where a position takes no search."""
+    """The text with the spans masked, null if there are none.
+
+    It is cut as UTF-32, where finding a position takes no search.
+    """
     prefix = F.lit((_BYTE_ORDER_MARK + mask).encode("utf-32-be"))
 
     def rebuilt(wide: Column) -> Column:
@@ -219,4 +221,4 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
 
     wide = F.encode(F.concat(F.lit(" "), text), "UTF-32")
     own_bytes = F.substring(wide, -4 * F.length(text), 4 * F.length(text))
-    return F.when(F.size(spans) > 0, let(own_bytes, rebuilt)).otherwise(text)
+    return F.when(F.size(spans) > 0, let(own_bytes, rebuilt))
