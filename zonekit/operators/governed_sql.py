@@ -1,6 +1,7 @@
 """Run a user's SQL on their views, and refuse SQL that reaches anything else."""
 
 import json
+import re
 from collections.abc import Mapping
 from uuid import uuid4
 
@@ -19,6 +20,12 @@ class AccessDenied(PermissionError):
     """The SQL isn't a query on the user's own views."""
 
 
+def possible_names(sql: str) -> set[str]:
+    """Every word and quoted name of a query in lower case. Its tables' names are among them."""
+    quoted_names = (name.replace("``", "`") for name in re.findall("`((?:[^`]|``)+)`", sql.lower()))
+    return {*re.findall(r"\w+", sql.lower()), *quoted_names}
+
+
 def run_sql(spark: SparkSession, sql: str, views: Mapping[str, DataFrame]) -> DataFrame:
     """Run one query in which the given names stand for the views."""
     query = sql.strip().rstrip(";")

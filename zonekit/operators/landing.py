@@ -23,7 +23,7 @@ from zonekit.operators.conversion import STANDARD_CONVERTERS, UNSUPPORTED
 from zonekit.operators.crawling import dataset_folders
 from zonekit.operators.folder_conversion import apply_conversions, plan_conversions
 from zonekit.operators.governance import Policy
-from zonekit.operators.governed_sql import run_sql
+from zonekit.operators.governed_sql import possible_names, run_sql
 from zonekit.operators.loading import not_stored
 from zonekit.sinks.delimited import RFC_4180_QUOTING
 from zonekit.sinks.spark_catalog import SparkDatabase, plain_name
@@ -106,7 +106,8 @@ class LandingZone:
         """Run a query under the grants that the folder's policy files give a user."""
         uploads = self._uploads(list_folder(self.root, self.bucket))
         policy = Policy(uploads, self.bucket.partition(keys.TENANT_SEPARATOR)[0])
-        mentioned = [name for name in self.database.table_names() if name.lower() in sql.lower()]
+        words = possible_names(sql)
+        mentioned = [name for name in self.database.table_names() if name.lower() in words]
         views = policy.views(user, {name: self.table(name) for name in mentioned})
         return run_sql(self.root.spark, sql, views)
 

@@ -12,7 +12,7 @@ from collections.abc import Collection
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, StructField, StructType
 
 from zonekit.functions.columns import quoted
 
@@ -51,6 +51,14 @@ def _is_infallible(node: dict) -> bool:
     return node["class"].rpartition(".")[2] in _INFALLIBLE
 
 
+def _sample_column(column: StructField) -> str:
+    if isinstance(column.dataType, AtomicType):
+        value = f"try_cast({_SAMPLE_VALUE} AS {column.dataType.simpleString()})"
+    else:
+        value = f"CAST(NULL AS STRUCT<{StructType().add('it', column.dataType).toDDL()}>).it"
+    return f"{value} AS {quoted(column.name)}"
+
+
 class _Binder:
     def __init__(self, table: DataFrame, name: str):
         self._sql, self._name = table.sparkSession._jvm.org.apache.spark.sql, quoted(name)
@@ -60,11 +68,7 @@ class _Binder:
         self._session.conf().set("spark.sql.runSQLOnFiles", "false")
         plan = table.select("*")._jdf.queryExecution().analyzed()
         self._sql.classic.Dataset.ofRows(self._session, plan).createOrReplaceTempView("governed")
-        self._sample = ", ".join(
-            f"try_cast({_SAMPLE_VALUE if isinstance(column.dataType, AtomicType) else 'NULL'} "
-            f"AS {column.dataType.simpleString()}) AS {quoted(column.name)}"
-            for column in table.schema
-        )
+        self._sample = ", ".join(map(_sample_column, table.schema))
 
     def bind(self, predicate: str) -> Column | None:
         try:

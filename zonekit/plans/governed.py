@@ -10,7 +10,7 @@ from zonekit.lake import Lake
 from zonekit.operators.catalog import Catalog
 from zonekit.operators.conversion import ObjectStore
 from zonekit.operators.governance import Policy
-from zonekit.operators.governed_sql import run_sql
+from zonekit.operators.governed_sql import possible_names, run_sql
 from zonekit.operators.layers import LayerCatalog
 from zonekit.operators.scanning import read_table
 from zonekit.plans import wealth
@@ -100,7 +100,7 @@ def governed_sql(
     lake = Lake(spark, data_dir, work_dir)
     stored, partitions = ObjectStore(lake).contents(), Catalog(lake).partitions()
     typed = wealth.tables(lake) if tenant == wealth.TENANT else {}
-    tables = {name: rows for name, rows in typed.items() if name in sql.lower()}
+    tables = {name: rows for name, rows in typed.items() if name in possible_names(sql)}
     tables |= LayerCatalog(lake).tables(_may_be_named(tenant, sql))
     for name, entry in raw_entries(lake, tenant, sql).items():
         if name not in tables:
@@ -115,7 +115,7 @@ def raw_entries(lake: Lake, tenant: str, sql: str) -> dict[str, Row]:
 
 
 def _may_be_named(tenant: str, sql: str) -> Column:
-    return (F.col("tenant") == tenant) & F.lit(sql.lower()).contains(F.lower("table_name"))
+    return (F.col("tenant") == tenant) & F.lower("table_name").isin(possible_names(sql))
 
 
 def governed_columns(
