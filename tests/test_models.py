@@ -5,7 +5,15 @@ from random import Random
 import pytest
 
 from tests.handmade import fill
-from tests.support import TinyLake, assert_same_rows, day, stopping_before_commit, tuples
+from tests.support import (
+    TinyLake,
+    assert_matches_sql,
+    assert_same_rows,
+    day,
+    stopping_before_commit,
+    tuples,
+)
+from zonekit.expected_sql import expected_sql
 from zonekit.operators import hierarchy
 from zonekit.operators.deployment import Model
 from zonekit.operators.integrity import IntegrityError
@@ -88,6 +96,22 @@ def test_star_keys_are_stable_and_stand_for_one_member(filled):
     assert tuples(filled.run(modelling.build_star_schema)) == tuples(fact)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        modelling.build_star_schema,
+        modelling.build_normalized_model,
+        modelling.build_hierarchy_bridge,
+        modelling.rollup_account_hierarchy,
+        curation.model_integrity_tests,
+    ],
+)
+def test_lookups_that_are_too_large_to_broadcast_give_the_same_rows(filled, session_settings, job):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sql = expected_sql(partial=True)[job.__name__]
+    assert_matches_sql(filled.query(job), filled.data_dir, sql)
+
+
 def test_hierarchies_with_long_chains_and_cycles_of_any_length(spark):
     random = Random(0)
     ids, parents = iter(random.sample(range(10_000), 2_000)), {}

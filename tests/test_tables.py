@@ -86,12 +86,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_local_session_without_a_shared_folder_gets_one_of_its_own(tmp_path, monkeypatch):
-    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
-    chosen = [None]
-    context = SimpleNamespace(
-        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
-    )
+def test_a_local_session_without_a_shared_folder_gets_one_and_is_left_as_it_is():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
     session = SimpleNamespace(sparkContext=context, conf={})
-    assert {Path(str(shared_folder(session))) for _ in range(2)} == set(tmp_path.iterdir())
-    assert len(chosen) == 2
+    [folder] = {Path(str(shared_folder(session))) for _ in range(2)}
+    assert folder.is_dir() and session.conf == {}

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,15 +82,22 @@ class StoragePath:
 
 
 def shared_folder(spark: SparkSession) -> StoragePath:
-    """The folder for scratch data that every executor can reach: ``spark.checkpoint.dir``."""
+    """The folder for scratch data that every executor can reach: ``spark.checkpoint.dir``.
+
+    A local session that names none gets a temporary folder, which ends with the process.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not re.fullmatch(r"local(\[.*])?", context.master):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="zonekit-"))
-        root = context.getCheckpointDir()
-    return StoragePath(spark, root)
+    if not root and not re.fullmatch(r"local(\[.*])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return StoragePath(spark, root or _temporary_folder())
+
+
+@cache
+def _temporary_folder() -> str:
+    just_made = tempfile.mkdtemp(prefix="zonekit-")
+    atexit.register(shutil.rmtree, just_made, ignore_errors=True)
+    return just_made
 
 
 def scratch_folder(spark: SparkSession) -> StoragePath:
