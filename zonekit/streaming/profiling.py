@@ -48,8 +48,8 @@ def profile_new_arrivals(
         if profiled.has(tag):
             return
         listing = data_files(lake.read("lake_objects"), *RECORD_EXTENSIONS)
-        announced = listing.join(delivered_notices(messages), OBJECT_ID, "left_semi")
-        announced = materialize(announced.select(*OBJECT_ID, "modified_at", "location", "extension"))
+        listing = listing.select(*OBJECT_ID, "modified_at", "location", "extension")
+        announced = materialize(listing.join(delivered_notices(messages), OBJECT_ID, "left_semi"))
         is_near = near_values_of(announced, "modified_at")
         new = materialize(not_stored(announced, profiled, OBJECT_ID, among=is_near))
         files = with_content(new, lake.read("lake_objects", spread=True).where(is_near))
