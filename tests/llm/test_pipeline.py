@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from hashlib import sha256
 
@@ -5,6 +6,8 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns, words_of
+from tests.support import physical_plan
+from zonekit.llm.documents import keep_documents
 from zonekit.storage import materialize
 
 # A made-up credential.
@@ -65,6 +68,14 @@ def test_odd_rows_are_mixed_to_the_size_asked_for(spark, odd_corpus):
     assert sum(len(words_of(row.text)) for row in mixed) == pytest.approx(1.5 * before, abs=1)
 
 
+def test_applying_verdicts_shuffles_the_texts_once(spark, odd_corpus, session_settings):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = spark.read.parquet(f"{odd_corpus}/documents.parquet")
+    verdicts = spark.createDataFrame([], "doc_id long, text_hash long, kept boolean")
+    plan = physical_plan(keep_documents(docs, verdicts))
+    assert len(re.findall(r"Exchange\nInput \[[^1]", plan)) == 1
+
+
 def test_an_empty_corpus_goes_through_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

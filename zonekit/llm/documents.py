@@ -36,8 +36,10 @@ def text_hash() -> Column:
 
 def join_documents(documents: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
     """Give each decision the ``document`` with its ``key``: one row, as a struct of all columns."""
-    keyed = documents.select(key.alias("key"), F.struct("*").alias("document"))
-    return keyed.dropDuplicates(["key"]).join(decisions, "key")
+    # Spark would cast one struct to the type of the other, and then shuffle the texts twice.
+    keyed = documents.select(key.cast("string").alias("key"), F.struct("*").alias("document"))
+    decided = decisions.withColumn("key", F.col("key").cast("string"))
+    return keyed.dropDuplicates(["key"]).join(decided, "key")
 
 
 def keep_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
