@@ -1,14 +1,23 @@
+import random
 from hashlib import sha256
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import documents, in_any_order, odd_rows, prose
 from zonekit.llm import jobs
-from zonekit.llm.byte_pairs import Vocabulary, build_lexicon, decoded, encode_documents
+from zonekit.llm.arrays import as_lists
+from zonekit.llm.byte_pairs import (
+    SPLIT_PATTERN,
+    Vocabulary,
+    build_lexicon,
+    decoded,
+    encode_documents,
+)
 from zonekit.llm.lexicon import WordEncoder
 
 
@@ -41,8 +50,8 @@ def test_words_beyond_the_lexicon_get_the_same_ids(spark, vocabulary, library_en
     assert rows == [(library_encoding.encode_ordinary(text), text) for text in texts]
 
 
-@settings(max_examples=150)
-@given(st.lists(st.text() | st.text(" \n\t\x1c\xa0'sdlt1aé.")))
+@settings(max_examples=300)
+@given(st.lists(st.text() | st.text(" \n\t\x1c\x85\xa0\u1680\u2003\u3000'sdlt1aéж.")))
 def test_any_text_is_encoded_like_tiktoken_and_decodes_to_itself(
     vocabulary, library_encoding, texts
 ):
@@ -64,6 +73,14 @@ def test_ranks_in_any_order_are_replayed_like_tiktoken(merged, texts):
     assert encode(Vocabulary(ranks, ".+"), texts).to_pylist() == expected
 
 
+def test_splitting_distinct_stretches_finds_the_matches_in_whole_texts(vocabulary):
+    draw, letters = random.Random(0), "    \n\t\x1c\x85\xa0\u1680\u2003\u3000'sl1aéж.—"
+    texts = ["".join(draw.choices(letters, k=draw.randrange(14))) for _ in range(30_000)]
+    words = vocabulary.split(pa.array(texts))
+    found = as_lists(words.distinct.take(words.codes), words.counts).to_pylist()
+    assert found == list(map(regex.compile(SPLIT_PATTERN).findall, texts))
+
+
 def test_ids_without_a_token_decode_to_null(vocabulary):
     ids = pa.array([None, [], [64, 65], [-1], [10**6], [None]], pa.list_(pa.int32()))
     assert vocabulary.decode(ids).to_pylist() == [None, b"", b"ab", None, None, None]

@@ -30,6 +30,10 @@ from zonekit.storage import materialize
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEXICON_WORDS = 500_000
 
+# The bytes that a white space character can start with in UTF-8.
+_WHITE_SPACE_STARTS = list(b"\t\n\x0b\x0c\r \xc2\xe1\xe2\xe3")
+# Each replay goes through all ranks that occur, so it pays to give it many words at once.
+_REPLAY_BYTES = 8 << 20
 _NO_TOKEN = -1
 _NO_MERGE = np.iinfo(np.int32).max
 
@@ -51,6 +55,8 @@ class Vocabulary:
             if token[:cut] in ranks and token[cut:] in ranks
         )
         self._pairs, self._merged = np.array([*merges, (2**63 - 1, _NO_MERGE)]).T.copy()
+        # The tokens that are part of a merge with a lower rank than their own.
+        self.undercut = {own for pair, rank in merges for own in divmod(pair, 2**32) if rank < own}
 
     @classmethod
     def from_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> Vocabulary:
@@ -59,9 +65,14 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
     def split(self, text: pa.Array) -> arrays.Words:
-        """The matches of the split pattern in each text."""
-        found = pa.array(map(self._pattern.findall, text.to_pylist()), pa.list_(pa.string()))
-        return arrays.coded(found.flatten(), arrays.lengths_of(found))
+        """The matches of the split pattern in each text. It runs once on each distinct stretch."""
+        stretches = _stretches(text, at_spaces=self._pattern.pattern == SPLIT_PATTERN)
+        matches = map(self._pattern.findall, stretches.distinct.to_numpy(zero_copy_only=False))
+        found = pa.array(matches, pa.list_(pa.string()))
+        words = found.flatten().dictionary_encode()
+        codes = arrays.as_lists(words.indices, arrays.lengths_of(found)).take(stretches.codes)
+        counts = arrays.row_sums(arrays.lengths_of(codes), stretches.counts)
+        return arrays.Words(words.dictionary, codes.flatten().to_numpy(), counts)
 
     def rank_of(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
         """The rank of the token that each pair merges into, or a number above all ranks."""
@@ -82,6 +93,22 @@ class Vocabulary:
         return pc.if_else(token_ids.is_valid(), joined, None)
 
 
+def _stretches(text: pa.Array, at_spaces: bool) -> arrays.Words:
+    """Whole texts, or texts cut before each space that is followed by anything but white space.
+
+    No match of the standard pattern crosses such a place, or depends on what lies beyond it.
+    """
+    data, bounds = arrays.bytes_of(text), arrays.offsets(arrays.lengths_of(text))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[bounds] = True
+    if at_spaces:
+        spaces = np.flatnonzero((data == ord(" ")) & ~is_cut[1:])
+        is_cut[spaces[~np.isin(data[spaces + 1], _WHITE_SPACE_STARTS)]] = True
+    cuts = np.flatnonzero(is_cut)
+    stretches = arrays.as_binary(data, np.diff(cuts)).cast(pa.string())
+    return arrays.coded(stretches, np.diff(np.searchsorted(cuts, bounds)))
+
+
 class _Replay:
     """Many words as one linked list of tokens, with an empty slot between words.
 
@@ -152,13 +179,13 @@ class _Replay:
 
         A trained vocabulary has no such pair, but an edited one may.
         """
+        if rank not in self.vocabulary.undercut:
+            return np.zeros(len(at), bool)
         beyond = self.after[self.after[at]]
         left = self.tokens[self.before[at]]
         left[1:][beyond[:-1] == at[1:]] = rank
         rank_of = self.vocabulary.rank_of
         jumps_queue = np.minimum(rank_of(left, rank), rank_of(rank, self.tokens[beyond])) < rank
-        if not jumps_queue.any():
-            return jumps_queue
         words = np.searchsorted(self.starts, at, "right")
         interrupted = np.maximum.accumulate(np.where(jumps_queue, words, 0))
         return np.concatenate([[False], interrupted[:-1] == words[1:]])
@@ -189,7 +216,7 @@ def encode_documents(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(vocabulary.encode_words, known)
-        for batch in arrays.sliced(batches, "text"):
+        for batch in arrays.sliced(batches, "text", _REPLAY_BYTES):
             ids = encoder(vocabulary.split(batch["text"]))
             decoded = {"decoded": vocabulary.decode(ids)} if decode else {}
             yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": ids, **decoded})
