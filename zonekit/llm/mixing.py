@@ -279,6 +279,8 @@ def _fill_slots(counts: DataFrame, settings: MixSettings) -> DataFrame:
     width = settings.block_tokens
     draws = (
         counts.where("first_draw < end_draw")
+        # These rows are few and each becomes many, so Spark mustn't size the tasks by them.
+        .repartition(shuffle_tasks(counts.sparkSession), "shard", "stream")
         .withColumn("draw", F.explode(F.expr("sequence(first_draw, end_draw - 1)")))
         .selectExpr("*", "draw div blocks AS epoch", "draw % blocks AS turn")
         .withColumn("full_blocks", F.expr(f"source_size div {width:d}"))
