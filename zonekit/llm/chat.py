@@ -17,6 +17,7 @@ from zonekit.llm.arrays import sliced
 from zonekit.llm.documents import text_hash, text_of
 from zonekit.llm.templates import Template
 from zonekit.operators.sequences import Sequences, count_before
+from zonekit.storage import materialize
 
 PART_TURNS = 256
 
@@ -153,11 +154,13 @@ def format_conversations(
     conversation = F.struct("conv_id").alias("conversation")
     parts = (
         in_order.scan(rows, position=count_before(F.lit(True)))
-        .groupBy(conversation, F.expr(f"position div {part_turns:d}").alias("part"))
+        .groupBy("conv_id", F.expr(f"position div {part_turns:d}").alias("part"))
         .agg(F.sort_array(F.collect_list(F.struct("position", "role", "text"))).alias("turns"))
     )
+    # Only a conversation of several parts has to be told its length, and those are usually few.
     totals = rows.groupBy(conversation).agg(F.count("*").alias("total"))
-    placed = join_spread(parts, totals, ["conversation"], ["part"])
+    long = materialize(totals.where(F.col("total") > part_turns))
+    placed = join_spread(parts.select("*", conversation), long, ["conversation"], ["part"], "left")
 
     def render_part(row: dict) -> dict:
         said = [(turn["role"], turn["text"]) for turn in row["turns"]]
@@ -168,7 +171,7 @@ def format_conversations(
         for batch in sliced(batches, "turns", _ROWS_AT_ONCE):
             yield pa.RecordBatch.from_pylist(list(map(render_part, batch.to_pylist())), _PARTS)
 
-    placed = placed.select("conversation.conv_id", "part", "turns", "total")
+    placed = placed.selectExpr("conv_id", "part", "turns", "coalesce(total, size(turns)) AS total")
     return placed.mapInArrow(render, from_arrow_schema(_PARTS))
 
 
