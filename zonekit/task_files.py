@@ -3,7 +3,7 @@
 import posixpath
 import sys
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -33,6 +33,11 @@ def create_file(address: str) -> Iterator[pa.NativeFile]:
     folder = posixpath.dirname(path)
     draft = posixpath.join(folder, f".draft-{uuid4().hex}")
     system.create_dir(folder)
-    with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
-        yield file
-    system.move(draft, path)
+    try:
+        with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
+            yield file
+        system.move(draft, path)
+    except BaseException:
+        with suppress(OSError):
+            system.delete_file(draft)
+        raise
