@@ -2,14 +2,11 @@
 
 import argparse
 import importlib
-import inspect
-import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
 from zonekit import plans, streaming
-from zonekit.session import build_session
-from zonekit.streaming.batches import Pace
+from zonekit.command_line import job_parser, jobs_of, run_job
 
 _TEXT_OPTIONS = {
     "data_dir": ("--data", "the folder of input tables"),
@@ -28,43 +25,16 @@ def jobs() -> dict[str, Callable]:
     found = {}
     for package in (plans, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(entry.name)
-            for name, job in inspect.getmembers(module, inspect.isfunction):
-                if list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]:
-                    found[name] = job
+            found |= jobs_of(importlib.import_module(entry.name))
     return found
 
 
 def parser() -> argparse.ArgumentParser:
-    root = argparse.ArgumentParser("zonekit", description="Run one job of the data lake.")
-    commands = root.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
-        description, parameters = inspect.getdoc(job), inspect.signature(job).parameters
-        summary = description.splitlines()[0]
-        command = commands.add_parser(name, help=summary, description=description)
-        command.set_defaults(job=job)
-        command.add_argument("--show", type=int, default=20, help="how many result rows to print")
-        for parameter, (flag, meaning) in _TEXT_OPTIONS.items():
-            if parameter in parameters:
-                required = parameters[parameter].default is inspect.Parameter.empty
-                command.add_argument(flag, dest=parameter, required=required, help=meaning)
-        if "pace" in parameters:
-            command.add_argument(
-                "--every",
-                dest="pace",
-                type=lambda interval: Pace(interval=interval),
-                help="keep running and look for input at this interval, such as '1 minute'",
-            )
-    return root
+    return job_parser("zonekit", "Run one job of the data lake.", jobs(), _TEXT_OPTIONS)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    given = vars(parser().parse_args(arguments))
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("zonekit").setLevel(logging.INFO)
-    job, rows = given.pop("job"), given.pop("show")
-    settings = {name: value for name, value in given.items() if value is not None}
-    job(build_session(), **settings).show(rows, truncate=60)
+    run_job(parser().parse_args(arguments))
 
 
 if __name__ == "__main__":
