@@ -50,6 +50,17 @@ def test_words_beyond_the_lexicon_get_the_same_ids(spark, vocabulary, library_en
     assert rows == [(library_encoding.encode_ordinary(text), text) for text in texts]
 
 
+def test_letters_and_digits_of_any_unicode_version_split_like_in_tiktoken(
+    vocabulary, library_encoding
+):
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x110000))))
+    # "'s" is one token after a letter or digit, but its apostrophe clings to any other character.
+    texts = [f"{character}'s" for character in characters]
+    found = encode(vocabulary, texts).to_pylist()
+    wrong = [x for x, ids in zip(texts, found) if ids != library_encoding.encode_ordinary(x)]
+    assert len(wrong) == 0
+
+
 @settings(max_examples=300)
 @given(st.lists(st.text() | st.text(" \n\t\x1c\x85\xa0\u1680\u2003\u3000'sdlt1aéж.")))
 def test_any_text_is_encoded_like_tiktoken_and_decodes_to_itself(

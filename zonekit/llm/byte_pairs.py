@@ -4,14 +4,18 @@ Spark counts the words of all texts and replays the merges once over the frequen
 has a fixed size and goes to every task, which replays the merges over the rare words of its texts.
 So no text is shuffled, and the ids don't depend on which words were frequent.
 
-Which characters are letters or digits follows the Unicode version of the ``regex`` package.
+Which characters are letters or digits follows the Unicode version of the ``tokenizers`` package,
+as tiktoken has the same. The faster ``regex`` package splits all text on which the two agree.
 """
 
 from __future__ import annotations
 
 import base64
+import sys
 from collections.abc import Iterator, Mapping
+from functools import cache
 from heapq import heappop, heappush
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +24,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from zonekit.llm import arrays
 from zonekit.llm.documents import texts
@@ -32,6 +37,9 @@ LEXICON_WORDS = 500_000
 
 # The bytes that a white space character can start with in UTF-8.
 _WHITE_SPACE_STARTS = list(b"\t\n\x0b\x0c\r \xc2\xe1\xe2\xe3")
+# All code points but the surrogates.
+_CODE_POINTS = range(0xD800), range(0xE000, sys.maxunicode + 1)
+_CHARACTERS_AT_ONCE = 4_096
 _NO_TOKEN = -1
 _NO_MERGE = np.iinfo(np.int32).max
 
@@ -45,7 +53,8 @@ class Vocabulary:
         by_rank = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
         self.byte_ranks = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
-        self._pattern = regex.compile(pattern)
+        self._pattern, self._disputed = regex.compile(pattern), _disputed_characters()
+        self._arbiter = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
         merges = sorted(
             (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
             for token, rank in ranks.items()
@@ -65,7 +74,10 @@ class Vocabulary:
     def split(self, text: pa.Array) -> arrays.Words:
         """The matches of the split pattern in each text. It runs once on each distinct stretch."""
         stretches = _stretches(text, at_spaces=self._pattern.pattern == SPLIT_PATTERN)
-        matches = map(self._pattern.findall, stretches.distinct.to_numpy(zero_copy_only=False))
+        distinct = stretches.distinct.to_numpy(zero_copy_only=False)
+        matches = list(map(self._pattern.findall, distinct))
+        for at in np.flatnonzero(pc.match_substring_regex(stretches.distinct, self._disputed)):
+            matches[at] = [word for word, _ in self._arbiter.pre_tokenize_str(distinct[at])]
         found = pa.array(matches, pa.list_(pa.string()))
         words = found.flatten().dictionary_encode()
         codes = arrays.as_lists(words.indices, arrays.lengths_of(found)).take(stretches.codes)
@@ -91,6 +103,18 @@ class Vocabulary:
         return pc.if_else(token_ids.is_valid(), joined, None)
 
 
+@cache
+def _disputed_characters() -> str:
+    """A pattern for the letters and digits that only one of the two packages knows."""
+    others = r"[^\p{L}\p{N}]+"
+    without_others = normalizers.Replace(Regex(others), "").normalize_str
+    # The last code point is never a character. It keeps the class from being empty.
+    disputed = {chr(sys.maxunicode)}
+    for some in map("".join, batched(map(chr, chain(*_CODE_POINTS)), _CHARACTERS_AT_ONCE)):
+        disputed |= set(regex.sub(others, "", some)) ^ set(without_others(some))
+    return f"[{''.join(sorted(disputed))}]"
+
+
 def _stretches(text: pa.Array, at_spaces: bool) -> arrays.Words:
     """Whole texts, or texts cut before each space that is followed by anything but white space.
 
