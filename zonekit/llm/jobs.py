@@ -25,6 +25,26 @@ END_OF_DOCUMENT_ID = 2
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX = MixSettings(share=1.5, most_epochs=2.0)
 
+# What archive_round_trip returns, in DuckDB's SQL. Five hex digits make four digits in base 32.
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
+captures AS (
+    SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS hex_digest,
+        max(page_id) OVER (PARTITION BY payload) AS original
+    FROM payloads
+)
+SELECT page_id, payload_bytes,
+    array_to_string([
+        substr('ABCDEFGHIJKLMNOPQRSTUVWXYZ234567', 1 + (
+            (('0x' || substr(hex_digest, 1 + place // 4 * 5, 5))::INT >> (15 - place % 4 * 5)) & 31
+        ), 1)
+        FOR place IN range(32)
+    ], '') AS payload_digest,
+    if(page_id IS NOT DISTINCT FROM original, 'response', 'revisit') AS record_type,
+    nullif(original, page_id) AS refers_to
+FROM captures
+"""
+
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index all embeddings, and find the ten nearest to each whose id is divisible by 100."""
@@ -60,6 +80,11 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
     return chat.summarize_formatted(chat.format_conversations(turns, chat_format), chat_format)
 
 
+def conversation_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format all conversations, and give digests of what is read back from the formatted text."""
+    return chat_round_trip(read_table(spark, data_dir, "conversations"))
+
+
 def source_mix_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources to their weights, and say how many words the mix takes of each document."""
     return mix_sources(read_table(spark, data_dir, "documents")).usage()
