@@ -7,10 +7,11 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_TEXTS, in_any_order, with_clashing_columns
-from zonekit.llm import jobs
+from tests.support import assert_matches_sql
+from zonekit.llm import jobs, warc
 from zonekit.llm.warc import read_archives, resolve_revisits, write_archives
 from zonekit.llm.warc_records import Archive, compress_record
-from zonekit.storage import StoragePath
+from zonekit.storage import StoragePath, materialize
 
 SCHEMA = "page_id long, url string, html string"
 # A made-up page that looks like the end of one record and the start of another.
@@ -46,6 +47,11 @@ def test_the_job_stores_each_payload_once_and_reads_every_page_back(spark, tmp_p
     assert in_any_order(found) == in_any_order(expected)
 
 
+def test_the_job_matches_its_sql(spark, shared_tables):
+    corpus = str(shared_tables / "sf0.01")
+    assert_matches_sql(jobs.archive_round_trip(spark, corpus), corpus, jobs.ARCHIVED_PAGES_SQL)
+
+
 def test_small_payloads_can_stay_whole_and_tiny_ranges_read_them_once(spark, tmp_path):
     folder = StoragePath(spark, str(tmp_path / "a b%20c"))
     files = write_archives(spark.createDataFrame(PAGES, SCHEMA), folder, least_revisit_bytes=100)
@@ -54,10 +60,27 @@ def test_small_payloads_can_stay_whole_and_tiny_ranges_read_them_once(spark, tmp
     found = [(row.page_id, row.record_type, bytes(row.payload).decode()) for row in records]
     assert in_any_order(found) == in_any_order((i, "response", x or "") for i, _, x in PAGES)
     assert "https://example.com/é%20x%0D%0AWARC-Type:%20forged" in {row.url for row in records}
-    for file in (tmp_path / "a b%20c").iterdir():
+    [written] = (tmp_path / "a b%20c").iterdir()
+    for file in written.iterdir():
         assert gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
 
 
+def test_a_write_that_stopped_shows_no_records_and_can_be_repeated(spark, tmp_path, monkeypatch):
+    folder, pages = StoragePath(spark, str(tmp_path)), spark.createDataFrame(PAGES, SCHEMA)
+
+    def stop_after_the_tasks(rows):
+        materialize(rows)
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(warc, "materialize", stop_after_the_tasks)
+        write_archives(pages, folder)
+    assert list(tmp_path.rglob("*.warc.gz")) and read_archives(folder).count() == 0
+    listed = {row.path for row in write_archives(pages, folder).collect()}
+    records = read_archives(folder).select("path").collect()
+    assert len(records) == len(PAGES) and {row.path for row in records} == listed
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     folder = StoragePath(spark, str(tmp_path / "archives"))
     write_archives(spark.createDataFrame([], SCHEMA), folder)

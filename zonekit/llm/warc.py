@@ -57,9 +57,13 @@ def write_archives(
     A null id is the smallest, and ties go to the larger URL; exact repeats of a row are written
     alike. The id is kept in the header ``WARC-Page-ID``. A missing URL becomes ``about:blank``, and
     spaces and control characters in one are percent-encoded.
+
+    Each call adds one subfolder, which stays hidden until all its files are written. So a call
+    that stopped can be repeated without doubling any record.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    prefix = str(folder.qualified() / f"pages-{uuid4().hex[:12]}")
+    name = f"pages-{uuid4().hex[:12]}"
+    hidden, visible = (str(folder.qualified() / own) for own in (f".{name}", name))
     payload = text_of("html").cast("binary")
     url = F.col("url").cast("string").alias("url")
     rows = pages.select(
@@ -72,15 +76,18 @@ def write_archives(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = (row for batch in sliced(batches, "payload") for row in batch.to_pylist())
         if first := next(own, None):
-            path, records = f"{prefix}-{TaskContext.get().partitionId():06d}.warc.gz", 0
-            with create_file(path) as file:
+            file_name, records = f"{name}-{TaskContext.get().partitionId():06d}.warc.gz", 0
+            with create_file(f"{hidden}/{file_name}") as file:
                 for row in chain([first], own):
                     file.write(_page_record(row, least_revisit_bytes, date))
                     records += 1
-            yield pa.record_batch({"path": [path], "records": [records]})
+            yield pa.record_batch({"path": [f"{visible}/{file_name}"], "records": [records]})
 
-    folder.make_folder()
-    return materialize(rows.mapInArrow(write, "path string, records long"))
+    draft = StoragePath(folder.spark, hidden)
+    draft.make_folder()
+    files = materialize(rows.mapInArrow(write, "path string, records long"))
+    draft.move_to(StoragePath(folder.spark, visible))
+    return files
 
 
 def read_archives(folder: StoragePath, split_bytes: int = SPLIT_BYTES) -> DataFrame:
