@@ -53,7 +53,7 @@ def test_word_order_is_learnt_across_shards_and_rare_words_are_counted_exactly(s
 
     texts = [counting() for _ in range(900)]
     rows = [*enumerate(map(" ".join, texts)), (-1, " ".join(draw.sample(texts[0], 401)))]
-    settings = ModelSettings(shortlist=50, lexicon_words=80, shard_tokens=50_000)
+    settings = ModelSettings(lexicon_words=80, shard_tokens=50_000)
     scores = score_documents(documents(spark, rows), F.col("doc_id") < 100, settings).collect()
     check_counts(scores, rows, lambda doc_id: doc_id < 100)
     by_id = {row.doc_id: row for row in scores}
@@ -61,6 +61,29 @@ def test_word_order_is_learnt_across_shards_and_rare_words_are_counted_exactly(s
     assert by_id[-1].score < by_id[-1].base_score
 
 
+def test_word_order_is_learnt_behind_thousands_of_commoner_words(spark):
+    common, phrase = [f"c{at}" for at in range(2_500)], [f"p{at}" for at in range(60)]
+    texts = [common] * 210 + [phrase] * 200
+    rows = [*enumerate(map(" ".join, texts)), (-1, " ".join(phrase)), (-2, " ".join(phrase[::-1]))]
+    settings = ModelSettings(lexicon_words=80)
+    scores = score_documents(documents(spark, rows), F.col("doc_id") < 0, settings)
+    by_id = {row.doc_id: row for row in scores.collect()}
+    assert by_id[-1].base_score == pytest.approx(by_id[-2].base_score)
+    assert by_id[-1].score > by_id[-2].score + 5
+
+
+def test_classes_keep_probabilities_whole_and_units_apart_beyond_sixteen_bits():
+    size = 70_000
+    prior = 1 / np.arange(1, size + 1)
+    model = LogBilinear.untrained(prior / prior.sum(), context=2, dimensions=4, seed=0)
+    model.weights = np.random.default_rng(0).normal(size=model.weights.shape)
+    contexts = model.contexts(np.array([1, 2, 0, 65_537, 2, 0]), np.array([3, 3]))[[2, 5]]
+    assert contexts.tolist() == [[2, 1], [2, 65_537]]
+    lifts = model.log_lifts(np.repeat(contexts, size, axis=0), np.tile(np.arange(size), 2))
+    assert np.exp(lifts.reshape(2, size)) @ model.prior == pytest.approx([1, 1], rel=1e-6)
+    assert not np.allclose(lifts[:size], lifts[size:])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "nothing was learnt")]])
 def test_without_training_rows_every_score_is_zero(spark, rows):
     scores = score_documents(documents(spark, rows), F.lit(True), ModelSettings(rounds=1))
@@ -93,4 +116,7 @@ def test_the_gradient_is_that_of_the_noise_contrastive_objective(model):
 
     nudges = 1e-6 * np.eye(model.weights.size).reshape(-1, *model.weights.shape)
     slopes = [(objective(model.weights + x) - objective(model.weights - x)) / 2e-6 for x in nudges]
-    assert model.gradient(contexts, units, noise).ravel() == pytest.approx(slopes, abs=1e-5)
+    rows, found = model.gradient(contexts, units, noise)
+    gradient = np.zeros_like(model.weights)
+    gradient[rows] = found
+    assert gradient.ravel() == pytest.approx(slopes, abs=1e-5)

@@ -1,9 +1,10 @@
 """Train a neural language model on a corpus, and score every text by it.
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end mark per text.
-Spark counts all training tokens exactly. The commonest words are the network's *units*; all others
-share one more unit, and divide its probability by their add-one counts. So every word, seen or not,
-has a probability, and they add up to 1 in every context.
+Spark counts all training tokens exactly. Every word that is seen often enough to learn from is a
+*unit* of the network, so the vocabulary grows with the corpus. Rarer words share one more unit, and
+divide its probability by their add-one counts. So every word, seen or not, has a probability, and
+they add up to 1 in every context.
 
 Training goes once through all training texts, in a few rounds. In each round, every task improves
 the current model on its own shard of texts, and Spark averages the results.
@@ -29,18 +30,24 @@ from zonekit.storage import materialize
 
 # No word is empty, so this can't be mistaken for one.
 _END_MARK = ""
-_SLICE_UNIT_BYTES = 2 << 20
+_UNIT = np.dtype("<u4")
+_SLICE_UNIT_BYTES = _UNIT.itemsize << 20
+_BLOCK_ROWS = 1_024
+# Every shard sends back its changes to the model. Shards that grow with the vocabulary keep the sum
+# of these in proportion to the corpus.
+_LEAST_SHARD_TOKENS_PER_UNIT = 16
 
 
 @dataclass(frozen=True)
 class ModelSettings:
     """The shape of the model and of its training.
 
-    The counts of the ``lexicon_words`` commonest words go to every task, and those of the others
-    are joined. ``shortlist``, below 65,535, says how many of the former are units of their own.
+    All words with ``least_count`` or more occurrences in training are units, however many they are.
+    Their counts and those of the ``lexicon_words`` commonest words go to every task, and those of
+    the others are joined. The model is held whole by each task: 8 bytes a unit and dimension.
     """
 
-    shortlist: int = 2_048
+    least_count: int = 10
     context: int = 2
     dimensions: int = 32
     noise_samples: int = 16
@@ -64,9 +71,12 @@ def score_documents(
     rows = texts(documents, text_hash(), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     counts = materialize(count_words(rows.where("NOT held_out"), _tokens))
     distinct, total = counts.agg(F.count("*"), F.zeroifnull(F.sum("occurrences"))).first()
-    lexicon = common_words(counts, settings.lexicon_words).toArrow()
+    is_unit = F.col("occurrences") >= settings.least_count
+    others = common_words(counts, settings.lexicon_words).where(~is_unit)
+    lexicon = counts.where(is_unit).union(others).toArrow()
     lexicon = lexicon.sort_by([("occurrences", "descending"), ("word", "ascending")])
-    mass = lexicon["occurrences"].to_numpy()[: settings.shortlist] + 1
+    occurrences = lexicon["occurrences"].to_numpy()
+    mass = occurrences[occurrences >= settings.least_count] + 1
     all_mass = total + distinct + 1
     prior = np.append(mass, all_mass - mass.sum()) / all_mass
 
@@ -97,7 +107,8 @@ def _tokens(text: pa.Array) -> arrays.Words:
 
 
 def _units(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return arrays.bytes_of(batch["units"]).view("<u2"), arrays.lengths_of(batch["units"]) // 2
+    units = batch["units"]
+    return arrays.bytes_of(units).view(_UNIT), arrays.lengths_of(units) // _UNIT.itemsize
 
 
 def _encoded(rows: DataFrame, lexicon: pa.Table, rare_unit: int) -> DataFrame:
@@ -115,7 +126,7 @@ def _encoded(rows: DataFrame, lexicon: pa.Table, rare_unit: int) -> DataFrame:
                 "n_tokens": lengths,
                 "n_common": lengths - n_rare,
                 "log_counts": arrays.row_sums(log_counts[ranks], lengths),
-                "units": arrays.as_binary(np.minimum(ranks, rare_unit).astype("<u2"), lengths),
+                "units": arrays.as_binary(np.minimum(ranks, rare_unit).astype(_UNIT), lengths),
                 "rare_words": arrays.as_lists(distinct.take(codes[is_rare]), n_rare),
             }
             yield pa.record_batch(columns)
@@ -143,58 +154,81 @@ def _train(
     encoded: DataFrame, prior: np.ndarray, tokens: int, settings: ModelSettings
 ) -> LogBilinear:
     model = LogBilinear.untrained(prior, settings.context, settings.dimensions, settings.seed)
-    shards = max(1, math.ceil(tokens / (settings.rounds * settings.shard_tokens)))
+    shard_tokens = max(settings.shard_tokens, _LEAST_SHARD_TOKENS_PER_UNIT * len(prior))
+    shards = max(1, math.ceil(tokens / (settings.rounds * shard_tokens)))
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), "doc_id", "text_hash"), 1)
     shard = F.expr(f"int(lot div {settings.rounds:d} % {shards})")
     drawn = encoded.select(lot.alias("lot"), "units")
     for round_no in range(settings.rounds):
         own = drawn.where(F.col("lot") % settings.rounds == round_no)
         dealt = own.repartitionById(shards, shard).sortWithinPartitions("lot")
-        model = _train_round(dealt, model, round_no, settings)
+        _train_round(dealt, model, round_no, settings)
     return model
 
 
 def _train_round(
     shards: DataFrame, model: LogBilinear, round_no: int, settings: ModelSettings
-) -> LogBilinear:
-    """The average of the models that the shards lead to, weighted by their tokens."""
+) -> None:
+    """Add to the model the average of the changes that the shards lead to."""
+    shared = shards.sparkSession.sparkContext.broadcast(model)
     rate = settings.learning_rate / math.sqrt(round_no + 1)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seed = [settings.seed, round_no, TaskContext.get().partitionId()]
-        trainer, tokens = Trainer(model, rate, settings.noise_samples, seed), 0
+        trainer, tokens = Trainer(shared.value, rate, settings.noise_samples, seed), 0
         for batch in arrays.sliced(batches, "units", _SLICE_UNIT_BYTES):
             units, lengths = _units(batch)
             trainer.learn(units, lengths)
             tokens += len(units)
         if tokens:
-            weights = trainer.model.weights.astype(np.float64)
-            columns = {
-                "parameter": np.arange(len(weights)),
-                "tokens": np.full(len(weights), tokens),
-                "weights": arrays.as_lists(weights.ravel(), np.full(*weights.shape)),
-            }
-            yield pa.record_batch(columns)
+            yield from _changes(shared.value.weights, trainer.model.weights, tokens)
 
-    means = (f"sum(weights[{at}] * tokens) / sum(tokens)" for at in range(settings.dimensions))
-    averaged = (
-        shards.mapInArrow(train, "parameter long, tokens long, weights array<double>")
-        .groupBy("parameter")
-        .agg(F.expr(f"array({', '.join(means)})"))
-        .collect()
+    def average(block: pa.Table) -> pa.Table:
+        return _mean_change(block, settings.dimensions)
+
+    averaged = materialize(
+        shards.mapInArrow(train, "first_row long, tokens long, change binary")
+        .groupBy("first_row")
+        .applyInArrow(average, "first_row long, change binary")
     )
-    if not averaged:
-        return model
-    return LogBilinear(model.prior, model.context, np.array([row for _, row in sorted(averaged)]))
+    shared.destroy()
+    for first_row, packed in averaged.toLocalIterator():
+        change = _unpacked(packed, settings.dimensions)
+        model.weights[first_row : first_row + len(change)] += change
+
+
+def _changes(before: np.ndarray, after: np.ndarray, tokens: int) -> Iterator[pa.RecordBatch]:
+    """What a shard did to each block of weights. Half precision is enough for such small steps."""
+    for first_row in range(0, len(before), _BLOCK_ROWS):
+        block = slice(first_row, first_row + _BLOCK_ROWS)
+        change = (after[block] - before[block]).astype("<f2").tobytes()
+        yield pa.record_batch({"first_row": [first_row], "tokens": [tokens], "change": [change]})
+
+
+def _unpacked(change: bytes, dimensions: int) -> np.ndarray:
+    return np.frombuffer(change, "<f2").reshape(-1, dimensions).astype(np.float64)
+
+
+def _mean_change(block: pa.Table, dimensions: int) -> pa.Table:
+    """Each row's mean over the shards that changed it, weighted by their tokens."""
+    total = weight = 0
+    for shard in block.to_pylist():
+        change = _unpacked(shard["change"], dimensions)
+        total += shard["tokens"] * change
+        weight += shard["tokens"] * change.any(axis=1, keepdims=True)
+    mean = (total / np.maximum(weight, 1)).astype("<f2")
+    return pa.table({"first_row": block["first_row"][:1], "change": [mean.tobytes()]})
 
 
 def _with_lift(encoded: DataFrame, model: LogBilinear) -> DataFrame:
     """Replace the units by ``lift``: the log of a text's probability over that by counts."""
+    shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.sliced(batches, "units", _SLICE_UNIT_BYTES):
             units, lengths = _units(batch)
-            lifts = arrays.row_sums(model.log_lifts(model.contexts(units, lengths), units), lengths)
+            contexts = shared.value.contexts(units, lengths)
+            lifts = arrays.row_sums(shared.value.log_lifts(contexts, units), lengths)
             yield batch.drop_columns("units").append_column("lift", pa.array(lifts))
 
     rows = encoded.drop("text_hash", "rare_words")

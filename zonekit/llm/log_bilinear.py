@@ -4,33 +4,53 @@ The model is that of Mnih and Teh, "A Fast and Simple Algorithm for Training Neu
 Language Models" (2012). The vectors of the preceding units, each through the matrix of its
 position, add up to a predicted vector. A unit's probability is proportional to its prior times the
 exponential of that vector's product with its own. The prior is also the noise distribution.
+
+A large vocabulary is factored into classes, as in Baltescu and Blunsom, "Pragmatic Neural Language
+Modelling in Machine Translation" (2015): the model chooses a class, and then a unit within it. Each
+choice is trained against its own noise and normalised exactly, at a cost that grows with the root
+of the vocabulary.
 """
 
+from collections.abc import Iterator
 from typing import Self
 
 import numpy as np
 
-from zonekit.llm.arrays import positions
+from zonekit.llm.arrays import offsets, positions, row_numbers
 
 _STEP_TOKENS = 2_048
 # This many tokens share their noise samples, which turns scoring them into a matrix product.
 _GROUP_TOKENS = 64
-_CONTEXTS_AT_ONCE = 64
+_SCORES_AT_ONCE = 1 << 17
+_LEAST_CLASSES = 128
+_NO_TARGET = -1
 # Adagrad starts as if it had seen these squared gradients, so a unit seen once barely moves.
 _INITIAL_SQUARES = 1.0
 
 
 class LogBilinear:
-    """The model. All parameters are rows of ``weights``, so that copies are easy to average."""
+    """The model. All parameters are rows of ``weights``, so that copies are easy to average.
+
+    A *target* has an output vector: it is a unit, or a class of several. Classes are runs of units,
+    which are best given commonest first.
+    """
 
     def __init__(self, prior: np.ndarray, context: int, weights: np.ndarray):
-        self.prior, self.context, self.weights = prior, context, weights.astype(np.float32)
+        self.prior, self.context, self.weights = prior, context, weights
+        self._sizes = _class_sizes(prior)
+        self._starts = offsets(self._sizes)[:-1]
+        self._class_of = row_numbers(self._sizes).astype(np.min_scalar_type(len(self._sizes)))
+        self._class_prior = np.add.reduceat(prior, self._starts)
+        is_shared = self._sizes > 1
+        self._class_targets = np.where(is_shared, len(prior) + is_shared.cumsum() - 1, self._starts)
 
     @classmethod
     def untrained(cls, prior: np.ndarray, context: int, dimensions: int, seed: int) -> Self:
         """A model that gives every unit just its prior."""
-        shape = 2 * len(prior) + 1 + context * dimensions, dimensions
-        weights = np.random.default_rng(seed).normal(0, dimensions**-0.5, shape)
+        targets = len(prior) + np.count_nonzero(_class_sizes(prior) > 1)
+        shape = len(prior) + 1 + targets + context * dimensions, dimensions
+        weights = np.random.default_rng(seed).standard_normal(shape, np.float32)
+        weights *= dimensions**-0.5
         model = cls(prior, context, weights)
         model._parts(model.weights)[1][:] = 0
         return model
@@ -42,53 +62,94 @@ class LogBilinear:
             np.where(place >= back, np.roll(units, back), len(self.prior))
             for back in range(1, self.context + 1)
         ]
-        return np.stack(earlier, axis=1).astype(np.uint16)
+        return np.stack(earlier, axis=1).astype(np.uint32)
 
     def log_lifts(self, contexts: np.ndarray, units: np.ndarray) -> np.ndarray:
         """The natural logarithm of each unit's normalised probability over its prior.
 
-        The sum over all units is worked out once for each distinct context.
+        The sum over all classes is worked out once for each distinct context.
         """
         kind = np.zeros(len(units), np.int64)
         for column in contexts.T:
-            if kind.max(initial=0) >> 40:
+            if kind.max(initial=0) >> 31:
                 kind = np.unique(kind, return_inverse=True)[1]
-            kind = kind << 16 | column
-        _, first, kind = np.unique(kind, return_index=True, return_inverse=True)
-        lifts, outputs = -self._log_normalisers(contexts[first])[kind], self._parts(self.weights)[1]
-        for start in range(0, len(units), _STEP_TOKENS):
-            some = slice(start, start + _STEP_TOKENS)
-            _, predicted = self._predict(contexts[some])
-            lifts[some] += np.einsum("ij,ij->i", predicted, outputs[units[some]])
+            kind = kind << 32 | column
+        kinds, kind = np.unique(kind, return_inverse=True)
+        distinct = np.empty((len(kinds), self.context), contexts.dtype)
+        distinct[kind] = contexts
+        outputs = self._parts(self.weights)[1]
+        of_classes = outputs[self._class_targets]
+        lifts = -self._log_normalisers(distinct, of_classes, self._class_prior)[kind]
+        for number, members, tokens in self._by_class(units):
+            vectors, prior = outputs[members], self.prior[members] / self._class_prior[number]
+            prior = prior.astype(np.float32)
+            for some in _steps(len(tokens), len(vectors)):
+                own = tokens[some]
+                _, predicted = self._predict(contexts.take(own, axis=0))
+                lift = predicted @ of_classes[number]
+                if len(vectors) > 1:
+                    scores = predicted @ vectors.T
+                    lift += scores[np.arange(len(own)), units[own] - members.start]
+                    lift -= _log_mean_exp(scores, prior)
+                lifts[own] += lift
         return lifts
 
-    def gradient(self, contexts: np.ndarray, units: np.ndarray, noise: np.ndarray) -> np.ndarray:
-        """The gradient of the log-likelihood of telling the true units from the noise.
+    def choices(self, units: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The choice of a class, and that within each class of several units.
 
-        The tokens form as many equal groups as ``noise`` has rows.
+        Each has the places of its tokens, their targets, all targets on offer and their prior.
+        """
+        classes = self._class_targets
+        yield np.arange(len(units)), classes[self._class_of[units]], classes, self._class_prior
+        for number, members, tokens in self._by_class(units):
+            if self._sizes[number] > 1:
+                prior = self.prior[members] / self._class_prior[number]
+                yield tokens, units[tokens], np.arange(members.start, members.stop), prior
+
+    def gradient(
+        self, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The gradient of the log-likelihood of telling the true targets from the noise.
+
+        It comes as the rows of ``weights`` that take part, and their slopes. The tokens form as
+        many equal groups as ``noise`` has rows; those without a target only fill a group up.
         """
-        _, outputs, matrices = self._parts(self.weights)
+        inputs, outputs, matrices = self._parts(self.weights)
         seen, predicted = self._predict(contexts)
         grouped = predicted.reshape(len(noise), -1, predicted.shape[1])
-        true_vectors, noise_vectors, samples = outputs[units], outputs[noise], noise.shape[1]
+        true_vectors, noise_vectors = outputs.take(targets, axis=0), outputs.take(noise, axis=0)
+        samples, is_filler = noise.shape[1], targets == _NO_TARGET
         true_scores = np.einsum("ij,ij->i", predicted, true_vectors)
         pull = 1 - _chance_of_truth(true_scores, samples)[:, None]
         push = -_chance_of_truth(grouped @ noise_vectors.transpose(0, 2, 1), samples)
+        pull[is_filler] = push[is_filler.reshape(len(noise), -1)] = 0
         of_predicted = pull * true_vectors + (push @ noise_vectors).reshape(predicted.shape)
         of_predicted[:, -1] = 0
 
-        gradient = np.zeros_like(self.weights)
-        of_inputs, of_outputs, of_matrices = self._parts(gradient)
-        _add_rows(of_inputs, contexts, of_predicted @ matrices.T)
-        _add_rows(of_outputs, units, pull * predicted)
-        _add_rows(of_outputs, noise, push.transpose(0, 2, 1) @ grouped)
-        of_matrices += seen.T @ of_predicted
-        return gradient
+        used = np.concatenate([contexts.ravel(), len(inputs) + np.append(targets, noise)])
+        rows, places = np.unique(used, return_inverse=True)
+        rows = np.append(rows, len(inputs) + len(outputs) + np.arange(len(matrices)))
+        of_seen, of_true, of_noise = np.split(places, [contexts.size, contexts.size + len(targets)])
+        slopes = np.zeros((len(rows), inputs.shape[1]), inputs.dtype)
+        _add_rows(slopes, of_seen, of_predicted @ matrices.T)
+        _add_rows(slopes, of_true, pull * predicted)
+        _add_rows(slopes, of_noise, push.transpose(0, 2, 1) @ grouped)
+        slopes[-len(matrices) :] = seen.T @ of_predicted
+        return rows, slopes
+
+    def _by_class(self, units: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray]]:
+        """Each class that occurs: its number, its units, and the places of its tokens."""
+        classes = self._class_of[units]
+        order, counts = np.argsort(classes, kind="stable"), np.bincount(classes)
+        bounds = offsets(counts)
+        for number in np.flatnonzero(counts):
+            members = slice(self._starts[number], self._starts[number] + self._sizes[number])
+            yield number, members, order[bounds[number] : bounds[number + 1]]
 
     def _parts(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Views of the context vectors, the output vectors and the stacked position matrices."""
-        units = len(self.prior)
-        return rows[: units + 1], rows[units + 1 : 2 * units + 1], rows[2 * units + 1 :]
+        first, end = len(self.prior) + 1, len(rows) - self.context * rows.shape[1]
+        return rows[:first], rows[first:end], rows[end:]
 
     def _predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         inputs, _, matrices = self._parts(self.weights)
@@ -98,40 +159,79 @@ class LogBilinear:
         predicted[:, -1] = 1
         return seen, predicted
 
-    def _log_normalisers(self, contexts: np.ndarray) -> np.ndarray:
-        outputs, prior = self._parts(self.weights)[1].T.copy(), self.prior.astype(np.float32)
+    def _log_normalisers(
+        self, contexts: np.ndarray, vectors: np.ndarray, prior: np.ndarray
+    ) -> np.ndarray:
+        outputs, prior = vectors.T.copy(), prior.astype(np.float32)
         results = np.empty(len(contexts))
-        for start in range(0, len(contexts), _CONTEXTS_AT_ONCE):
-            some = slice(start, start + _CONTEXTS_AT_ONCE)
-            scores = self._predict(contexts[some])[1] @ outputs
-            top = scores.max(axis=1, keepdims=True)
-            scores -= top
-            results[some] = np.log(np.exp(scores, out=scores) @ prior) + top[:, 0]
+        for some in _steps(len(contexts), len(vectors)):
+            results[some] = _log_mean_exp(self._predict(contexts[some])[1] @ outputs, prior)
         return results
 
 
 class Trainer:
-    """Improves its own copy of a model by Adagrad."""
+    """Improves its own copy of a model by Adagrad. A step touches only the rows that it uses."""
 
     def __init__(self, model: LogBilinear, rate: float, noise_samples: int, seed: list[int]):
-        self.model = LogBilinear(model.prior, model.context, model.weights)
+        # Not copy(): that keeps an unpickled dtype, with which np.add.at is many times slower.
+        self.model = LogBilinear(model.prior, model.context, model.weights.astype(np.float32))
         self._rate, self._noise_samples = np.float32(rate), noise_samples
         self._squares = np.full_like(model.weights, _INITIAL_SQUARES)
         self._random = np.random.default_rng(seed)
 
     def learn(self, units: np.ndarray, lengths: np.ndarray) -> None:
         """Go once through all tokens of some texts, in a random order."""
-        model, groups = self.model, -(-len(units) // _GROUP_TOKENS)
-        contexts = model.contexts(units, lengths)
-        shape = groups, min(len(units), _GROUP_TOKENS)
-        order = np.resize(self._random.permutation(len(units)), shape)
-        noise = self._random.choice(len(model.prior), (groups, self._noise_samples), p=model.prior)
-        for start in range(0, groups, _STEP_TOKENS // _GROUP_TOKENS):
-            some = slice(start, start + _STEP_TOKENS // _GROUP_TOKENS)
-            tokens = order[some].ravel()
-            gradient = model.gradient(contexts[tokens], units[tokens], noise[some])
-            self._squares += np.square(gradient)
-            model.weights += self._rate * gradient / np.sqrt(self._squares)
+        contexts = self.model.contexts(units, lengths)
+        groups = [self._grouped(*choice) for choice in self.model.choices(units)]
+        tokens, targets, noise = map(np.concatenate, zip(*groups))
+        order = self._random.permutation(len(noise))
+        for start in range(0, len(order), _STEP_TOKENS // _GROUP_TOKENS):
+            some = order[start : start + _STEP_TOKENS // _GROUP_TOKENS]
+            seen = contexts.take(tokens[some].ravel(), axis=0)
+            self._climb(*self.model.gradient(seen, targets[some].ravel(), noise[some]))
+
+    def _grouped(
+        self, tokens: np.ndarray, targets: np.ndarray, offered: np.ndarray, prior: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The tokens and targets of one choice in random groups, and each group's noise."""
+        groups = -(-len(tokens) // _GROUP_TOKENS)
+        order = np.resize(self._random.permutation(len(tokens)), (groups, _GROUP_TOKENS))
+        targets = targets[order].astype(np.int64)
+        targets.flat[len(tokens) :] = _NO_TARGET
+        noise = self._random.choice(offered, (groups, self._noise_samples), p=prior)
+        return tokens[order], targets, noise
+
+    def _climb(self, rows: np.ndarray, slopes: np.ndarray) -> None:
+        squares = self._squares.take(rows, axis=0)
+        squares += np.square(slopes)
+        self._squares[rows] = squares
+        slopes *= self._rate
+        slopes /= np.sqrt(squares, out=squares)
+        slopes += self.model.weights.take(rows, axis=0)
+        self.model.weights[rows] = slopes
+
+
+def _class_sizes(prior: np.ndarray) -> np.ndarray:
+    """Runs with equal sums of the root of the prior, which need the fewest scores for a token."""
+    if len(prior) <= _LEAST_CLASSES:
+        return np.ones(len(prior), np.int64)
+    roots = np.sqrt(prior)
+    classes = (roots.cumsum() - roots) // min(1, roots.sum() / _LEAST_CLASSES)
+    # The last unit may stand for all rare words, and is then too common for the largest class.
+    classes[-1] += 1
+    return np.unique(classes, return_counts=True)[1]
+
+
+def _steps(tokens: int, scores_each: int) -> Iterator[slice]:
+    size = min(_STEP_TOKENS, -(-_SCORES_AT_ONCE // scores_each))
+    return (slice(start, start + size) for start in range(0, tokens, size))
+
+
+def _log_mean_exp(scores: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """The logarithm of each row's mean exponential under the prior. Overwrites the scores."""
+    top = scores.max(axis=1, keepdims=True)
+    scores -= top
+    return np.log(np.exp(scores, out=scores) @ prior) + top[:, 0]
 
 
 def _chance_of_truth(scores: np.ndarray, noise_samples: int) -> np.ndarray:
