@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import string
 from collections import Counter
 from hashlib import sha256
 
@@ -81,6 +82,7 @@ def test_entropy_adds_random_strings_but_not_allowed_or_dull_ones(spark):
     }
     harmless = [
         "A1" * 30,
+        "verkehrsministerium2024",
         "Donaudampfschifffahrtsgesellschaftskapitaenwitwe",
         "docs/quick-brown-fox/jumps_over/2024",
         "QuickBrownFoxJumpsOverLazyDogs",
@@ -93,6 +95,25 @@ def test_entropy_adds_random_strings_but_not_allowed_or_dull_ones(spark):
     assert spans == secrets
 
 
+def test_few_random_keys_over_small_alphabets_are_missed(spark):
+    draw, each = random.Random(2), 400
+    cases = [
+        (letters + digits, length)
+        for letters in (string.ascii_lowercase, string.ascii_uppercase)
+        for digits in (string.digits, "234567")
+        for length in (20, 32)
+    ]
+    keys = [
+        (case, "".join(draw.choices(alphabet, k=length)))
+        for case, (alphabet, length) in enumerate(cases)
+        for _ in range(each)
+    ]
+    redacted = redact_secrets(documents(spark, keys)).collect()
+    missed = Counter(cases[row.doc_id] for row in redacted if row.text != "[SECRET]")
+    for (_, length), count in missed.items():
+        assert count / each < (0.05 if length == 20 else 0.015)
+
+
 @pytest.mark.parametrize("characters", CLASSES, ids=lambda characters: characters.kind)
 def test_sliding_counts_give_the_entropy_of_counting_each_window_anew(spark, characters):
     draw, width = random.Random(1), characters.window

@@ -7,7 +7,8 @@ from 0, and ends are exclusive.
 import math
 import operator
 import string
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -28,13 +29,49 @@ class Pattern(NamedTuple):
 
 
 class CharacterClass(NamedTuple):
-    """Runs of these characters are secrets if some ``window`` of them has ``least_bits`` each."""
+    """Runs of these characters are secrets if some ``window`` of them has ``least_bits`` each.
+
+    ``allow_list`` adds to that of the rules, for this class alone.
+    """
 
     kind: str
     alphabet: str
     window: int
     least_bits: float
     ignores_case: bool = False
+    allow_list: Sequence[str] = ()
+
+
+def entropy_threshold(letters: int, window: int, miss_rate: float = 0.01) -> float:
+    """The most bits a character that all but ``miss_rate`` of uniformly random windows reach.
+
+    Entropy depends only on the letters' counts, so all ways to split a window into counts are tried.
+    """
+
+    def splits(total: int, largest: int) -> Iterator[tuple[int, ...]]:
+        if not total:
+            yield ()
+        for first in range(1, min(total, largest) + 1):
+            yield from ((first, *rest) for rest in splits(total - first, first))
+
+    def entropy(counts: tuple[int, ...]) -> float:
+        return math.log2(window) - sum(n * math.log2(n) for n in counts) / window
+
+    below = 0
+    for counts in sorted(splits(window, window), key=entropy):
+        alike = math.prod(map(math.factorial, [*counts, *Counter(counts).values()]))
+        below += math.perm(letters, len(counts)) * math.factorial(window) // alike
+        if below > miss_rate * letters**window:
+            break
+    # A window right at the threshold must pass in spite of rounding.
+    return entropy(counts) - 1e-6
+
+
+def _single_case(kind: str, alphabet: str, window: int = 20) -> CharacterClass:
+    """A class with its own threshold, so low that a word with a number has to be allowed."""
+    least_bits = entropy_threshold(len(alphabet), window)
+    numbered_words = ("[A-Za-z]++[0-9]++", "[0-9]++[A-Za-z]++")
+    return CharacterClass(kind, alphabet, window, least_bits, allow_list=numbered_words)
 
 
 # Values assigned to telling names, cloud access key ids, and long lower-case hex strings.
@@ -49,10 +86,14 @@ PATTERNS = (
     Pattern("access", "AKIA[A-Z0-9]{12,}"),
     Pattern("hex", "[0-9a-f]{32,}"),
 )
-# Random windows have about 3.6 and 4.0 bits a character.
+# Random hex and base64 windows have about 3.6 and 4.0 bits a character.
 CLASSES = (
     CharacterClass("entropy_hex", "0123456789abcdef", 32, 3.0, ignores_case=True),
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 20, 3.8),
+    _single_case("entropy_base32", string.ascii_uppercase + "234567"),
+    _single_case("entropy_base32_lower", string.ascii_lowercase + "234567"),
+    _single_case("entropy_base36", string.ascii_uppercase + string.digits),
+    _single_case("entropy_base36_lower", string.ascii_lowercase + string.digits),
 )
 # Strings that can have a high entropy and are no secrets: words and numbers between separators (as
 # in paths), camel-case names, UUIDs, and placeholders or alphabets.
@@ -173,7 +214,7 @@ def _by_entropy(text: Column, characters: CharacterClass, allow_list: Sequence[s
     alphabet = characters.alphabet + characters.alphabet.upper() * characters.ignores_case
     member = "[" + "".join(rf"\x{{{ord(letter):x}}}" for letter in alphabet) + "]"
     candidates = _matches(text, f"(?<!{member}){member}{{{characters.window},}}+", 0)
-    allowed = rf"\A(?:{'|'.join(allow_list)})\z"
+    allowed = rf"\A(?:{'|'.join([*allow_list, *characters.allow_list])})\z"
 
     def is_secret(match: Column) -> Column:
         is_random = peak_entropy(match["value"], characters) >= characters.least_bits
