@@ -80,6 +80,17 @@ def test_blocks_and_documents_hold_the_words_that_the_report_counts(mixture):
     assert all(row.n_chars == len(row.text) and row.key == "mine" for row in mixed)
 
 
+def test_blocks_name_their_documents_and_the_report_counts_what_they_hold(mixture, monkeypatch):
+    some = mixture.blocks().where("slot % 2 = 0").localCheckpoint()
+    held = Counter()
+    for block in some.collect():
+        owners = [part.key.doc_id for part in block.parts for _ in range(part.length)]
+        assert owners == [int(word.split(".")[0]) for word in block.tokens]
+        held.update(owners)
+    monkeypatch.setattr(mixture, "blocks", lambda: some)
+    assert Counter({row.doc_id: row.taken for row in mixture.usage().collect()}) == held
+
+
 def test_the_counts_of_a_shard_vary_like_multinomial_ones(mixture):
     slots = mixture.slots.select("shard", "stream.source").collect()
     share = np.mean([slot.source == "big" for slot in slots])

@@ -87,36 +87,56 @@ class Mixture:
         self.slots = materialize(_fill_slots(_shard_counts(self.targets, settings), settings))
 
     def usage(self) -> DataFrame:
-        """For each row its ``size``, its source's size and target, and the tokens ``taken``."""
-        about = ["key", "stream", "start", "size", "source_size", "target"]
-        taken = self._pieces("left").groupBy(*about).agg(F.sum("length").alias("taken"))
-        empty = self._placed.where("size = 0").select(*about, F.lit(0).alias("taken"))
-        return taken.union(empty).select(
+        """For each row its ``size``, its source's size and target, and the tokens ``taken``.
+
+        The mix is packed for this, and ``taken`` counts the row's tokens in the blocks.
+        """
+        parts = self.blocks().select(F.inline("parts"))
+        taken = parts.groupBy("key", "start").agg(F.sum("length").alias("taken"))
+        counted = self._placed.join(taken, ["key", "start"], "left")
+        return counted.withColumn("taken", F.zeroifnull("taken")).select(
             "key.doc_id", "size", "source_size", "target", "taken", "stream.source"
         )
 
     def blocks(self) -> DataFrame:
         """The mix itself: the ``tokens`` in each ``slot`` of each ``shard``.
 
-        A block is short only at the end of a source's epoch or of its target.
+        A block is short only at the end of a source's epoch or of its target. Its ``parts`` say in
+        order whose tokens it holds: ``length`` of the document with this ``key`` and ``start``.
         """
         piece = F.struct("shard", "draw", "stream", "epoch", "block_offset", "offset", "length")
         cuts = self._pieces().groupBy("key", "start").agg(F.collect_list(piece).alias("pieces"))
+        cuts = cuts.withColumn("owner", F.col("key"))
 
         def cut_out(words: Column) -> Column:
-            return F.transform("pieces", lambda cut: cut.withField("tokens", _slice(words, cut)))
+            # A piece is shuffled as one string, which is far smaller than an array of its words.
+            def with_text(cut: Column) -> Column:
+                return cut.withField("text", F.array_join(_slice(words, cut), " "))
+
+            return F.transform("pieces", with_text)
+
+        def counted(part: Column) -> Column:
+            length = F.size(F.split(part["text"], " ")).alias("length")
+            return F.struct(part["key"].alias("key"), part["start"].alias("start"), length)
 
         words = F.regexp_extract_all("document.text", F.lit(WORD), 0)
-        in_order = F.sort_array(F.collect_list(F.struct("block_offset", "tokens")))
+        in_order = F.sort_array(F.collect_list(F.struct("block_offset", "key", "start", "text")))
         shuffled = [F.xxhash64(F.lit(self._settings.seed), "stream", "draw"), "stream", "draw"]
         slot = F.row_number().over(Window.partitionBy("shard").orderBy(*shuffled)) - 1
         needed = self._documents.select("doc_id", "source", "text")
         return (
             join_documents(needed, _document_key(), cuts)
-            .select(F.inline(let(words, cut_out)))
+            .select(F.col("owner").alias("key"), "start", F.inline(let(words, cut_out)))
             .groupBy("shard", "stream", "draw", "epoch")
-            .agg(F.flatten(in_order["tokens"]).alias("tokens"))
-            .select("shard", slot.alias("slot"), "stream.source", "epoch", "tokens")
+            .agg(in_order.alias("parts"))
+            .select(
+                "shard",
+                slot.alias("slot"),
+                "stream.source",
+                "epoch",
+                F.split(F.array_join("parts.text", " "), " ").alias("tokens"),
+                F.transform("parts", counted).alias("parts"),
+            )
         )
 
     def documents(self) -> DataFrame:
@@ -141,17 +161,17 @@ class Mixture:
         text = F.when(F.col("taken") < F.col("size"), let(spaced_words, cut_out))
         return with_new_texts(join_documents(self._documents, _document_key(), takes), text)
 
-    def _pieces(self, how: str = "inner") -> DataFrame:
+    def _pieces(self) -> DataFrame:
         """The tokens of a document that a slot takes: ``length`` of them, from ``offset`` on."""
         width = self._settings.block_tokens
         blocks = F.expr(f"sequence(start div {width:d}, (start + size - 1) div {width:d})")
         block_start = F.col("block") * width
         first = F.greatest("start", block_start)
-        end = F.least(F.col("start") + F.col("size"), block_start + F.zeroifnull("tokens"))
+        end = F.least(F.col("start") + F.col("size"), block_start + F.col("tokens"))
         pieces = (
             self._placed.where("size > 0")
             .withColumn("block", F.explode(blocks))
-            .join(self.slots, ["stream", "block"], how)
+            .join(self.slots, ["stream", "block"])
             .withColumns(
                 {
                     "offset": first - F.col("start"),
@@ -160,7 +180,7 @@ class Mixture:
                 }
             )
         )
-        return pieces.where("length > 0") if how == "inner" else pieces
+        return pieces.where("length > 0")
 
 
 def _document_key() -> Column:
