@@ -4,11 +4,17 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import documents, in_any_order, odd_rows, prose, words_of
 from zonekit.llm import jobs
 from zonekit.llm.quality import judge_quality
-from zonekit.llm.robust_covariance import best_half, chi_square_quantile, fit_groups
+from zonekit.llm.robust_covariance import (
+    best_half,
+    chi_square_quantile,
+    fit_groups,
+    narrowed_squared_distance,
+)
 
 
 def counted_by_hand(text: str | None) -> tuple:
@@ -52,6 +58,30 @@ def test_a_text_is_judged_within_its_own_source_and_copies_win_no_majority(spark
     assert kept == {row[0] for row in shouted + clean}
 
 
+def test_repetition_makes_an_outlier_unless_the_text_is_short(spark):
+    def in_lines(seed: int, words: int, lines: int) -> str:
+        parts = np.array_split(words_of(prose(seed, words)), lines)
+        return "\n".join(map(" ".join, parts))
+
+    # The menu lines are made up for the test.
+    clean = [(at, prose(at, 200)) for at in range(60)]
+    short = [(100, in_lines(100, 60, 1) + "\nHome contact" * 2)]
+    menus = [(101, in_lines(101, 200, 3) + "\nHome contact" * 12)]
+    echo = [(102, " ".join([prose(102, 220), prose(103, 90), prose(103, 90)]))]
+    verdicts = judge_quality(documents(spark, clean + short + menus + echo)).collect()
+    assert not any(row.base_failed for row in verdicts)
+    assert {row.doc_id for row in verdicts if not row.kept} == {101, 102}
+
+
+def test_a_narrowed_distance_is_that_under_the_narrowed_covariance(spark):
+    covariance, gap = np.array([[4, 1, 0.5], [1, 3, -1], [0.5, -1, 2]]), [1.0, -2.0, 3.0]
+    whitening = np.linalg.inv(np.linalg.cholesky(covariance)).ravel().tolist()
+    columns = {"vector": gap, "center": [0.0] * 3, "whitening": whitening}
+    row = spark.range(1).withColumns({name: F.lit(value) for name, value in columns.items()})
+    [found] = row.select(narrowed_squared_distance(3, F.lit(0.7), F.lit(0.4))).first()
+    assert found == pytest.approx(gap @ np.linalg.inv(covariance - np.diag([0, 0.7, 0.4])) @ gap)
+
+
 def test_a_group_of_many_blocks_is_estimated_in_spite_of_a_third_of_outliers(spark):
     random, covariance = np.random.default_rng(0), np.array([[4.0, 1.5], [1.5, 1.0]])
     points = random.multivariate_normal([1, -2], covariance, 6_000)

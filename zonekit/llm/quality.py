@@ -6,13 +6,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonekit.frames import join_spread
 from zonekit.llm.arrays import Words, lengths_of, row_numbers, row_sums, sliced, split_words
 from zonekit.llm.documents import WORD, text_hash, texts
-from zonekit.llm.robust_covariance import chi_square_quantile, fit_groups, squared_distance
+from zonekit.llm.robust_covariance import chi_square_quantile, fit_groups, narrowed_squared_distance
 from zonekit.storage import materialize
 
 # Kinds of characters to count: markup symbols, capitals, and all that is punctuation or a sign.
@@ -28,8 +28,8 @@ _COUNTS = (
     "n_marks",
 )
 # The coordinates of a text, each with the least standard deviation that a group is taken to have.
-# The logarithm and the arcsine of the root make lengths and shares roughly normal. Repeats rise
-# with the length of any text, so their floors are wide.
+# The logarithm and the arcsine of the root make lengths and shares roughly normal. One repeat is a
+# large share of a short text, so the last two floors start wide; see _repetition_floors.
 _FEATURES = {
     "ln(word_chars / n_words)": 0.08,
     "asin(sqrt(n_symbols / word_chars))": 0.03,
@@ -76,8 +76,9 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     A text without words, or one that breaks a fixed rule, has failed: it isn't kept and has no
     distance. The others give a robust center and covariance for each language and source, null
     being one like any other. A text is kept unless its Mahalanobis distance from that center is
-    beyond the chi-square limit. Among seven or fewer different texts, none is an outlier.
-    Repeated rows each get a row, with the same verdict.
+    beyond the chi-square limit. The more lines and words it has, the less repetition passes for
+    chance. Among seven or fewer different texts, none is an outlier. Repeated rows each get a row,
+    with the same verdict.
     """
     is_short = F.col("n_words") < max(1, rules.least_words)
     is_repetitive = 100 * F.col("n_repeat_words") > rules.most_repeat_percent * F.col("n_words")
@@ -89,16 +90,34 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
             "vector": F.when(~failed, F.array(*map(F.expr, _FEATURES))),
         }
     )
-    estimates = fit_groups(points.where(~failed), list(_FEATURES.values()))
+    floors = list(_FEATURES.values())
+    estimates = fit_groups(points.where(~failed), floors)
+    cuts = [
+        F.greatest(widest**2 - own**2, F.lit(0.0))
+        for widest, own in zip(floors[-2:], _repetition_floors())
+    ]
     limit = chi_square_quantile(1 - rules.false_alarms, len(_FEATURES)) ** 0.5
     return (
         join_spread(points, estimates, ["group"], ["doc_id", "text_hash"], "left")
-        .withColumn("distance", F.sqrt(squared_distance(len(_FEATURES))))
+        .withColumn("distance", F.sqrt(narrowed_squared_distance(len(_FEATURES), *cuts)))
         .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= limit))
         .select("doc_id", *_COUNTS, "base_failed", "kept", "distance", "text_hash")
     )
 
 
+def _repetition_floors() -> list[Column]:
+    """A text's own least standard deviations of duplicate lines and of repeated words.
+
+    The arcsine of the root of a share of n trials deviates by 1 / (2 sqrt(n)). Words repeat a
+    phrase at a time, so nine count as one trial. Long clean texts repeat themselves too, which is
+    why the floors level off.
+    """
+    return [
+        F.expr("greatest(0.12d, 0.5d / sqrt(greatest(n_lines, 1)))"),
+        F.expr("greatest(0.10d, 0.5d / sqrt(greatest(n_words, 1) / 9))"),
+    ]
+
+
 def _count(text: pa.Array) -> dict[str, np.ndarray]:
     words = split_words(text)
     word_chars = pc.utf8_length(words.distinct).to_numpy()[words.codes]

@@ -97,12 +97,31 @@ def fit_groups(
 
 def squared_distance(dimensions: int) -> Column:
     """The squared Mahalanobis distance of ``vector``, on a row joined with its group's estimate."""
+    return F.expr(" + ".join(f"pow({value}, 2)" for value in _whitened(dimensions)))
+
+
+def narrowed_squared_distance(dimensions: int, first_cut: Column, second_cut: Column) -> Column:
+    """The squared distance with the last two variances each cut by less than their floor.
+
+    The whitening matrix is triangular, so only the last two whitened values lose their unit
+    covariance. These are whitened once more.
+    """
+    *others, first, second = map(F.expr, _whitened(dimensions))
+    end = dimensions**2
+    upper, cross, lower = (F.col("whitening")[end - back] for back in (dimensions + 2, 2, 1))
+    first_variance = 1 - upper**2 * first_cut
+    slope = -upper * cross * first_cut / first_variance
+    second_variance = 1 - cross**2 * first_cut / first_variance - lower**2 * second_cut
+    last_two = first**2 / first_variance + (second - slope * first) ** 2 / second_variance
+    return sum((value**2 for value in others), last_two)
+
+
+def _whitened(dimensions: int) -> list[str]:
     gaps = [f"(vector[{axis}] - center[{axis}])" for axis in range(dimensions)]
-    whitened = [
+    return [
         " + ".join(f"whitening[{row * dimensions + at}] * {gaps[at]}" for at in range(row + 1))
         for row in range(dimensions)
     ]
-    return F.expr(" + ".join(f"pow({value}, 2)" for value in whitened))
 
 
 def _banded(points: DataFrame, estimates: DataFrame, dimensions: int) -> DataFrame:
