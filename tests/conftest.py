@@ -4,9 +4,10 @@ from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
+from pyspark.sql import DataFrameWriter
 
 from tests.handmade import fill
-from tests.support import TinyLake
+from tests.support import TinyLake, physical_plan
 from zonekit import build_session
 from zonekit.__main__ import jobs
 
@@ -110,3 +111,16 @@ def session_settings(spark):
 
     yield change
     change(dict(before))
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of each table that the test writes, scratch tables included."""
+    plans, start_write = [], DataFrameWriter.__init__
+
+    def note_plan(writer, rows):
+        plans.append(physical_plan(rows))
+        start_write(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
+    return plans

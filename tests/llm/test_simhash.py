@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -74,3 +75,9 @@ def test_a_long_path_and_a_large_star_find_their_least_nodes(spark):
     roots = connected_components(spark.createDataFrame(links, "node long, other long")).collect()
     star = dict.fromkeys([*range(1_001, 3_000), 5_000], 1_000)
     assert sorted(roots) == sorted((dict.fromkeys(range(1, 100), 0) | star).items())
+
+
+def test_neither_signatures_nor_documents_are_broadcast(spark, odd_corpus, written_plans):
+    jobs.near_duplicate_groups(spark, odd_corpus).write.format("noop").mode("append").save()
+    joins = re.findall(r"(\w+Join).*\nLeft keys.*\b(variant|_salt)#", "".join(written_plans))
+    assert set(joins) == {("SortMergeJoin", "variant"), ("SortMergeJoin", "_salt")}

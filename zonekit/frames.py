@@ -86,6 +86,17 @@ def fits_in_broadcast(rows: DataFrame) -> bool:
     return int(str(size)) <= settings.autoBroadcastJoinThreshold()
 
 
+def join_shuffled(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join two tables that both grow with the input, without sending either through the driver.
+
+    The planner sizes a table by its compressed files and takes no account of exploded rows, so left
+    to itself it broadcasts tables that are many times its limit.
+    """
+    return left.join(right.hint("merge"), list(keys), how)
+
+
 def join_spread(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -98,8 +109,8 @@ def join_spread(
     if fits_in_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     salted = _salted(rows, by)
-    copies = salted.select(*keys, _SALT).distinct().join(lookup, list(keys))
-    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
+    copies = join_shuffled(salted.select(*keys, _SALT).distinct(), lookup, keys)
+    return join_shuffled(salted, copies, [*keys, _SALT], how).drop(_SALT)
 
 
 def with_extreme(
@@ -114,7 +125,7 @@ def with_extreme(
     salted = _salted(rows, by)
     partial = salted.groupBy(*keys, _SALT).agg(extreme(value).alias(name))
     whole = partial.withColumn(name, extreme(F.col(name)).over(Window.partitionBy(*keys)))
-    return salted.join(whole, [*keys, _SALT]).drop(_SALT)
+    return join_shuffled(salted, whole, [*keys, _SALT]).drop(_SALT)
 
 
 def with_flag(rows: DataFrame, name: str, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonekit.frames import join_spread, union_all, with_extreme
+from zonekit.frames import join_shuffled, join_spread, union_all, with_extreme
 from zonekit.llm import arrays
 from zonekit.llm.components import connected_components
 from zonekit.llm.documents import text_hash, texts
@@ -133,7 +133,7 @@ def _cells(members: DataFrame, segments: dict[int, list[int]]) -> DataFrame:
     values = cut.groupBy("cell", "mask", "value", "segment").agg(F.count("*").alias("size"))
 
     zeros, ones = _variants(values, F.expr("mask & ~value")), _variants(values, F.col("value"))
-    pairs = zeros.join(ones.toDF("variant", "other", "other_size"), "variant").select(
+    pairs = join_shuffled(zeros, ones.toDF("variant", "other", "other_size"), ["variant"]).select(
         F.explode(F.array("segment", "other")).alias("segment"),
         F.col("variant").alias("cell"),
         (F.col("size") + F.col("other_size")).alias("size"),
