@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -8,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ascii_lower, documents, odd_rows, words_of
-from zonekit.llm import jobs
+from zonekit.llm import jobs, log_bilinear
 from zonekit.llm.language_model import ModelSettings, score_documents
-from zonekit.llm.log_bilinear import LogBilinear
+from zonekit.llm.log_bilinear import LogBilinear, Trainer
 
 
 def check_counts(scores: list, rows: list[tuple], is_held_out) -> None:
@@ -120,3 +121,47 @@ def test_the_gradient_is_that_of_the_noise_contrastive_objective(model):
     gradient = np.zeros_like(model.weights)
     gradient[rows] = found
     assert gradient.ravel() == pytest.approx(slopes, abs=1e-5)
+
+
+@pytest.fixture(scope="module")
+def large_model():
+    prior = 1 / np.arange(1, 500_001)
+    return LogBilinear.untrained(prior / prior.sum(), context=2, dimensions=16, seed=0)
+
+
+def test_a_token_needs_few_scores_in_a_large_vocabulary(large_model, monkeypatch):
+    sizes, normalise = [], log_bilinear._log_mean_exp
+
+    def counting(scores, prior):
+        sizes.append(scores.size)
+        return normalise(scores, prior)
+
+    monkeypatch.setattr(log_bilinear, "_log_mean_exp", counting)
+    units = np.random.default_rng(0).choice(len(large_model.prior), 10_000, p=large_model.prior)
+    large_model.log_lifts(large_model.contexts(units, np.array([len(units)])), units)
+    assert sum(sizes) < 150 * len(units)
+
+
+def test_training_needs_little_more_than_one_copy_of_the_weights(large_model):
+    tracemalloc.start()
+    try:
+        Trainer(large_model, 0.05, 16, [0]).learn(np.arange(10_000), np.array([10_000]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.25 * large_model.weights.nbytes
+
+
+def test_a_class_that_a_group_shares_counts_as_a_choice_of_each_token(model):
+    draw = np.random.default_rng(2)
+    units, noise, classes = draw.integers(0, 7, 6), draw.integers(0, 9, (2, 6)), np.array([7, 8])
+    contexts = model.contexts(units, np.array([6]))
+
+    def gradient(targets: np.ndarray, *shared: np.ndarray) -> np.ndarray:
+        rows, slopes = model.gradient(contexts, np.append(targets[:-1], -1), *shared)
+        whole = np.zeros_like(model.weights)
+        whole[rows] = slopes
+        return whole
+
+    apart = gradient(units, noise[:, :3]) + gradient(classes.repeat(3), noise[:, 3:])
+    assert gradient(units, noise, classes[:, None]) == pytest.approx(apart)

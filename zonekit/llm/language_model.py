@@ -44,7 +44,7 @@ class ModelSettings:
 
     All words with ``least_count`` or more occurrences in training are units, however many they are.
     Their counts and those of the ``lexicon_words`` commonest words go to every task, and those of
-    the others are joined. The model is held whole by each task: 8 bytes a unit and dimension.
+    the others are joined. Each task holds the whole model: up to 12 bytes a unit and dimension.
     """
 
     least_count: int = 10
@@ -111,15 +111,38 @@ def _units(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return arrays.bytes_of(units).view(_UNIT), arrays.lengths_of(units) // _UNIT.itemsize
 
 
+def _ranked(
+    batches: Iterator[pa.RecordBatch], known: pa.Array
+) -> Iterator[tuple[pa.RecordBatch, arrays.Words, np.ndarray]]:
+    """Slices of rows with their tokens, and each token's place in ``known`` or else its length.
+
+    A lookup hashes all known words anew, so slices wait until they have as many words to look up.
+    """
+    slices = arrays.sliced(batches, "text")
+    while True:
+        waiting, room = [], len(known)
+        for batch in slices:
+            words = _tokens(batch["text"])
+            # The copy lets go of the buffer that the texts arrived in.
+            waiting.append((batch.drop_columns("text").take(np.arange(len(batch))), words))
+            if (room := room - len(words.distinct)) < 0:
+                break
+        if not waiting:
+            return
+        asked = pa.concat_arrays([words.distinct for _, words in waiting])
+        ranks = pc.index_in(asked, known).fill_null(len(known)).to_numpy()
+        for batch, words in waiting:
+            yield batch, words, ranks[words.codes]
+            ranks = ranks[len(words.distinct) :]
+
+
 def _encoded(rows: DataFrame, lexicon: pa.Table, rare_unit: int) -> DataFrame:
     """Each text as units, with the sums over its common words and a list of its other words."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = lexicon["word"].combine_chunks().cast(pa.string())
         log_counts = np.append(np.log10(lexicon["occurrences"].to_numpy() + 1), 0)
-        for batch in arrays.sliced(batches, "text"):
-            distinct, codes, lengths = _tokens(batch["text"])
-            ranks = pc.index_in(distinct, known).fill_null(len(known)).to_numpy()[codes]
+        for batch, (distinct, codes, lengths), ranks in _ranked(batches, known):
             is_rare = ranks == len(known)
             n_rare = arrays.row_sums(is_rare, lengths)
             columns = {name: batch[name] for name in ("doc_id", "text_hash", "held_out")} | {
@@ -170,10 +193,12 @@ def _train_round(
     shards: DataFrame, model: LogBilinear, round_no: int, settings: ModelSettings
 ) -> None:
     """Add to the model the average of the changes that the shards lead to."""
-    shared = shards.sparkSession.sparkContext.broadcast(model)
+    shared = shards.sparkSession.sparkContext.broadcast(model.astype(np.float16))
     rate = settings.learning_rate / math.sqrt(round_no + 1)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A reused worker still holds what Arrow needed for splitting the texts.
+        pa.default_memory_pool().release_unused()
         seed = [settings.seed, round_no, TaskContext.get().partitionId()]
         trainer, tokens = Trainer(shared.value, rate, settings.noise_samples, seed), 0
         for batch in arrays.sliced(batches, "units", _SLICE_UNIT_BYTES):

@@ -6,12 +6,15 @@ position, add up to a predicted vector. A unit's probability is proportional to
 exponential of that vector's product with its own. The prior is also the noise distribution.
 
 A large vocabulary is factored into classes, as in Baltescu and Blunsom, "Pragmatic Neural Language
-Modelling in Machine Translation" (2015): the model chooses a class, and then a unit within it. Each
-choice is trained against its own noise and normalised exactly, at a cost that grows with the root
-of the vocabulary.
+Modelling in Machine Translation" (2015), and many classes into classes of their own: the model
+chooses a class at each level, and then a unit. Each choice is trained against its own noise and
+normalised exactly, at a cost that grows with the logarithm of the vocabulary.
 """
 
+import math
 from collections.abc import Iterator
+from copy import copy
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -22,129 +25,138 @@ _STEP_TOKENS = 2_048
 # This many tokens share their noise samples, which turns scoring them into a matrix product.
 _GROUP_TOKENS = 64
 _SCORES_AT_ONCE = 1 << 17
-_LEAST_CLASSES = 128
+# How many targets a token has on offer in one choice, on average.
+_CHOICE_WIDTH = 48
+_MOST_WITHOUT_CLASSES = 128
+_TOKENS_AT_ONCE = 1 << 14
 _NO_TARGET = -1
 # Adagrad starts as if it had seen these squared gradients, so a unit seen once barely moves.
 _INITIAL_SQUARES = 1.0
 
 
+class _Level:
+    """One choice: among the targets of a class. Classes are runs of targets, from ``first`` on."""
+
+    def __init__(self, first: int, prior: np.ndarray):
+        sizes = _class_sizes(prior)
+        self.first, self.end, self.bounds = first, first + len(prior), offsets(sizes)
+        self.class_of = row_numbers(sizes).astype(np.min_scalar_type(len(sizes)))
+        self.class_prior = np.add.reduceat(prior, self.bounds[:-1])
+        self.shares = (prior / self.class_prior[self.class_of]).astype(np.float32)
+        self._prior_before = np.append(0, prior.cumsum())
+
+    def noise(self, classes: np.ndarray, samples: int, random: np.random.Generator) -> np.ndarray:
+        """For each of these classes, some of its targets drawn by their prior."""
+        starts, ends = self.bounds[:-1][classes, None], self.bounds[1:][classes, None]
+        lots = random.random((len(classes), samples)) * self.class_prior[classes, None]
+        drawn = np.searchsorted(self._prior_before, self._prior_before[starts] + lots, "right")
+        return self.first + np.minimum(drawn, ends) - 1
+
+
 class LogBilinear:
     """The model. All parameters are rows of ``weights``, so that copies are easy to average.
 
-    A *target* has an output vector: it is a unit, or a class of several. Classes are runs of units,
-    which are best given commonest first.
+    A *target* has an output vector: it is a unit, or a class of targets of the level below. Units
+    are best given commonest first.
     """
 
     def __init__(self, prior: np.ndarray, context: int, weights: np.ndarray):
         self.prior, self.context, self.weights = prior, context, weights
-        self._sizes = _class_sizes(prior)
-        self._starts = offsets(self._sizes)[:-1]
-        self._class_of = row_numbers(self._sizes).astype(np.min_scalar_type(len(self._sizes)))
-        self._class_prior = np.add.reduceat(prior, self._starts)
-        is_shared = self._sizes > 1
-        self._class_targets = np.where(is_shared, len(prior) + is_shared.cumsum() - 1, self._starts)
+        self.levels = _levels(prior)
 
     @classmethod
     def untrained(cls, prior: np.ndarray, context: int, dimensions: int, seed: int) -> Self:
         """A model that gives every unit just its prior."""
-        targets = len(prior) + np.count_nonzero(_class_sizes(prior) > 1)
-        shape = len(prior) + 1 + targets + context * dimensions, dimensions
+        shape = len(prior) + 1 + _levels(prior)[-1].end + context * dimensions, dimensions
         weights = np.random.default_rng(seed).standard_normal(shape, np.float32)
         weights *= dimensions**-0.5
         model = cls(prior, context, weights)
         model._parts(model.weights)[1][:] = 0
         return model
 
+    def astype(self, precision: type) -> Self:
+        """The same model with its own copy of the weights."""
+        other = copy(self)
+        other.weights = self.weights.astype(precision)
+        return other
+
     def contexts(self, units: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The units before each one, nearest first. A unit of its own stands before each text."""
-        place = positions(lengths)
-        earlier = [
-            np.where(place >= back, np.roll(units, back), len(self.prior))
-            for back in range(1, self.context + 1)
-        ]
-        return np.stack(earlier, axis=1).astype(np.uint32)
+        contexts = np.empty((len(units), self.context), np.uint32)
+        starts, later = offsets(lengths)[:-1][lengths > 0], units
+        for column in contexts.T:
+            column[1:] = later[:-1]
+            column[starts] = len(self.prior)
+            later = column
+        return contexts
 
     def log_lifts(self, contexts: np.ndarray, units: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each unit's normalised probability over its prior.
-
-        The sum over all classes is worked out once for each distinct context.
-        """
-        kind = np.zeros(len(units), np.int64)
-        for column in contexts.T:
-            if kind.max(initial=0) >> 31:
-                kind = np.unique(kind, return_inverse=True)[1]
-            kind = kind << 32 | column
-        kinds, kind = np.unique(kind, return_inverse=True)
-        distinct = np.empty((len(kinds), self.context), contexts.dtype)
-        distinct[kind] = contexts
-        outputs = self._parts(self.weights)[1]
-        of_classes = outputs[self._class_targets]
-        lifts = -self._log_normalisers(distinct, of_classes, self._class_prior)[kind]
-        for number, members, tokens in self._by_class(units):
-            vectors, prior = outputs[members], self.prior[members] / self._class_prior[number]
-            prior = prior.astype(np.float32)
-            for some in _steps(len(tokens), len(vectors)):
-                own = tokens[some]
-                _, predicted = self._predict(contexts.take(own, axis=0))
-                lift = predicted @ of_classes[number]
-                if len(vectors) > 1:
-                    scores = predicted @ vectors.T
-                    lift += scores[np.arange(len(own)), units[own] - members.start]
-                    lift -= _log_mean_exp(scores, prior)
-                lifts[own] += lift
+        """The natural logarithm of each unit's normalised probability over its prior."""
+        order = np.argsort(self.levels[0].class_of[units], kind="stable")
+        lifts = np.zeros(len(units))
+        for some in _steps(0, len(units), _TOKENS_AT_ONCE):
+            tokens = order[some]
+            targets, predicted = units[tokens], self._predict(contexts.take(tokens, axis=0))[1]
+            for level in self.levels:
+                lifts[tokens] += self._choice_lifts(level, predicted, targets)
+                targets = level.class_of[targets]
         return lifts
 
-    def choices(self, units: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """The choice of a class, and that within each class of several units.
-
-        Each has the places of its tokens, their targets, all targets on offer and their prior.
-        """
-        classes = self._class_targets
-        yield np.arange(len(units)), classes[self._class_of[units]], classes, self._class_prior
-        for number, members, tokens in self._by_class(units):
-            if self._sizes[number] > 1:
-                prior = self.prior[members] / self._class_prior[number]
-                yield tokens, units[tokens], np.arange(members.start, members.stop), prior
-
     def gradient(
-        self, contexts: np.ndarray, targets: np.ndarray, noise: np.ndarray
+        self,
+        contexts: np.ndarray,
+        targets: np.ndarray,
+        noise: np.ndarray,
+        classes: np.ndarray | None = None,
     ) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of the log-likelihood of telling the true targets from the noise.
 
         It comes as the rows of ``weights`` that take part, and their slopes. The tokens form as
         many equal groups as ``noise`` has rows; those without a target only fill a group up.
+        ``classes`` are further true targets of each whole group, and each has as much of the noise.
         """
         inputs, outputs, matrices = self._parts(self.weights)
+        shared = noise if classes is None else np.hstack([classes, noise])
+        depth = shared.shape[1] - noise.shape[1]
         seen, predicted = self._predict(contexts)
+        fillers = np.flatnonzero(targets == _NO_TARGET)
+        predicted[fillers] = 0
         grouped = predicted.reshape(len(noise), -1, predicted.shape[1])
-        true_vectors, noise_vectors = outputs.take(targets, axis=0), outputs.take(noise, axis=0)
-        samples, is_filler = noise.shape[1], targets == _NO_TARGET
+        true_vectors, shared_vectors = outputs.take(targets, axis=0), outputs.take(shared, axis=0)
+        samples = noise.shape[1] // (depth + 1)
         true_scores = np.einsum("ij,ij->i", predicted, true_vectors)
-        pull = 1 - _chance_of_truth(true_scores, samples)[:, None]
-        push = -_chance_of_truth(grouped @ noise_vectors.transpose(0, 2, 1), samples)
-        pull[is_filler] = push[is_filler.reshape(len(noise), -1)] = 0
-        of_predicted = pull * true_vectors + (push @ noise_vectors).reshape(predicted.shape)
-        of_predicted[:, -1] = 0
-
-        used = np.concatenate([contexts.ravel(), len(inputs) + np.append(targets, noise)])
-        rows, places = np.unique(used, return_inverse=True)
+        pull = 1 + _slope_as_noise(true_scores, samples)[:, None]
+        push = _slope_as_noise(grouped @ shared_vectors.transpose(0, 2, 1), samples)
+        push[:, :, :depth] += 1
+        of_predicted = (push @ shared_vectors).reshape(predicted.shape)
+        of_predicted += np.multiply(pull, true_vectors, out=true_vectors)
+        of_predicted[:, -1] = of_predicted[fillers] = 0
+
+        used = np.concatenate([contexts.ravel(), len(inputs) + np.append(targets, shared)])
+        rows, places = _distinct(used)
         rows = np.append(rows, len(inputs) + len(outputs) + np.arange(len(matrices)))
-        of_seen, of_true, of_noise = np.split(places, [contexts.size, contexts.size + len(targets)])
+        of_seen, of_true, of_shared = np.split(places, np.cumsum([contexts.size, len(targets)]))
         slopes = np.zeros((len(rows), inputs.shape[1]), inputs.dtype)
-        _add_rows(slopes, of_seen, of_predicted @ matrices.T)
+        _add_rows(slopes, of_seen, of_predicted.reshape(grouped.shape) @ matrices.T)
         _add_rows(slopes, of_true, pull * predicted)
-        _add_rows(slopes, of_noise, push.transpose(0, 2, 1) @ grouped)
+        _add_rows(slopes, of_shared, push.transpose(0, 2, 1) @ grouped)
         slopes[-len(matrices) :] = seen.T @ of_predicted
         return rows, slopes
 
-    def _by_class(self, units: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray]]:
-        """Each class that occurs: its number, its units, and the places of its tokens."""
-        classes = self._class_of[units]
-        order, counts = np.argsort(classes, kind="stable"), np.bincount(classes)
-        bounds = offsets(counts)
-        for number in np.flatnonzero(counts):
-            members = slice(self._starts[number], self._starts[number] + self._sizes[number])
-            yield number, members, order[bounds[number] : bounds[number + 1]]
+    def _choice_lifts(
+        self, level: _Level, predicted: np.ndarray, targets: np.ndarray
+    ) -> np.ndarray:
+        """The part of the lifts that one level gives. The tokens come in the order of classes."""
+        outputs, classes = self._parts(self.weights)[1][level.first :], level.class_of[targets]
+        lifts = np.einsum("ij,ij->i", predicted, outputs.take(targets, axis=0))
+        changes = np.flatnonzero(classes[1:] != classes[:-1]) + 1
+        for start, end in pairwise([0, *changes.tolist(), len(targets)]):
+            number = int(classes[start])
+            members = slice(level.bounds[number], level.bounds[number + 1])
+            vectors, prior = outputs[members], level.shares[members]
+            for some in _steps(start, end, -(-_SCORES_AT_ONCE // len(vectors))):
+                lifts[some] -= _log_mean_exp(vectors @ predicted[some].T, prior)
+        return lifts
 
     def _parts(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Views of the context vectors, the output vectors and the stacked position matrices."""
@@ -154,91 +166,117 @@ class LogBilinear:
     def _predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         inputs, _, matrices = self._parts(self.weights)
         seen = inputs.take(contexts, axis=0).reshape(len(contexts), -1)
-        predicted = seen @ matrices
+        predicted = seen @ np.asfortranarray(matrices)
         # A constant last component makes the last column of the output vectors their biases.
         predicted[:, -1] = 1
         return seen, predicted
 
-    def _log_normalisers(
-        self, contexts: np.ndarray, vectors: np.ndarray, prior: np.ndarray
-    ) -> np.ndarray:
-        outputs, prior = vectors.T.copy(), prior.astype(np.float32)
-        results = np.empty(len(contexts))
-        for some in _steps(len(contexts), len(vectors)):
-            results[some] = _log_mean_exp(self._predict(contexts[some])[1] @ outputs, prior)
-        return results
-
 
 class Trainer:
-    """Improves its own copy of a model by Adagrad. A step touches only the rows that it uses."""
+    """Improves its own copy of a model by Adagrad, with one rate for each row of the weights.
+
+    A step touches only the rows that it uses. The tokens of a group are of one class, so they share
+    all choices but the last, and each token is handled once however many levels there are.
+    """
 
     def __init__(self, model: LogBilinear, rate: float, noise_samples: int, seed: list[int]):
-        # Not copy(): that keeps an unpickled dtype, with which np.add.at is many times slower.
-        self.model = LogBilinear(model.prior, model.context, model.weights.astype(np.float32))
+        self.model = model.astype(np.float32)
         self._rate, self._noise_samples = np.float32(rate), noise_samples
-        self._squares = np.full_like(model.weights, _INITIAL_SQUARES)
+        self._squares = np.full(len(model.weights), _INITIAL_SQUARES, np.float32)
         self._random = np.random.default_rng(seed)
 
     def learn(self, units: np.ndarray, lengths: np.ndarray) -> None:
         """Go once through all tokens of some texts, in a random order."""
         contexts = self.model.contexts(units, lengths)
-        groups = [self._grouped(*choice) for choice in self.model.choices(units)]
-        tokens, targets, noise = map(np.concatenate, zip(*groups))
-        order = self._random.permutation(len(noise))
-        for start in range(0, len(order), _STEP_TOKENS // _GROUP_TOKENS):
-            some = order[start : start + _STEP_TOKENS // _GROUP_TOKENS]
-            seen = contexts.take(tokens[some].ravel(), axis=0)
-            self._climb(*self.model.gradient(seen, targets[some].ravel(), noise[some]))
-
-    def _grouped(
-        self, tokens: np.ndarray, targets: np.ndarray, offered: np.ndarray, prior: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The tokens and targets of one choice in random groups, and each group's noise."""
-        groups = -(-len(tokens) // _GROUP_TOKENS)
-        order = np.resize(self._random.permutation(len(tokens)), (groups, _GROUP_TOKENS))
-        targets = targets[order].astype(np.int64)
-        targets.flat[len(tokens) :] = _NO_TARGET
-        noise = self._random.choice(offered, (groups, self._noise_samples), p=prior)
-        return tokens[order], targets, noise
+        order, starts, ends = self._groups(units)
+        noise, classes = self._choices(units[order[starts]])
+        for some in _steps(0, len(starts), _STEP_TOKENS // _GROUP_TOKENS):
+            places, last = starts[some, None] + np.arange(_GROUP_TOKENS), ends[some, None] - 1
+            tokens = order[np.minimum(places, last).ravel()]
+            targets = units[tokens].astype(np.int64)
+            targets[(places > last).ravel()] = _NO_TARGET
+            seen = contexts.take(tokens, axis=0)
+            self._climb(*self.model.gradient(seen, targets, noise[some], classes[some]))
+
+    def _groups(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The tokens shuffled within classes; where each group starts, and where its class ends."""
+        order, classes = self._random.permutation(len(units)), self.model.levels[0].class_of[units]
+        order, counts = order[np.argsort(classes[order], kind="stable")], np.bincount(classes)
+        bounds, groups = offsets(counts), -(-counts // _GROUP_TOKENS)
+        turns = self._random.permutation(groups.sum())
+        owners = row_numbers(groups)[turns]
+        return order, bounds[owners] + positions(groups)[turns] * _GROUP_TOKENS, bounds[owners + 1]
+
+    def _choices(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The noise for all choices that lead to each of these units, and the classes chosen."""
+        noise, chosen = [], []
+        for level in self.model.levels:
+            chosen.append(level.first + targets.astype(np.int64))
+            targets = level.class_of[targets]
+            noise.append(level.noise(targets, self._noise_samples, self._random))
+        return np.hstack(noise), np.stack(chosen, axis=1)[:, 1:]
 
     def _climb(self, rows: np.ndarray, slopes: np.ndarray) -> None:
-        squares = self._squares.take(rows, axis=0)
-        squares += np.square(slopes)
+        squares = self._squares[rows] + np.einsum("ij,ij->i", slopes, slopes) / slopes.shape[1]
         self._squares[rows] = squares
-        slopes *= self._rate
-        slopes /= np.sqrt(squares, out=squares)
+        slopes *= (self._rate / np.sqrt(squares))[:, None]
         slopes += self.model.weights.take(rows, axis=0)
         self.model.weights[rows] = slopes
 
 
+def _levels(prior: np.ndarray) -> list[_Level]:
+    """The levels from that of the units up to one that has a single class."""
+    levels = [_Level(0, prior)]
+    while len(levels[-1].class_prior) > 1:
+        levels.append(_Level(levels[-1].end, levels[-1].class_prior))
+    return levels
+
+
 def _class_sizes(prior: np.ndarray) -> np.ndarray:
     """Runs with equal sums of the root of the prior, which need the fewest scores for a token."""
-    if len(prior) <= _LEAST_CLASSES:
-        return np.ones(len(prior), np.int64)
+    if len(prior) <= _MOST_WITHOUT_CLASSES:
+        return np.array([len(prior)])
     roots = np.sqrt(prior)
-    classes = (roots.cumsum() - roots) // min(1, roots.sum() / _LEAST_CLASSES)
+    classes = (roots.cumsum() - roots) // (_CHOICE_WIDTH / roots.sum())
     # The last unit may stand for all rare words, and is then too common for the largest class.
     classes[-1] += 1
     return np.unique(classes, return_counts=True)[1]
 
 
-def _steps(tokens: int, scores_each: int) -> Iterator[slice]:
-    size = min(_STEP_TOKENS, -(-_SCORES_AT_ONCE // scores_each))
-    return (slice(start, start + size) for start in range(0, tokens, size))
+def _steps(start: int, end: int, size: int) -> Iterator[slice]:
+    return (slice(at, min(at + size, end)) for at in range(start, end, size))
 
 
 def _log_mean_exp(scores: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """The logarithm of each row's mean exponential under the prior. Overwrites the scores."""
-    top = scores.max(axis=1, keepdims=True)
+    """The logarithm of each column's mean exponential under the prior. Overwrites the scores."""
+    top = scores.max(axis=0)
     scores -= top
-    return np.log(np.exp(scores, out=scores) @ prior) + top[:, 0]
+    return np.log(prior @ np.exp(scores, out=scores)) + top
+
+
+def _slope_as_noise(scores: np.ndarray, noise_samples: int) -> np.ndarray:
+    """Minus the chance that a target came from the text, not the noise. Overwrites the scores."""
+    scores -= math.log(noise_samples)
+    scores *= 0.5
+    np.tanh(scores, out=scores)
+    scores += 1
+    scores *= -0.5
+    return scores
 
 
-def _chance_of_truth(scores: np.ndarray, noise_samples: int) -> np.ndarray:
-    """The chance that a unit with this score came from the text and not from the noise."""
-    return 0.5 + 0.5 * np.tanh(0.5 * (scores - np.log(np.float32(noise_samples))))
+def _distinct(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As np.unique with its inverse, but by sorting values, which is faster than argsort."""
+    keys = np.sort(rows.astype(np.int64) << 32 | np.arange(len(rows)))
+    ordered, places = keys >> 32, np.empty(len(rows), np.intp)
+    is_first = np.append(True, ordered[1:] != ordered[:-1])
+    places[keys & 0xFFFFFFFF] = is_first.cumsum() - 1
+    return ordered[is_first], places
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    cells = rows.reshape(-1, 1).astype(np.intp) * table.shape[1] + np.arange(table.shape[1])
+    if table.shape[1] % 2 == 0:
+        # As complex numbers, the cells are added two at a time.
+        pair = np.result_type(table, np.complex64)
+        table, values = table.view(pair), values.view(pair)
+    cells = rows.reshape(-1, 1) * table.shape[1] + np.arange(table.shape[1])
     np.add.at(table.reshape(-1), cells.ravel(), values.ravel())
