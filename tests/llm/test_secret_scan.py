@@ -29,7 +29,7 @@ FRAGMENTS += ["AKIA", "QWERTZ123456", HEX[:16], HEX, HEX.upper(), RANDOM, "short
 
 def by_form(text: str | None) -> list[str]:
     spans = [
-        (match.start(group), rule, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rule, f"{kind}:{match.start()}:{match.end()}")
         for rule, (kind, pattern, group, least) in enumerate(FORMS)
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -60,6 +60,14 @@ def test_the_job_finds_what_plain_patterns_find(spark, tmp_path, jumbled):
     assert in_any_order(found) == in_any_order(expected)
 
 
+def test_an_assignment_is_reported_with_its_name_and_masked_without_it(spark, tmp_path):
+    table = documents(spark, [(1, f"😀 Token = '{HEX}' password=short")])
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.secret_findings(spark, str(tmp_path)).first()
+    assert found[:5] == (1, 1, 0, 1, sha256(b"assign:2:51,hex:11:51").hexdigest())
+    assert redact_secrets(table).first().text == "😀 Token = '[SECRET]' password=short"
+
+
 def test_each_run_of_secrets_becomes_one_mask_and_all_else_stays(spark, jumbled):
     rows = [*jumbled, (-1, None), (-2, "")]
     table = with_clashing_columns(documents(spark, rows))

@@ -101,7 +101,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         named = F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
         return F.array_join(named, ",")
 
-    return secret_scan.find_secrets(read_table(spark, data_dir, "documents")).select(
+    rules = secret_scan.ScanRules(whole_matches=True)
+    return secret_scan.find_secrets(read_table(spark, data_dir, "documents"), rules).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),

@@ -111,11 +111,15 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 @dataclass(frozen=True)
 class ScanRules:
-    """What counts as a secret. The allow-list suppresses only what entropy alone finds."""
+    """What counts as a secret. The allow-list suppresses only what entropy alone finds.
+
+    With ``whole_matches``, a pattern's span also covers what leads up to the secret, like its name.
+    """
 
     patterns: Sequence[Pattern] = PATTERNS
     classes: Sequence[CharacterClass] = CLASSES
     allow_list: Sequence[str] = ALLOW_LIST
+    whole_matches: bool = False
 
 
 def find_secrets(documents: DataFrame, rules: ScanRules = ScanRules()) -> DataFrame:
@@ -142,7 +146,7 @@ def secret_spans(text: Column, rules: ScanRules = ScanRules()) -> Column:
     The matches of one pattern are leftmost and don't overlap; those of different kinds may. A
     string with a high entropy is reported whole, unless an earlier kind has just that span.
     """
-    found = [_by_form(text, pattern) for pattern in rules.patterns]
+    found = [_by_form(text, pattern, rules.whole_matches) for pattern in rules.patterns]
     found += [_by_entropy(text, characters, rules.allow_list) for characters in rules.classes]
     kinds = F.lit([rule.kind for rule in (*rules.patterns, *rules.classes)])
 
@@ -205,9 +209,9 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
     return math.log2(width) - let(codes, scan) / (width * _UNITS_PER_BIT)
 
 
-def _by_form(text: Column, pattern: Pattern) -> Column:
-    matches = _matches(text, pattern.expression, pattern.group)
-    return F.filter(matches, lambda match: match["end"] - match["start"] >= pattern.least_length)
+def _by_form(text: Column, pattern: Pattern, whole_matches: bool) -> Column:
+    matches = _matches(text, pattern.expression, pattern.group, whole_matches)
+    return F.filter(matches, lambda match: F.length(match["value"]) >= pattern.least_length)
 
 
 def _by_entropy(text: Column, characters: CharacterClass, allow_list: Sequence[str]) -> Column:
@@ -223,22 +227,26 @@ def _by_entropy(text: Column, characters: CharacterClass, allow_list: Sequence[s
     return F.filter(candidates, is_secret)
 
 
-def _matches(text: Column, expression: str, group: int) -> Column:
-    """The ``value``, ``start`` and ``end`` of a group that ends each match.
+def _matches(text: Column, expression: str, group: int, whole_matches: bool = False) -> Column:
+    """The ``value`` of a group that ends each match, with its or the match's ``start`` and ``end``.
 
     Spark gives no positions of matches, so the lengths of the matches and their gaps are added up.
     """
 
-    def span(value: Column, end: Column) -> Column:
-        start = end - F.length(value)
-        return F.struct(value.alias("value"), start.alias("start"), end.alias("end"))
+    def span(match: Column, end: Column) -> Column:
+        start = end - F.length(match["whole" if whole_matches else "value"])
+        return F.struct(match["value"].alias("value"), start.alias("start"), end.alias("end"))
+
+    def paired(whole: Column, value: Column) -> Column:
+        return F.struct(whole.alias("whole"), value.alias("value"))
 
     def located(whole: Column) -> Column:
         gaps = F.slice(F.split(text, expression), 1, F.size(whole))
         strides = F.zip_with(gaps, whole, lambda gap, match: F.length(gap) + F.length(match))
         ends = running(strides, operator.add)
         values = F.regexp_extract_all(text, F.lit(expression), group) if group else whole
-        return F.when(F.size(whole) > 0, F.zip_with(values, ends, span)).otherwise(F.array())
+        matches = F.zip_with(whole, values, paired)
+        return F.when(F.size(whole) > 0, F.zip_with(matches, ends, span)).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(expression), 0), located)
 
