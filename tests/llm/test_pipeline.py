@@ -79,3 +79,10 @@ def test_applying_verdicts_shuffles_the_texts_once(spark, odd_corpus, session_se
 def test_an_empty_corpus_goes_through_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_dropping_near_copies_broadcasts_neither_texts_nor_verdicts(spark, written_plans):
+    docs = materialize(documents(spark, ROWS))
+    materialize(corpus_pipeline.drop_near_duplicates(spark, docs, "unused"))
+    joins = re.findall(r"(\w+Join).*\nLeft keys.*\b(variant|key)#", "".join(written_plans))
+    assert set(joins) == {("SortMergeJoin", "variant"), ("SortMergeJoin", "key")}

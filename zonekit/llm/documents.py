@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonekit.frames import computed_once
+from zonekit.frames import computed_once, join_shuffled
 from zonekit.storage import StoragePath
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -39,7 +39,7 @@ def join_documents(documents: DataFrame, key: Column, decisions: DataFrame) -> D
     # Spark would cast one struct to the type of the other, and then shuffle the texts twice.
     keyed = documents.select(key.cast("string").alias("key"), F.struct("*").alias("document"))
     decided = decisions.withColumn("key", F.col("key").cast("string"))
-    return keyed.dropDuplicates(["key"]).join(decided, "key")
+    return join_shuffled(keyed.dropDuplicates(["key"]), decided, ["key"])
 
 
 def keep_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
