@@ -1,5 +1,6 @@
 """Quarantines, estimates and the learned classifier. Names and addresses here are made up."""
 
+import re
 from bisect import bisect_left, bisect_right
 from math import isfinite
 
@@ -7,9 +8,11 @@ import pytest
 
 from tests.brute_force.datasets import classes, filled_catalog_columns, profiles
 from tests.brute_force.files import grouped, record_files, table
-from tests.support import BUCKET, assert_same_rows, day, duckdb_over, tuples
+from tests.support import BUCKET, assert_same_rows, day, duckdb_over, physical_plan, tuples
 from zonekit import Lake
 from zonekit.expected_sql import expected_sql
+from zonekit.operators.conversion import ObjectStore
+from zonekit.operators.profiling import profile_files
 from zonekit.plans import quality
 from zonekit.streaming.profiling import profile_new_arrivals
 
@@ -121,3 +124,13 @@ def test_no_table_learns_from_its_own_labels_and_the_model_is_reusable(tiny):
     assert held_out == [(0, "none"), (1, "street_address")]
     reused = tuples(tiny.run(quality.classify_with_saved_model), "predicted_label")
     assert reused == [("street_address",)] * 2
+
+
+def test_the_tasks_that_count_values_grow_in_number_with_the_content(tiny):
+    tiny.add_objects({f"a/t/{at}.csv": f"id\n{at % 20 + 100}\n10\n" for at in range(30)})
+    profiles = profile_files(ObjectStore(tiny.lake).record_files(), "location", task_bytes=10)
+    plan = physical_plan(profiles)
+    assert re.search(r"Exchange\nInput.*content#.*\nArguments: .*part#.*, 30\)", plan)
+    assert re.findall(r"hashpartitioning\(.*\bvalue#\d+, (\d+)\)", plan) == ["30"]
+    figures = tuples(profiles, "column_name", "row_count", "distinct_count", "mean_value")
+    assert figures == [("id", 60, 21, pytest.approx(3_535 / 60))]

@@ -14,13 +14,15 @@ from pyspark.sql.types import DataType, NumericType, StringType, TimestampNTZTyp
 from zonekit.frames import computed_once, join_on, one_row, union_all
 from zonekit.functions.columns import finite, named
 from zonekit.functions.values import NUMBER_TYPES
-from zonekit.sources.records import cell_value
+from zonekit.sources.objects import OBJECT_ID
+from zonekit.sources.records import cell_value, file_cells
 
 # 2**14 buckets keep the standard error of a distinct count under one percent.
 SKETCH_BITS = 14
 # A quantile's rank is off by at most the number of values divided by this.
 QUANTILE_ACCURACY = 10_000
 WHOLE_TABLE = "all"
+TASK_BYTES = 8 << 20
 
 
 def text_columns(table: DataFrame) -> list[str]:
@@ -81,16 +83,35 @@ def _profile_alike(table: DataFrame, names: list[str], data_type: DataType) -> D
     )
 
 
-def profile_cells(cells: DataFrame, dataset: str) -> DataFrame:
-    """The exact profile of every column of raw datasets, from cells with a marker per record."""
+def profile_files(files: DataFrame, dataset: str, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """The exact profile of every column of the datasets that these record files belong to.
+
+    A task keeps its distinct values in memory. So both the files and their counted values are dealt
+    over one task for every ``task_bytes`` of content, whatever the session's settings.
+    """
+    size = files.agg(F.zeroifnull(F.sum(F.octet_length("content")))).first()[0]
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, -(-size // task_bytes))
+    part = F.pmod(F.xxhash64(*OBJECT_ID), F.lit(tasks)).cast("int")
+    dealt = files.withColumn("part", part).repartitionById(tasks, "part")
+    return profile_cells(file_cells(dealt, with_marker=True), dataset, "part", tasks)
+
+
+def profile_cells(cells: DataFrame, dataset: str, part: str, tasks: int) -> DataFrame:
+    """The exact profile of every column of raw datasets, from cells with a marker per record.
+
+    Values are counted within each ``part`` of the cells, and ``tasks`` tasks add the counts up.
+    """
     value, rows, numbers = F.col("value"), F.col("rows"), F.col("numbers")
     is_marker = F.col("column_name").isNull()
     columns = (
-        cells.groupBy(dataset, "column_name", "value")
+        cells.groupBy(part, dataset, "column_name", "value")
         .agg(
             F.count("*").alias("rows"),
             F.count_if(F.col("value_type").isin(*NUMBER_TYPES)).alias("numbers"),
         )
+        .repartition(tasks, dataset, "column_name", "value")
+        .groupBy(dataset, "column_name", "value")
+        .agg(F.sum(rows).alias("rows"), F.sum(numbers).alias("numbers"))
         .groupBy("column_name", dataset)
         .agg(
             F.sum(F.when(value.isNotNull() | is_marker, rows).otherwise(0)).alias("value_count"),

@@ -80,8 +80,7 @@ def profile_lake_columns(
     Values are compared as text, and all figures are exact. Stored as ``column_profiles``.
     """
     lake = Lake(spark, data_dir, work_dir)
-    cells = file_cells(ObjectStore(lake).record_files(), with_marker=True)
-    profiles = profiling.profile_cells(cells, "location")
+    profiles = profiling.profile_files(ObjectStore(lake).record_files(), "location")
     counts = ["row_count", "null_count", "distinct_count"]
     ranges = ["min_value", "max_value", "min_length", "max_length"]
     rows = profiles.select("location", "column_name", *counts, *ranges, "mean_value")
