@@ -1,5 +1,6 @@
 import zlib
 from itertools import accumulate
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -104,3 +105,13 @@ def test_encoding_word_by_word_changes_no_id(library, by_word, pieces):
     texts = list(map("".join, pieces))
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
     assert by_word(pa.array(texts, pa.string())).to_pylist() == expected
+
+
+def test_new_words_go_to_the_library_as_one_text(tokenizer_dir, library, monkeypatch):
+    tokenizer = FileTokenizer(tokenizer_dir / jobs.WORD_TOKENIZER_FILE, drops_white_space=True)
+    watched = Mock(wraps=library)
+    monkeypatch.setattr(tokenizer, "_load", lambda: watched)
+    words = ["e\u0301e\u0301", "\u00a0", "İİİ", "\u0344x", "😀's", "a<|endoftext|>", "\u2003"]
+    found = tokenizer.encoder()(pa.array(words)).to_pylist()
+    assert found == [library.encode(word, add_special_tokens=False).ids for word in words]
+    watched.encode.assert_called_once_with(" ".join(words), add_special_tokens=False)

@@ -1,14 +1,15 @@
 """Token ids from a tokenizer file of the ``tokenizers`` library."""
 
 from collections.abc import Callable
-from itertools import batched
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from zonekit.llm.arrays import as_lists, split_words
+from zonekit.llm.arrays import as_lists, offsets, split_words
 from zonekit.llm.lexicon import WordEncoder
 
 _WORDS_AT_ONCE = 256
@@ -35,13 +36,17 @@ class FileTokenizer:
             return pa.array([np.array(x.ids, np.int32) for x in encodings], pa.list_(pa.int32()))
 
         def encode_words(words: pa.Array) -> pa.ListArray:
-            ids, counts = [], []
-            for some in batched(words.to_numpy(zero_copy_only=False), _WORDS_AT_ONCE):
-                encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            # The library is faster on one text than on its words, and says where each token starts.
+            bounds = offsets(pc.utf8_length(words).to_numpy() + 1)
+            plain, ids, starts = words.to_numpy(zero_copy_only=False), [], [bounds[:0]]
+            for first in range(0, len(plain), _WORDS_AT_ONCE):
+                joined = " ".join(plain[first : first + _WORDS_AT_ONCE])
+                encoding = tokenizer.encode(joined, add_special_tokens=False)
                 ids += encoding.ids
-                owners = np.array(encoding.word_ids, int)
-                counts += np.bincount(owners, minlength=len(some)).tolist()
-            return as_lists(np.array(ids, np.int32), np.array(counts, int))
+                own_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+                starts.append(bounds[first] + own_starts)
+            counts = np.diff(np.searchsorted(np.concatenate(starts), bounds))
+            return as_lists(np.array(ids, np.int32), counts)
 
         if not self._by_word:
             return encode_texts
