@@ -13,6 +13,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
+from tests.support import physical_plan
 from zonekit.llm import jobs
 from zonekit.llm.mixing import MixSettings, Mixture, cycling_weights, permuted
 
@@ -121,3 +122,10 @@ def test_the_shuffle_is_a_permutation_of_any_size_that_depends_on_its_key(spark)
     assert all(sorted(order) == list(range(size)) for (size, _), order in orders.items())
     correlations = np.corrcoef([range(1_001), orders[1_001, 1], orders[1_001, 2]])
     assert np.abs(correlations - np.eye(3)).max() < 0.12
+
+
+def test_pieces_are_shuffled_once_by_block_however_many_slots_take_them(mixture):
+    plan = physical_plan(mixture.blocks())
+    moves = re.findall(r"Exchange\nInput.*\b(?:buf|parts)#.*\nArguments: \w+\((.*)", plan)
+    keys = {tuple(re.findall(r"(\w+)#", move)) for move in moves}
+    assert keys - {("key", "start")} == {("stream", "block")}

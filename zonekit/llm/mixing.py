@@ -103,9 +103,11 @@ class Mixture:
 
         A block is short only at the end of a source's epoch or of its target. Its ``parts`` say in
         order whose tokens it holds: ``length`` of the document with this ``key`` and ``start``.
+        It is packed once, and meets its slots only then, so further epochs shuffle no more text.
         """
-        piece = F.struct("shard", "draw", "stream", "epoch", "block_offset", "offset", "length")
-        cuts = self._pieces().groupBy("key", "start").agg(F.collect_list(piece).alias("pieces"))
+        wanted = self.slots.groupBy("stream", "block").agg(F.max("tokens").alias("tokens"))
+        pieces = F.collect_list(F.struct("stream", "block", "block_offset", "offset", "length"))
+        cuts = self._pieces(wanted).groupBy("key", "start").agg(pieces.alias("pieces"))
         cuts = cuts.withColumn("owner", F.col("key"))
 
         def cut_out(words: Column) -> Column:
@@ -115,26 +117,36 @@ class Mixture:
 
             return F.transform("pieces", with_text)
 
+        def with_words(part: Column) -> Column:
+            room = (F.col("tokens") - part["block_offset"]).cast("int")
+            return part.withField("text", F.slice(F.split(part["text"], " "), 1, room))
+
         def counted(part: Column) -> Column:
-            length = F.size(F.split(part["text"], " ")).alias("length")
+            length = F.size(part["text"]).alias("length")
             return F.struct(part["key"].alias("key"), part["start"].alias("start"), length)
 
         words = F.regexp_extract_all("document.text", F.lit(WORD), 0)
         in_order = F.sort_array(F.collect_list(F.struct("block_offset", "key", "start", "text")))
-        shuffled = [F.xxhash64(F.lit(self._settings.seed), "stream", "draw"), "stream", "draw"]
-        slot = F.row_number().over(Window.partitionBy("shard").orderBy(*shuffled)) - 1
         needed = self._documents.select("doc_id", "source", "text")
-        return (
+        packed = (
             join_documents(needed, _document_key(), cuts)
             .select(F.col("owner").alias("key"), "start", F.inline(let(words, cut_out)))
-            .groupBy("shard", "stream", "draw", "epoch")
+            .groupBy("stream", "block")
             .agg(in_order.alias("parts"))
+        )
+        shuffled = [F.xxhash64(F.lit(self._settings.seed), "stream", "draw"), "stream", "draw"]
+        slot = F.row_number().over(Window.partitionBy("shard").orderBy(*shuffled)) - 1
+        slots = self.slots.withColumn("slot", slot).hint("shuffle_hash")
+        in_slot = F.filter("parts", lambda part: part["block_offset"] < F.col("tokens"))
+        return (
+            packed.join(slots, ["stream", "block"])
+            .withColumn("parts", F.transform(in_slot, with_words))
             .select(
                 "shard",
-                slot.alias("slot"),
+                "slot",
                 "stream.source",
                 "epoch",
-                F.split(F.array_join("parts.text", " "), " ").alias("tokens"),
+                F.flatten("parts.text").alias("tokens"),
                 F.transform("parts", counted).alias("parts"),
             )
         )
@@ -145,7 +157,7 @@ class Mixture:
         Where an epoch takes only some of a document's blocks, the text has only their words.
         """
         takes = (
-            self._pieces()
+            self._pieces(self.slots)
             .groupBy("key", "start", "size", "epoch")
             .agg(
                 F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("pieces"),
@@ -161,7 +173,7 @@ class Mixture:
         text = F.when(F.col("taken") < F.col("size"), let(spaced_words, cut_out))
         return with_new_texts(join_documents(self._documents, _document_key(), takes), text)
 
-    def _pieces(self) -> DataFrame:
+    def _pieces(self, slots: DataFrame) -> DataFrame:
         """The tokens of a document that a slot takes: ``length`` of them, from ``offset`` on."""
         width = self._settings.block_tokens
         blocks = F.expr(f"sequence(start div {width:d}, (start + size - 1) div {width:d})")
@@ -171,7 +183,7 @@ class Mixture:
         pieces = (
             self._placed.where("size > 0")
             .withColumn("block", F.explode(blocks))
-            .join(self.slots, ["stream", "block"])
+            .join(slots, ["stream", "block"])
             .withColumns(
                 {
                     "offset": first - F.col("start"),
