@@ -10,6 +10,7 @@ from tests.brute_force.files import json_record
 from tests.support import BUCKET, evaluate, message, physical_plan, tuples
 from zonekit.functions import json_outline, json_text
 from zonekit.functions.columns import let
+from zonekit.operators.mapping import drop_null_members
 from zonekit.plans import catalog, ingestion, replication
 
 
@@ -57,6 +58,40 @@ def test_removing_members_leaves_the_others_as_written(tiny):
     ]
 
 
+def test_lines_that_differ_only_in_their_values_have_one_shape(spark):
+    values = ["1", "-1.5e3", "true", '"null"', '"\\"b\\":"', "[]", '[null, {"b": ["]"]}]']
+    texts = [f'{{"a": {value}, "b": null}}' for value in [*values, "null", "{}"]]
+    shapes = evaluate(spark, json_text.shape, texts)
+    assert len(set(shapes[:-2])) == 1 and len(set(shapes)) == 3
+
+
+def test_shapes_are_taken_apart_once_and_lines_never(spark, written_plans):
+    lines = spark.createDataFrame([(1, '{"a":null}')], "line_id long, line string")
+    result = physical_plan(drop_null_members(lines))
+    assert "arrays_zip" not in result
+    assert sum("arrays_zip" in plan for plan in written_plans) == 1
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_each_line_gets_its_own_values_back(spark, session_settings, broadcast_limit):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    deep = "[" * 20 + '1, {"x": null, "y": "]"},\t0' + "]" * 20
+    values = ["0", "\t0.50", '"$1 \\t0"', '""', '"\\"x\\":null"', "[ ]", deep, "false"]
+    cases = [(f'{{"x":null,"0":{value}}}', ["0"], ["x"], f'{{"0":{value}}}') for value in values]
+    cases += [
+        cases[0],
+        (None, None, [], None),
+        (" {} ", [], [], " {} "),
+        (' {"x"\t:\tnull} ', [], ["x"], "{} "),
+        ('{"0":null,"a.b":null,"x":null}', ["0", "a.b"], ["x"], '{"0":null,"a.b":null}'),
+        ('{"a":{"b":1,"c":null,"c":null}}', ["a", "a.b"], ["a.c"], '{"a":{"b":1}}'),
+    ]
+    lines = spark.createDataFrame([(None, case[0]) for case in cases], "line_id long, line string")
+    found = drop_null_members(lines).drop("line_id").collect()
+    assert sorted(map(tuple, found), key=repr) == sorted(cases, key=repr)
+    assert drop_null_members(lines.where("false")).isEmpty()
+
+
 def test_fields_are_found_inside_objects_and_arrays(spark):
     def paths(text):
         fields = let(json_outline.outline(text), json_outline.fields)

@@ -30,6 +30,15 @@ _MEMBER = (
     rf"(?={SPACE}(?:,|\}}{SPACE}\z))"
 )
 
+_ARRAY = rf"(?=\[){_nested(_QUICK_DEPTH)}"
+# All that lies before a value, and the value. The outer brackets of a deeper array lie before it.
+_NEXT_VALUE = (
+    rf"\G((?:[\]{{}}, \t\r\n]++|{STRING}{SPACE}:|null|(?!{_ARRAY})\[)*+)"
+    rf"({STRING}|[-+.\w]++|{_ARRAY})"
+)
+# No string holds a bare tab, so this can't be mistaken for a part of a name.
+_BLANK = "\t0"
+
 
 def parse_for_lookup(text: Column) -> Column:
     """A JSON object as a variant to look up paths in. Of a repeated name, the last value counts.
@@ -106,3 +115,20 @@ def counted_members(text: Column) -> Column:
 def record(names: Column, tokens: Column) -> Column:
     """The form that all records have, delimited ones too."""
     return F.struct(names.alias("names"), tokens.alias("tokens"))
+
+
+def shape(text: Column) -> Column:
+    """Valid JSON with one and the same blank for every value that is neither null nor an object."""
+    return F.regexp_replace(text, _NEXT_VALUE, f"$1{_BLANK}")
+
+
+def between_blanks(shaped: Column) -> Column:
+    """The stretches of a :func:`shape` before, between and after its blanks."""
+    return F.split(shaped, _BLANK)
+
+
+def with_values(stretches: Column, text: Column) -> Column:
+    """Join the stretches of a shape by the values of a text, each exactly as written."""
+    values = F.regexp_extract_all(text, F.lit(_NEXT_VALUE), 2)
+    filled = F.zip_with(stretches, values, lambda stretch, value: F.concat_ws("", stretch, value))
+    return F.array_join(filled, "")

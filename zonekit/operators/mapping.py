@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zonekit.frames import computed_once, join_spread, one_row
-from zonekit.functions import json_outline
+from zonekit.functions import json_outline, json_text
 from zonekit.functions.columns import applied, first_match, let, quoted
 from zonekit.functions.values import Value, storage_type, type_bit, type_names
 from zonekit.sources.records import cell_value, cells, pick_values
@@ -195,32 +195,45 @@ def _field_paths(schema: StructType, prefix: str = "") -> Iterator[str]:
 def drop_null_members(lines: DataFrame) -> DataFrame:
     """Remove from sound JSON lines the members, at any depth, that are null in every line.
 
-    Adds the ``kept`` and ``dropped`` paths of each line, and the remaining ``record_json``.
+    Adds the ``kept`` and ``dropped`` paths of each line, and the remaining ``record_json``. Lines
+    that differ only in their values have one shape, and each shape is taken apart only once.
     """
-    outlined = computed_once(lines, _pieces=applied(json_outline.outline, "line"))
-    walked = computed_once(outlined, _members=applied(_nested_members, "_pieces"))
+    shaped = materialize(lines.withColumn("_shape", json_text.shape(F.col("line"))))
+    trimmed = materialize(_trimmed_shapes(shaped.select("_shape").distinct()))
+    line, dropped = F.col("line"), F.coalesce("dropped", F.array())
+    remaining = json_text.with_values(F.col("_stretches"), line)
+    return join_spread(shaped, trimmed, ["_shape"], lines.columns, "left").select(
+        *lines.columns,
+        "kept",
+        dropped.alias("dropped"),
+        F.when(F.size(dropped) > 0, remaining).otherwise(line).alias("record_json"),
+    )
+
+
+def _trimmed_shapes(shapes: DataFrame) -> DataFrame:
+    """Each shape's ``kept`` and ``dropped`` paths, and what is left of it if it loses any."""
+    outlined = computed_once(shapes, _pieces=applied(json_outline.outline, "_shape"))
+    walked = materialize(computed_once(outlined, _members=applied(_nested_members, "_pieces")))
     nulls = F.filter("_members", lambda member: member["start"] == "null")
-    values = F.filter("_members", lambda member: member["start"] != "null")
-    shaped = computed_once(walked, _empty=F.array_distinct(nulls["path"]), _filled=values["path"])
-    # Lines with the same null members share one answer, so the answers are few.
-    shapes = materialize(shaped.select("_filled", "_empty").distinct())
+    filled = walked.select(F.inline("_members")).where(F.col("start") != "null")
+    asking = computed_once(walked, _empty=F.array_distinct(nulls["path"]))
+    # Shapes with the same null members share one answer, so the answers are few.
     answers = (
-        shapes.select("_empty")
+        asking.select("_empty")
         .distinct()
         .select("_empty", F.explode("_empty").alias("path"))
-        .join(shapes.select(F.explode("_filled").alias("path")).distinct(), "path", "left_anti")
+        .join(filled.select("path").distinct(), "path", "left_anti")
         .groupBy("_empty")
         .agg(F.collect_list("path").alias("dropped"))
     )
-    answered = join_spread(shaped, materialize(answers), ["_empty"], lines.columns, "left")
     dropped = F.coalesce("dropped", F.array())
     unwanted = F.filter(nulls, lambda member: F.array_contains(dropped, member["path"]))
     remaining = let(unwanted, lambda members: json_outline.without(F.col("_pieces"), members))
-    return answered.select(
-        *lines.columns,
+    return join_spread(asking, materialize(answers), ["_empty"], ["_shape"], "left").select(
+        "_shape",
         F.array_except("_members.path", dropped).alias("kept"),
-        dropped.alias("dropped"),
-        F.when(F.size(dropped) > 0, remaining).otherwise(F.col("line")).alias("record_json"),
+        "dropped",
+        F.when(F.size(dropped) > 0, json_text.between_blanks(remaining)).alias("_stretches"),
     )
 
 
