@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ascii_lower, documents, odd_rows, words_of
-from zonekit.llm import jobs, log_bilinear
+from zonekit.llm import jobs, language_model, log_bilinear
 from zonekit.llm.language_model import ModelSettings, score_documents
 from zonekit.llm.log_bilinear import LogBilinear, Trainer
 
@@ -73,6 +73,26 @@ def test_word_order_is_learnt_behind_thousands_of_commoner_words(spark):
     assert by_id[-1].score > by_id[-2].score + 5
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_only_held_out_rows_look_up_their_rare_words(
+    spark, session_settings, monkeypatch, broadcast_limit
+):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    looked_up, join = Counter(), language_model.join_spread
+
+    def noting(uses, *arguments):
+        looked_up.update(row.word for row in uses.collect())
+        return join(uses, *arguments)
+
+    monkeypatch.setattr(language_model, "join_spread", noting)
+    training = [(1, "twice"), (1, "twice"), (None, "Once thrice"), (2, "thrice thrice"), (3, None)]
+    rows = [*training, (4, "unit " * 10), (-1, "once unit new " * 500), (-1, "twice"), (-2, None)]
+    settings = ModelSettings(lexicon_words=0, rounds=1)
+    scores = score_documents(documents(spark, rows), F.col("doc_id") < 0, settings).collect()
+    check_counts(scores, rows, lambda doc_id: doc_id is not None and doc_id < 0)
+    assert looked_up == {"once": 500, "new": 500, "twice": 1, "": 3}
+
+
 def test_classes_keep_probabilities_whole_and_units_apart_beyond_sixteen_bits():
     size = 70_000
     prior = 1 / np.arange(1, size + 1)

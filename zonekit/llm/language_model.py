@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonekit.frames import join_spread
@@ -86,7 +86,7 @@ def score_documents(
     base_score = log_counts - F.col("n_tokens") * math.log10(all_mass)
     return (
         _with_lift(encoded, model)
-        .join(_rare_totals(encoded, counts), "row", "left")
+        .join(_rare_totals(encoded, counts.where(~is_unit)), "row", "left")
         .select(
             "doc_id",
             "held_out",
@@ -162,12 +162,20 @@ def _encoded(rows: DataFrame, lexicon: pa.Table, rare_unit: int) -> DataFrame:
 
 
 def _rare_totals(encoded: DataFrame, counts: DataFrame) -> DataFrame:
-    """For each row, the sums over its words that training saw but the lexicon lacks."""
-    uses = encoded.select("row", F.explode("rare_words").alias("word"))
+    """For each row, the sums over its words that training saw but the lexicon lacks.
+
+    The training rows list every occurrence of such a word, and it has too few to be a unit. So they
+    are counted in a small window. Only held-out rows, which may use it any number of times, look
+    it up in ``counts``.
+    """
+    use = ["row", F.explode("rare_words").alias("word")]
+    occurrences = F.count("*").over(Window.partitionBy("word"))
+    counted = encoded.where("NOT held_out").select(*use).withColumn("occurrences", occurrences)
+    looked_up = join_spread(encoded.where("held_out").select(*use), counts, ["word"], ["row"])
     # Decimals add up to the same sum in any order.
     log_count = F.log10(F.col("occurrences") + 1).cast("decimal(18,15)")
     return (
-        join_spread(uses, counts, ["word"], ["row"])
+        counted.unionByName(looked_up)
         .groupBy("row")
         .agg(F.count("*").alias("n_rare"), F.sum(log_count).cast("double").alias("rare_log_counts"))
     )
