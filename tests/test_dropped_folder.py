@@ -58,3 +58,27 @@ def test_every_file_is_accounted_for_and_a_second_run_changes_nothing(spark, tmp
     assert tuples(mixed, "id", "name", "y", "m") == [(1.0, "x", "1", None), (2.5, None, "1", "2")]
     assert tuples(docs) == [("newer",)]
     assert tuples(sheets, "cost, in eur") == [(None,), ("1,5",), ("2",)]
+
+
+def test_clashes_and_the_files_to_read_are_worked_out_once(spark, tmp_path, written_plans):
+    bucket = tmp_path / "dropped" / BUCKET
+    for key, content in (FILES | {"a/t/twice.json": b'{"id":null}\n' * 2}).items():
+        (bucket / key).parent.mkdir(parents=True, exist_ok=True)
+        (bucket / key).write_bytes(content)
+        os.utime(bucket / key, (0, 0))
+    folder = DroppedFolder(*(StoragePath(spark, str(tmp_path / x)) for x in ("dropped", "work")))
+    assert set(tuples(folder.ingest(), "object_key", "outcome", "table_rows")) >= {
+        ("a/docs/cut.xml", "unreadable", None),
+        ("a/docs/v.XML", "replaced", None),
+        ("a/docs/v.xml", "converted", 1),
+        ("a/t/empty.txt", "cataloged", 0),
+        ("a/t/twice.json", "cataloged", 2),
+    }
+    assert sum("max_by(" in plan for plan in written_plans) == 1
+    assert sum("collect_list(sheet_md5" in plan for plan in written_plans) == 1
+
+
+def test_an_empty_folder_has_no_outcomes_and_no_tables(spark, tmp_path):
+    (tmp_path / "dropped").mkdir()
+    folder = DroppedFolder(*(StoragePath(spark, str(tmp_path / x)) for x in ("dropped", "work")))
+    assert folder.ingest().isEmpty() and folder.tables.read().isEmpty()

@@ -7,7 +7,7 @@ format, see :mod:`zonekit.operators.landing`.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonekit.frames import join_spread, union_all, with_flag
+from zonekit.frames import join_shuffled, join_spread, union_all, with_flag
 from zonekit.functions import keys
 from zonekit.functions.columns import first_match
 from zonekit.operators import crawling
@@ -22,6 +22,7 @@ from zonekit.sources.records import IS_SHEET, RECORD_EXTENSIONS, read_records
 from zonekit.storage import StoragePath, materialize
 
 _FOLDER = ["location", "partition_folders"]
+_FOR_READING = ["address", "extension", "_sheet_versions"]
 
 
 class DroppedFolder:
@@ -51,10 +52,10 @@ class DroppedFolder:
         insert_new(self._sheets, sheets, sheets.columns)
         apply_conversions(conversions)
 
-        listing = data_files(list_folder(self._root), *RECORD_EXTENSIONS)
+        listing = materialize(self._record_files(list_folder(self._root)))
         self._register(listing)
         counts = (
-            read_records(self._registered_files(listing))
+            read_records(self._registered_files(listing, *OBJECT_ID))
             .groupBy("bucket", F.col("object_key").alias("data_key"))
             .agg(
                 F.count("record").alias("table_rows"),
@@ -69,12 +70,20 @@ class DroppedFolder:
         if table is None:
             raise LookupError(f"no table is registered at {location}")
         bucket = location.split("/")[2]
-        listing = data_files(list_folder(self._root / bucket, bucket), *RECORD_EXTENSIONS)
-        files = self._registered_files(listing.where(F.col("location") == location))
+        listing = self._record_files(list_folder(self._root / bucket, bucket))
+        own = listing.where(F.col("location") == location)
+        files = self._registered_files(own, "partition_folders")
         partitions = {key: partition_named(key).alias(key) for key in table.partition_keys}
         schema = {name: kind for name, kind in table.data_columns if name not in partitions}
         return typed_columns(files, schema, *partitions.values())
 
+    def _record_files(self, objects: DataFrame) -> DataFrame:
+        """The files that may hold records, with the digests of sheets converted to their keys."""
+        versions = F.collect_list("sheet_md5").alias("_sheet_versions")
+        sheets = self._sheets.read().groupBy(*OBJECT_ID).agg(versions)
+        files = data_files(objects, *RECORD_EXTENSIONS).join(sheets, OBJECT_ID, "left")
+        return files.select(*OBJECT_ID, *_FOLDER, "dataset", "modified_at", *_FOR_READING)
+
     def _register(self, listing: DataFrame) -> None:
         folders = self.partitions.replace(crawling.dataset_folders(listing, "dataset")).read()
         names = folders.select("location", "dataset", F.posexplode_outer("partition_names"))
@@ -85,19 +94,18 @@ class DroppedFolder:
             .groupBy("location", "table_name")
             .agg(F.array_compact(in_order).alias("partition_keys"))
         )
-        columns = crawling.data_columns(self._with_content(listing))
+        columns = crawling.data_columns(self._with_content(listing, "location"))
         self.tables.replace(crawling.with_schemas(datasets, columns))
 
-    def _registered_files(self, listing: DataFrame) -> DataFrame:
+    def _registered_files(self, listing: DataFrame, *columns: str) -> DataFrame:
         registered = self.partitions.read().join(self.tables.read(), "location", "left_semi")
         folders = materialize(registered.select(*_FOLDER))
-        return self._with_content(join_spread(listing, folders, _FOLDER, ["object_key"]))
+        return self._with_content(join_spread(listing, folders, _FOLDER, ["object_key"]), *columns)
 
-    def _with_content(self, listing: DataFrame) -> DataFrame:
-        versions = F.collect_list("sheet_md5").alias("_sheet_versions")
-        sheets = self._sheets.read().groupBy(*OBJECT_ID).agg(versions)
+    def _with_content(self, listing: DataFrame, *columns: str) -> DataFrame:
+        """Read the files, keeping ``columns``. Spark can't prune what passes through Python."""
         is_sheet = F.array_contains("_sheet_versions", F.md5("content")).eqNullSafe(True)
-        files = with_file_content(listing.join(sheets, OBJECT_ID, "left"))
+        files = with_file_content(listing.select(*columns, *_FOR_READING))
         return files.withColumn(IS_SHEET, is_sheet)
 
 
@@ -113,9 +121,9 @@ def _accounted(landed: DataFrame, conversions: DataFrame, counts: DataFrame) ->
     outcome = F.col("outcome")
     is_read = outcome.isin("converted", "cataloged")
     is_unreadable = is_read & F.col("is_unreadable")
+    all_files = union_all(files.select(*columns) for files in (conversions, others))
     return (
-        union_all(files.select(*columns) for files in (conversions, others))
-        .join(counts, ["bucket", "data_key"], "left")
+        join_shuffled(all_files, counts, ["bucket", "data_key"], "left")
         .withColumn("outcome", F.when(is_unreadable, "unreadable").otherwise(outcome))
         .select(
             *OBJECT_ID,

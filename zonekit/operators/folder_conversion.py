@@ -13,7 +13,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonekit.frames import latest, with_flag
+from zonekit.frames import join_shuffled, latest, with_flag
 from zonekit.functions import keys
 from zonekit.functions.columns import first_match
 from zonekit.operators.conversion import STANDARD_CONVERTERS, convert_files
@@ -34,8 +34,10 @@ def plan_conversions(listing: DataFrame) -> DataFrame:
     results = materialize(convert_files(originals, STANDARD_CONVERTERS).drop("content"))
     sound = results.where("reason IS NULL").select(*OBJECT_ID, "converted_key", "modified_at")
     winners = latest(sound, ["bucket", "converted_key"], ["modified_at", "object_key"])
-    outcome = first_match([(F.col("_wins"), "converted")], F.coalesce("reason", F.lit("replaced")))
-    return with_flag(results, "_wins", winners, OBJECT_ID).withColumn("outcome", outcome)
+    # The plan is read several times. While the losers are few, marking them shuffles no text.
+    losers = materialize(join_shuffled(sound.select(*OBJECT_ID), winners, OBJECT_ID, "left_anti"))
+    outcome = F.coalesce("reason", first_match([(F.col("_loses"), "replaced")], "converted"))
+    return with_flag(results, "_loses", losers, OBJECT_ID).withColumn("outcome", outcome)
 
 
 def apply_conversions(planned: DataFrame) -> None:
